@@ -38,6 +38,7 @@ def forecast_admissions(stays: DataFrame, days: int = 28) -> DataFrame:
             "min(admission_date) AS first_day",
             f"date_sub(max(admission_date), {days - 1}) AS start",
         )
+        .where("start IS NOT NULL")
         .selectExpr("start", f"explode(sequence({history}, {days - 1})) AS day_no")
         .withColumn("admission_date", F.date_add("start", "day_no"))
         .withColumn("admission_type", F.explode(F.lit(ADMISSION_TYPES)))

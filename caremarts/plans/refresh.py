@@ -19,7 +19,7 @@ from caremarts.marts.readmissions import readmission_risk
 from caremarts.quality.profiles import row_counts
 from caremarts.raw import RawTables
 from caremarts.schemas import CSV_TABLES, SNAPSHOT_TABLES, STAGED_TABLES
-from caremarts.sources.csv import check_csv, scan_csv
+from caremarts.sources.csv import scan_csv
 from caremarts.sources.files import read_note, write_note
 from caremarts.sources.zones import Zone, scan_table
 from caremarts.staging.cleaning import parse_discharges, stage_encounters, stage_patients
@@ -55,14 +55,12 @@ def read_raw(spark: SparkSession, source: str, raw_format: str) -> dict[str, Dat
         return RawTables(spark, source).snapshot()
     if raw_format == "catalog":
         return {name: scan_table(spark, source, name) for name in SNAPSHOT_TABLES}
-    if raw_format != "csv":
-        raise ValueError(f"the raw format must be one of {RAW_FORMATS}, not {raw_format!r}")
-
-    def checked_csv(name: str) -> DataFrame:
-        check_csv(spark, f"{source}/{name}.csv", CSV_TABLES[name])
-        return scan_csv(spark, f"{source}/{name}.csv", CSV_TABLES[name])
-
-    return _side_by_side(spark, checked_csv, CSV_TABLES)
+    if raw_format == "csv":
+        return {
+            name: scan_csv(spark, f"{source}/{name}.csv", schema)
+            for name, schema in CSV_TABLES.items()
+        }
+    raise ValueError(f"the raw format must be one of {RAW_FORMATS}, not {raw_format!r}")
 
 
 def run_staging(
@@ -73,7 +71,9 @@ def run_staging(
 
     def stage(name: str) -> StagedCounts:
         table = cleaners[name](raw[name]) if name in cleaners else raw[name]
-        written = staging.replace(name, table)["rows"]
+        # A catalog may have guessed other types, such as doubles for amounts.
+        declared = [table[field.name].cast(field.dataType) for field in STAGED_TABLES[name]]
+        written = staging.replace(name, table.select(*declared))["rows"]
         # Only encounters lose rows, so only they need a count of their own.
         return StagedCounts(raw[name].count() if name == "encounters" else written, written)
 

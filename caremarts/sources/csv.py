@@ -27,20 +27,21 @@ def write_csv(df: DataFrame, path: str) -> None:
 def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV file or folder, with empty fields as null.
 
-    A file with another header, or a record that does not fit ``schema``, fails the read.
+    A missing input or a wrong first header is reported at once. Another header in a later file,
+    or a record that does not fit ``schema``, fails the read.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.schema(schema).csv(path)
+    header = _first_line(spark, path)
+    if [name.strip('"\r') for name in header.split(",")] != schema.names:
+        raise ValueError(f"wrong header in {path}: expected {','.join(schema.names)}")
+    # Left to guess the line end, the parser would also rewrite line breaks inside fields.
+    line_end = "\r\n" if header.endswith("\r") else "\n"
+    reader = spark.read.options(**_DIALECT, multiLine=True, lineSep=line_end)
+    return reader.schema(schema).csv(path, enforceSchema=False, mode="FAILFAST")
 
 
-def check_csv(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Fail early and plainly if an input is missing or its first file has the wrong header."""
-    if not exists(spark, path):
+def _first_line(spark: SparkSession, path: str) -> str:
+    lines = spark.read.text(path, lineSep="\n") if exists(spark, path) else None
+    if lines is None or not lines.inputFiles():
         raise FileNotFoundError(f"missing CSV input: {path}")
-    lines = spark.read.text(path)
-    if not lines.inputFiles():
-        raise FileNotFoundError(f"no CSV files in {path}")
     first = lines.first()
-    header = first.value.removeprefix("\N{BYTE ORDER MARK}") if first else ""
-    if [name.strip('"') for name in header.split(",")] != schema.names:
-        raise ValueError(f"wrong header in {path}: expected {','.join(schema.names)}")
+    return first.value.removeprefix("\N{BYTE ORDER MARK}") if first else ""
