@@ -20,8 +20,9 @@ _FOUR_DIGIT_YEAR = r"\A[\p{Cntrl} ]*[0-9]{4}(?![0-9])"
 def parse_date(text: Column, date_format: str) -> Column:
     """Parse a fixed-width numeric format strictly: no missing zeros, spaces, signs or times."""
     shape = re.sub("[yMd]", "[0-9]", re.escape(date_format))
-    # Testing the shape first also spares the parser an exception for each row in another format.
-    return F.when(text.rlike(rf"\A{shape}\z"), F.try_to_date(text, date_format))
+    # Once the shape is checked, the much cheaper cast is as strict as the parser.
+    parsed = text.try_cast("date") if date_format == ISO_FORMAT else F.try_to_date(text, date_format)
+    return F.when(text.rlike(rf"\A{shape}\z"), parsed)
 
 
 def parse_date_any(text: Column, formats: Sequence[str] = (ISO_FORMAT, US_FORMAT)) -> Column:

@@ -1,3 +1,2 @@
-SELECT claims.*, icd10_code, description, count(*) AS times_counted
-FROM claims LEFT JOIN primary_diagnoses USING (encounter_id)
-GROUP BY ALL
+SELECT claims.*, main_code AS icd10_code, main_description AS description
+FROM claims LEFT JOIN main_codes USING (encounter_id)

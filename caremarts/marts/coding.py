@@ -54,13 +54,15 @@ def primary_codings(diagnoses: DataFrame, one_primary: bool = False) -> DataFram
     return primary_diagnoses(diagnoses).groupBy("encounter_id", *DIAGNOSIS).agg(codings)
 
 
-def with_primary_diagnoses(facts: DataFrame, diagnoses: DataFrame) -> DataFrame:
-    """Each stay or claim under each distinct primary diagnosis of its stay, or under nulls.
+def with_primary_diagnoses(
+    facts: DataFrame, diagnoses: DataFrame, one_primary: bool = False
+) -> DataFrame:
+    """Repeat each stay or claim for every primary diagnosis; keep an uncoded one with nulls.
 
-    ``times_counted`` is its weight in the marts: above 1 if the same diagnosis was given again.
+    With ``one_primary``, each keeps a single row and gets its main diagnosis.
     """
-    coded = lookup(facts, primary_codings(diagnoses), ["encounter_id"])
-    return coded.withColumn("times_counted", F.coalesce("codings", F.lit(1))).drop("codings")
+    chosen = main_diagnoses(diagnoses) if one_primary else primary_diagnoses(diagnoses)
+    return lookup(facts, chosen.select("encounter_id", *DIAGNOSIS), ["encounter_id"])
 
 
 def sum_by_diagnosis(

@@ -52,13 +52,13 @@ def primary_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def claims_with_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drill into the cost mart: each claim under each primary diagnosis, and how often it counts."""
+    """List each claim once, with the main diagnosis of its stay."""
     raw = RawTables(spark, data_dir)
-    return coding.with_primary_diagnoses(raw["claims"], raw["diagnoses"])
+    return coding.with_primary_diagnoses(raw["claims"], raw["diagnoses"], one_primary=True)
 
 
 def encounters_with_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drill into the length-of-stay mart: each stay under each of its primary diagnoses."""
+    """List each stay under each of its primary diagnoses, as the length-of-stay mart sees it."""
     raw = RawTables(spark, data_dir)
     return coding.with_primary_diagnoses(raw.stays(), raw["diagnoses"])
 

@@ -1,20 +1,24 @@
 """Regression on categorical features with MLlib.
 
-Features are hashed into a fixed number of weights. The model therefore has the same small size
-on any amount of data, and a value never seen in training simply adds nothing.
+Each feature is hashed into a fixed number of weights. The model therefore has the same small size
+on any amount of data, and a value never seen in training adds nothing. Rows that agree in all
+features are counted instead of repeated, so the optimizer's passes read far less than the data.
 """
 
-from collections.abc import Mapping
+import json
+from collections.abc import Iterable, Mapping
+from itertools import count, islice
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import ElementwiseProduct, FeatureHasher
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caremarts.sources.scratch import ScratchTable
 
-_WEIGHTS = 2**15
+_WEIGHTS_PER_FEATURE = 2**13
 _MAX_ITERATIONS = 50
 _TOLERANCE = 1e-4
 
@@ -52,11 +56,11 @@ def fit_and_predict(
     has the ``keep`` columns as well. ``shrinkage`` is the precision of a prior that holds each
     weight near zero, so a rare value gets a strong weight only if its rows insist.
     """
-    inputs = {
-        f"_{name}": F.coalesce(feature.cast("string"), F.lit("(unknown)"))
+    slots = {
+        f"_{name}": F.pmod(F.xxhash64(feature), _WEIGHTS_PER_FEATURE).cast("int")
         for name, feature in features.items()
     }
-    described = rows.withColumns({**inputs, "label": label}).select(*keep, *inputs, "label")
+    described = rows.withColumns({**slots, "label": label}).select(*keep, *slots, "label")
     is_boolean = dict(described.dtypes)["label"] == "boolean"
     table = ScratchTable(
         described.withColumn("label", F.col("label").cast("double")),
@@ -68,19 +72,46 @@ def fit_and_predict(
         constant = F.lit(table.metrics["lowest"] or 0.0)
         return table.rows.select(*keep, constant.alias("prediction"))
 
-    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=_WEIGHTS)
-    hashed = hasher.transform(table.rows)
+    examples = table.rows.where("label IS NOT NULL")
+    score = _fit(examples, list(slots), is_boolean, shrinkage / table.metrics["examples"])
+    prediction = 1 / (1 + F.exp(-score)) if is_boolean else score
+    return table.rows.select(*keep, prediction.alias("prediction"))
+
+
+def _fit(examples: DataFrame, slots: list[str], is_boolean: bool, penalty: float) -> Column:
+    """The fitted linear score, as a plain expression over the ``slots`` columns."""
+    alike = [*slots, "label"] if is_boolean else slots
+    cells = ScratchTable(
+        examples.groupBy(*alike).agg(F.avg("label").alias("target"), F.count("*").alias("rows")),
+        **{slot: F.to_json(F.sort_array(F.collect_set(slot))) for slot in slots},
+    )
+    # Most slots are empty, and the optimizer is much faster without them.
+    used = {slot: json.loads(text) for slot, text in cells.metrics.items()}
+
+    def per_slot(slot: str, values: Iterable, kind: str) -> Column:
+        """Look up each row's slot among the used ones, giving 0 for any other."""
+        known = dict(zip(used[slot], values))
+        table = json.dumps([known.get(index, 0) for index in range(_WEIGHTS_PER_FEATURE)])
+        return F.get(F.from_json(F.lit(table), f"array<{kind}>"), F.col(slot))
+
+    indexed = cells.rows.withColumns({slot: per_slot(slot, count(), "int") for slot in slots})
+    vectors = [f"{slot}_vector" for slot in slots]
     estimator = (LogisticRegression if is_boolean else LinearRegression)(
-        regParam=shrinkage / table.metrics["examples"],
+        labelCol="target",
+        weightCol="rows",
+        regParam=penalty,
         standardization=False,
         maxIter=_MAX_ITERATIONS,
         tol=_TOLERANCE,
     )
-    model = estimator.fit(hashed.where("label IS NOT NULL"))
-
-    # Only the weights go to the executors. The model object holds on to the session through its
-    # training summary, and a session that has observed metrics cannot be serialized.
-    weigh = ElementwiseProduct(scalingVec=model.coefficients, inputCol="features", outputCol="terms")
-    score = F.aggregate(F.unwrap_udt("terms")["values"], F.lit(model.intercept), lambda a, b: a + b)
-    prediction = 1 / (1 + F.exp(-score)) if is_boolean else score
-    return weigh.transform(hashed).select(*keep, prediction.alias("prediction"))
+    stages = [
+        OneHotEncoder(inputCols=slots, outputCols=vectors, dropLast=False),
+        VectorAssembler(inputCols=vectors, outputCol="features"),
+        estimator,
+    ]
+    model = Pipeline(stages=stages).fit(indexed).stages[-1]
+    cells.discard()
+
+    weights = iter(model.coefficients.toArray().tolist())
+    terms = [per_slot(slot, islice(weights, len(used[slot])), "double") for slot in slots]
+    return sum(terms, F.lit(model.intercept))

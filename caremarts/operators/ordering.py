@@ -15,9 +15,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from caremarts.functions.draws import keyed_hash
 from caremarts.operators.joins import lookup
+from caremarts.session import shuffle_width
 
 # Bounds the cut points held in a plan. Beyond it, slices grow instead of multiplying.
 MAX_CUTS = 100_000
@@ -54,23 +56,11 @@ class Ordering:
         sliced = self._slice(df)
         if sliced is None:
             return df.withColumn(name, F.row_number().over(self._window()).cast("bigint"))
-
-        ends_in_own_group = F.lit(True)
-        for key in self.keys:
-            ends_in_own_group &= F.col(key).eqNullSafe(F.col("_cut")[key])
-        sizes = (
-            sliced.where(F.col("_cut").isNotNull() & ends_in_own_group)
-            .groupBy(*self.keys, "_slice")
-            .count()
-        )
-        so_far = F.sum("count").over(Window.partitionBy(*self.keys).orderBy("_slice"))
-        offsets = sizes.select(
-            *self.keys, so_far.alias("_offset"), (F.col("_slice") + 1).alias("_slice")
-        )
-        position = F.coalesce("_offset", F.lit(0)) + F.row_number().over(self._window("_slice"))
-        # There is one offset per cut, so at most MAX_CUTS rows are broadcast.
-        placed = lookup(sliced, F.broadcast(offsets), [*self.keys, "_slice"])
-        return placed.select(*df.columns, position.alias(name))
+        # A group goes on in the next slice if the cut that ends this one is a row of the group.
+        same_group = [f"`{key}` <=> _cut.`{key}`" for key in self.keys]
+        goes_on = F.expr(" AND ".join(["_cut IS NOT NULL", *same_group]))
+        numbered = _number_slices(sliced, goes_on, self.keys, self.order_by, name)
+        return numbered.select(*df.columns, name)
 
     def _with_neighbor(self, df: DataFrame, columns: Mapping[str, str], offset: int) -> DataFrame:
         def shifted(window: WindowSpec) -> dict[str, Column]:
@@ -82,13 +72,11 @@ class Ordering:
 
         # A cut row ends one slice and is copied to the start of the next, so that every pair of
         # neighbors shares a slice. Of its two copies, the one that sees its neighbor is kept.
-        is_cut = F.col("_cut").eqNullSafe(self._sort_key()).cast("int")
-        kept_copy = F.col("_is_cut") if offset > 0 else F.lit(0)
+        copies = "explode(if(_cut <=> _key, array(0, 1), array(0))) AS _copy"
+        is_kept = "_copy = 0" if offset < 0 else "_copy = 1 OR NOT _cut <=> _key"
         return (
-            sliced.withColumn("_is_cut", is_cut)
-            .withColumn("_copy", F.explode(F.sequence(F.lit(0), "_is_cut")))
-            .withColumn("_slice", F.col("_slice") + F.col("_copy"))
-            .withColumn("_is_kept", F.col("_copy") == kept_copy)
+            sliced.selectExpr("*", copies)
+            .withColumns({"_slice": F.expr("_slice + _copy"), "_is_kept": F.expr(is_kept)})
             .withColumns(shifted(self._window("_slice")))
             .where("_is_kept")
             .select(*df.columns, *columns)
@@ -101,22 +89,32 @@ class Ordering:
         return F.struct(*self.keys, *self.order_by)
 
     def _slice(self, df: DataFrame) -> DataFrame | None:
-        """Add each row's ``_slice`` and the ``_cut`` that ends it; ``None`` if no group is large."""
-        cuts, cut_count = self._sample_cuts(df)
-        if not cut_count:
-            return None
+        """Add each row's sort ``_key``, its ``_slice`` and the ``_cut`` that ends that slice.
 
-        def advance(passed: Column, step: Column) -> Column:
-            is_beyond = F.get(cuts, passed + step - 1) < self._sort_key()
-            return F.when(is_beyond, passed + step).otherwise(passed)
-
-        # A binary search for the number of cuts that come before the row.
-        steps = F.lit([2**power for power in reversed(range(cut_count.bit_length()))])
-        sliced = df.withColumn("_slice", F.aggregate(steps, F.lit(0), advance))
-        return sliced.withColumn("_cut", F.get(cuts, F.col("_slice")))
-
-    def _sample_cuts(self, df: DataFrame) -> tuple[Column, int]:
-        """The sampled rows of the groups hit more than once, as a sorted array, and their count."""
+        Returns ``None`` if no group is large.
+        """
+        cuts = self._sample_cuts(df)
+        if not cuts:
+            return None
+        sliced = df.withColumns({"_key": self._sort_key(), "_path": F.lit(0)})
+        array_type = ArrayType(sliced.schema["_key"].dataType)
+
+        def cut_at(index: str, among: list[str]) -> Column:
+            array = F.from_json(F.lit(f"[{','.join(among)}]"), array_type, _LOSSLESS_JSON)
+            return F.get(array, F.col(index))
+
+        # A binary search, unrolled so that it runs as generated code. Each level of the search
+        # tree adds one bit to the path, which ends as the number of cuts before the row.
+        for height in reversed(range(len(cuts).bit_length())):
+            level = cuts[2**height - 1 :: 2 ** (height + 1)]
+            turn = F.when(cut_at("_path", level) < F.col("_key"), 1).otherwise(0)
+            sliced = sliced.withColumn("_path", F.col("_path") * 2 + turn)
+        # The optimizer cannot see through a generator, which keeps it from inlining the search.
+        sliced = sliced.withColumn("_slice", F.explode(F.array("_path")))
+        return sliced.withColumn("_cut", cut_at("_slice", cuts))
+
+    def _sample_cuts(self, df: DataFrame) -> list[str]:
+        """The sorted keys, as JSON, of the sampled rows of groups that were hit more than once."""
         draw = keyed_hash("cut", 0, *([self.row_id] if self.row_id else self.order_by))
         sample = (
             df.select(*self.keys, *self.order_by)
@@ -125,14 +123,31 @@ class Ordering:
             .orderBy(draw)
             .limit(MAX_CUTS)
         )
-        cuts = (
+        cuts = F.expr("sort_array(flatten(collect_list(hits)))")
+        return (
             sample.groupBy(*self.keys)
             .agg(F.collect_list(self._sort_key()).alias("hits"))
             .where("size(hits) > 1")
-            .agg(F.expr("sort_array(flatten(collect_list(hits))) AS cuts"))
+            .agg(F.transform(cuts, lambda cut: F.to_json(cut, _LOSSLESS_JSON)))
+            .first()[0]
         )
-        text, count = cuts.select(F.to_json("cuts", _LOSSLESS_JSON), F.size("cuts")).first()
-        return F.from_json(F.lit(text), cuts.schema["cuts"].dataType, _LOSSLESS_JSON), count
+
+
+def _number_slices(
+    sliced: DataFrame, goes_on: Column, keys: Sequence[str], order_by: Sequence[str], name: str
+) -> DataFrame:
+    """Number rows within each ``_slice``, continuing from the group's earlier slices."""
+    sizes = sliced.where(goes_on).groupBy(*keys, "_slice").count()
+    by_slice = Window.partitionBy(*keys).orderBy("_slice")
+    offsets = sizes.select(
+        *keys,
+        F.sum("count").over(by_slice).alias("_offset"),
+        F.coalesce(F.lead("_slice").over(by_slice), F.col("_slice") + 1).alias("_slice"),
+    )
+    row_no = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*order_by))
+    # There is one offset per slice boundary, so at most MAX_CUTS rows are broadcast.
+    placed = lookup(sliced, F.broadcast(offsets), [*keys, "_slice"])
+    return placed.withColumn(name, F.coalesce("_offset", F.lit(0)) + row_no)
 
 
 def assign_dense_ids(
@@ -142,6 +157,18 @@ def assign_dense_ids(
     return Ordering([], order_by, row_id).with_position(df, name)
 
 
+def assign_random_ids(df: DataFrame, identity: Sequence[str], name: str, seed: int) -> DataFrame:
+    """Number all rows from 1 to N in a random order that the ``identity`` columns determine.
+
+    Hashes are spread evenly, so their leading bits give equal slices without any sampling.
+    """
+    slice_bits = min(32 * shuffle_width(df.sparkSession), MAX_CUTS).bit_length() - 1
+    drawn = df.withColumn("_draw", keyed_hash("shuffle", seed, *identity))
+    sliced = drawn.withColumn("_slice", F.shiftright("_draw", 64 - slice_bits))
+    numbered = _number_slices(sliced, F.lit(True), [], ["_draw", *identity], name)
+    return numbered.select(*df.columns, name)
+
+
 def first_rows(df: DataFrame, order_by: Sequence[str], count: int = 5) -> DataFrame:
     """The first ``count`` rows in the given order, numbered from 1 in ``row_no``."""
     row_no = F.row_number().over(Window.orderBy(*order_by))

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caremarts.functions.draws import keyed_hash, keyed_uniform
-from caremarts.operators.ordering import assign_dense_ids
+from caremarts.operators.ordering import assign_dense_ids, assign_random_ids
 from caremarts.operators.rows import repeat_rows
+from caremarts.session import shuffle_width
 
 _HISTOGRAM_BITS = 12
 
@@ -61,10 +62,9 @@ def shuffle_rows(df: DataFrame, key: str, seed: int, copies_per_task: int = 10_0
     chunks = repeat_rows(counted, F.ceil(F.col("_copies") / copies_per_task), "_chunk")
     remaining = F.col("_copies") - (F.col("_chunk") - 1) * copies_per_task
     copies = repeat_rows(
-        chunks.repartition(df.sparkSession.sparkContext.defaultParallelism, key, "_chunk"),
+        chunks.repartition(shuffle_width(df.sparkSession), key, "_chunk"),
         F.least(remaining, F.lit(copies_per_task)),
         "_copy",
     )
-    identity = [key, "_chunk", "_copy"]
-    drawn = copies.withColumn("_draw", keyed_hash("shuffle", seed, *identity))
-    return assign_dense_ids(drawn, ["_draw", *identity], "row_no").select("row_no", *df.columns)
+    numbered = assign_random_ids(copies, [key, "_chunk", "_copy"], "row_no", seed)
+    return numbered.select("row_no", *df.columns)
