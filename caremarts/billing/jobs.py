@@ -19,6 +19,12 @@ def payer_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return payers.payer_performance(raw["claims"], raw["patients"])
 
 
+def denial_overturns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which payers' denials are worth appealing, by how many were later paid."""
+    raw = RawTables(spark, data_dir)
+    return payers.denial_overturns(raw["claims"], raw["claim_updates"])
+
+
 def readmission_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total what each payer is billed and pays for 30-day readmissions."""
     raw = RawTables(spark, data_dir)

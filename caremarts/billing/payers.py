@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caremarts.functions.money import apply_rate, ratio, total, total_or_zero
+from caremarts.incremental.merges import VERSION, as_first_version
 from caremarts.marts.coding import claims_with_main_code
 from caremarts.marts.readmissions import readmitted_stays
 from caremarts.operators.joins import lookup
 from caremarts.operators.ordering import top_per_group
-from caremarts.schemas import DECIDED_STATUSES, DERIVED_AMOUNT
+from caremarts.schemas import DECIDED_STATUSES, DERIVED_AMOUNT, PAID_STATUSES
 
 
 def settle_claims(claims: DataFrame, payer_rates: DataFrame) -> DataFrame:
@@ -58,6 +59,36 @@ def payer_performance(claims: DataFrame, patients: DataFrame) -> DataFrame:
     )
 
 
+def denial_overturns(claims: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per current payer, the claims that were ever denied and what has become of them.
+
+    A claim is overturned if its latest version is paid in full or in part. ``recovered`` is what
+    those claims brought in, and ``still_denied`` what is billed on those that remain denied.
+    """
+    is_denied = F.col("claim_status") == "Denied"
+    is_paid = F.col("claim_status").isin(PAID_STATUSES)
+    outcome = F.struct("insurance_provider", "claim_status", "billed_amount", "paid_amount")
+    # A snapshot row is older than any update, so it matters only if it is itself a denial.
+    versions = as_first_version(claims.where(is_denied)).unionByName(updates)
+    return (
+        versions.groupBy("claim_id")
+        .agg(
+            F.max_by(outcome, F.struct(*VERSION)).alias("latest"),
+            F.bool_or(is_denied).alias("was_denied"),
+        )
+        .where("was_denied")
+        .select("latest.*")
+        .groupBy("insurance_provider")
+        .agg(
+            F.count("*").alias("denied_claims"),
+            F.count_if(is_paid).alias("overturned_claims"),
+            (F.count_if(is_paid) / F.count("*")).alias("overturn_rate"),
+            total_or_zero(F.when(is_paid, F.col("paid_amount"))).alias("recovered"),
+            total_or_zero(F.when(is_denied, F.col("billed_amount"))).alias("still_denied"),
+        )
+    )
+
+
 def readmission_costs(claims: DataFrame, risk: DataFrame) -> DataFrame:
     """Per payer, all payments beside the bills and payments for the readmissions in ``risk``."""
     flags = readmitted_stays(risk).select("encounter_id", "is_30_day_readmission")

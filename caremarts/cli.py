@@ -12,7 +12,6 @@ from pyspark.sql import SparkSession
 from caremarts.plans.refresh import RAW_FORMATS, read_raw, run_curated, run_refresh, run_staging
 from caremarts.registry import Job, all_jobs
 from caremarts.session import build_session
-from caremarts.sources.parquet import write_parquet
 from caremarts.sources.zones import Zone
 
 _OPTION_TYPES = {int: int, float: float, datetime.date: datetime.date.fromisoformat}
@@ -45,7 +44,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     options = {option.name: getattr(args, option.name) for option in _job_options(args.job)}
     result = args.job(spark, args.data_dir, **options)
     if args.save:
-        write_parquet(result, args.save)
+        result.write.parquet(args.save)
     else:
         result.show()
 
@@ -68,7 +67,7 @@ def _add_jobs(parser: argparse.ArgumentParser) -> None:
         command = choices.add_parser(name, help=summary.replace("%", "%%"), description=summary)
         command.set_defaults(job=job)
         command.add_argument("--data-dir", required=True, help="folder of the raw tables")
-        command.add_argument("--save", help="Parquet folder to replace with the result")
+        command.add_argument("--save", help="new Parquet folder for the result")
         for option in _job_options(job):
             command.add_argument(
                 f"--{option.name.replace('_', '-')}",

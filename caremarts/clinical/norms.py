@@ -14,7 +14,7 @@ _KIND_OF_STAY = ["main_code", "admission_type"]
 
 
 def expected_discharge_dates(stays: DataFrame, diagnoses: DataFrame) -> DataFrame:
-    """Each open stay with the mean length of finished stays of its kind, and the date that gives."""
+    """Each open stay with the mean length of finished stays of its kind, added to its admission."""
     coded = stays_with_main_code(stays.where("admission_date IS NOT NULL"), diagnoses)
     usual = (
         with_length(coded)
@@ -30,7 +30,7 @@ def expected_discharge_dates(stays: DataFrame, diagnoses: DataFrame) -> DataFram
 
 
 def los_distribution(stays: DataFrame, diagnoses: DataFrame) -> DataFrame:
-    """Mean, spread and exact percentiles of the length of stay, per main code and admission type."""
+    """Mean, spread and exact percentiles of length of stay, per main code and admission type."""
     coded = stays_with_main_code(with_length(stays), diagnoses)
     days, count, size = F.col("days"), F.col("count"), F.col("group_size")
     mean = F.sum(days * count).over(Window.partitionBy(*_KIND_OF_STAY)) / size

@@ -88,7 +88,7 @@ def overlapping_stays(stays: DataFrame) -> DataFrame:
 
 
 def frequent_patients(stays: DataFrame, min_stays: int = 4, days: int = 365) -> DataFrame:
-    """Patients admitted ``min_stays`` times within ``days``: when they first were, and their peak."""
+    """Patients admitted ``min_stays`` times within ``days``: the first such day, and the peak."""
     load = F.sum("count").over(patient_days().rangeBetween(1 - days, 0))
     return (
         stays.where("admission_date IS NOT NULL")

@@ -1,7 +1,8 @@
 WITH matched AS (
     SELECT line_id, regexp_extract(
         line_text,
-        '^(\d{1,18}|"\d{1,18}"),(\d{1,18}|"\d{1,18}")' || repeat(',("(?:[^"]|"")*"|[^",]*)', 5) || '$',
+        '^(\d{1,18}|"\d{1,18}"),(\d{1,18}|"\d{1,18}")'
+            || repeat(',("(?:[^"]|"")*"|[^",]*)', 5) || '$',
         ['a', 'b', 'c', 'd', 'e', 'f', 'g']
     ) AS m
     FROM encounter_lines

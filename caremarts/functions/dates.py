@@ -21,7 +21,8 @@ def parse_date(text: Column, date_format: str) -> Column:
     """Parse a fixed-width numeric format strictly: no missing zeros, spaces, signs or times."""
     shape = re.sub("[yMd]", "[0-9]", re.escape(date_format))
     # Once the shape is checked, the much cheaper cast is as strict as the parser.
-    parsed = text.try_cast("date") if date_format == ISO_FORMAT else F.try_to_date(text, date_format)
+    is_iso = date_format == ISO_FORMAT
+    parsed = text.try_cast("date") if is_iso else F.try_to_date(text, date_format)
     return F.when(text.rlike(rf"\A{shape}\z"), parsed)
 
 

@@ -32,3 +32,8 @@ def comparable(text: Column | str) -> Column:
     """
     folded = F.translate(F.trim(text), string.ascii_uppercase, string.ascii_lowercase)
     return F.when(~is_blank(text), folded)
+
+
+def code_key(code: Column | str) -> Column:
+    """A diagnosis code without the case, dots and spaces in which its spellings differ."""
+    return F.translate(code, f"{string.ascii_lowercase}. ", string.ascii_uppercase)

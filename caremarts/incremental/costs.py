@@ -1,7 +1,6 @@
 """The cost mart, kept current by adding new claim versions and taking back the old ones."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from caremarts.functions.money import CLAIM_TOTALS
 from caremarts.incremental.merges import SNAPSHOT, StagedClaims

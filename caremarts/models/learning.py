@@ -16,6 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caremarts.functions.text import code_key
 from caremarts.sources.scratch import ScratchTable
 
 _WEIGHTS_PER_FEATURE = 2**13
@@ -35,7 +36,7 @@ def log_band(amount: Column | str, steps: int = 1) -> Column:
 
 def coding_features() -> dict[str, Column]:
     """What the output of :func:`caremarts.marts.facts.with_coding` says about a stay."""
-    code = F.upper(F.translate("main_code", ". ", ""))
+    code = code_key("main_code")
     return {
         "code": code,
         "chapter": F.substring(code, 1, 1),

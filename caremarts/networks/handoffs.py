@@ -25,11 +25,11 @@ def handoffs(stays: DataFrame) -> DataFrame:
 
 def provider_handoff_rank(stays: DataFrame) -> DataFrame:
     """Each provider in any handoff, with their handoffs in and out and their PageRank ``score``."""
-    edges = materialize(handoffs(stays).groupBy("source", "target").agg(F.expr("count(*) AS weight")))
-    ends = edges.selectExpr(
-        "stack(2, target, weight, 0L, source, 0L, weight) AS (provider_id, handoffs_in, handoffs_out)"
-    )
-    counts = grouped_sums(ends, ["provider_id"], ["handoffs_in", "handoffs_out"])
+    weight = F.count("*").alias("weight")
+    edges = materialize(handoffs(stays).groupBy("source", "target").agg(weight))
+    directions = ["handoffs_in", "handoffs_out"]
+    ends = edges.selectExpr("stack(2, target, weight, 0L, source, 0L, weight)")
+    counts = grouped_sums(ends.toDF("provider_id", *directions), ["provider_id"], directions)
     return counts.join(page_rank(edges).toDF("provider_id", "score"), "provider_id")
 
 

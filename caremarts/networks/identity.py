@@ -1,11 +1,14 @@
 """Registrations that belong to the same person."""
 
+from dataclasses import replace
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caremarts.functions.dates import flag_within, gap_days
 from caremarts.functions.text import comparable
+from caremarts.marts.readmissions import STAY_DATES, TIMELINE
 from caremarts.operators.graphs import connected_components
 from caremarts.operators.joins import lookup
 from caremarts.operators.similar_text import close_texts
@@ -52,18 +55,48 @@ def _identity_links(patients: DataFrame) -> DataFrame:
         .dropna()
     )
     key = ["date_of_birth", "rule", "first", "second"]
-    groups = keyed.groupBy(*key).agg(F.min("patient_id").alias("lowest"), F.count("*").alias("size"))
+    groups = keyed.groupBy(*key).agg(
+        F.min("patient_id").alias("lowest"), F.count("*").alias("size")
+    )
     members = lookup(keyed, groups.where("size > 1"), key, "inner")
     return members.selectExpr("patient_id AS source", "lowest AS target")
 
 
+def _linked_records(patients: DataFrame) -> DataFrame:
+    """Each ``patient_id`` that is linked to a lower one, with the lowest as ``person_id``."""
+    return connected_components(_identity_links(patients)).toDF("patient_id", "person_id")
+
+
 def patient_identity_clusters(patients: DataFrame) -> DataFrame:
     """Each patient with the ``person_id`` and ``record_count`` of their chain of linked records."""
-    merged = connected_components(_identity_links(patients)).toDF("patient_id", "person_id")
-    extra_records = merged.groupBy("person_id").count()
-    persons = patients.join(merged, "patient_id", "left").selectExpr(
+    linked = _linked_records(patients)
+    persons = patients.join(linked, "patient_id", "left").selectExpr(
         "patient_id", "coalesce(person_id, patient_id) AS person_id"
     )
-    return lookup(persons, extra_records, ["person_id"]).selectExpr(
+    return lookup(persons, linked.groupBy("person_id").count(), ["person_id"]).selectExpr(
         "patient_id", "person_id", "coalesce(count, 0) + 1 AS record_count"
     )
+
+
+def hidden_readmissions(stays: DataFrame, patients: DataFrame, days: int = 30) -> DataFrame:
+    """The stays that begin 0 to ``days`` days after the same person left under another id."""
+    linked = _linked_records(patients)
+    records = linked.union(linked.select("person_id", "person_id").distinct())
+    timeline = replace(TIMELINE, keys=["person_id"])
+    paired = timeline.with_previous(
+        materialize(lookup(stays.select(*STAY_DATES), records, ["patient_id"], "inner")),
+        prev_encounter_id="encounter_id",
+        prev_patient_id="patient_id",
+        prev_discharge_date="discharge_date",
+    )
+    gap = gap_days("admission_date", "prev_discharge_date")
+    is_hidden = (F.col("prev_patient_id") != F.col("patient_id")) & flag_within(gap, days, 0)
+    return paired.where(is_hidden).select(
+        "encounter_id",
+        "patient_id",
+        "person_id",
+        "admission_date",
+        "prev_encounter_id",
+        "prev_patient_id",
+        gap.alias("days_since_prev_discharge"),
+    )

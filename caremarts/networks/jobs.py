@@ -16,6 +16,12 @@ def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.patient_identity_clusters(RawTables(spark, data_dir)["patients"])
 
 
+def hidden_readmissions(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Find returns that follow a stay booked under another registration of the same person."""
+    raw = RawTables(spark, data_dir)
+    return identity.hidden_readmissions(raw.stays(), raw["patients"], days)
+
+
 def provider_handoff_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank providers by how central they are in the flow of patients between stays."""
     return handoffs.provider_handoff_rank(RawTables(spark, data_dir).stays())

@@ -27,7 +27,8 @@ def both_directions(edges: DataFrame) -> DataFrame:
 def with_communities(ties: DataFrame, labels: DataFrame) -> DataFrame:
     """Add the ``source_community`` and ``target_community`` of each edge."""
     for end in ("source", "target"):
-        ties = lookup(ties, labels.selectExpr(f"node AS {end}", f"community AS {end}_community"), [end])
+        at_end = labels.selectExpr(f"node AS {end}", f"community AS {end}_community")
+        ties = lookup(ties, at_end, [end])
     return ties
 
 

@@ -11,6 +11,8 @@ from caremarts.operators.joins import lookup
 from caremarts.operators.rows import append_batches
 from caremarts.sources.scratch import materialize
 
+_MAX_UNEXPANDED = 100
+
 
 def _distinct_baskets(contents: DataFrame, common_items: DataFrame) -> DataFrame:
     """Sorted arrays of two or more common ``items``, with the number of ``baskets`` like that."""
@@ -36,12 +38,12 @@ def _pick_item(baskets: DataFrame) -> DataFrame:
 def frequent_pairs(contents: DataFrame, min_count: int) -> DataFrame:
     """The pairs ``item_a < item_b`` that are ``together`` in at least ``min_count`` baskets.
 
-    ``count_a`` and ``count_b`` are the baskets that hold each item. The ``min_count - 1`` largest
-    baskets are never expanded into pairs: a frequent pair must also occur elsewhere, so they only
-    add to the counts of pairs found there.
+    ``count_a`` and ``count_b`` are the baskets that hold each item. The largest baskets, fewer than
+    ``min_count`` of them, are never expanded into pairs: a frequent pair must also occur elsewhere,
+    so they only add to the counts of pairs found there.
     """
     sizes = contents.groupBy("basket").count()
-    largest = sizes.orderBy(F.desc("count"), "basket").take(min_count - 1)
+    largest = sizes.orderBy(F.desc("count"), "basket").take(min(min_count - 1, _MAX_UNEXPANDED))
     is_largest = F.col("basket").isin([row.basket for row in largest])
     common = materialize(
         contents.groupBy("item")

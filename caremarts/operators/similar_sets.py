@@ -1,17 +1,18 @@
 """Finding a similar set for every set that has one, without comparing all pairs.
 
 Items are ordered rarest first. Two similar sets share their first common items early in that
-order, so each set joins one bucket for every short run of items that it could share. A set is
-compared with the few smallest sets of its buckets. In a small bucket that is everyone. A crowded
-bucket in which some set is still unmatched is split by the next shared item, and so on.
+order, so each set joins one bucket for every short run of items that it could share. In a small
+bucket, a set is compared with all members. In a crowded one it is compared with the few smallest,
+and if some set is still unmatched, the bucket is split by the next shared item, and so on.
 
 Nothing is missed: two similar sets stay together through every split, and once the bucket spells
 out all that they share, its smallest other member is at least as similar.
 """
 
 from fractions import Fraction
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caremarts.operators.joins import lookup
@@ -19,15 +20,50 @@ from caremarts.operators.ordering import assign_dense_ids, top_per_group
 from caremarts.operators.rows import append_batches
 from caremarts.sources.scratch import ScratchTable, materialize
 
+# Members of a crowded bucket that are tried before it is split. At least two are needed.
+_LEADERS = 4
 
-def _ranked_sets(contents: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
-    """Per ``id``: its ``items`` as ranks, rarest first, and the ``slack`` it may leave unshared.
 
-    A set that no other set is near enough to in size cannot have a peer and is left out.
+def similar_sets(
+    contents: DataFrame, threshold: Fraction, min_size: int = 1, bucket_size: int = 64
+) -> DataFrame:
+    """At least one ``peer_id`` for every ``id`` that has a peer, with the exact ``similarity``.
+
+    ``contents`` has distinct rows of ``id`` and ``item``, the items coming from a limited list.
+    Peers are sets of at least ``min_size`` items with a Jaccard similarity of at least
+    ``threshold``. ``bucket_size`` trades comparisons against splits and never loses a set.
     """
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
+    sets = _matchable(_ranked_sets(contents, min_size), threshold, min_size)
+    # If all peers share two items, the crowded buckets of single items need not be tried.
+    depth = 2 if 2 * min_size * threshold > 1 + threshold else 1
+    members = sets.withColumns({"bucket": F.lit(0), "passed": F.lit(0)})
+    for step in range(1, depth + 1):
+        members = _split(members, step)
+
+    found: list[DataFrame] = []
+    level = _store_level(members)
+    while not found or level.metrics["members"]:
+        buckets = ScratchTable(_buckets(level.rows, bucket_size))
+        seekers = lookup(_unmatched(level.rows, found), buckets.rows, ["bucket"], "inner")
+        found.append(materialize(_compare(seekers, sets, depth, threshold)))
+
+        crowded = buckets.rows.where("is_crowded")
+        waiting = lookup(_unmatched(level.rows, found), crowded, ["bucket"], "left_semi")
+        moving = lookup(level.rows, waiting.select("bucket").distinct(), ["bucket"], "left_semi")
+        depth += 1
+        previous, level = level, _store_level(_split(lookup(moving, sets, ["id", "size"]), depth))
+        previous.discard()
+        buckets.discard()
+    return append_batches(*found)
+
+
+def _ranked_sets(contents: DataFrame, min_size: int) -> DataFrame:
+    """Per ``id``, its ``size`` and its ``items`` as ranks, rarest first."""
     counts = materialize(contents.groupBy("item").count())
     ranks = assign_dense_ids(counts, ["count", "item"], "rank")
-    sets = materialize(
+    return materialize(
         lookup(contents, ranks, ["item"], "inner")
         .groupBy("id")
         .agg(F.expr("sort_array(collect_list(CAST(rank AS INT))) AS items"))
@@ -35,19 +71,19 @@ def _ranked_sets(contents: DataFrame, threshold: Fraction, min_size: int) -> Dat
         .where(F.col("size") >= min_size)
     )
 
-    # This window sees one row per distinct size.
-    size, by_size = F.col("size"), Window.orderBy("size")
-    top, bottom = threshold.numerator, threshold.denominator
-    has_company = (
-        (F.col("count") > 1)
-        | (F.lag(size).over(by_size) * bottom >= size * top)
-        | (size * bottom >= F.lead(size).over(by_size) * top)
-    )
-    sizes = sets.groupBy("size").count().withColumn("has_company", has_company).where("has_company")
+
+def _matchable(sets: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
+    """The sets that another is close to in size, with the ``slack`` they may leave unshared."""
+    # There is one row per distinct size, and so at most one per item of the list.
+    counts = dict(sets.groupBy("size").count().collect())
+    lonely = {size for size, count in counts.items() if count == 1}
+    for smaller, larger in pairwise(sorted(counts)):
+        if smaller >= threshold * larger:
+            lonely -= {smaller, larger}
+
+    size, top, bottom = F.col("size"), threshold.numerator, threshold.denominator
     least_shared = F.ceil(F.greatest(size * top / bottom, (size + min_size) * top / (top + bottom)))
-    return sets.where(F.array_contains(sizes.agg(F.collect_list("size")).scalar(), size)).withColumn(
-        "slack", (size - least_shared).cast("int")
-    )
+    return sets.where(~size.isin(lonely)).withColumn("slack", (size - least_shared).cast("int"))
 
 
 def _split(members: DataFrame, depth: int) -> DataFrame:
@@ -66,73 +102,47 @@ def _split(members: DataFrame, depth: int) -> DataFrame:
     )
 
 
-def _leaders(members: DataFrame, bucket_size: int) -> DataFrame:
-    """The smallest members of each shared bucket; one more than ``bucket_size`` if it is crowded."""
-    leader = "struct(id AS peer_id, size AS peer_size, passed AS peer_passed)"
+def _store_level(members: DataFrame) -> ScratchTable:
+    return ScratchTable(members.drop("items", "slack"), members=F.count("*"))
+
+
+def _unmatched(members: DataFrame, found: list[DataFrame]) -> DataFrame:
+    if not found:
+        return members
+    return lookup(members, append_batches(*found).select("id").distinct(), ["id"], "left_anti")
+
+
+def _buckets(members: DataFrame, bucket_size: int) -> DataFrame:
+    """Each shared bucket with the ``candidates`` to try, and whether it ``is_crowded``."""
+    member = "struct(size AS peer_size, id AS peer_id, passed AS peer_passed)"
+    leaders = f"slice(sort_array(candidates), 1, {_LEADERS})"
     return (
         top_per_group(members, ["bucket"], ["size", "id"], bucket_size + 1)
         .groupBy("bucket")
-        .agg(F.expr(f"collect_list({leader}) AS leaders"))
-        .where("size(leaders) > 1")
+        .agg(F.expr(f"collect_list({member}) AS candidates"))
+        .where("size(candidates) > 1")
+        .withColumn("is_crowded", F.size("candidates") > bucket_size)
+        .withColumn("candidates", F.expr(f"if(is_crowded, {leaders}, candidates)"))
     )
 
 
 def _compare(seekers: DataFrame, sets: DataFrame, depth: int, threshold: Fraction) -> DataFrame:
-    """The true peers among each seeker's ``leaders``, with their exact similarity."""
+    """The true peers among each seeker's ``candidates``, with their exact similarity."""
     top, bottom = threshold.numerator, threshold.denominator
     is_enough = f"shared * {top + bottom} >= (size + peer_size) * {top}"
-    candidates = (
-        seekers.select("id", "size", "passed", F.inline("leaders"))
-        .withColumn("shared", F.expr(f"{depth} + least(size - passed, peer_size - peer_passed)"))
+    # A pair is dropped unseen if it would fall short even with all its remaining items shared.
+    at_most = F.expr(f"{depth} + least(size - passed, peer_size - peer_passed)")
+    pairs = (
+        seekers.select("id", "size", "passed", F.inline("candidates"))
+        .withColumn("shared", at_most)
         .where(f"id != peer_id AND {is_enough}")
         .select("id", "size", "peer_id", "peer_size")
         .distinct()
     )
     own = sets.select("id", "items")
-    paired = lookup(lookup(candidates, own, ["id"]), own.toDF("peer_id", "peer_items"), ["peer_id"])
+    paired = lookup(lookup(pairs, own, ["id"]), own.toDF("peer_id", "peer_items"), ["peer_id"])
     return (
         paired.withColumn("shared", F.expr("size(array_intersect(items, peer_items))"))
         .where(is_enough)
         .selectExpr("id", "peer_id", "shared / (size + peer_size - shared) AS similarity")
     )
-
-
-def similar_sets(
-    contents: DataFrame, threshold: Fraction, min_size: int = 1, bucket_size: int = 16
-) -> DataFrame:
-    """At least one ``peer_id`` for every ``id`` that has a peer, with the exact ``similarity``.
-
-    ``contents`` has distinct rows of ``id`` and ``item``, the items coming from a limited list.
-    Peers are sets of at least ``min_size`` items with a Jaccard similarity of at least
-    ``threshold``. ``bucket_size`` trades comparisons against splits and never loses a set.
-    """
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must be above 0 and at most 1")
-    sets = materialize(_ranked_sets(contents, threshold, min_size))
-    members = _split(sets.withColumns({"bucket": F.lit(0), "passed": F.lit(0)}), depth := 1)
-    if 2 * min_size * threshold / (1 + threshold) > 1:
-        # All peers share two items, so the crowded buckets of single items need not be tried.
-        members = _split(members, depth := 2)
-
-    found: list[DataFrame] = []
-    level = ScratchTable(members.drop("items", "slack"), rows=F.count("*"))
-    while not found or level.metrics["rows"]:
-        buckets = ScratchTable(_leaders(level.rows, bucket_size))
-        seekers = lookup(_unmatched(level.rows, found), buckets.rows, ["bucket"], "inner")
-        found.append(materialize(_compare(seekers, sets, depth, threshold)))
-
-        crowded = buckets.rows.where(F.size("leaders") > bucket_size)
-        waiting = lookup(_unmatched(level.rows, found), crowded, ["bucket"], "left_semi")
-        moving = lookup(level.rows, waiting.select("bucket").distinct(), ["bucket"], "left_semi")
-        depth += 1
-        members = _split(lookup(moving, sets.drop("size"), ["id"]), depth)
-        previous, level = level, ScratchTable(members.drop("items", "slack"), rows=F.count("*"))
-        previous.discard()
-        buckets.discard()
-    return append_batches(*found)
-
-
-def _unmatched(members: DataFrame, found: list[DataFrame]) -> DataFrame:
-    if not found:
-        return members
-    return lookup(members, append_batches(*found).select("id").distinct(), ["id"], "left_anti")

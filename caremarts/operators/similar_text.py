@@ -36,7 +36,7 @@ def _letter_class_keys(max_edits: int) -> Column:
 def close_texts(
     texts: DataFrame, block: Sequence[str], max_edits: int, small_block: int = 16
 ) -> DataFrame:
-    """All pairs ``text_a < text_b`` within a block whose edit ``distance`` is at most ``max_edits``.
+    """All pairs ``text_a < text_b`` in a block with an edit ``distance`` of at most ``max_edits``.
 
     ``texts`` has distinct rows of the non-null ``block`` columns and ``text``. In a block of more
     than ``small_block`` texts, only those that share a key derived from their letters are
@@ -50,7 +50,8 @@ def close_texts(
         F.when(length > _LONG_TEXT - max_edits, _letter_class_keys(max_edits)).otherwise(no_keys),
     )
     keys = F.when(F.col("count") <= small_block, F.lit([0])).otherwise(letter_keys)
-    keyed = lookup(texts, sizes, block, "inner").select(*block, "text", F.explode(keys).alias("key"))
+    sized = lookup(texts, sizes, block, "inner")
+    keyed = sized.select(*block, "text", F.explode(keys).alias("key"))
 
     left, right = (keyed.withColumnRenamed("text", name) for name in ("text_a", "text_b"))
     distance = F.levenshtein("text_a", "text_b", max_edits).alias("distance")

@@ -10,9 +10,14 @@ from caremarts.sources.scratch import output_folder
 from caremarts.sources.zones import Zone
 
 
-def raw_to_staging(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Refresh the five staged tables and report the rows read and written."""
-    staging = Zone.private(spark, f"{output_folder(spark, output_dir)}/staging")
+def raw_to_staging(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    database: str = "caremarts_staging",
+) -> DataFrame:
+    """Refresh the five staged tables, register them by name and report their row counts."""
+    staging = Zone(spark, f"{output_folder(spark, output_dir)}/staging", database)
     counts = run_staging(RawTables(spark, data_dir).snapshot(), staging)
     schema = table_schema(table_name=TEXT, raw_rows=BIGINT, staged_rows=BIGINT)
     return literal_table(spark, [(name, *rows) for name, rows in counts.items()], schema)

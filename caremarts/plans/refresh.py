@@ -5,9 +5,10 @@ tables. The tables of a job do not depend on each other and are written side by
 """
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import NamedTuple, TypeVar
+from functools import partial
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,6 @@ from caremarts.sources.zones import Zone, scan_table
 from caremarts.staging.cleaning import parse_discharges, stage_encounters, stage_patients
 
 _log = logging.getLogger(__name__)
-_Result = TypeVar("_Result")
 
 RAW_FORMATS = ("parquet", "csv", "catalog")
 
@@ -40,13 +40,11 @@ class StagedCounts(NamedTuple):
     staged_rows: int
 
 
-def _side_by_side(
-    spark: SparkSession, task: Callable[[str], _Result], names: Iterable[str]
-) -> dict[str, _Result]:
-    """Run ``task`` for all names at once, so that small tables fill the gaps of large ones."""
-    with ThreadPoolExecutor() as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(task), name) for name in names}
-    return {name: future.result() for name, future in running.items()}
+def _side_by_side(spark: SparkSession, *tasks: Callable[[], dict]) -> dict:
+    """Run tasks at once, so that small tables fill the gaps of large ones; merge their reports."""
+    with ThreadPoolExecutor(len(tasks)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+    return {name: value for task in running for name, value in task.result().items()}
 
 
 def read_raw(spark: SparkSession, source: str, raw_format: str) -> dict[str, DataFrame]:
@@ -69,16 +67,17 @@ def run_staging(
     """Replace the five staged tables. Patients and encounters are cleaned; the rest pass as is."""
     cleaners = {"patients": stage_patients, "encounters": stage_encounters}
 
-    def stage(name: str) -> StagedCounts:
+    def stage(name: str) -> dict[str, StagedCounts]:
         table = cleaners[name](raw[name]) if name in cleaners else raw[name]
         # A catalog may have guessed other types, such as doubles for amounts.
         declared = [table[field.name].cast(field.dataType) for field in STAGED_TABLES[name]]
         written = staging.replace(name, table.select(*declared))["rows"]
         # Only encounters lose rows, so only they need a count of their own.
-        return StagedCounts(raw[name].count() if name == "encounters" else written, written)
+        read = raw[name].count() if name == "encounters" else written
+        return {name: StagedCounts(read, written)}
 
     write_note(staging.spark, staging.path(_STAGED_BY), "")
-    counts = _side_by_side(staging.spark, stage, STAGED_TABLES)
+    counts = _side_by_side(staging.spark, *(partial(stage, name) for name in STAGED_TABLES))
     application = staging.spark.sparkContext.applicationId
     write_note(staging.spark, staging.path(_STAGED_BY), run_id or application)
     _log.info("staged into %s: %s", staging.location, counts)
@@ -111,14 +110,8 @@ def run_curated(staging: Zone, curated: Zone) -> dict[str, int]:
         mart = los_by_diagnosis(stays, inputs["diagnoses"])
         return {"los_by_diagnosis": curated.replace("los_by_diagnosis", mart)["rows"]}
 
-    steps = {
-        "inputs": count_inputs,
-        "readmissions": store_readmissions,
-        "costs": store_costs,
-        "lengths": store_lengths,
-    }
-    reports = _side_by_side(curated.spark, lambda step: steps[step](), steps)
-    counts = {metric: rows for report in reports.values() for metric, rows in report.items()}
+    tasks = count_inputs, store_readmissions, store_costs, store_lengths
+    counts = _side_by_side(curated.spark, *tasks)
     _log.info("curated into %s: %s", curated.location, counts)
     return counts
 

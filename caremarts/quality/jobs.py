@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caremarts.quality import integrity, profiles, rules
+from caremarts.quality import integrity, plausibility, profiles, rules
 from caremarts.raw import RawTables
 from caremarts.sources.scratch import output_folder
 
@@ -38,6 +38,16 @@ def reconcile_cost_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.reconcile_cost_mart(raw["claims"], raw["diagnoses"])
 
 
+def stays_after_death(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find stays of patients who were discharged as expired before."""
+    return plausibility.stays_after_death(RawTables(spark, data_dir).stays())
+
+
+def code_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map stray spellings of diagnosis codes, which split the marts' groups, to the usual ones."""
+    return plausibility.code_spellings(RawTables(spark, data_dir)["diagnoses"])
+
+
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of the five raw tables."""
     return profiles.row_counts(RawTables(spark, data_dir).snapshot())

@@ -3,14 +3,11 @@
 Every write goes to a new, numbered Parquet folder, which counts only once Spark has marked it as
 finished. Every write also carries a label, and a label is accepted once, so a restarted job can
 simply go through its deliveries again. An upsert stores just the changed rows, and readers lay
-them over the last full version.
-
-A table has one writer at a time. Folders are never altered or removed.
+them over the last full version. Folders are never altered or removed.
 """
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
 from typing import NamedTuple, Self
 from urllib.parse import quote, unquote
 
@@ -37,46 +34,57 @@ class _Version(NamedTuple):
         return "-".join(self)
 
 
-@dataclass(frozen=True)
 class VersionedTable:
     """A stored table. Give ``keys`` to one that takes upserts, and none to one that takes appends.
 
+    An object sees the table as it was opened, plus its own writes; only one may write at a time.
     After ``max_change_sets`` upserts a new full version is written, which keeps reads cheap.
     """
 
-    spark: SparkSession
-    path: str
-    schema: StructType
-    keys: Sequence[str] = ()
-    max_change_sets: int = 16
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str] = (),
+        max_change_sets: int = 16,
+    ):
+        self.path = path
+        self._spark = spark
+        self._schema = schema
+        self._change_schema = table_schema(*schema, change_type=TEXT)
+        self._keys = list(keys)
+        self._max_change_sets = max_change_sets
+        found = (_Version(*name.split("-", 3)) for name in finished_folders(spark, path))
+        self._versions = {unquote(version.label): version for version in found}
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return label in self._versions()
+        return label in self._versions
 
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
-        return not self._versions()
+        return not self._versions
 
     def replace(self, label: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(_FULL, label, rows.select(*self.schema.names))
+        self._write(_FULL, label, rows.select(*self._schema.names))
 
     def append(self, label: str, rows: DataFrame) -> None:
         """Add ``rows`` to the table."""
-        if self.keys:
+        if self._keys:
             raise ValueError("a table with keys takes upserts, not appends")
-        self._write(_APPENDED, label, rows.select(*self.schema.names))
+        self._write(_APPENDED, label, rows.select(*self._schema.names))
 
     def upsert(self, label: str, changes: DataFrame) -> None:
         """Insert or replace rows, one per key. A ``change_type`` of ``delete`` removes the key."""
-        if not self.keys:
+        if not self._keys:
             raise ValueError("a table needs keys to take upserts")
-        if sum(version.kind == _CHANGED for version in self._live()) >= self.max_change_sets:
+        if sum(version.kind == _CHANGED for version in self._live()) >= self._max_change_sets:
             self.replace(f"before-{label}", self.read())
         if "change_type" not in changes.columns:
             changes = changes.withColumn("change_type", F.lit("upsert"))
-        self._write(_CHANGED, label, changes.select(*self._change_schema().names))
+        self._write(_CHANGED, label, changes.select(*self._change_schema.names))
 
     def read(self, before: str | None = None) -> DataFrame:
         """The table as it stands now, or as it stood ``before`` the write with that label.
@@ -84,65 +92,55 @@ class VersionedTable:
         Later writes do not affect the returned DataFrame.
         """
         live = self._live(before)
-        rows = self._scan([version for version in live if version.kind != _CHANGED], self.schema)
+        rows = self._scan([version for version in live if version.kind != _CHANGED], self._schema)
         change_sets = [
-            self._scan([version], self._change_schema()).withColumn("_order", F.lit(order))
+            self._scan([version], self._change_schema).withColumn("_order", F.lit(order))
             for order, version in enumerate(live)
             if version.kind == _CHANGED
         ]
         if not change_sets:
             return rows
         changes = append_batches(*change_sets)
-        untouched = rows.join(changes, list(self.keys), "left_anti")
+        untouched = rows.join(changes, self._keys, "left_anti")
         if len(change_sets) > 1:
-            changes = dedup_by_key(changes, self.keys, ["_order"])
-        current = changes.where("change_type != 'delete'").select(*self.schema.names)
+            changes = dedup_by_key(changes, self._keys, ["_order"])
+        current = changes.where("change_type != 'delete'").select(*self._schema.names)
         return current.unionByName(untouched)
 
     def changes(self, label: str) -> DataFrame:
         """The rows of the upsert with this label, with their ``change_type``."""
-        return self._scan([self._versions()[label]], self._change_schema())
+        return self._scan([self._versions[label]], self._change_schema)
 
     def upserts_missing_from(self, derived: Self) -> list[str]:
         """Labels of this table's upserts that ``derived`` has no write for, oldest first.
 
         A table that follows this one uses them to catch up after a stop between the two writes.
         """
-        done = derived._versions()
         return [
             label
-            for label, version in self._versions().items()
-            if version.kind == _CHANGED and label not in done
+            for label, version in self._versions.items()
+            if version.kind == _CHANGED and not derived.has(label)
         ]
 
-    def _change_schema(self) -> StructType:
-        return table_schema(*self.schema, change_type=TEXT)
-
-    def _versions(self) -> dict[str, _Version]:
-        """The finished writes by label, oldest first."""
-        found = (_Version(*name.split("-", 3)) for name in finished_folders(self.spark, self.path))
-        return {unquote(version.label): version for version in found}
-
     def _live(self, before: str | None = None) -> list[_Version]:
         """The last full version and everything after it, up to the write labelled ``before``."""
-        by_label = self._versions()
-        versions = list(by_label.values())
+        versions = list(self._versions.values())
         if before is not None:
-            versions = versions[: versions.index(by_label[before])]
+            versions = versions[: versions.index(self._versions[before])]
         full = [index for index, version in enumerate(versions) if version.kind == _FULL]
         return versions[max(full, default=0) :]
 
     def _scan(self, versions: Sequence[_Version], schema: StructType) -> DataFrame:
         if not versions:
-            return literal_table(self.spark, [], schema).limit(0)
+            return literal_table(self._spark, [], schema).limit(0)
         folders = [f"{self.path}/{version.folder}" for version in versions]
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self._spark.read.schema(schema).parquet(*folders)
 
     def _write(self, kind: str, label: str, rows: DataFrame) -> None:
-        versions = self._versions()
-        if label in versions:
+        if self.has(label):
             return
-        number = max((int(version.number) for version in versions.values()), default=0) + 1
+        number = max((int(version.number) for version in self._versions.values()), default=0) + 1
         version = _Version(f"{number:09d}", kind, uuid.uuid4().hex[:8], quote(label, safe=""))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.path}/{version.folder}")
+        self._versions[label] = version

@@ -35,8 +35,8 @@ class Zone:
 
     @classmethod
     def private(cls, spark: SparkSession, location: str) -> Self:
-        """A zone under a new database name, so that no existing table is pointed elsewhere."""
-        return cls(spark, location, f"caremarts_{uuid.uuid4().hex}")
+        """A zone named after its location, so that no existing table is pointed elsewhere."""
+        return cls(spark, location, f"caremarts_{uuid.uuid5(uuid.NAMESPACE_URL, location).hex}")
 
     def path(self, name: str) -> str:
         """Where the table or file called ``name`` is stored."""

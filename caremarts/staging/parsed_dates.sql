@@ -2,8 +2,10 @@
 SELECT
     date_text,
     CASE
-        WHEN regexp_full_match(date_text, '\d{4}-\d\d-\d\d') THEN try_strptime(date_text, '%Y-%m-%d')
-        WHEN regexp_full_match(date_text, '\d\d/\d\d/\d{4}') THEN try_strptime(date_text, '%m/%d/%Y')
+        WHEN regexp_full_match(date_text, '\d{4}-\d\d-\d\d')
+            THEN try_strptime(date_text, '%Y-%m-%d')
+        WHEN regexp_full_match(date_text, '\d\d/\d\d/\d{4}')
+            THEN try_strptime(date_text, '%m/%d/%Y')
     END::DATE AS strict_date,
     try_strptime(
         parts.y || '-' || coalesce(nullif(parts.m, ''), '1')

@@ -61,16 +61,16 @@ def claim_stay_matches(claims: DataFrame, encounters: DataFrame, folder: str) ->
     all claims of a stay to one task. Here a claim is kept only while it waits for its stay.
     """
     spark = claims.sparkSession
-    stays = VersionedTable(spark, f"{folder}/known_stays", _KNOWN_STAYS, ["encounter_id"])
+    stays = VersionedTable(spark, f"{folder}/known_stays", _KNOWN_STAYS)
     waiting = VersionedTable(spark, f"{folder}/waiting_claims", _WAITING_CLAIMS)
     matches = VersionedTable(spark, f"{folder}/matches", _MATCHES)
 
     def apply(label: str, arrivals: DataFrame) -> None:
-        stays.upsert(label, drop_resent(arrivals.where("claim_id IS NULL")))
+        stays.append(label, drop_resent(arrivals.where("claim_id IS NULL")))
         new_claims = arrivals.where("claim_id IS NOT NULL").select(*_WAITING_CLAIMS.names)
         due = new_claims.unionByName(waiting.read())
         wanted = stays.read().join(due.select("encounter_id").distinct(), "encounter_id", "semi")
-        joined = lookup(due, wanted, ["encounter_id"]).withColumn(
+        joined = lookup(due, drop_resent(wanted), ["encounter_id"]).withColumn(
             "same_patient", F.col("patient_id") == F.col("stay_patient_id")
         )
         # The waiting list is stored last, so a replayed batch still finds the claims it needs.
@@ -85,7 +85,7 @@ def claim_stay_matches(claims: DataFrame, encounters: DataFrame, folder: str) ->
 
 
 def denial_windows(updates: DataFrame, folder: str, days: int = 7) -> LiveTable:
-    """Each payer's decisions and denials over windows of ``days`` days that start every midnight."""
+    """Each payer's decisions and denials over windows of ``days`` days, one from each midnight."""
     spark, status = updates.sparkSession, F.col("claim_status")
     keys = ["insurance_provider", "window_start"]
     table = VersionedTable(spark, f"{folder}/windows", _DENIAL_WINDOWS, keys)

@@ -43,7 +43,7 @@ class LiveTable:
     read: Callable[[], DataFrame]
 
     def start(self, **trigger) -> StreamingQuery:
-        """Resume from the checkpoint in ``folder``, for example with ``processingTime="1 minute"``."""
+        """Start or resume the stream with a trigger such as ``processingTime="1 minute"``."""
         writer = self.writer.trigger(**trigger)
         with _state_on_disk(self.spark):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")

@@ -10,7 +10,8 @@ def edit_distance(first: str, second: str) -> int:
     for row, letter in enumerate(first, 1):
         costs = [row]
         for column, other in enumerate(second, 1):
-            costs.append(min(above[column] + 1, costs[-1] + 1, above[column - 1] + (letter != other)))
+            replaced = above[column - 1] + (letter != other)
+            costs.append(min(above[column] + 1, costs[-1] + 1, replaced))
         above = costs
     return above[-1]
 

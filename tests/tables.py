@@ -47,7 +47,7 @@ def stay(encounter_id, patient_id, admission, discharge, kind="Emergency", provi
 
 def claim(claim_id, encounter_id, billed, allowed=None, paid=None, status="Pending", payer="Acorn"):
     """A claim row of patient 1."""
-    amounts = (None if amount is None else Decimal(str(amount)) for amount in (billed, allowed, paid))
+    amounts = (None if value is None else Decimal(str(value)) for value in (billed, allowed, paid))
     return claim_id, encounter_id, 1, *amounts, status, payer
 
 
@@ -158,11 +158,12 @@ class _Awkward:
 
     def patient(self, patient_id):
         pick = self.random.choice
+        births = [date(1900, 1, 1), date(1979, 12, 31), date(1980, 1, 1), date(2090, 5, 5), None]
         return (
             patient_id,
             self.mostly(pick(["Ana", "ANA ", "Anna", "Éva", "éva", "Bo", "漢😀"]), _ODD_TEXT),
             self.mostly(pick(["Lund", "lund", "Lundt", "Ruiz", "Ruíz"]), _ODD_TEXT),
-            self.hot([date(1900, 1, 1), date(1979, 12, 31), date(1980, 1, 1), date(2090, 5, 5), None]),
+            self.hot(births),
             pick(["F", "M", "f", None]),
             pick(_ODD_TEXT),
             _ODD_TEXT[patient_id % len(_ODD_TEXT)],
@@ -171,8 +172,14 @@ class _Awkward:
             pick(self.payers),
         )
 
+    def provider(self, provider_id):
+        pick = self.random.choice
+        name, specialty = pick(_ODD_TEXT), pick(["Heart", "Lung", None])
+        return provider_id, "Kim", name, specialty, pick(["East", "West", None]), "0012"
+
     def stay(self, encounter_id):
-        admitted = date(2025, 5, 1) + timedelta(self.mostly(self.random.randint(0, 120), [-365, -364]))
+        day_no = self.mostly(self.random.randint(0, 120), [-365, -364])
+        admitted = date(2025, 5, 1) + timedelta(day_no)
         left = admitted + timedelta(self.mostly(self.random.randint(0, 6), [-2, 30, 95]))
         return (
             encounter_id,
@@ -184,6 +191,14 @@ class _Awkward:
             self.mostly(self.hot(self.provider_ids[:-1]), [None, "", "PROV999"]),
         )
 
+    def stay_update(self, update_id):
+        changed_at, is_cancelled = self.moment(), self.mostly(False, [True])
+        return update_id, changed_at, is_cancelled, *self.stay(self.hot(range(300, 380)))
+
+    def sheet(self, sheet_id):
+        encounter_id = self.hot(range(330, 350))
+        return sheet_id, encounter_id, self.mostly([self.entry(), None, self.entry()], [None, []])
+
     def entry(self):
         code = self.mostly(self.hot(self.codes), ["Q59.7", *(f"R{n}" for n in range(30))])
         return {"icd10_code": code, "description": self.mostly(f"About {code}", _ODD_TEXT)}
@@ -214,30 +229,19 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     flags = ["true", "true", "true", "false", "false", "TRUE", " true", None]
     return {
         "patients": [draw.patient(patient_id) for patient_id in draw.patient_ids],
-        "providers": [
-            (key, "Kim", pick(_ODD_TEXT), pick(["Heart", "Lung", None]), pick(["East", "West", None]), "0012")
-            for key in draw.provider_ids
-        ],
+        "providers": [draw.provider(provider_id) for provider_id in draw.provider_ids],
         "encounters": draw.resent([draw.stay(stay_id) for stay_id in draw.stay_ids]),
         "diagnoses": [
             (key, draw.hot([*draw.stay_ids, 997]), *draw.entry().values(), pick(flags))
             for key in draw.random.sample(range(-5, 5000), 900)
         ],
         "claims": [draw.claim(claim_id) for claim_id in claim_ids],
-        "encounter_updates": draw.resent(
-            [
-                (key, draw.moment(), draw.mostly(False, [True]), *draw.stay(draw.hot(range(300, 380))))
-                for key in range(150)
-            ]
-        ),
+        "encounter_updates": draw.resent([draw.stay_update(key) for key in range(150)]),
         "claim_updates": draw.resent(
             [(key, draw.moment(), *draw.claim(draw.hot(range(250, 340)))) for key in range(250)]
         ),
-        "coding_sheets": [
-            (key, draw.hot(range(330, 350)), draw.mostly([draw.entry(), None, draw.entry()], [None, []]))
-            for key in range(60)
-        ],
-        "encounter_lines": [(key, f"file{key % 2}.csv", line) for key, line in enumerate(_ODD_LINES)],
+        "coding_sheets": [draw.sheet(key) for key in range(60)],
+        "encounter_lines": [(key, f"{key % 2}.csv", line) for key, line in enumerate(_ODD_LINES)],
         "payer_rates": [
             ("Acorn", Decimal("0.5000"), Decimal("0.8333"), Decimal("0.5000")),
             ("Birch", Decimal("9.9999"), None, Decimal("9.9999")),

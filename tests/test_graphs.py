@@ -27,7 +27,8 @@ def test_page_rank_handles_dead_ends_traps_and_loops(spark):
     edges = [(1, 2), (1, 2), (1, 3), (3, 4), (4, 3), (5, 5), (5, 1), (6, 7)]
     edges += [(leaf, 1) for leaf in range(10, 40)]
     weighted = [(*edge, weight) for edge, weight in Counter(edges).items()]
-    scores = dict(page_rank(frame(spark, weighted, "source int, target int, weight long")).collect())
+    graph = frame(spark, weighted, "source int, target int, weight long")
+    scores = dict(page_rank(graph).collect())
     assert scores == pytest.approx(stationary_shares(edges), rel=0.001)
     assert sum(scores.values()) == pytest.approx(1)
 

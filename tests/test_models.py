@@ -42,7 +42,8 @@ def test_readmission_chances_rank_and_are_calibrated(spark, medium_dir):
         FROM stays JOIN patients USING (patient_id)
         LEFT JOIN next_admissions USING (patient_id, discharge_date)
         WHERE date_of_birth IS NOT NULL AND discharge_date >= admission_date
-            AND discharge_date BETWEEN '{CUTOFF}' AND (SELECT max(admission_date) - 30 FROM stays)""",
+            AND discharge_date >= '{CUTOFF}'
+            AND discharge_date <= (SELECT max(admission_date) - 30 FROM stays)""",
     )
     _, outcomes, chances = zip(*rows)
     assert area_under_roc(outcomes, chances) >= 0.60
@@ -109,7 +110,8 @@ def test_estimated_payments_beat_one_overall_rate(spark, medium_dir):
     settled = [row for row in rows if row.later_paid is not None]
     _, billed, paid, estimated = np.array(settled, dtype=float).T
     assert estimated.sum() == pytest.approx(paid.sum(), rel=0.25)
-    assert np.mean(((estimated - paid) / billed) ** 2) <= 0.99 * np.mean((rate - paid / billed) ** 2)
+    naive_error = np.mean((rate - paid / billed) ** 2)
+    assert np.mean(((estimated - paid) / billed) ** 2) <= 0.99 * naive_error
 
 
 def test_segments_are_tight_and_ordered_by_use(spark, medium_dir):
@@ -137,7 +139,9 @@ def test_identical_patients_share_one_segment(spark, tmp_path):
     assert {row.segment for row in jobs.patient_segments(spark, folder).collect()} == {1}
 
 
-@pytest.mark.parametrize(("data_dir", "limit"), [("medium_dir", 1.1), ("large_dir", 0.95)], indirect=["data_dir"])
+@pytest.mark.parametrize(
+    ("data_dir", "limit"), [("medium_dir", 1.1), ("large_dir", 0.95)], indirect=["data_dir"]
+)
 def test_forecast_holds_up_against_repeating_last_week(spark, data_dir, limit):
     daily = "SELECT admission_type, admission_date, count(*) FROM stays GROUP BY ALL"
     counts = {row[:2]: row[2] for row in query(data_dir, daily)}
@@ -180,15 +184,18 @@ def test_predicted_lengths_ignore_later_discharges(raw):
 
 def test_suggestions_ignore_the_diagnoses_of_returned_stays(raw):
     def suggest(table):
-        return _predictions(stays.suggest_primary_code(raw.stays(), table, raw["providers"], CUTOFF))
+        suggested = stays.suggest_primary_code(raw.stays(), table, raw["providers"], CUTOFF)
+        return _predictions(suggested)
 
     earlier = raw.stays().where(F.col("admission_date") < CUTOFF)
-    assert suggest(raw["diagnoses"]) == suggest(raw["diagnoses"].join(earlier, "encounter_id", "semi"))
+    blind = suggest(raw["diagnoses"].join(earlier, "encounter_id", "semi"))
+    assert suggest(raw["diagnoses"]) == blind
 
 
 def test_payment_estimates_ignore_the_updates(raw):
     def estimate(updates):
-        return _predictions(claims.estimate_pending_payments(raw["claims"], raw["patients"], updates))
+        estimated = claims.estimate_pending_payments(raw["claims"], raw["patients"], updates)
+        return _predictions(estimated)
 
     assert estimate(raw["claim_updates"]) == pytest.approx(estimate(raw["claim_updates"].limit(0)))
 
@@ -202,7 +209,8 @@ def test_ranges_cover_true_ratios_and_spare_small_caseloads(spark):
         returns = sum(draw.random() < 0.2 * truth for _ in range(cases))
         rows.append((str(number), truth, returns, 0.2 * cases, 0.16 * cases))
     schema = "name string, truth double, observed long, expected double, variance double"
-    rated = {row.name: row for row in readmissions.shrink_ratios(frame(spark, rows, schema)).collect()}
+    result = readmissions.shrink_ratios(frame(spark, rows, schema))
+    rated = {row.name: row for row in result.collect()}
 
     assert 0.9 < np.mean([row.ratio_low < row.truth < row.ratio_high for row in rated.values()]) < 1
     ratings = [rated[name].rating for name in ("unlucky", "unseen", "poor")]

@@ -72,8 +72,9 @@ def test_the_two_commands_store_eight_tables_under_their_names(spark, small_dir,
 
 
 def test_a_job_takes_its_options_from_the_command_line(spark, small_dir, tmp_path):
-    cli.main(["run", "first_rows", "--data-dir", small_dir, "--count", "2", "--save", str(tmp_path)])
-    assert spark.read.parquet(str(tmp_path)).count() == 2
+    result = str(tmp_path / "result")
+    cli.main(["run", "first_rows", "--data-dir", small_dir, "--count", "2", "--save", result])
+    assert spark.read.parquet(result).count() == 2
 
 
 def test_a_restart_between_the_jobs_does_not_stage_again(csv_dir, zones, monkeypatch):
@@ -109,7 +110,7 @@ def test_bad_csv_input_fails_before_anything_is_written(csv_dir, zones, tmp_path
     assert not (tmp_path / "staging").exists()
 
 
-def test_catalog_tables_with_guessed_types_are_staged_as_declared(spark, small_dir, zones, tmp_path):
+def test_types_that_a_catalog_guessed_are_staged_as_declared(spark, small_dir, zones, tmp_path):
     raw = Zone.private(spark, str(tmp_path / "catalog"))
     guessed = {"is_primary": "is_primary = 'true'", "billed_amount": "double(billed_amount)"}
     for name, table in RawTables(spark, small_dir).snapshot().items():

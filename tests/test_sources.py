@@ -74,10 +74,11 @@ def test_a_failed_write_leaves_the_table_whole_and_can_be_repeated(spark, tmp_pa
     failing = spark.range(4).selectExpr("int(id)", "if(id = 3, raise_error('lost'), '') AS note")
     with pytest.raises(Exception, match="lost"):
         table.append("second", failing)
-    assert_rows(table.read(), [(1, "a")])
+    restarted = VersionedTable(spark, str(tmp_path), NOTES)
+    assert_rows(restarted.read(), [(1, "a")])
 
-    table.append("second", frame(spark, [(2, "b")], NOTES))
-    assert_rows(table.read(), [(1, "a"), (2, "b")])
+    restarted.append("second", frame(spark, [(2, "b")], NOTES))
+    assert_rows(VersionedTable(spark, str(tmp_path), NOTES).read(), [(1, "a"), (2, "b")])
 
 
 def test_a_zone_name_follows_the_latest_location_and_spares_the_old_files(spark, tmp_path):
