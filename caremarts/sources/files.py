@@ -9,6 +9,12 @@ def hadoop_path(spark: SparkSession, path: str):
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with the file system and working folder that readers and writers assume."""
+    file_system, resolved = hadoop_path(spark, path)
+    return file_system.makeQualified(resolved).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is present."""
     file_system, resolved = hadoop_path(spark, path)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from caremarts.sources.files import exists
+from caremarts.sources.files import exists, qualified
 from caremarts.sources.parquet import write_parquet
 
 
@@ -57,7 +57,9 @@ class Zone:
         if not exists(self.spark, self.path(name)):
             raise FileNotFoundError(f"missing table: {self.path(name)}")
         database, table = _sql_name(self.database), _sql_name(self.database, name)
-        root, folder = _sql_text(self.location), _sql_text(self.path(name))
+        # The catalog would look for a relative path under its own warehouse folder.
+        location = qualified(self.spark, self.location)
+        root, folder = _sql_text(location), _sql_text(f"{location}/{name}")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {root}")
         if self.spark.catalog.tableExists(table):
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION {folder}")

@@ -1,6 +1,7 @@
 """The zone refreshes, from the command line and across stops."""
 
 import json
+import os
 
 import pytest
 
@@ -77,6 +78,12 @@ def test_a_job_takes_its_options_from_the_command_line(spark, small_dir, tmp_pat
     assert spark.read.parquet(result).count() == 2
 
 
+def test_zones_may_be_given_as_relative_paths(spark, csv_dir, tmp_path):
+    zones = [Zone.private(spark, os.path.relpath(tmp_path / name)) for name in ("in put", "out/")]
+    refresh.run_refresh(os.path.relpath(csv_dir), "csv", *zones)
+    _assert_refreshed(*zones)
+
+
 def test_a_restart_between_the_jobs_does_not_stage_again(csv_dir, zones, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(refresh, "los_by_diagnosis", _fail)

@@ -1,5 +1,7 @@
 """Streams fed in several batches, stopped in the middle of one, and restarted."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -7,7 +9,7 @@ from caremarts.definitions import definition_sql
 from caremarts.raw import RawTables
 from caremarts.streaming import claims, jobs
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.tables import awkward_tables, claim, claim_update, write_tables
+from tests.tables import awkward_tables, claim, claim_update, stay, write_tables
 
 
 @pytest.mark.parametrize(
@@ -38,6 +40,13 @@ def test_batches_and_restarts_change_nothing(
     assert_matches_sql(job(spark, folder, folder), folder, definition_sql(job.__name__))
 
 
+@pytest.mark.parametrize("job", [jobs.stream_stage_encounters, jobs.stream_readmission_risk])
+def test_folders_may_be_relative_and_hold_spaces(spark, tmp_path, job):
+    folder = write_tables(tmp_path / "ward a", encounters=[stay(1, 1, "2024-01-01", None)])
+    relative = os.path.relpath(folder)
+    assert_rows(job(spark, f"{relative}/", relative).select("encounter_id"), [(1,)])
+
+
 def test_alerts_rise_with_time_and_fall_with_news_while_the_stream_runs(spark, tmp_path, settings):
     settings({"spark.sql.shuffle.partitions": "2"})
     folder = write_tables(tmp_path, claim_updates=[claim_update(1, 0, claim(1, 1, 10))])
