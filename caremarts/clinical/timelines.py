@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from caremarts.clinical.occupancy import daily_movements
 from caremarts.operators.joins import lookup
+from caremarts.sources.scratch import materialize
 
 
 def patient_days() -> WindowSpec:
@@ -74,12 +75,11 @@ def overlapping_stays(stays: DataFrame) -> DataFrame:
     Those are the stays begun before this one ends, less the ones that ended by its admission.
     """
     overnight = stays.where("admission_date < discharge_date")
-    days = daily_movements(overnight, "patient_id").withColumns(
-        {
-            "begun_before": F.sum("admissions").over(patient_days()) - F.col("admissions"),
-            "ended_by": F.sum("discharges").over(patient_days()),
-        }
-    )
+    running = {
+        "begun_before": F.sum("admissions").over(patient_days()) - F.col("admissions"),
+        "ended_by": F.sum("discharges").over(patient_days()),
+    }
+    days = materialize(daily_movements(overnight, "patient_id").withColumns(running))
     counted = with_day(overnight, days, "discharge_date", "begun_before")
     counted = with_day(counted, days, "admission_date", "ended_by")
     return counted.selectExpr(

@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from caremarts.functions.money import CLAIM_TOTALS
 from caremarts.incremental.merges import SNAPSHOT, StagedClaims
 from caremarts.marts.costs import COST_KEYS, sum_claims
+from caremarts.operators.joins import restrict
 from caremarts.operators.rows import grouped_sums
 from caremarts.schemas import BIGINT, TEXT, TOTAL, table_schema
+from caremarts.sources.scratch import ScratchTable
 from caremarts.sources.versioned import VersionedTable
 
 # Beside each exact sum lies the number of amounts in it. Only that tells whether taking back a
@@ -46,8 +48,12 @@ class CostTotals:
         entries = _entries(added, 1)
         if withdrawn is not None:
             entries = entries.unionByName(_entries(withdrawn, -1))
-        change = sum_claims(entries, self._codings, _MEASURES.names)
-        totals = grouped_sums(self.table.read().unionByName(change), COST_KEYS, _MEASURES.names)
+        if self.table.is_new():
+            totals = sum_claims(entries, self._codings, _MEASURES.names)
+        else:
+            codings = restrict(self._codings, entries, "encounter_id")
+            change = sum_claims(entries, codings, _MEASURES.names)
+            totals = grouped_sums(self.table.read().unionByName(change), COST_KEYS, _MEASURES.names)
         self.table.replace(label, totals.where("claims > 0").to(_TOTALS))
 
     def read(self) -> DataFrame:
@@ -77,8 +83,9 @@ class CostMart:
         claims = self._claims.table
         for due in claims.upserts_missing_from(self._totals.table):
             newer = claims.changes(due)
-            replaced = claims.read(before=due).join(newer, "claim_id", "left_semi")
-            self._totals.post(due, added=newer, withdrawn=replaced)
+            replaced = ScratchTable(claims.read(before=due).join(newer, "claim_id", "left_semi"))
+            self._totals.post(due, added=newer, withdrawn=replaced.rows)
+            replaced.discard()
 
     def read(self) -> DataFrame:
         """The cost mart as it stands."""

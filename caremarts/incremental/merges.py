@@ -7,6 +7,7 @@ and a cancelled stay remains as a marked row, so an older update that arrives la
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caremarts.operators.joins import restrict
 from caremarts.operators.rows import dedup_by_key
 from caremarts.schemas import BIGINT, BOOLEAN, CLAIMS, STAGED_ENCOUNTERS, TIMESTAMP, table_schema
 from caremarts.sources.versioned import VersionedTable
@@ -27,7 +28,8 @@ def as_first_version(snapshot: DataFrame) -> DataFrame:
 
 def newer_updates(updates: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The latest update of each record, where it is newer than the stored version."""
-    applied = stored.where("update_id IS NOT NULL").select(key, F.struct(*VERSION).alias("_stored"))
+    rivals = restrict(stored.where("update_id IS NOT NULL"), updates, key)
+    applied = rivals.select(key, F.struct(*VERSION).alias("_stored"))
     is_newer = F.col("_stored").isNull() | (F.struct(*VERSION) > F.col("_stored"))
     latest = dedup_by_key(updates, [key], VERSION)
     return latest.join(applied, key, "left").where(is_newer).drop("_stored")

@@ -1,6 +1,7 @@
-"""The readmission mart, revised only for the patients whose stays have changed."""
+"""The readmission mart, revised only around the stays that have changed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from caremarts.incremental.merges import SNAPSHOT, VERSION, VERSION_FIELDS, newer_updates
 from caremarts.marts.readmissions import STAY_DATES, readmission_risk
@@ -11,6 +12,8 @@ from caremarts.sources.scratch import ScratchTable
 from caremarts.sources.versioned import VersionedTable
 from caremarts.staging.cleaning import parse_admissions, parse_discharges
 
+_DAY = ["patient_id", "admission_date"]
+
 
 class ReadmissionMart:
     """A stored readmission mart that always equals a full rebuild.
@@ -56,12 +59,37 @@ class ReadmissionMart:
         if self._mart.has(label):
             return
         mart, touched_ids = self.read(), touched.select("encounter_id")
-        # A stay that moves to another patient changes the timelines of both.
-        former_owners = mart.join(touched_ids, "encounter_id", "left_semi").select("patient_id")
-        patients = former_owners.union(standing.select("patient_id")).distinct()
+        # A corrected stay affects the place that it leaves as well as the one that it moves to.
+        vacated = mart.join(touched_ids, "encounter_id", "left_semi")
+        days = ScratchTable(_days_around(mart, vacated.select(*_DAY).union(standing.select(*_DAY))))
+        before = ScratchTable(lookup(mart, days.rows, _DAY, "left_semi"))
 
-        before = ScratchTable(lookup(mart, patients, ["patient_id"], "left_semi"))
         kept = before.rows.join(touched_ids, "encounter_id", "left_anti")
         after = readmission_risk(kept.select(*STAY_DATES).union(standing.select(*STAY_DATES)))
-        self._mart.upsert(label, row_changes(before.rows, after, ["encounter_id"]))
+        changes = row_changes(before.rows, after, ["encounter_id"])
+        self._mart.upsert(label, lookup(changes, days.rows.where("may_change"), _DAY, "left_semi"))
         before.discard()
+        days.discard()
+
+
+def _days_around(mart: DataFrame, touched_days: DataFrame) -> DataFrame:
+    """The touched admission days of each patient, and the admission days next to them.
+
+    Rows of a touched day, or of the day that follows one, ``may_change``. The day before only
+    supplies the previous discharge. The rest of even a huge timeline is left alone.
+    """
+    patients = touched_days.select("patient_id").distinct()
+    known_days = lookup(mart, patients, ["patient_id"], "left_semi")
+    days = (
+        known_days.selectExpr(*_DAY, "false AS is_touched")
+        .union(touched_days.selectExpr(*_DAY, "true AS is_touched"))
+        .groupBy(*_DAY)
+        .agg(F.bool_or("is_touched").alias("is_touched"))
+    )
+    in_order = Window.partitionBy("patient_id").orderBy("admission_date")
+    marked = days.select(
+        *_DAY,
+        (F.col("is_touched") | F.lag("is_touched").over(in_order)).alias("may_change"),
+        F.lead("is_touched").over(in_order).alias("comes_before"),
+    )
+    return marked.where("may_change OR comes_before")

@@ -11,7 +11,7 @@ from caremarts.functions.dates import length_of_stay
 from caremarts.functions.text import comparable
 from caremarts.marts.facts import with_coding, with_patient
 from caremarts.models.learning import age_band, coding_features, fit_and_predict, log_band
-from caremarts.sources.scratch import ScratchTable
+from caremarts.sources.scratch import ScratchTable, materialize
 
 FOLLOW_UP = datetime.timedelta(days=30)
 
@@ -23,7 +23,7 @@ def _cases(
     stays: DataFrame, patients: DataFrame, diagnoses: DataFrame, horizon: Column
 ) -> DataFrame:
     """The stays with a full follow-up, their outcome and what was known about them."""
-    ledger = admission_ledger(stays)
+    ledger = materialize(admission_ledger(stays))
     cases = index_stays(with_coding(stays, diagnoses), ledger, horizon, FOLLOW_UP.days)
     cases = with_day(cases, ledger, "admission_date", "admissions_before")
     return with_patient(cases, patients, "date_of_birth")

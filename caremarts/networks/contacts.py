@@ -20,7 +20,7 @@ def _meetings(stays: DataFrame) -> DataFrame:
     overnight = stays.where(f"{_PROVIDER} IS NOT NULL AND admission_date < discharge_date")
     so_far = Window.partitionBy(_PROVIDER).orderBy("day")
     earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
-    days = (
+    days = materialize(
         daily_movements(overnight, _PROVIDER)
         .withColumn("occupied", F.sum(F.col("admissions") - F.col("discharges")).over(so_far))
         .withColumn("before", F.expr("count_if(admissions > 0 AND occupied > 1)").over(earlier))

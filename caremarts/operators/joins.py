@@ -20,3 +20,12 @@ def lookup(
     renamed = {key: f"_details_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return facts.join(details.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def restrict(table: DataFrame, to: DataFrame, key: str) -> DataFrame:
+    """The rows of ``table``, which has one or a few per ``key``, whose key occurs in ``to``.
+
+    Use it ahead of an outer join from a small batch to a large table. The outer join alone has to
+    shuffle the table, whereas here Spark can broadcast the keys of a batch that measures small.
+    """
+    return table.join(to.select(key).distinct(), key, "left_semi")

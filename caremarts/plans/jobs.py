@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caremarts.plans.refresh import run_refresh, run_staging
+from caremarts.plans.refresh import MART_INPUTS, run_curated, run_staging
 from caremarts.raw import RawTables
 from caremarts.schemas import BIGINT, TEXT, table_schema
 from caremarts.sources.literals import literal_table
@@ -26,9 +26,11 @@ def raw_to_staging(
 def staging_to_curated(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stage the raw tables, refresh the three marts from them and report their row counts."""
+    """Stage what the three marts need, refresh them from there and report their row counts."""
+    raw = RawTables(spark, data_dir)
     folder = output_folder(spark, output_dir)
     staging = Zone.private(spark, f"{folder}/staging")
     curated = Zone.private(spark, f"{folder}/curated")
-    counts = run_refresh(data_dir, "parquet", staging, curated)
+    run_staging({name: raw[name] for name in MART_INPUTS}, staging)
+    counts = run_curated(staging, curated)
     return literal_table(spark, counts.items(), table_schema(metric=TEXT, row_count=BIGINT))

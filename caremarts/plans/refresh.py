@@ -28,6 +28,7 @@ from caremarts.staging.cleaning import parse_discharges, stage_encounters, stage
 _log = logging.getLogger(__name__)
 
 RAW_FORMATS = ("parquet", "csv", "catalog")
+MART_INPUTS = ("encounters", "claims", "diagnoses")
 
 # Names the run that filled the staging zone. It is empty while the zone is being replaced.
 _STAGED_BY = "_STAGED_BY"
@@ -64,7 +65,7 @@ def read_raw(spark: SparkSession, source: str, raw_format: str) -> dict[str, Dat
 def run_staging(
     raw: Mapping[str, DataFrame], staging: Zone, run_id: str | None = None
 ) -> dict[str, StagedCounts]:
-    """Replace the five staged tables. Patients and encounters are cleaned; the rest pass as is."""
+    """Stage each of the ``raw`` tables. Patients and encounters are cleaned; others pass as is."""
     cleaners = {"patients": stage_patients, "encounters": stage_encounters}
 
     def stage(name: str) -> dict[str, StagedCounts]:
@@ -77,7 +78,7 @@ def run_staging(
         return {name: StagedCounts(read, written)}
 
     write_note(staging.spark, staging.path(_STAGED_BY), "")
-    counts = _side_by_side(staging.spark, *(partial(stage, name) for name in STAGED_TABLES))
+    counts = _side_by_side(staging.spark, *(partial(stage, name) for name in raw))
     application = staging.spark.sparkContext.applicationId
     write_note(staging.spark, staging.path(_STAGED_BY), run_id or application)
     _log.info("staged into %s: %s", staging.location, counts)
@@ -89,7 +90,7 @@ def run_curated(staging: Zone, curated: Zone) -> dict[str, int]:
     if read_note(staging.spark, staging.path(_STAGED_BY)) == "":
         raise RuntimeError(f"the last refresh of {staging.location} has not finished")
     inputs = {}
-    for name in ("encounters", "claims", "diagnoses"):
+    for name in MART_INPUTS:
         staging.register(name, STAGED_TABLES[name])
         inputs[name] = staging.table(name)
     stays = parse_discharges(inputs["encounters"])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from caremarts.incremental.costs import CostTotals
 from caremarts.incremental.merges import VERSION
 from caremarts.marts.coding import primary_codings
-from caremarts.operators.joins import lookup
+from caremarts.operators.joins import lookup, restrict
 from caremarts.operators.rows import dedup_by_key, row_changes
 from caremarts.schemas import (
     AMOUNT,
@@ -69,8 +69,8 @@ def claim_stay_matches(claims: DataFrame, encounters: DataFrame, folder: str) ->
         stays.append(label, drop_resent(arrivals.where("claim_id IS NULL")))
         new_claims = arrivals.where("claim_id IS NOT NULL").select(*_WAITING_CLAIMS.names)
         due = new_claims.unionByName(waiting.read())
-        wanted = stays.read().join(due.select("encounter_id").distinct(), "encounter_id", "semi")
-        joined = lookup(due, drop_resent(wanted), ["encounter_id"]).withColumn(
+        wanted = drop_resent(restrict(stays.read(), due, "encounter_id"))
+        joined = lookup(due, wanted, ["encounter_id"]).withColumn(
             "same_patient", F.col("patient_id") == F.col("stay_patient_id")
         )
         # The waiting list is stored last, so a replayed batch still finds the claims it needs.

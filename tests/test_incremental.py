@@ -77,6 +77,20 @@ def test_readmission_mart_equals_a_rebuild_after_a_stop(spark, raw, tmp_path, st
     assert mart.merge("again", raw["encounter_updates"]).isEmpty()
 
 
+def test_a_revision_reaches_across_emptied_days_and_stops_there(spark, tmp_path):
+    stays = [stay(day, 1, f"2024-01-{day}", f"2024-01-{day}") for day in range(11, 19)]
+    updates = [
+        stay_update(1, 1, stays[3], is_cancelled=True),
+        stay_update(2, 1, stay(15, 2, None, "2024-01-15")),
+    ]
+    other = stay(30, 2, "2024-01-30", None)
+    folder = write_tables(tmp_path, encounters=[*stays, other], encounter_updates=updates)
+
+    changes = jobs.refresh_readmissions_incrementally(spark, folder)
+    expected = [(14, 1, "delete"), (15, None, "update"), (16, 3, "update"), (30, 15, "update")]
+    assert_rows(changes["encounter_id", "days_since_prev_discharge", "change_type"], expected)
+
+
 def test_cost_mart_counts_no_delivery_twice_after_a_stop(spark, raw, tmp_path, stop_before_write):
     mart = CostMart(spark, str(tmp_path), primary_codings(raw["diagnoses"]))
     mart.start_from(raw["claims"])
