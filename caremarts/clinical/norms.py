@@ -9,6 +9,7 @@ from caremarts.marts.coding import stays_with_main_code
 from caremarts.marts.lengths import with_length
 from caremarts.operators.joins import lookup
 from caremarts.operators.quantiles import cumulative_histogram, histogram_quantile
+from caremarts.sources.scratch import materialize
 
 _KIND_OF_STAY = ["main_code", "admission_type"]
 
@@ -55,32 +56,24 @@ def provider_scorecard(providers: DataFrame, stays: DataFrame, diagnoses: DataFr
 
     A ``los_index`` above 1 means longer stays than the provider's case mix predicts.
     """
-    counted = with_length(stays).where("days >= 0")
-    counted = counted.withColumnRenamed("attending_provider_id", "provider_id")
-    case_mix = (
-        stays_with_main_code(counted, diagnoses)
-        .groupBy("provider_id", "main_code")
-        .agg(F.count("*").alias("stays"), F.sum("days").alias("days"))
-    )
-    norms = case_mix.groupBy("main_code").agg(F.expr("sum(days) / sum(stays) AS norm"))
-    lengths = (
-        lookup(case_mix, norms, ["main_code"])
-        .groupBy("provider_id")
+    coded = stays_with_main_code(with_length(stays).where("days >= 0"), diagnoses)
+    counted = materialize(coded.select("attending_provider_id", "patient_id", "main_code", "days"))
+    norms = materialize(counted.groupBy("main_code").agg(F.avg("days").alias("norm")))
+    caseloads = (
+        lookup(counted, norms, ["main_code"])
+        .groupBy(F.col("attending_provider_id").alias("provider_id"))
         .agg(
-            F.expr("sum(stays) AS stay_count"),
-            F.expr("sum(days) / sum(stays) AS avg_days"),
-            F.expr("sum(stays * norm) / sum(stays) AS expected_days"),
+            F.count("*").alias("stay_count"),
+            F.countDistinct("patient_id").alias("patient_count"),
+            F.avg("days").alias("avg_days"),
+            F.avg("norm").alias("expected_days"),
         )
     )
-    reach = counted.groupBy("provider_id").agg(F.countDistinct("patient_id").alias("patient_count"))
-    scored = lookup(lookup(providers, lengths, ["provider_id"]), reach, ["provider_id"])
-    return scored.selectExpr(
-        "provider_id",
-        "coalesce(stay_count, 0) AS stay_count",
-        "coalesce(patient_count, 0) AS patient_count",
-        "avg_days",
-        "expected_days",
-        "try_divide(avg_days, expected_days) AS los_index",
+    return (
+        providers.select("provider_id")
+        .join(caseloads, "provider_id", "left")
+        .fillna(0, ["stay_count", "patient_count"])
+        .withColumn("los_index", F.try_divide("avg_days", "expected_days"))
     )
 
 

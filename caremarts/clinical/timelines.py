@@ -26,7 +26,8 @@ def finished(stays: DataFrame) -> DataFrame:
 def with_day(stays: DataFrame, days: DataFrame, date: str, *columns: str) -> DataFrame:
     """Add ``columns`` from the row of ``days`` for the stay's patient and its ``date`` column."""
     on_date = days.select("patient_id", F.col("day").alias(date), *columns)
-    return lookup(stays, on_date, ["patient_id", date])
+    # There are more days than stays, which the planner's size estimate does not show.
+    return lookup(stays, on_date.hint("merge"), ["patient_id", date])
 
 
 def admission_ledger(stays: DataFrame) -> DataFrame:

@@ -30,8 +30,13 @@ def comparable(text: Column | str) -> Column:
 
     Other letters keep their case, so the outcome depends on no locale or Unicode version.
     """
-    folded = F.translate(F.trim(text), string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(~is_blank(text), folded)
+    trimmed = F.trim(text)
+    # On pure ASCII, lower() gives the same text several times faster.
+    return (
+        F.when(trimmed == "", None)
+        .when(F.octet_length(text) == F.length(text), F.lower(trimmed))
+        .otherwise(F.translate(trimmed, string.ascii_uppercase, string.ascii_lowercase))
+    )
 
 
 def code_key(code: Column | str) -> Column:

@@ -11,10 +11,10 @@ def lookup(
 ) -> DataFrame:
     """Join ``facts`` to ``details``, which has one or a few rows per key. Null matches null.
 
-    No side is forced into a broadcast; Spark chooses one only when it has measured the side as
-    small. Otherwise adaptive execution splits the partition of a hot key over many tasks. It can
-    do so only if both sides come straight out of a shuffle, which is not the case in a plain join
-    with details that were just grouped by the same keys. A null-safe join partitions its sides
+    No side is forced into a broadcast; Spark chooses one only for a side below its size limit.
+    Otherwise adaptive execution splits the partition of a hot key over many tasks. It can do so
+    only if both sides come straight out of a shuffle, which is not the case in a plain join with
+    details that were just grouped by the same keys. A null-safe join partitions its sides
     differently from a grouping, so it always has that shape.
     """
     renamed = {key: f"_details_{key}" for key in keys}

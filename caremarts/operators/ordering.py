@@ -23,6 +23,7 @@ from caremarts.session import shuffle_width
 
 # Bounds the cut points held in a plan. Beyond it, slices grow instead of multiplying.
 MAX_CUTS = 100_000
+_SLICES_PER_PARTITION = 15
 
 _LOSSLESS_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
@@ -121,7 +122,7 @@ class Ordering:
             .where(draw % self.rows_per_slice == 0)
             .hint("rebalance")
             .orderBy(draw)
-            .limit(MAX_CUTS)
+            .limit(_cut_limit(df))
         )
         cuts = F.expr("sort_array(flatten(collect_list(hits)))")
         return (
@@ -133,6 +134,11 @@ class Ordering:
         )
 
 
+def _cut_limit(df: DataFrame) -> int:
+    """Enough slices to even out across the shuffle partitions."""
+    return min(_SLICES_PER_PARTITION * shuffle_width(df.sparkSession), MAX_CUTS)
+
+
 def _number_slices(
     sliced: DataFrame, goes_on: Column, keys: Sequence[str], order_by: Sequence[str], name: str
 ) -> DataFrame:
@@ -162,7 +168,7 @@ def assign_random_ids(df: DataFrame, identity: Sequence[str], name: str, seed: i
 
     Hashes are spread evenly, so their leading bits give equal slices without any sampling.
     """
-    slice_bits = min(32 * shuffle_width(df.sparkSession), MAX_CUTS).bit_length() - 1
+    slice_bits = _cut_limit(df).bit_length() - 1
     drawn = df.withColumn("_draw", keyed_hash("shuffle", seed, *identity))
     sliced = drawn.withColumn("_slice", F.shiftright("_draw", 64 - slice_bits))
     numbered = _number_slices(sliced, F.lit(True), [], ["_draw", *identity], name)

@@ -9,6 +9,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Joins use a hash table instead of two sorts when every partition of one side measures small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",

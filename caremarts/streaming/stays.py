@@ -8,23 +8,34 @@ from caremarts.incremental.merges import SNAPSHOT, VERSION
 from caremarts.incremental.readmissions import ReadmissionMart
 from caremarts.marts.facts import with_provider
 from caremarts.marts.readmissions import STAY_DATES
+from caremarts.operators.joins import restrict
 from caremarts.operators.rows import dedup_by_key
 from caremarts.schemas import BIGINT, STAGED_ENCOUNTERS, TEXT, table_schema
-from caremarts.sources.parquet import scan_parquet
 from caremarts.sources.versioned import VersionedTable
 from caremarts.staging.cleaning import drop_resent, parse_admissions, parse_discharges
-from caremarts.streaming.live import LiveTable, drop_copies, for_each_batch
+from caremarts.streaming.live import LiveTable, for_each_batch
 
 _OPEN_STAYS = table_schema(encounter_id=BIGINT, admission_type=TEXT, attending_provider_id=TEXT)
 _OPEN_COUNTS = table_schema(department=TEXT, open_stays=BIGINT, emergency_stays=BIGINT)
 
 
 def staged_encounters(encounters: DataFrame, folder: str) -> LiveTable:
-    """The staged stays, to which each stay of the ``encounters`` stream is appended once."""
-    spark, path = encounters.sparkSession, f"{folder}/table"
-    staged = drop_copies(parse_admissions(encounters), "encounter_id")
-    writer = staged.writeStream.format("parquet").option("path", path)
-    return LiveTable(spark, folder, writer, lambda: scan_parquet(spark, path, STAGED_ENCOUNTERS))
+    """The staged stays, to which each stay of the ``encounters`` stream is appended once.
+
+    The table's own id column is the memory of what has been seen, so no state is kept twice.
+    """
+    spark = encounters.sparkSession
+    table = VersionedTable(spark, f"{folder}/staged", STAGED_ENCOUNTERS)
+
+    def append_new(label: str, arrivals: DataFrame) -> None:
+        # Ids roughly follow time, so their range lets the scan skip most of the older files.
+        limits = [arrivals.agg(limit("encounter_id")).scalar() for limit in (F.min, F.max)]
+        in_range = table.read().where(F.col("encounter_id").between(*limits))
+        known = restrict(in_range, arrivals, "encounter_id")
+        table.append(label, drop_resent(arrivals).join(known, "encounter_id", "left_anti"))
+
+    writer = for_each_batch(parse_admissions(encounters), append_new)
+    return LiveTable(spark, folder, writer, table.read)
 
 
 def readmission_risk(encounters: DataFrame, folder: str) -> LiveTable:

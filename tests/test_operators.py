@@ -31,7 +31,8 @@ def events(spark):
 
 @pytest.mark.parametrize("keys", [["key"], []], ids=["grouped", "global"])
 @pytest.mark.parametrize("rows_per_slice", [1, 7, 10**9])
-def test_sliced_windows_equal_plain_windows(events, keys, rows_per_slice):
+def test_sliced_windows_equal_plain_windows(events, settings, keys, rows_per_slice):
+    settings({"spark.sql.shuffle.partitions": "64"})
     order = Ordering(keys, ["time", "id"], "id", rows_per_slice)
     window = Window.partitionBy(*keys).orderBy("time", "id")
     for sliced, plain in [
@@ -42,7 +43,8 @@ def test_sliced_windows_equal_plain_windows(events, keys, rows_per_slice):
         assert_rows(sliced, events.withColumn("other", plain.over(window)))
 
 
-def test_a_hot_key_on_one_day_is_spread_within_the_limit_on_cuts(spark, monkeypatch):
+def test_a_hot_key_on_one_day_is_spread_within_the_limit_on_cuts(spark, settings, monkeypatch):
+    settings({"spark.sql.shuffle.partitions": "64"})
     monkeypatch.setattr(ordering, "MAX_CUTS", 150)
     rows = spark.range(90_000).selectExpr("if(id % 3 = 0, -1, id) AS key", "0 AS day", "id")
     order = Ordering(["key"], ["day", "id"], "id", rows_per_slice=10)

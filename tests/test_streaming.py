@@ -15,7 +15,7 @@ from tests.tables import awkward_tables, claim, claim_update, stay, write_tables
 @pytest.mark.parametrize(
     ("job", "feeds", "stopped_table"),
     [
-        (jobs.stream_stage_encounters, ["encounters"], None),
+        (jobs.stream_stage_encounters, ["encounters"], "staged"),
         (jobs.stream_readmission_risk, ["encounters"], "mart"),
         (jobs.stream_open_stays, ["encounter_updates"], "counts"),
         (jobs.stream_cost_summary, ["claims"], "totals"),
@@ -33,10 +33,9 @@ def test_batches_and_restarts_change_nothing(
     job(spark, folder, folder)
 
     write_tables(folder, **{name: tables[name][1::2] for name in feeds})
-    if stopped_table:
-        stop_before_write(stopped_table)
-        with pytest.raises(StreamingQueryException, match="stopped on purpose"):
-            job(spark, folder, folder)
+    stop_before_write(stopped_table)
+    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        job(spark, folder, folder)
     assert_matches_sql(job(spark, folder, folder), folder, definition_sql(job.__name__))
 
 
