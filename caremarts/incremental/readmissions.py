@@ -61,15 +61,16 @@ class ReadmissionMart:
         mart, touched_ids = self.read(), touched.select("encounter_id")
         # A corrected stay affects the place that it leaves as well as the one that it moves to.
         vacated = mart.join(touched_ids, "encounter_id", "left_semi")
-        days = ScratchTable(_days_around(mart, vacated.select(*_DAY).union(standing.select(*_DAY))))
+        places = ScratchTable(vacated.select(*_DAY).union(standing.select(*_DAY)))
+        days = ScratchTable(_days_around(mart, places.rows))
         before = ScratchTable(lookup(mart, days.rows, _DAY, "left_semi"))
 
         kept = before.rows.join(touched_ids, "encounter_id", "left_anti")
         after = readmission_risk(kept.select(*STAY_DATES).union(standing.select(*STAY_DATES)))
         changes = row_changes(before.rows, after, ["encounter_id"])
         self._mart.upsert(label, lookup(changes, days.rows.where("may_change"), _DAY, "left_semi"))
-        before.discard()
-        days.discard()
+        for table in (places, days, before):
+            table.discard()
 
 
 def _days_around(mart: DataFrame, touched_days: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ def _days_around(mart: DataFrame, touched_days: DataFrame) -> DataFrame:
     supplies the previous discharge. The rest of even a huge timeline is left alone.
     """
     patients = touched_days.select("patient_id").distinct()
-    known_days = lookup(mart, patients, ["patient_id"], "left_semi")
+    known_days = lookup(mart.select(*_DAY).distinct(), patients, ["patient_id"], "left_semi")
     days = (
         known_days.selectExpr(*_DAY, "false AS is_touched")
         .union(touched_days.selectExpr(*_DAY, "true AS is_touched"))

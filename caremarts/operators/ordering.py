@@ -21,7 +21,7 @@ from caremarts.functions.draws import keyed_hash
 from caremarts.operators.joins import lookup
 from caremarts.session import shuffle_width
 
-# Bounds the cut points held in a plan. Beyond it, slices grow instead of multiplying.
+# These bound the cut points held in a plan. Beyond them, slices grow instead of multiplying.
 MAX_CUTS = 100_000
 _SLICES_PER_PARTITION = 15
 

@@ -5,6 +5,19 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+
+def conform(df: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema`` in its order and types. Empty text read as another type is null."""
+
+    def converted(field: StructField) -> Column:
+        value = df[field.name]
+        if df.schema[field.name].dataType == StringType() != field.dataType:
+            value = F.when(value != "", value)
+        return value.cast(field.dataType).alias(field.name)
+
+    return df.select(*map(converted, schema))
 
 
 def replace_column(df: DataFrame, name: str, value: Column) -> DataFrame:

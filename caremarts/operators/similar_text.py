@@ -1,36 +1,45 @@
-"""Finding texts that are a few edits apart, without comparing all pairs of a large block."""
+"""Finding texts that are a few edits apart, without comparing all pairs of a large block.
+
+Each text gets a number of variants, chosen so that two close texts are sure to have one in common,
+and only texts with a common variant are compared:
+
+- A short text's variants are what is left after deleting up to ``max_edits`` letters. Texts that
+  share one are nearly close, so there are hardly more comparisons than results.
+- A long text would have too many of those. Its variants each keep one class of letters. An edit
+  touches two classes at most, so one more class than that leaves a variant unchanged.
+- In a small block, all texts share the empty variant.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caremarts.operators.joins import lookup
 
-# Texts longer than this have too many deletion variants and are matched by letter class.
 _LONG_TEXT = 48
 
 
-def _deletion_keys(max_edits: int) -> Column:
-    """Hashes of all that ``text`` turns into by up to ``max_edits`` deletions.
-
-    Close texts have such a variant in common, and texts with one in common are nearly close.
-    """
-    without_one = "v -> transform(sequence(0, length(v)), i -> left(v, i) || substr(v, i + 2))"
-    variants = "array(text)"
-    for _ in range(max_edits):
-        variants = f"array_distinct(flatten(transform({variants}, {without_one})))"
-    return F.expr(f"transform({variants}, variant -> xxhash64(variant))")
-
-
-def _letter_class_keys(max_edits: int) -> Column:
-    """Hashes of ``text`` reduced to the letters of one class, for each of several classes.
-
-    An edit touches two classes at most, so close texts agree on at least one.
-    """
+def _with_variants(texts: DataFrame, max_edits: int) -> DataFrame:
+    """One row per ``variant`` of each ``text``, depending on whether its block ``is_small``."""
     classes = 2 * max_edits + 1
-    letters = f"filter(split(text, ''), letter -> pmod(xxhash64(letter), {classes}) = class)"
-    return F.expr(f"transform(sequence(0, {classes - 1}), class -> xxhash64(class, {letters}))")
+    letters = f"filter(split(text, ''), letter -> pmod(xxhash64(letter), {classes}) = n)"
+    by_class = f"transform(sequence(0, {classes - 1}), n -> concat_ws('', string(n), {letters}))"
+    # Lengths near the limit get both kinds, as their partner may lie on either side of it.
+    starting_points = f"""CASE
+        WHEN is_small THEN array('')
+        WHEN length(text) <= {_LONG_TEXT - max_edits} THEN array(text)
+        WHEN length(text) <= {_LONG_TEXT} THEN array_append({by_class}, text)
+        ELSE {by_class} END"""
+    variants = texts.withColumn("variant", F.explode(F.expr(starting_points))).withColumn(
+        "kept", F.expr("if(variant = text, 0, length(variant))")
+    )
+    # Deletions go from left to right, after ``kept`` letters. Keeping them all deletes nothing.
+    for _ in range(max_edits):
+        variants = variants.withColumn("kept", F.expr("explode(sequence(kept, length(variant)))"))
+        shortened = F.expr("left(variant, kept) || substr(variant, kept + 2)")
+        variants = variants.withColumn("variant", shortened)
+    return variants
 
 
 def close_texts(
@@ -38,26 +47,18 @@ def close_texts(
 ) -> DataFrame:
     """All pairs ``text_a < text_b`` in a block with an edit ``distance`` of at most ``max_edits``.
 
-    ``texts`` has distinct rows of the non-null ``block`` columns and ``text``. In a block of more
-    than ``small_block`` texts, only those that share a key derived from their letters are
-    compared, which every close pair does.
+    ``texts`` has distinct rows of the non-null ``block`` columns and ``text``. A block is small
+    up to ``small_block`` texts, which affects speed only.
     """
-    sizes = texts.groupBy(*block).count().where("count > 1")
-    length, no_keys = F.length("text"), F.array().cast("array<bigint>")
-    # Lengths near the limit get both kinds of key, as their partner may lie on either side of it.
-    letter_keys = F.concat(
-        F.when(length <= _LONG_TEXT, _deletion_keys(max_edits)).otherwise(no_keys),
-        F.when(length > _LONG_TEXT - max_edits, _letter_class_keys(max_edits)).otherwise(no_keys),
-    )
-    keys = F.when(F.col("count") <= small_block, F.lit([0])).otherwise(letter_keys)
-    sized = lookup(texts, sizes, block, "inner")
-    keyed = sized.select(*block, "text", F.explode(keys).alias("key"))
+    sizes = texts.groupBy(*block).count().withColumn("is_small", F.col("count") <= small_block)
+    variants = _with_variants(lookup(texts, sizes.where("count > 1"), block, "inner"), max_edits)
+    keyed = variants.select(F.xxhash64(*block, "variant").alias("key"), *block, "text")
 
     left, right = (keyed.withColumnRenamed("text", name) for name in ("text_a", "text_b"))
     distance = F.levenshtein("text_a", "text_b", max_edits).alias("distance")
-    # The planner does not know how many keys a text expands to, so it must not pick a broadcast.
+    # The planner does not know how many variants a text has, so it must not pick a broadcast.
     return (
-        left.join(right.hint("merge"), [*block, "key"])
+        left.join(right.hint("merge"), ["key", *block])
         .where("text_a < text_b")
         .select(*block, "text_a", "text_b", distance)
         .where("distance >= 0")

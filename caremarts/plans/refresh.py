@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from caremarts.marts.costs import claims_cost_summary
 from caremarts.marts.lengths import los_by_diagnosis
 from caremarts.marts.readmissions import readmission_risk
+from caremarts.operators.rows import conform
 from caremarts.quality.profiles import row_counts
 from caremarts.raw import RawTables
 from caremarts.schemas import CSV_TABLES, SNAPSHOT_TABLES, STAGED_TABLES
@@ -71,8 +72,7 @@ def run_staging(
     def stage(name: str) -> dict[str, StagedCounts]:
         table = cleaners[name](raw[name]) if name in cleaners else raw[name]
         # A catalog may have guessed other types, such as doubles for amounts.
-        declared = [table[field.name].cast(field.dataType) for field in STAGED_TABLES[name]]
-        written = staging.replace(name, table.select(*declared))["rows"]
+        written = staging.replace(name, conform(table, STAGED_TABLES[name]))["rows"]
         # Only encounters lose rows, so only they need a count of their own.
         read = raw[name].count() if name == "encounters" else written
         return {name: StagedCounts(read, written)}

@@ -28,7 +28,8 @@ class RawTables:
 
     def stream(self, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
         """Read a table as a stream of its files, including those that arrive later."""
-        reader = self.spark.readStream.schema(RAW_TABLES[name])
+        # By default Spark skips a file whose timestamp is a week older than the newest one's.
+        reader = self.spark.readStream.schema(RAW_TABLES[name]).option("maxFileAge", "100000d")
         # A stream takes a folder or a pattern, and the pattern matches a single file too.
         pattern = f"{self.data_dir}/{{{name}}}.parquet"
         return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)

@@ -119,7 +119,11 @@ def test_bad_csv_input_fails_before_anything_is_written(csv_dir, zones, tmp_path
 
 def test_types_that_a_catalog_guessed_are_staged_as_declared(spark, small_dir, zones, tmp_path):
     raw = Zone.private(spark, str(tmp_path / "catalog"))
-    guessed = {"is_primary": "is_primary = 'true'", "billed_amount": "double(billed_amount)"}
+    guessed = {
+        "is_primary": "is_primary = 'true'",
+        "billed_amount": "double(billed_amount)",
+        "paid_amount": "coalesce(string(paid_amount), '')",
+    }
     for name, table in RawTables(spark, small_dir).snapshot().items():
         columns = [f"{guessed.get(column, column)} AS {column}" for column in table.columns]
         raw.replace(name, table.selectExpr(*columns))

@@ -46,6 +46,16 @@ def test_folders_may_be_relative_and_hold_spaces(spark, tmp_path, job):
     assert_rows(job(spark, f"{relative}/", relative).select("encounter_id"), [(1,)])
 
 
+def test_a_late_file_with_an_old_timestamp_is_taken_in(spark, tmp_path):
+    folder = write_tables(tmp_path, encounters=[stay(1, 1, "2024-01-01", None)])
+    jobs.stream_stage_encounters(spark, folder, folder)
+    write_tables(folder, encounters=[stay(2, 1, "2001-01-01", None)])
+    for file in (tmp_path / "encounters.parquet").iterdir():
+        os.utime(file, (1, 1))
+    staged = jobs.stream_stage_encounters(spark, folder, folder)
+    assert_rows(staged.select("encounter_id"), [(1,), (2,)])
+
+
 def test_alerts_rise_with_time_and_fall_with_news_while_the_stream_runs(spark, tmp_path, settings):
     settings({"spark.sql.shuffle.partitions": "2"})
     folder = write_tables(tmp_path, claim_updates=[claim_update(1, 0, claim(1, 1, 10))])
