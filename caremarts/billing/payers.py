@@ -44,17 +44,23 @@ def payer_performance(claims: DataFrame, patients: DataFrame) -> DataFrame:
     billed, paid = F.col("billed_amount"), F.col("paid_amount")
     is_decided = F.col("claim_status").isin(DECIDED_STATUSES)
     is_priced = is_decided & billed.isNotNull() & paid.isNotNull()
-    denied, decided = F.count_if(F.col("claim_status") == "Denied"), F.count_if(is_decided)
-    collected = ratio(F.sum(F.when(is_priced, paid)), F.sum(F.when(is_priced, billed)))
+    # Summing up per patient first leaves a shared patient record with one row per payer to join.
+    per_patient = claims.groupBy("patient_id", "insurance_provider").agg(
+        F.count("*").alias("claims"),
+        F.count_if(is_decided).alias("decided"),
+        F.count_if(F.col("claim_status") == "Denied").alias("denied"),
+        F.sum(F.when(is_priced, paid)).alias("paid"),
+        F.sum(F.when(is_priced, billed)).alias("billed"),
+    )
     return (
-        with_usual_payer(claims, patients)
+        with_usual_payer(per_patient, patients)
         .groupBy("insurance_provider")
         .agg(
-            F.count("*").alias("claim_count"),
-            decided.alias("decided_count"),
-            ratio(denied, decided).alias("denial_rate"),
-            collected.alias("collection_rate"),
-            F.count_if("is_other_payer").alias("other_payer_claims"),
+            F.sum("claims").alias("claim_count"),
+            F.sum("decided").alias("decided_count"),
+            ratio(F.sum("denied"), F.sum("decided")).alias("denial_rate"),
+            ratio(F.sum("paid"), F.sum("billed")).alias("collection_rate"),
+            F.expr("sum(if(is_other_payer, claims, 0)) AS other_payer_claims"),
         )
     )
 

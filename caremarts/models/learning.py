@@ -1,11 +1,12 @@
 """Regression on categorical features with MLlib.
 
 Each feature is hashed into a fixed number of weights. The model therefore has the same small size
-on any amount of data, and a value never seen in training adds nothing. Rows that agree in all
+on any amount of data, and it can score values that it has never seen. Rows that agree in all
 features are counted instead of repeated, so the optimizer's passes read far less than the data.
 """
 
 import json
+import math
 from collections.abc import Iterable, Mapping
 from itertools import count, islice
 
@@ -24,14 +25,14 @@ _MAX_ITERATIONS = 50
 _TOLERANCE = 1e-4
 
 
-def age_band(years: int = 10) -> Column:
-    """The patient's age at admission, in steps of ``years``."""
-    return F.floor(F.datediff("admission_date", "date_of_birth") / (365.25 * years))
+def age_band() -> Column:
+    """The patient's age at admission, in decades."""
+    return F.floor(F.datediff("admission_date", "date_of_birth") / 3652.5)
 
 
-def log_band(amount: Column | str, steps: int = 1) -> Column:
-    """A band that grows with a non-negative amount, by ``steps`` each time it doubles."""
-    return F.floor(F.log1p(amount) / F.log(F.lit(2)) * steps)
+def log_band(amount: Column | str) -> Column:
+    """A band that goes up by one each time a non-negative amount doubles."""
+    return F.floor(F.log1p(amount) / math.log(2))
 
 
 def coding_features() -> dict[str, Column]:

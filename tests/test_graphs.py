@@ -33,15 +33,19 @@ def test_page_rank_handles_dead_ends_traps_and_loops(spark):
     assert sum(scores.values()) == pytest.approx(1)
 
 
-def test_handoff_rank_is_within_a_thousandth_of_the_limit(spark, data_dir):
-    edges = query(
+def _handoffs(data_dir):
+    return query(
         data_dir,
-        """SELECT lag(attending_provider_id) OVER (
+        """SELECT patient_id, lag(attending_provider_id) OVER (
             PARTITION BY patient_id ORDER BY admission_date, encounter_id
         ) AS earlier, attending_provider_id
         FROM stays WHERE admission_date IS NOT NULL AND attending_provider_id IS NOT NULL
         QUALIFY earlier != attending_provider_id""",
     )
+
+
+def test_handoff_rank_is_within_a_thousandth_of_the_limit(spark, data_dir):
+    edges = [row[1:] for row in _handoffs(data_dir)]
     given, received = (Counter(ends) for ends in zip(*edges))
     rows = jobs.provider_handoff_rank(spark, data_dir).collect()
 
@@ -72,6 +76,23 @@ def test_provider_communities_keep_most_handoffs_inside(spark, medium_dir):
     assert inside / sum(row.handoff_weight for row in rows) > 0.6
 
 
+def test_community_figures_follow_from_the_weighted_handoffs(spark, awkward_dir):
+    rows = {row.provider_id: row for row in jobs.provider_communities(spark, awkward_dir).collect()}
+    handoffs = _handoffs(awkward_dir)
+    per_patient = Counter(patient for patient, _, _ in handoffs)
+    total, inside = Counter(), Counter()
+    for patient, *ends in handoffs:
+        weight = min(1, 50 / per_patient[patient])
+        for end in ends:
+            total[end] += weight
+            inside[end] += weight * (len({rows[other].community_id for other in ends}) == 1)
+
+    assert max(per_patient.values()) > 50 and total.keys() < rows.keys()
+    for provider, row in rows.items():
+        share = inside[provider] / total[provider] if provider in total else None
+        assert (row.handoff_weight, row.inside_share) == pytest.approx((total[provider], share))
+
+
 def test_contact_tracing_equals_a_search_over_all_pairs(spark, data_dir):
     contacts = query(
         data_dir,

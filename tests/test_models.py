@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caremarts.models import claims, forecast, jobs, readmissions, stays
+from caremarts.operators.rows import mask_when
 from caremarts.raw import RawTables
 from caremarts.registry import jobs_in
 from tests.brute_force import area_under_roc
@@ -182,6 +183,27 @@ def test_predicted_lengths_ignore_later_discharges(raw):
     assert predict(raw.stays()) == pytest.approx(blind, abs=1e-3)
 
 
+def test_readmission_chances_ignore_later_stays(raw):
+    def predict(table):
+        tables = raw["patients"], raw["diagnoses"], raw.horizon()
+        return _predictions(readmissions.predict_readmission(table, *tables, CUTOFF))
+
+    blind = predict(raw.stays().where(F.col("admission_date") < date(2025, 9, 1)))
+    informed = predict(raw.stays())
+    assert blind and {key: informed[key] for key in blind} == pytest.approx(blind, abs=1e-6)
+
+
+def test_denial_chances_ignore_the_outcome_of_returned_claims(raw):
+    def predict(table):
+        tables = raw.stays(), raw["patients"], raw["diagnoses"]
+        return _predictions(claims.predict_claim_denial(table, *tables, CUTOFF))
+
+    informed = predict(raw["claims"])
+    outcome = ["claim_status", "allowed_amount", "paid_amount"]
+    blind = predict(mask_when(raw["claims"], F.col("claim_id").isin(list(informed)), outcome))
+    assert informed == pytest.approx(blind, abs=1e-6)
+
+
 def test_suggestions_ignore_the_diagnoses_of_returned_stays(raw):
     def suggest(table):
         suggested = stays.suggest_primary_code(raw.stays(), table, raw["providers"], CUTOFF)

@@ -42,9 +42,10 @@ def test_shuffle_scatters_copies_and_depends_only_on_the_seed(spark, awkward_dir
     _assert_even(copies, range(1, len(rows) + 1), len(copies) / len(rows))
 
 
-def test_audit_sample_is_exact_and_even(spark, medium_dir):
-    stays = set(query(medium_dir, "FROM encounters"))
-    sample = [tuple(row) for row in jobs.sample_exact(spark, medium_dir).collect()]
+@pytest.mark.parametrize("data_dir", ["medium_dir", "awkward_dir"], indirect=True)
+def test_audit_sample_is_exact_and_even(spark, data_dir):
+    stays = set(query(data_dir, "FROM encounters"))
+    sample = [tuple(row) for row in jobs.sample_exact(spark, data_dir).collect()]
     assert len(sample) == len(stays & set(sample)) == len(stays) // 50
     _assert_even({row[0] for row in sample}, [row[0] for row in stays], 0.02)
 
@@ -65,9 +66,10 @@ def test_draws_depend_on_the_seed_and_not_on_partitioning(spark, draw):
     assert ids(1, seed=1) == ids(7, seed=1) != ids(7, seed=2)
 
 
-def test_dropped_claims_are_spread_evenly(spark, medium_dir):
-    claims = set(query(medium_dir, "FROM claims"))
-    kept = {tuple(row) for row in jobs.drop_fraction(spark, medium_dir).collect()}
+@pytest.mark.parametrize("data_dir", ["medium_dir", "awkward_dir"], indirect=True)
+def test_dropped_claims_are_spread_evenly(spark, data_dir):
+    claims = set(query(data_dir, "FROM claims"))
+    kept = {tuple(row) for row in jobs.drop_fraction(spark, data_dir).collect()}
     assert kept < claims
     _assert_near(len(claims - kept), 0.05 * len(claims))
     _assert_even({row[0] for row in claims - kept}, [row[0] for row in claims], 0.05)
