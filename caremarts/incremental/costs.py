@@ -1,9 +1,12 @@
 """The cost mart, kept current by adding new claim versions and taking back the old ones."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from caremarts.functions.checksums import checksum
 from caremarts.functions.money import CLAIM_TOTALS
-from caremarts.incremental.merges import SNAPSHOT, StagedClaims
+from caremarts.incremental.merges import StagedClaims
+from caremarts.marts.coding import primary_codings
 from caremarts.marts.costs import COST_KEYS, sum_claims
 from caremarts.operators.joins import restrict
 from caremarts.operators.rows import grouped_sums
@@ -20,6 +23,8 @@ _MEASURES = table_schema(
 )
 _TOTALS = table_schema(*table_schema(**dict.fromkeys(COST_KEYS, TEXT)), *_MEASURES)
 
+_BUILD = "summed-afresh-"
+
 
 def _entries(claims: DataFrame, sign: int) -> DataFrame:
     """What each claim adds to the measures, or takes from them if ``sign`` is -1."""
@@ -33,29 +38,37 @@ def _entries(claims: DataFrame, sign: int) -> DataFrame:
 
 
 class CostTotals:
-    """Stored running totals by diagnosis and payer.
-
-    ``codings`` comes from :func:`caremarts.marts.coding.primary_codings`. It is read for every
-    batch, and must not change for stays whose claims are already counted.
-    """
+    """Stored running totals of claims by payer and by the primary ``diagnoses`` of their stays."""
 
-    def __init__(self, spark: SparkSession, path: str, codings: DataFrame):
+    def __init__(self, spark: SparkSession, path: str, diagnoses: DataFrame):
         self.table = VersionedTable(spark, path, _TOTALS)
-        self._codings = codings
+        codings = primary_codings(diagnoses)
+        stored = ScratchTable(codings, checksum=checksum(F.to_json(F.struct(*codings.columns))))
+        self._codings, self._checksum = stored.rows, stored.metrics["checksum"]
 
     def post(self, label: str, added: DataFrame, withdrawn: DataFrame | None = None) -> None:
         """Count the ``added`` claims and take back the ``withdrawn`` ones, once per label."""
         entries = _entries(added, 1)
         if withdrawn is not None:
             entries = entries.unionByName(_entries(withdrawn, -1))
-        if self.table.is_new():
-            totals = sum_claims(entries, self._codings, _MEASURES.names)
-        else:
-            codings = restrict(self._codings, entries, "encounter_id")
-            change = sum_claims(entries, codings, _MEASURES.names)
-            totals = grouped_sums(self.table.read().unionByName(change), COST_KEYS, _MEASURES.names)
+        # A first batch usually brings the whole history, and later ones concern few stays.
+        codings = self._codings
+        if not self.table.is_new():
+            codings = restrict(codings, entries, "encounter_id")
+        both = self.table.read().unionByName(sum_claims(entries, codings, _MEASURES.names))
+        totals = grouped_sums(both, COST_KEYS, _MEASURES.names)
         self.table.replace(label, totals.where("claims > 0").to(_TOTALS))
 
+    def rebuild_if_recoded(self, claims: DataFrame) -> None:
+        """Sum up ``claims`` afresh, unless the totals were last built on the same diagnoses.
+
+        A claim can only be taken back under the diagnoses that it was counted under.
+        """
+        builds = [label for label in self.table.labels() if label.startswith(_BUILD)]
+        if not builds or not builds[-1].endswith(self._checksum):
+            totals = sum_claims(_entries(claims, 1), self._codings, _MEASURES.names)
+            self.table.replace(f"{_BUILD}{len(builds)}-{self._checksum}", totals.to(_TOTALS))
+
     def read(self) -> DataFrame:
         """The cost mart as it stands."""
         totals = [
@@ -66,27 +79,36 @@ class CostTotals:
 
 
 class CostMart:
-    """The cost mart together with the claim versions that it currently counts."""
+    """The cost mart together with the claim versions that it currently counts.
+
+    All claims are summed up only at the start, and again if it is opened with other diagnoses.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, codings: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, diagnoses: DataFrame):
         self._claims = StagedClaims(spark, f"{folder}/counted_claims")
-        self._totals = CostTotals(spark, f"{folder}/totals", codings)
+        self._totals = CostTotals(spark, f"{folder}/totals", diagnoses)
 
     def start_from(self, claims: DataFrame) -> None:
         """Build the mart from a snapshot, unless it has been started already."""
-        self._totals.post(SNAPSHOT, claims)
         self._claims.start_from(claims)
+        self._catch_up()
 
     def merge(self, label: str, updates: DataFrame) -> None:
-        """Apply one delivery of claim updates, and any that a stop left half applied."""
+        """Apply one delivery of claim updates."""
         self._claims.merge(label, updates)
-        claims = self._claims.table
-        for due in claims.upserts_missing_from(self._totals.table):
-            newer = claims.changes(due)
-            replaced = ScratchTable(claims.read(before=due).join(newer, "claim_id", "left_semi"))
-            self._totals.post(due, added=newer, withdrawn=replaced.rows)
-            replaced.discard()
+        self._catch_up()
 
     def read(self) -> DataFrame:
         """The cost mart as it stands."""
         return self._totals.read()
+
+    def _catch_up(self) -> None:
+        """Post each stored delivery that the totals lack, also one that a stop left behind."""
+        claims = self._claims.table
+        due = claims.upserts_missing_from(self._totals.table)
+        self._totals.rebuild_if_recoded(claims.read(before=due[0] if due else None))
+        for label in due:
+            newer = claims.changes(label)
+            replaced = ScratchTable(claims.read(before=label).join(newer, "claim_id", "left_semi"))
+            self._totals.post(label, added=newer, withdrawn=replaced.rows)
+            replaced.discard()

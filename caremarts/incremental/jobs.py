@@ -6,10 +6,9 @@ from caremarts.incremental import history
 from caremarts.incremental.costs import CostMart
 from caremarts.incremental.merges import StagedClaims, StagedEncounters, split_deliveries
 from caremarts.incremental.readmissions import ReadmissionMart
-from caremarts.marts.coding import primary_codings
 from caremarts.raw import RawTables
 from caremarts.sources.parquet import publish
-from caremarts.sources.scratch import materialize, output_folder
+from caremarts.sources.scratch import output_folder
 
 
 def merge_encounter_updates(
@@ -52,8 +51,7 @@ def refresh_costs_incrementally(
 ) -> DataFrame:
     """Apply the claim updates to the stored cost mart without summing up all claims again."""
     raw = RawTables(spark, data_dir)
-    codings = materialize(primary_codings(raw["diagnoses"]))
-    mart = CostMart(spark, f"{output_folder(spark, output_dir)}/current_costs", codings)
+    mart = CostMart(spark, f"{output_folder(spark, output_dir)}/current_costs", raw["diagnoses"])
     mart.start_from(raw["claims"])
     for label, updates in split_deliveries(raw["claim_updates"], deliveries).items():
         mart.merge(label, updates)

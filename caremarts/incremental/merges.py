@@ -7,6 +7,7 @@ and a cancelled stay remains as a marked row, so an older update that arrives la
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caremarts.functions.checksums import checksum
 from caremarts.operators.joins import restrict
 from caremarts.operators.rows import dedup_by_key
 from caremarts.schemas import BIGINT, BOOLEAN, CLAIMS, STAGED_ENCOUNTERS, TIMESTAMP, table_schema
@@ -43,14 +44,14 @@ def split_deliveries(updates: DataFrame, count: int) -> dict[str, DataFrame]:
     """
     if count < 1:
         raise ValueError("a feed needs at least one delivery")
-    lowest, highest, checksum = updates.selectExpr(
-        "min(update_id)", "max(update_id)", "sum(CAST(xxhash64(update_id) AS DECIMAL(28)))"
+    lowest, highest, fingerprint = updates.agg(
+        F.min("update_id"), F.max("update_id"), checksum("update_id")
     ).first()
     if lowest is None:
         return {"empty": updates}
     width = (highest - lowest) // count + 1
     return {
-        f"from{start}-by{width}-{int(checksum) % 2**64:016x}": updates.where(
+        f"from{start}-by{width}-{fingerprint}": updates.where(
             F.col("update_id").between(start, min(start + width - 1, highest))
         )
         for start in range(lowest, highest + 1, width)

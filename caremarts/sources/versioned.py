@@ -58,6 +58,10 @@ class VersionedTable:
         found = (_Version(*name.split("-", 3)) for name in finished_folders(spark, path))
         self._versions = {unquote(version.label): version for version in found}
 
+    def labels(self) -> list[str]:
+        """The labels of the finished writes, oldest first."""
+        return list(self._versions)
+
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
         return label in self._versions

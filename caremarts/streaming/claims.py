@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from caremarts.incremental.costs import CostTotals
 from caremarts.incremental.merges import VERSION
-from caremarts.marts.coding import primary_codings
 from caremarts.operators.joins import lookup, restrict
 from caremarts.operators.rows import dedup_by_key, row_changes
 from caremarts.schemas import (
@@ -19,7 +18,6 @@ from caremarts.schemas import (
     TIMESTAMP,
     table_schema,
 )
-from caremarts.sources.scratch import materialize
 from caremarts.sources.versioned import VersionedTable
 from caremarts.staging.cleaning import drop_resent, parse_admissions
 from caremarts.streaming.live import LiveTable, drop_copies, for_each_batch
@@ -49,7 +47,7 @@ _PENDING_CLAIMS = table_schema(
 def cost_summary(claims: DataFrame, diagnoses: DataFrame, folder: str) -> LiveTable:
     """The cost mart, to which each batch of the ``claims`` stream is added. Diagnoses are fixed."""
     spark = claims.sparkSession
-    totals = CostTotals(spark, f"{folder}/totals", materialize(primary_codings(diagnoses)))
+    totals = CostTotals(spark, f"{folder}/totals", diagnoses)
     amounts = claims.drop("claim_id", "patient_id", "claim_status")
     return LiveTable(spark, folder, for_each_batch(amounts, totals.post), totals.read)
 

@@ -7,13 +7,12 @@ from caremarts.incremental import jobs
 from caremarts.incremental.costs import CostMart
 from caremarts.incremental.merges import StagedClaims, StagedEncounters, split_deliveries
 from caremarts.incremental.readmissions import ReadmissionMart
-from caremarts.marts.coding import primary_codings
 from caremarts.marts.readmissions import readmission_risk
 from caremarts.raw import RawTables
 from caremarts.schemas import ENCOUNTERS
 from caremarts.staging.cleaning import stays_from_raw
 from tests.comparison import assert_matches_sql, assert_rows, query
-from tests.tables import claim, claim_update, frame, stay, stay_update, write_tables
+from tests.tables import claim, claim_update, diagnosis, frame, stay, stay_update, write_tables
 
 
 @pytest.fixture
@@ -92,13 +91,13 @@ def test_a_revision_reaches_across_emptied_days_and_stops_there(spark, tmp_path)
 
 
 def test_cost_mart_counts_no_delivery_twice_after_a_stop(spark, raw, tmp_path, stop_before_write):
-    mart = CostMart(spark, str(tmp_path), primary_codings(raw["diagnoses"]))
+    mart = CostMart(spark, str(tmp_path), raw["diagnoses"])
     mart.start_from(raw["claims"])
     newer, older = _newer_then_older(raw["claim_updates"])
     stop_before_write("totals")
     with pytest.raises(InterruptedError):
         mart.merge("older", older)
-    mart = CostMart(spark, str(tmp_path), primary_codings(raw["diagnoses"]))
+    mart = CostMart(spark, str(tmp_path), raw["diagnoses"])
     assert_matches_sql(mart.read(), raw.data_dir, definition_sql("claims_cost_summary"))
 
     mart.start_from(raw["claims"])
@@ -113,3 +112,14 @@ def test_a_replaced_claim_leaves_no_trace_in_the_cost_mart(spark, tmp_path):
     folder = write_tables(tmp_path, claims=claims, claim_updates=updates)
     mart = jobs.refresh_costs_incrementally(spark, folder, deliveries=1)
     assert_rows(mart, [(None, None, "Acorn", 0.0, None, None)])
+
+
+def test_claims_move_to_the_diagnosis_that_their_stay_got_in_the_meantime(spark, tmp_path):
+    folder = write_tables(tmp_path, claims=[claim(1, 1, 10), claim(2, 1, 5)])
+    uncoded = jobs.refresh_costs_incrementally(spark, folder, folder)
+    assert_rows(uncoded.select("icd10_code", "total_billed"), [(None, 15.0)])
+
+    revised = claim_update(1, 1, claim(1, 1, 30))
+    write_tables(folder, diagnoses=[diagnosis(1, 1, "A1")], claim_updates=[revised])
+    coded = jobs.refresh_costs_incrementally(spark, folder, folder)
+    assert_rows(coded.select("icd10_code", "total_billed"), [("A1", 35.0)])
