@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caremarts.session import shuffle_width
+from caremarts.sources.scratch import materialize
+
 
 def lookup(
     facts: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "left"
@@ -29,3 +32,40 @@ def restrict(table: DataFrame, to: DataFrame, key: str) -> DataFrame:
     shuffle the table, whereas here Spark can broadcast the keys of a batch that measures small.
     """
     return table.join(to.select(key).distinct(), key, "left_semi")
+
+
+def tiled_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    row_ids: tuple[str, str],
+    how: str = "inner",
+    tile_rows: int = 256,
+) -> DataFrame:
+    """An ``inner`` or ``left`` join in which a key may have many rows on both sides.
+
+    Adaptive execution judges a join by its input, and so misses one whose output is huge. Here the
+    pairs of a crowded key are cut into tiles of about ``tile_rows`` by ``tile_rows``, by a hash of
+    each side's column in ``row_ids``, and the tiles are dealt out. A null key matches nothing.
+    """
+    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
+    grids = sides.groupBy(*keys).agg(
+        F.ceil(F.count_if("_is_left") / tile_rows).alias("_rows"),
+        F.ceil(F.count_if(~F.col("_is_left")) / tile_rows).alias("_columns"),
+    )
+    crowded = materialize(grids.where("_rows * _columns > 1"))
+    tile = [*keys, "_row", "_column"]
+
+    def dealt(side: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
+        placed = lookup(side, crowded, keys).selectExpr(
+            "* EXCEPT (_rows, _columns)",
+            f"pmod(xxhash64(`{row_id}`), coalesce({own}s, 1)) AS {own}",
+            f"explode(sequence(0, coalesce({other}s, 1) - 1)) AS {other}",
+        )
+        return placed.repartition(shuffle_width(side.sparkSession), *tile)
+
+    first, second = row_ids
+    joined = dealt(left, first, "_row", "_column").join(
+        dealt(right, second, "_column", "_row"), tile, how
+    )
+    return joined.drop("_row", "_column")
