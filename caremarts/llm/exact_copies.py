@@ -14,8 +14,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caremarts.functions.arrays import count_below, let
 from caremarts.llm.corpus import packed_row
-from caremarts.llm.expressions import count_below, let
 from caremarts.session import shuffle_width
 
 Normalizer = Callable[[Column], Column]

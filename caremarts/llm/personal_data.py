@@ -11,8 +11,8 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caremarts.functions.arrays import let, prefix_scan
 from caremarts.llm.corpus import text_of
-from caremarts.llm.expressions import let, running_sums
 
 CONTEXT_CHARACTERS = 40
 SUPPORT_BONUS, DOUBT_PENALTY = 0.3, 0.15
@@ -56,7 +56,8 @@ def _is_ip_address(value: Column) -> Column:
 
 
 def _is_card(value: Column) -> Column:
-    return let(_digits(value), lambda digits: F.length(digits).between(12, 19) & passes_luhn(digits))
+    digits = _digits(value)
+    return F.length(digits).between(12, 19) & passes_luhn(digits)
 
 
 def _is_phone(value: Column) -> Column:
@@ -181,8 +182,11 @@ def _scored_spans(text: Column, rank: int, recognizer: Recognizer) -> Column:
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, recognizer.pattern), 1, F.size(matches))
-        ends = running_sums(F.zip_with(gaps, matches, lambda a, b: F.length(a) + F.length(b)))
-        proposed = F.zip_with(matches, ends, lambda a, b: F.struct(a.alias("value"), b.alias("end")))
+        lengths = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
+        ends = prefix_scan(lengths, lambda before, own: before + own)
+        proposed = F.zip_with(
+            matches, ends, lambda value, end: F.struct(value.alias("value"), end.alias("end"))
+        )
         confirmed = F.filter(proposed, lambda match: recognizer.confirm(match.value))
         # With four bytes to a character, a context is cut out without scanning the text again.
         return let(
