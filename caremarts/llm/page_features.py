@@ -12,9 +12,13 @@ def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
 
 
 def in_furniture(trees: PageTrees) -> np.ndarray:
-    """Which nodes lie in an element that is marked as no content, unless it wraps the title."""
-    marked = trees.marks & (Mark.FURNITURE | Mark.NAMED_FURNITURE) > 0
-    return trees.above(marked & (trees.below(trees.marks & Mark.TITLE) == 0)) > 0
+    """Which nodes lie in an element that is marked as no content, unless that is a mere wrapper.
+
+    A wrapper holds the title, or all the text of its page.
+    """
+    length = trees.below(trees.length)
+    wraps = (trees.below(trees.marks & Mark.TITLE) > 0) | (length == length[trees.roots[trees.page]])
+    return trees.above((trees.marks & (Mark.FURNITURE | Mark.NAMED_FURNITURE) > 0) & ~wraps) > 0
 
 
 def node_features(trees: PageTrees) -> np.ndarray:
@@ -32,21 +36,28 @@ def node_features(trees: PageTrees) -> np.ndarray:
     prose_share = _share(prose, prose[root])
     features = [is_block, is_furniture, length, _share(length, length[root])]
     features += [_share(length, trees.end - nodes), _share(prose, length), prose[root]]
+    features.append(_share(trees.below(np.array(["©" in text for text in trees.text], bool)), blocks))
 
-    # Tags and attribute tokens: on the way down to the node, beneath it, and anywhere on its page.
+    # Tags and attribute tokens: on the way down to the node, beneath it, and only elsewhere.
     for mark in Mark:
         features.append(trees.above(trees.marks & mark > 0))
     for mark in (Mark.ARTICLE, Mark.MAIN, Mark.NAMED_CONTENT, Mark.TITLE):
         held = trees.below((trees.marks & mark > 0) & ~is_furniture)
-        features += [held, held[root]]
+        is_apart = (held == 0) & (trees.above(trees.marks & mark > 0) == 0)
+        features += [held, held[root] * is_apart]
 
-    # Depth, and the place relative to the titles and to the element with most prose close below.
+    # Depth, and the place relative to the titles, to the element with most prose close below it,
+    # and to the smallest element that holds a title with its story.
     titles = np.cumsum(trees.marks & Mark.TITLE > 0)
     holds_title = trees.below((trees.marks & Mark.TITLE > 0) & ~in_header)
     close_prose = np.bincount(parent[parent], own_prose, len(nodes))
     is_core = close_prose == np.maximum.reduceat(close_prose, trees.roots)[trees.page]
     features += [trees.above(nodes != root), titles - titles[root]]
-    features += [trees.above(is_core), trees.below(is_core)]
+    title_length = trees.below(own_prose * (trees.above(trees.marks & Mark.TITLE > 0) > 0))
+    has_story = (holds_title > 0) & (prose > 2 * title_length)
+    for center in (is_core, has_story & (trees.below(has_story) == 1)):
+        is_apart = (trees.above(center) == 0) & (trees.below(center) == 0)
+        features += [trees.above(center), trees.below(center)[root] * is_apart]
 
     # Siblings.
     children = np.bincount(parent[nodes != root], minlength=len(nodes))

@@ -88,6 +88,8 @@ class _Layout:
             inner = heading + self._several(1, 6, self._comment) + self._some("form")
         else:
             inner = self._several(1, 2, lambda: self._remark(45)) + self._links(3) * self._chance(0.2)
+        if part == "footer" and self._chance(0.6):
+            inner = inner * self._chance(0.5) + f"© {self._words(2, 20)}"
         return self._box(part, inner, marked)
 
     def _some(self, parts: str, marked: bool = False, rate: float = 1.0) -> str:

@@ -110,11 +110,11 @@ class PageTrees:
     """
 
     def __init__(self, pages: Iterable[str]):
-        self.text: list[str] = []
-        self._nodes: list[list[int]] = []
-        self.roots = np.array([self._add_page(html) for html in pages], np.intp)
+        builder = _TreeBuilder()
+        self.roots = np.array([builder.add_page(html) for html in pages], np.intp)
+        self.text = builder.texts
         self.parent, self.end, self.marks, self.link_length = (
-            np.array(self._nodes, np.intp).reshape(-1, 4).T.copy()
+            np.array(builder.nodes, np.intp).reshape(-1, 4).T.copy()
         )
         self.length = np.fromiter(map(len, self.text), np.intp, len(self.text))
         self.page = np.repeat(np.arange(len(self.roots)), self.end[self.roots] - self.roots)
@@ -136,62 +136,82 @@ class PageTrees:
             pages[page].append(self.text[node])
         return ["\n".join(lines) for lines in pages]
 
-    def _add_node(self, parent: int, marks: int = 0, text: str = "", link_length: int = 0) -> int:
-        self.text.append(text)
-        self._nodes.append([parent, len(self.text), marks, link_length])
-        return len(self.text) - 1
-
-    def _add_page(self, html: str) -> int:
-        root = self._add_node(len(self.text))
-        # An unseen element and all that is open inside it have no node, and do not break a block.
-        opened: list[tuple[str, int | None]] = [("", root)]
-        open_count, pending, link_length, in_link = Counter(), [], 0, False
-
-        def end_block() -> None:
-            nonlocal link_length
-            if pending and opened[-1][1] is not None:
-                if text := " ".join("".join(pending).split()):
-                    self._add_node(opened[-1][1], 0, text, min(link_length, len(text)))
-                pending.clear()
-                link_length = 0
-
-        def close() -> str:
-            end_block()
-            tag, node = opened.pop()
-            open_count[tag] -= 1
-            if node is not None:
-                self._nodes[node][1] = len(self.text)
-            return tag
 
+class _TreeBuilder:
+    """Lists each node as its parent, end, marks and link length.
+
+    An unseen element, and all that is open inside it, has no node and does not break a block.
+    """
+
+    def __init__(self):
+        self.nodes: list[list[int]] = []
+        self.texts: list[str] = []
+        self._open: list[tuple[str, int | None]] = []
+        self._open_count = Counter()
+        self._pending: list[str] = []
+        self._link_length = 0
+
+    def add_page(self, html: str) -> int:
+        """Add the nodes of a page, and return its root."""
+        root, in_link = self._add_node(len(self.nodes)), False
+        self._open.append(("", root))
         parts = iter([None] * 4 + _MARKUP.split(html))
-        for _, is_end, tag, attributes, text in zip(parts, parts, parts, parts, parts):
+        for _, is_end, tag, attributes, text in zip(*[parts] * 5):
             tag = tag and tag.lower()
             if tag == "a":
                 in_link = not is_end and "href" in attributes.lower()
             elif tag in ("br", "hr"):
-                end_block()
-            elif is_end or tag == "body":
-                closed = tag if tag not in ("head", "body") else "title"
-                while open_count[closed] and close() != closed:
-                    pass
-            elif tag in _BLOCK_MARKS or attributes and tag != "html" and tag not in _VOID_TAGS:
-                marks, is_unseen = _read_tag(tag, attributes)
-                if is_unseen or tag in _BLOCK_MARKS:
-                    while not is_unseen and opened[-1][0] in _IMPLIED_ENDS.get(tag, ("p",)):
-                        close()
-                    node = None
-                    if not is_unseen and opened[-1][1] is not None:
-                        end_block()
-                        node = self._add_node(opened[-1][1], marks)
-                    opened.append((tag, node))
-                    open_count[tag] += 1
-                    if attributes.endswith("/"):
-                        close()
-            if text and opened[-1][1] is not None:
-                if "&" in text:
-                    text = unescape(_OVERLONG_REFERENCE.sub("&#0", text))
-                pending.append(text)
-                link_length += in_link * len(text)
-        while opened:
-            close()
+                self._end_block()
+            elif tag in ("html", "head", "body"):
+                self._end_element("title")
+            elif is_end:
+                self._end_element(tag)
+            elif tag and tag not in _VOID_TAGS:
+                self._start_element(tag, attributes)
+            if text and self._open[-1][1] is not None:
+                text = unescape(_OVERLONG_REFERENCE.sub("&#0", text)) if "&" in text else text
+                self._pending.append(text)
+                self._link_length += in_link * len(text)
+        while self._open:
+            self._close_last()
         return root
+
+    def _add_node(self, parent: int, marks: int = 0, text: str = "", link_length: int = 0) -> int:
+        self.texts.append(text)
+        self.nodes.append([parent, len(self.texts), marks, link_length])
+        return len(self.texts) - 1
+
+    def _start_element(self, tag: str, attributes: str) -> None:
+        marks, is_unseen = _read_tag(tag, attributes)
+        if is_unseen or self._open[-1][1] is None:
+            node = None
+        elif tag in _BLOCK_MARKS:
+            while self._open[-1][0] in _IMPLIED_ENDS.get(tag, ("p",)):
+                self._close_last()
+            self._end_block()
+            node = self._add_node(self._open[-1][1], marks)
+        else:
+            return
+        self._open.append((tag, node))
+        self._open_count[tag] += 1
+        if attributes.endswith("/"):
+            self._close_last()
+
+    def _end_element(self, tag: str) -> None:
+        """Close the innermost such element with all that is open inside it, if there is one."""
+        still_open = self._open_count[tag] - 1
+        while self._open_count[tag] > still_open >= 0:
+            self._close_last()
+
+    def _close_last(self) -> None:
+        self._end_block()
+        tag, node = self._open.pop()
+        self._open_count[tag] -= 1
+        if node is not None:
+            self.nodes[node][1] = len(self.nodes)
+
+    def _end_block(self) -> None:
+        if self._pending and (parent := self._open[-1][1]) is not None:
+            if text := " ".join("".join(self._pending).split()):
+                self._add_node(parent, 0, text, min(self._link_length, len(text)))
+            self._pending, self._link_length = [], 0
