@@ -17,7 +17,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,10 +27,12 @@ from caremarts.llm.corpus import document_key, text_of
 from caremarts.llm.text_arrays import dense_ids, hashes_of, offsets_from, split_words
 from caremarts.llm.workers import prepare_workers
 from caremarts.session import shuffle_width
+from caremarts.sources.scratch import ScratchTable, materialize
 
 BITMAP_WORDS = 8
 _ODD_FACTOR = 0x9E3779B97F4A7C15
 _BYTES_PER_ROW = 64
+_ROUTE = "block int, shard int"
 _SET_COLUMNS = (
     "set_key binary, n_shingles long, "
     "profile struct<shared array<long>, other_prefixes array<array<long>>, bitmap array<long>>"
@@ -69,18 +71,12 @@ def describe_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """
     spark = docs.sparkSession
     prepare_workers(spark)
-    texts = docs.select(document_key("text").alias("key"), text_of().alias("text"))
-    size = texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 0
-    blocks = max(shuffle_width(spark), math.ceil(size / similarity.block_bytes))
+    texts, blocks = _in_blocks(docs, similarity.block_bytes)
     described = StructType([texts.schema["key"], *StructType.fromDDL(_SET_COLUMNS)])
     arrow_schema = to_arrow_schema(described)
 
-    def dealt(df: DataFrame, by: str):
-        return df.repartitionById(shuffle_width(spark), by).groupBy(by)
-
-    def by_block():
-        numbered = texts.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks)).cast("int"))
-        return dealt(numbered.toDF(*numbered.columns), "block")
+    def dealt(df: DataFrame, by: str) -> GroupedData:
+        return df.toDF(*df.columns).repartitionById(shuffle_width(spark), by).groupBy(by)
 
     def count_block(block: pa.Table) -> pa.Table:
         return _pack_counts(block, similarity.words, blocks)
@@ -88,32 +84,54 @@ def describe_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     def describe_block(block: pa.Table, answers: pa.Table) -> pa.Table:
         return pa.table(_describe(block, answers, similarity), arrow_schema)
 
-    asked = by_block().applyInArrow(count_block, "block int, shard int, keys binary, counts binary")
-    answers = dealt(asked, "shard").applyInArrow(_total_shard, "block int, shard int, totals binary")
-    return by_block().cogroup(dealt(answers, "block")).applyInArrow(describe_block, described)
+    asked = dealt(texts, "block").applyInArrow(count_block, f"{_ROUTE}, keys binary, counts binary")
+    answers = dealt(asked, "shard").applyInArrow(_total_shard, f"{_ROUTE}, totals binary")
+    answered = dealt(texts, "block").cogroup(dealt(answers, "block"))
+    return answered.applyInArrow(describe_block, described)
+
+
+def _in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """Each row's ``key``, ``text`` and ``block``, and the number of blocks.
+
+    Copies of a text share a block, where they count once, unless they would fill a quarter of it.
+    """
+    texts = docs.select(document_key("text").alias("key"), text_of().alias("text"))
+    weight = F.sum(F.octet_length("text") + _BYTES_PER_ROW).alias("bytes")
+    copies = texts.groupBy("key.fingerprint").agg(weight, F.count("*").alias("copies"))
+    weighed = ScratchTable(copies, total=F.sum("bytes"))
+    total = weighed.metrics["total"] or 0
+    blocks = max(shuffle_width(docs.sparkSession), math.ceil(total / block_bytes))
+    crowded = materialize(weighed.rows.where(f"copies > 1 AND bytes > {total // (4 * blocks)}"))
+    weighed.discard()
+    marked = texts.join(crowded, F.col("key.fingerprint") == F.col("fingerprint"), "left")
+    draw = "xxhash64(key.fingerprint, if(copies IS NULL, NULL, key.doc_id))"
+    return marked.selectExpr("key", "text", f"int(pmod({draw}, {blocks})) AS block"), blocks
 
 
 def _factor(power: int) -> np.uint64:
     return np.uint64(pow(_ODD_FACTOR, power, 2**64))
 
 
-def _shingle_sets(texts: pa.ChunkedArray, width: int) -> list[np.ndarray]:
-    """The ascending, distinct shingle hashes of each text. A short text is one shingle."""
+def _shingle_sets(texts: pa.ChunkedArray, width: int) -> tuple[list, dict]:
+    """The key of each text's set, and the ascending shingles of each distinct set by its key."""
     words, owner = split_words(pc.ascii_lower(texts.combine_chunks()))
     hashes = hashes_of(words.dictionary).take(words.indices.to_numpy())
     windows = hashes.copy()
     for shift in range(1, width):
         windows[:-shift] += hashes[shift:] * _factor(shift) * (owner[shift:] == owner[:-shift])
-    sets = []
+    keys, sets = [], {}
     for start, end in pairwise(np.searchsorted(owner, np.arange(len(texts) + 1)).tolist()):
+        # The first window of a short text holds all its words.
         ascending = np.sort(windows[start:end][: max(end - start - width + 1, 1)])
-        sets.append(np.delete(ascending, np.flatnonzero(ascending[1:] == ascending[:-1])))
-    return sets
+        shingles = np.delete(ascending, np.flatnonzero(ascending[1:] == ascending[:-1]))
+        keys.append(xxh3_128_digest(shingles) if len(shingles) else None)
+        sets[keys[-1]] = shingles
+    return keys, sets
 
 
 def _pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer((4 * offsets).astype(np.int32)), pa.py_buffer(values.astype("<u4"))]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+    buffers = map(pa.py_buffer, [(4 * offsets).astype(np.int32), values.astype("<u4")])
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *buffers])
 
 
 def _unpack(packed: pa.ChunkedArray) -> np.ndarray:
@@ -121,9 +139,9 @@ def _unpack(packed: pa.ChunkedArray) -> np.ndarray:
 
 
 def _pack_counts(block: pa.Table, width: int, shards: int) -> pa.Table:
-    """A block's distinct shingles in ascending order, with the number of its texts that have each."""
-    sets = _shingle_sets(block["text"], width)
-    shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
+    """A block's distinct shingles in ascending order, and how many of its sets have each."""
+    _, sets = _shingle_sets(block["text"], width)
+    shingles, counts = np.unique(np.concatenate(list(sets.values())), return_counts=True)
     shard, sizes = np.unique(((shingles >> 32) * shards >> 32).astype(np.int32), return_counts=True)
     offsets = offsets_from(sizes)
     return pa.table(
@@ -137,7 +155,7 @@ def _pack_counts(block: pa.Table, width: int, shards: int) -> pa.Table:
 
 
 def _total_shard(asked: pa.Table) -> pa.Table:
-    """Answer each block with the number of texts in the corpus that have each of its shingles."""
+    """Answer each block with the number of sets in the corpus that have each of its shingles."""
     shingle = dense_ids(_unpack(asked["keys"]))
     totals = np.bincount(shingle, _unpack(asked["counts"])).clip(max=2**32 - 1)
     offsets = offsets_from(pc.binary_length(asked["keys"]).to_numpy() // 4)
@@ -145,15 +163,17 @@ def _total_shard(asked: pa.Table) -> pa.Table:
 
 
 def _describe(block: pa.Table, answers: pa.Table, similarity: Similarity) -> dict:
-    sets = _shingle_sets(block["text"], similarity.words)
-    _, place = np.unique(np.concatenate(sets), return_inverse=True)
-    sizes = [len(shingles) for shingles in sets]
-    counts = np.split(_unpack(answers.sort_by("shard")["totals"])[place], np.cumsum(sizes))
-    set_keys = [xxh3_128_digest(shingles) if len(shingles) else None for shingles in sets]
-    profiles = [None] * len(sets)
-    for row in {key: row for row, key in enumerate(set_keys) if key}.values():
-        profiles[row] = _profile(sets[row], counts[row], similarity)
-    return {"key": block["key"], "set_key": set_keys, "n_shingles": sizes, "profile": profiles}
+    keys, sets = _shingle_sets(block["text"], similarity.words)
+    _, place = np.unique(np.concatenate(list(sets.values())), return_inverse=True)
+    ends = np.cumsum([len(shingles) for shingles in sets.values()])
+    counts = np.split(_unpack(answers.sort_by("shard")["totals"])[place], ends)
+    profiles = {key: _profile(sets[key], own, similarity) for key, own in zip(sets, counts)}
+    return {
+        "key": block["key"],
+        "set_key": keys,
+        "n_shingles": [len(sets[key]) for key in keys],
+        "profile": [profiles.pop(key, None) for key in keys],
+    }
 
 
 def _profile(shingles: np.ndarray, counts: np.ndarray, similarity: Similarity) -> dict | None:
