@@ -20,7 +20,7 @@ class BoostedTrees:
     leaves: list[np.ndarray]
 
     def log_odds(self, features: np.ndarray) -> np.ndarray:
-        """The score of each example. ``features`` has a row per feature and a column per example."""
+        """Each example's score. ``features`` has a row per feature and a column per example."""
         total = np.zeros(features.shape[1])
         for tests, values in zip(self.tests, self.leaves):
             leaf = np.zeros(features.shape[1], np.uint16)
@@ -78,4 +78,5 @@ def _split_gains(
         cell = first_cell + bins
         sums[feature] = [np.bincount(cell, x, leaves * _BINS) for x in (residual, curvature)]
     left = sums.reshape(len(binned), 2, leaves, _BINS).cumsum(axis=-1)
-    return sum((side[:, 0] ** 2 / (side[:, 1] + l2)).sum(axis=1) for side in (left, left[..., -1:] - left))
+    sides = left, left[..., -1:] - left
+    return sum((side[:, 0] ** 2 / (side[:, 1] + l2)).sum(axis=1) for side in sides)

@@ -1,4 +1,4 @@
-"""Each text operator applied to a whole table of a data folder, as a report with a row per input."""
+"""Each text operator applied to a whole table of a data folder, giving a row per input row."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -34,6 +34,7 @@ _HASH_FACTOR = np.uint32(0x9E3779B1)
 _FIRST_COMBINING_MARK = 0x300
 _EXAMPLES_PER_SHARD = 1024
 _CALIBRATE_EVERY = 5
+_STATE_CHANGES = "cell long, linear float, squared float"
 _TEMPERATURES = np.geomspace(0.1, 10, 101)
 
 
@@ -71,7 +72,8 @@ class LanguageModel:
         ids and empty tables need no care. Existing columns of the two names are replaced and all
         others are kept.
         """
-        return with_computed(docs, text_of(), self._identify_batch, "lang_pred string, score double")
+        columns = "lang_pred string, score double"
+        return with_computed(docs, text_of(), self._identify_batch, columns)
 
     def _identify_batch(self, texts: pa.Array) -> dict[str, list]:
         languages, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
@@ -168,7 +170,8 @@ def _inverse_frequencies(labelled: DataFrame, total: int) -> np.ndarray:
     by_task = labelled.select("text").mapInArrow(_count_documents, "bucket long, documents long")
     summed = by_task.groupBy("bucket").agg(F.sum("documents").alias("documents")).toArrow()
     idf = np.zeros(BUCKETS, np.float32)
-    idf[summed["bucket"].to_numpy()] = 1 + np.log((1 + total) / (1 + summed["documents"].to_numpy()))
+    buckets, documents = (column.to_numpy() for column in summed.columns)
+    idf[buckets] = 1 + np.log((1 + total) / (1 + documents))
     return idf
 
 
@@ -193,7 +196,7 @@ def _train(
             .withColumn("shard", F.pmod(F.xxhash64("turn"), F.lit(shards)))
             .repartition(shards, "shard")
             .groupBy("shard")
-            .applyInArrow(_shard_trainer(state, idf, ftrl), "cell long, linear float, squared float")
+            .applyInArrow(_shard_trainer(state, idf, ftrl), _STATE_CHANGES)
             .groupBy("cell")
             .agg(*((F.sum(name) / shards).alias(name) for name in ("linear", "squared")))
             .toArrow()

@@ -30,7 +30,8 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
 
     def extract_batch(html: pa.Array) -> dict[str, list[str]]:
         trees = PageTrees(html.to_pylist())
-        return {"text": trees.join_blocks(choose_nodes(trees, model.log_odds(node_features(trees))))}
+        kept = choose_nodes(trees, model.log_odds(node_features(trees)))
+        return {"text": trees.join_blocks(kept)}
 
     return with_computed(pages, text_of("html"), extract_batch, "text string")
 
@@ -48,7 +49,7 @@ def choose_nodes(trees: PageTrees, log_odds: np.ndarray) -> np.ndarray:
 
 
 def marked_examples(pages: DataFrame, max_pages: int = 200) -> DataFrame:
-    """``html`` and main ``text`` of those among ``max_pages`` sampled pages that mark one article."""
+    """``html`` and main ``text`` of the pages that mark one article, in a bounded sample."""
 
     def label_batch(html: pa.Array) -> dict[str, list[str]]:
         trees = PageTrees(html.to_pylist())

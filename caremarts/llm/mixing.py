@@ -42,7 +42,7 @@ class Mixture:
     pieces: DataFrame
 
     def usage(self) -> DataFrame:
-        """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source``."""
+        """Each input row with its ``size``, the words ``taken``, and its source's figures."""
         unit = ["key", "source", "size", "repeats"]
         unused = self.units.select(*unit, F.lit(0).cast("bigint").alias("words"))
         taken = self.pieces.select(*unit, "words").union(unused).groupBy(*unit).sum("words")
@@ -129,7 +129,7 @@ def mix_sources(
 
 
 def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
-    """Raise the words per unit of weight until the sources, each up to its limit, fill the budget."""
+    """Raise the words per weight until the sources, each up to its limit, fill the budget."""
     limit = F.col("source_size") * max_epochs
     level, was_full = 0.0, -1
     while True:
@@ -157,7 +157,8 @@ def _with_start(
     sliced = df.withColumns({"place": place, "slice": F.floor(place * slices)})
 
     def total_before(column: str, window: Window) -> Column:
-        return F.coalesce(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        earlier_rows = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(column).over(earlier_rows), F.lit(0))
 
     totals = sliced.groupBy(*keys, "slice").agg(F.sum(length).alias("total"))
     earlier = total_before("total", Window.partitionBy(*keys).orderBy("slice"))
@@ -190,7 +191,8 @@ def _schedule(sources: DataFrame, blocks: int) -> DataFrame:
     )
     dealt = points.join(shares, "cell").where("point BETWEEN first_point AND last_point")
     slots = dealt.selectExpr("slot", "source", "1 AS one")
-    return _with_start(slots, ["source"], F.col("slot") / 2**bits, "slot", "one", "block").drop("one")
+    ranked = _with_start(slots, ["source"], F.col("slot") / 2**bits, "slot", "one", "block")
+    return ranked.drop("one")
 
 
 def _cut_into_blocks(units: DataFrame, sources: DataFrame, block_size: int, seed: int) -> DataFrame:

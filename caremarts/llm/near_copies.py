@@ -59,7 +59,8 @@ def similar_pairs(
     has ``doc_id`` and ``set_id``. Odd rows are treated as in :func:`group_near_copies`.
     """
     members, sets = _distinct_sets(docs, similarity)
-    links = _verified(_open_pairs(_bucket_members(sets, similarity), sets, similarity), sets, similarity)
+    candidates = _open_pairs(_bucket_members(sets, similarity), sets, similarity)
+    links = _verified(candidates, sets, similarity)
     for end in ("source", "target"):
         links = links.join(sets.selectExpr(f"node AS {end}", f"first.doc_id AS {end}_id"), end)
     pairs = links.selectExpr(
@@ -80,7 +81,9 @@ def _distinct_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame,
     members = materialize(describe_sets(docs, similarity))
     grouped = members.where("set_key IS NOT NULL").groupBy("set_key")
     sets = grouped.agg(
-        _least("key"), F.max("n_shingles").alias("size"), F.any_value("profile", True).alias("profile")
+        _least("key"),
+        F.max("n_shingles").alias("size"),
+        F.any_value("profile", ignoreNulls=True).alias("profile"),
     )
     numbered = sets.withColumn("node", F.monotonically_increasing_id())
     return members.drop("profile"), materialize(numbered)
@@ -191,9 +194,10 @@ def _open_pairs(members: DataFrame, sets: DataFrame, similarity: Similarity) ->
         "node", "size(profile.shared) AS shared", "profile.bitmap"
     )
     own = members.join(bitmaps, "node")
-    other = own.withColumnsRenamed({name: f"other_{name}" for name in own.columns if name != "shingle"})
+    other = own.toDF(*(name if name == "shingle" else f"other_{name}" for name in own.columns))
     met = tiled_join(own.where("is_outsider"), other, ["shingle"], ("node", "other_node"))
-    differing = " + ".join(f"bit_count(bitmap[{n}] ^ other_bitmap[{n}])" for n in range(BITMAP_WORDS))
+    words = range(BITMAP_WORDS)
+    differing = " + ".join(f"bit_count(bitmap[{n}] ^ other_bitmap[{n}])" for n in words)
     return (
         met.where("component != other_component AND (node < other_node OR NOT other_is_outsider)")
         .where("size <= other_reach AND other_size <= reach")
@@ -221,7 +225,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
         .join(profiles.toDF("source", "size", "shared", "prefixes"), "source")
         .join(profiles.toDF("target", "other_size", "other_shared", "other_prefixes"), "target")
     )
-    passes_all = "forall(zip_with(prefixes, other_prefixes, (a, b) -> arrays_overlap(a, b)), x -> x)"
-    common = F.when(F.expr(passes_all), F.size(F.array_intersect("shared", "other_shared")))
-    jaccard = common / (F.col("size") + F.col("other_size") - common)
-    return both.where(_is_enough(common, similarity)).select("source", "target", jaccard.alias("jaccard"))
+    overlaps = F.zip_with("prefixes", "other_prefixes", F.arrays_overlap)
+    common = F.when(F.array_min(overlaps), F.size(F.array_intersect("shared", "other_shared")))
+    jaccard = (common / (F.col("size") + F.col("other_size") - common)).alias("jaccard")
+    return both.where(_is_enough(common, similarity)).select("source", "target", jaccard)

@@ -17,7 +17,8 @@ def in_furniture(trees: PageTrees) -> np.ndarray:
     A wrapper holds the title, or all the text of its page.
     """
     length = trees.below(trees.length)
-    wraps = (trees.below(trees.marks & Mark.TITLE) > 0) | (length == length[trees.roots[trees.page]])
+    holds_all = length == length[trees.roots[trees.page]]
+    wraps = holds_all | (trees.below(trees.marks & Mark.TITLE) > 0)
     return trees.above((trees.marks & (Mark.FURNITURE | Mark.NAMED_FURNITURE) > 0) & ~wraps) > 0
 
 
@@ -36,7 +37,8 @@ def node_features(trees: PageTrees) -> np.ndarray:
     prose_share = _share(prose, prose[root])
     features = [is_block, is_furniture, length, _share(length, length[root])]
     features += [_share(length, trees.end - nodes), _share(prose, length), prose[root]]
-    features.append(_share(trees.below(np.array(["©" in text for text in trees.text], bool)), blocks))
+    has_copyright = np.array(["©" in text for text in trees.text], bool)
+    features.append(_share(trees.below(has_copyright), blocks))
 
     # Tags and attribute tokens: on the way down to the node, beneath it, and only elsewhere.
     for mark in Mark:

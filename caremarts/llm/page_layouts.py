@@ -5,6 +5,7 @@ the pages that do not. These layouts add such pages. Their wording is meaningles
 extractor looks at structure and lengths only.
 """
 
+from functools import partial
 from random import Random
 
 from caremarts.llm.page_trees import PART_NAMES
@@ -18,6 +19,14 @@ _SEMANTIC_TAGS = {
     "related": ["aside", "nav"],
     "form": ["form"],
 }
+# Ways to hold the two columns and the whole page, and how often each is chosen.
+_COLUMN_FRAMES = {
+    "{}{}": 10,
+    "<div>{}{}</div>": 5,
+    "<div class='with-sidebar'>{}{}</div>": 1,
+    "<table><tr><td>{}<td>{}</table>": 1,
+}
+_PAGE_FRAMES = {"{}": 20, "<div>{}</div>": 8, "<form>{}</form>": 1}
 
 
 def example_page(seed: int) -> tuple[str, str]:
@@ -37,6 +46,12 @@ class _Layout:
     def _chance(self, probability: float) -> bool:
         return self._draw.random() < probability
 
+    def _maybe(self, probability: float, html: str) -> str:
+        return html if self._chance(probability) else ""
+
+    def _pick(self, weights: dict[str, int]) -> str:
+        return self._draw.choices(list(weights), list(weights.values()))[0]
+
     def _words(self, least: int, most: int) -> str:
         count = round(least * (most / least) ** self._draw.random())
         return f"{self._draw.getrandbits(24):x}" + " lorem" * (count - 1)
@@ -64,12 +79,14 @@ class _Layout:
         return f"<ul>{self._several(1, 6, lambda: f'<li>{self._link(most_words)}</li>')}</ul>"
 
     def _remark(self, most_words: int) -> str:
-        text = self._words(1 + most_words // 20, most_words) + " " + self._link() * self._chance(0.3)
+        text = self._words(1 + most_words // 20, most_words)
+        text += self._maybe(0.3, f" {self._link()}")
         return f"<p>{text}</p>" if self._chance(0.6) else text
 
     def _comment(self) -> str:
         author = self._link() if self._chance(0.5) else self._words(1, 4)
-        inner = f"<div>{author}</div>" * self._chance(0.7) + self._several(1, 2, lambda: self._remark(150))
+        inner = self._maybe(0.7, f"<div>{author}</div>")
+        inner += self._several(1, 2, lambda: self._remark(150))
         tag = "article" if self._chance(self._semantic_share / 3) else "div"
         return f"<{tag} class='{'comment' * self._chance(self._named_share / 2)}'>{inner}</{tag}>"
 
@@ -80,14 +97,16 @@ class _Layout:
         elif part == "header":
             tag = self._draw.choice(["h1", "div", "p"])
             name = self._link() if self._chance(0.5) else self._words(1, 8)
-            inner = f"<{tag}>{name}</{tag}>" + self._some("menu form") + self._remark(15) * self._chance(0.3)
+            inner = f"<{tag}>{name}</{tag}>" + self._some("menu form")
+            inner += self._maybe(0.3, self._remark(15))
         elif part in ("sidebar", "related"):
             teaser = self._comment if self._chance(0.2) else lambda: self._remark(80)
-            inner = heading + (self._links(10) if self._chance(0.6) else self._several(1, 3, teaser))
+            entries = self._links(10) if self._chance(0.6) else self._several(1, 3, teaser)
+            inner = heading + entries
         elif part == "comments":
             inner = heading + self._several(1, 6, self._comment) + self._some("form")
         else:
-            inner = self._several(1, 2, lambda: self._remark(45)) + self._links(3) * self._chance(0.2)
+            inner = self._several(1, 2, lambda: self._remark(45)) + self._maybe(0.2, self._links(3))
         if part == "footer" and self._chance(0.6):
             inner = inner * self._chance(0.5) + f"© {self._words(2, 20)}"
         return self._box(part, inner, marked)
@@ -108,7 +127,7 @@ class _Layout:
         return f"{text}<br>" if tag == "br" else f"<{tag}>{text}</{tag}>"
 
     def _passage(self, paragraph_tag: str, most_words: int) -> str:
-        kind = self._draw.choices(["p", "h2", "ul", "table", "quote", "insert"], [14, 2, 1, 1, 1, 2])[0]
+        kind = self._pick({"p": 14, "h2": 2, "ul": 1, "table": 1, "quote": 1, "insert": 2})
         if kind == "ul":
             return f"<ul>{self._several(2, 5, lambda: self._block('li', 1, 25))}</ul>"
         if kind == "table":
@@ -118,18 +137,21 @@ class _Layout:
             return f"<figure>{self._block('p', 3, 50)}</figure>"
         if kind == "insert":
             return self._some(self._draw.choice(["advert", "related", "form", "notice"]), True)
-        return self._block("h2", 1, 8) if kind == "h2" else self._block(paragraph_tag, 2, most_words)
+        if kind == "h2":
+            return self._block("h2", 1, 8)
+        return self._block(paragraph_tag, 2, most_words)
 
     def _article(self) -> str:
         tag = self._draw.choices(["p", "div", "br"], [10, 1, 1])[0]
         most_words = self._draw.choice([8, 80, 200, 400])
-        title = self._block("h1" if self._chance(0.85) else "h2", 1, 14) if self._chance(0.8) else ""
+        title = self._block(self._pick({"h1": 17, "h2": 3}), 1, 14) if self._chance(0.8) else ""
         is_boxed = self._chance(0.85)
         if title and is_boxed and self._chance(0.2):
             title = self._box("header", title)
+        passage = partial(self._passage, tag, most_words)
         sections = [
             self._block(tag, most_words // 8, most_words)
-            + self._several(0, self._draw.choice([0, 4, 12]), lambda: self._passage(tag, most_words))
+            + self._several(0, self._draw.choice([0, 4, 12]), passage)
             for _ in range(self._draw.choice([1, 1, 1, 2, 3]))
         ]
         if self._chance(0.3):
@@ -138,7 +160,9 @@ class _Layout:
         body = "".join(sections) + self._some("related footer comments", True, 0.3)
         if not is_boxed:
             return title + body
-        return self._box("content", title + body) if self._chance(0.9) else title + self._box("content", body)
+        if self._chance(0.9):
+            return self._box("content", title + body)
+        return title + self._box("content", body)
 
     def html(self) -> str:
         """Put the page together, noting its main text."""
@@ -149,10 +173,7 @@ class _Layout:
             middle = self._box("content", middle) if self._chance(0.6) else f"<div>{middle}</div>"
         columns = [middle, self._some("sidebar")]
         self._draw.shuffle(columns)
-        frame = self._draw.choices(
-            ["{}{}", "<div>{}{}</div>", "<div class='with-sidebar'>{}{}</div>", "<table><tr><td>{}<td>{}</table>"],
-            [10, 5, 1, 1],
-        )[0]
+        frame = self._pick(_COLUMN_FRAMES)
         page = self._some("notice header menu") + frame.format(*columns)
         page += self._some("form notice", rate=0.3) + self._some("footer", rate=1.5)
-        return self._draw.choices(["{}", "<div>{}</div>", "<form>{}</form>"], [20, 8, 1])[0].format(page)
+        return self._pick(_PAGE_FRAMES).format(page)

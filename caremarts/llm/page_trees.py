@@ -35,13 +35,14 @@ PART_NAMES = {
     "footer": "footer foot copyright colophon contentinfo legal".split(),
     "sidebar": "sidebar side aside rail widget widgets complementary".split(),
     "related": "related recommended popular trending teaser share sharing social tags".split(),
-    "advert": "ad ads advert adverts advertisement advertising sponsor sponsored promo banner".split(),
+    "advert": "ad ads advert advertisement advertising sponsor sponsored promo banner".split(),
     "notice": "cookie cookies consent gdpr notice alert popup modal dialog paywall".split(),
     "form": "form newsletter subscribe signup login search".split(),
     "comments": "comments comment replies reply responses discussion".split(),
 }
+_PART_MARKS = {"content": Mark.NAMED_CONTENT, "header": Mark.NAMED_HEADER}
 _TOKEN_MARKS = {
-    name: {"content": Mark.NAMED_CONTENT, "header": Mark.NAMED_HEADER}.get(part, Mark.NAMED_FURNITURE)
+    name: _PART_MARKS.get(part, Mark.NAMED_FURNITURE)
     for part, names in PART_NAMES.items()
     for name in names
 }

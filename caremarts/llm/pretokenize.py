@@ -13,7 +13,7 @@ from functools import cache
 
 import numpy as np
 
-from caremarts.llm.text_arrays import BLANK, LETTER, NUMBER, OTHER, Characters
+from caremarts.llm.text_arrays import BLANK, LETTER, OTHER, Characters
 
 # Symbols beyond the four classes: a space and other white space directly before visible text, and
 # an apostrophe before a contraction of one or of two letters.

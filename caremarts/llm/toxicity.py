@@ -61,7 +61,8 @@ class Lexicon:
         """The ``log_odds`` of each word: the highest among its terms."""
         marked = pc.binary_join_element_wise(words.cast(pa.string()), _END_MARK, "")
         table = np.append(self.log_odds, self.neutral)
-        found = (pc.index_in(pc.utf8_slice_codeunits(marked, 0, n), self.terms) for n in TERM_LENGTHS)
+        beginnings = (pc.utf8_slice_codeunits(marked, 0, length) for length in TERM_LENGTHS)
+        found = (pc.index_in(terms, self.terms) for terms in beginnings)
         return {"log_odds": np.max([table[at.fill_null(-1).to_numpy()] for at in found], axis=0)}
 
     def with_passages(self, docs: DataFrame) -> DataFrame:
@@ -72,19 +73,17 @@ class Lexicon:
     def _search_batch(self, texts: pa.Array) -> dict:
         tokens = _Tokens(texts)
         scores = self.scores(tokens.words)["log_odds"].take(tokens.ids)
-        passages = [
-            [
-                (tokens.starts[first + start] - origin, tokens.ends[first + end - 1] - origin, total)
-                for start, end, total in maximal_segments(scores[first:last])
-            ]
-            for first, last, origin in zip(tokens.bounds, tokens.bounds[1:], tokens.text_starts)
-        ]
+        passages = []
+        for first, last, origin in zip(tokens.bounds, tokens.bounds[1:], tokens.text_starts):
+            starts, ends = tokens.starts[first:last] - origin, tokens.ends[first:last] - origin
+            segments = maximal_segments(scores[first:last])
+            passages.append([(starts[a], ends[b - 1], total) for a, b, total in segments])
         return {"n_tokens": np.diff(tokens.bounds), "passages": passages}
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A clean text of n tokens has about ``n * rate * exp(-decay * s)`` passages that score s or more.
+    """A clean text has about ``rate * exp(-decay * s)`` passages per token that score s or more.
 
     ``intercept`` and ``slope`` turn a text's evidence into the log-odds that it is toxic.
     """
@@ -96,7 +95,7 @@ class ToxicityModel:
     slope: float = 0.0
 
     def score(self, docs: DataFrame, significance: float = 0.01) -> DataFrame:
-        """Add the probability that ``text`` is toxic as ``score``, its ``passages`` and ``n_tokens``.
+        """Add the probability that ``text`` is toxic as ``score``, ``passages`` and ``n_tokens``.
 
         Listed are all passages with a ``p_value`` of at most ``significance``, with their ``start``
         and excluded ``end`` in code points. A null or empty text has none and gets the lowest
@@ -105,7 +104,7 @@ class ToxicityModel:
         three names are replaced and all others are kept.
         """
         rated = F.transform(
-            "passages", lambda passage: passage.withField("p_value", F.exp(-self._surprise(passage)))
+            "passages", lambda each: each.withField("p_value", F.exp(-self._surprise(each)))
         )
         return self.lexicon.with_passages(docs).withColumns(
             {
@@ -153,7 +152,8 @@ def fit_toxicity_model(
         (F.col("log_odds") >= min_log_odds) & (F.col("z") >= min_z)
     )
     table = telling.orderBy(F.desc("z"), "term").limit(max_terms).toArrow()
-    lexicon = Lexicon(pa.array(table["term"].to_pylist(), pa.string()), table["log_odds"].to_numpy())
+    terms = pa.array(table["term"].to_pylist(), pa.string())
+    lexicon = Lexicon(terms, table["log_odds"].to_numpy())
     rest = with_computed(words.rows, F.col("word"), lexicon.scores, "log_odds double")
     others = rest.where("log_odds = 0").agg(F.sum("toxic"), F.sum("clean")).first()
     words.discard()
@@ -175,8 +175,12 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         np.bitwise_or.at(contexts, cell, 1 << (before[:-1] ^ after[1:]) % _CONTEXT_BITS)
         seen = np.flatnonzero(uses)
         yield pa.record_batch(
-            [tokens.words.take(seen // 2), seen % 2 == 1, uses[seen], contexts[seen].view(np.int64)],
-            ["word", "label", "uses", "contexts"],
+            {
+                "word": tokens.words.take(seen // 2),
+                "label": seen % 2 == 1,
+                "uses": uses[seen],
+                "contexts": contexts[seen].view(np.int64),
+            }
         )
 
 
@@ -186,7 +190,8 @@ def _word_counts(examples: DataFrame) -> DataFrame:
     Uses between the same neighbors count once, or else every word of a much-copied toxic document
     would look toxic. Their number is estimated from the bits that they set, until all are set.
     """
-    counted = examples.mapInArrow(_count_words, "word string, label boolean, uses long, contexts long")
+    columns = "word string, label boolean, uses long, contexts long"
+    counted = examples.mapInArrow(_count_words, columns)
 
     def uses_where(condition: Column) -> Column:
         unset = 1 - F.bit_count(F.bit_or(F.when(condition, F.col("contexts")))) / _CONTEXT_BITS
@@ -246,7 +251,8 @@ def _fit_logistic_curve(x: np.ndarray, label: np.ndarray, count: np.ndarray) ->
     for _ in range(1000):
         chance = (1 + np.tanh(curve @ design / 2)) / 2
         gradient = design @ (count * (chance - target)) + ridge @ curve
-        step = np.linalg.solve(design * (count * chance * (1 - chance)) @ design.T + ridge, gradient)
+        curvature = design * (count * chance * (1 - chance)) @ design.T + ridge
+        step = np.linalg.solve(curvature, gradient)
         curve -= step / max(1, np.abs(step).max())
         if np.abs(step).max() < 1e-8:
             return float(curve[0]), max(float(curve[1]), 0.0)

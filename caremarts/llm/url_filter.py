@@ -54,7 +54,7 @@ def address_of(url: Column) -> Column:
 
 
 def resolve(base: Column, reference: Column) -> Column:
-    """The URL that a link on the page at ``base`` points to; null for a relative link without one."""
+    """The URL that a link on the page at ``base`` points to, or null if that cannot be told."""
 
     def follow(path: Column, segment: Column) -> Column:
         parent = F.regexp_replace(path, r"/[^/]*+\z", "")
@@ -100,8 +100,8 @@ def judge_pages(
 ) -> DataFrame:
     """Each page's ``page_id``, ``url``, ``host``, ``path``, ``rule``, ``verdict``, ``blocked_by``.
 
-    ``rules`` has ``action`` (``allow`` or ``block``), a lower-case ``host`` and ``path``, and may be
-    of any size. A rule fits its host and all subdomains if the URL's path starts with the rule's.
+    ``rules``, of any size, has ``action`` (``allow`` or ``block``), a lower-case ``host`` and a
+    ``path``. A rule fits its host and all subdomains if the URL's path starts with the rule's.
     The longest rule wins, and ``allow`` wins a tie. A page without a rule is blocked if any alias
     is, whether that was crawled or not; ``blocked_by`` names the first such rule alphabetically.
     Aliases are read from ``html`` and from ``redirects``, which has ``source`` and ``target`` URLs.
@@ -120,7 +120,8 @@ def judge_pages(
         links.select(*(address_of(links[end]).alias(end) for end in links.columns))
     ).toDF("address", "first_address")
 
-    linked = links.selectExpr("explode(array(source, target)) AS url", "false AS is_page").distinct()
+    ends = links.selectExpr("explode(array(source, target)) AS url")
+    linked = ends.distinct().withColumn("is_page", F.lit(False))
     crawled = listed.selectExpr("page_id", "url", "true AS is_page")
     mentions = crawled.unionByName(linked, allowMissingColumns=True).withColumns(
         {"host": host_of(url), "path": path_of(url), "address": address_of(url)}
