@@ -9,14 +9,16 @@ from caremarts.marts.coding import stays_with_main_code
 from caremarts.marts.lengths import with_length
 from caremarts.operators.joins import lookup
 from caremarts.operators.quantiles import cumulative_histogram, histogram_quantile
-from caremarts.sources.scratch import materialize
+from caremarts.sources.scratch import cleans_up, materialize
 
 _KIND_OF_STAY = ["main_code", "admission_type"]
 
 
+@cleans_up
 def expected_discharge_dates(stays: DataFrame, diagnoses: DataFrame) -> DataFrame:
     """Each open stay with the mean length of finished stays of its kind, added to its admission."""
     coded = stays_with_main_code(stays.where("admission_date IS NOT NULL"), diagnoses)
+    coded = materialize(coded["encounter_id", "admission_date", "discharge_date", *_KIND_OF_STAY])
     usual = (
         with_length(coded)
         .groupBy(*_KIND_OF_STAY)
@@ -51,6 +53,7 @@ def los_distribution(stays: DataFrame, diagnoses: DataFrame) -> DataFrame:
     )
 
 
+@cleans_up
 def provider_scorecard(providers: DataFrame, stays: DataFrame, diagnoses: DataFrame) -> DataFrame:
     """Each provider's mean length of stay against the hospital's mean for the same main codes.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from caremarts.clinical.occupancy import daily_movements
 from caremarts.operators.graphs import hops_from
 from caremarts.operators.joins import lookup
-from caremarts.sources.scratch import materialize
+from caremarts.sources.scratch import cleans_up, materialize
 
 _PROVIDER = "attending_provider_id"
 
@@ -35,6 +35,7 @@ def _meetings(stays: DataFrame) -> DataFrame:
     )
 
 
+@cleans_up
 def contact_tracing(stays: DataFrame, diagnoses: DataFrame, code: str) -> DataFrame:
     """The patients that a chain of contacts links to anyone diagnosed with ``code``.
 

@@ -48,7 +48,7 @@ def tiled_join(
     pairs of a crowded key are cut into tiles of about ``tile_rows`` by ``tile_rows``, by a hash of
     each side's column in ``row_ids``, and the tiles are dealt out. A null key matches nothing.
     """
-    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
+    sides = left.selectExpr(*keys, "true AS _is_left").union(right.selectExpr(*keys, "false"))
     grids = sides.groupBy(*keys).agg(
         F.ceil(F.count_if("_is_left") / tile_rows).alias("_rows"),
         F.ceil(F.count_if(~F.col("_is_left")) / tile_rows).alias("_columns"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from caremarts.schemas import RAW_TABLES, SNAPSHOT_TABLES
 from caremarts.sources.parquet import scan_parquet
-from caremarts.staging.cleaning import latest_admission, stays_from_raw
+from caremarts.staging.cleaning import latest_admission, parse_dates, stays_from_raw
 
 # A backlog is worked off in micro-batches of about this size, so a stop loses little work.
 BYTES_PER_BATCH = 256 * 2**30
@@ -38,6 +38,13 @@ class RawTables:
         """One row per stay, with both dates parsed."""
         return stays_from_raw(self["encounters"])
 
+    def stay_columns(self, *columns: str) -> DataFrame:
+        """:meth:`stays` with the id and just these columns, for work that joins on no stay.
+
+        Copies are identical, so whole rows are compared, and any later filter reaches the scan.
+        """
+        return parse_dates(self["encounters"]).select("encounter_id", *columns).distinct()
+
     def horizon(self) -> Column:
         """The day up to which the data reaches, which reports take as today."""
         return latest_admission(self["encounters"])

@@ -5,12 +5,18 @@ A written table cuts lineage, outlives any executor, and tells the planner its t
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from caremarts.sources.files import hadoop_path
 from caremarts.sources.parquet import scan_parquet, write_parquet
 
+# The tables written so far by the innermost running function that is marked with ``cleans_up``.
+_written: ContextVar[list["ScratchTable"]] = ContextVar("written")
+
 
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -43,6 +49,7 @@ class ScratchTable:
     def __init__(self, df: DataFrame, **metrics: Column):
         self._spark = df.sparkSession
         self._path = scratch_folder(self._spark)
+        _written.get([]).append(self)
         self.metrics = write_parquet(df, self._path, **metrics)
         self.rows = scan_parquet(self._spark, self._path, df.schema)
 
@@ -59,3 +66,26 @@ class ScratchTable:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, for a plan that reads it several times."""
     return ScratchTable(df).rows
+
+
+def cleans_up(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function store its result and discard all other scratch tables that it wrote.
+
+    They go also if it fails, as they may be as large as the input and hold personal data.
+    """
+
+    @wraps(build)
+    def build_and_clean(*args, **options) -> DataFrame:
+        written = []
+        scope = _written.set(written)
+        try:
+            result = ScratchTable(build(*args, **options))
+            written.remove(result)
+        finally:
+            _written.reset(scope)
+            for table in written:
+                table.discard()
+        _written.get([]).append(result)
+        return result.rows
+
+    return build_and_clean

@@ -36,19 +36,31 @@ def parse_discharges(encounters: DataFrame) -> DataFrame:
     return encounters.withColumn("discharge_date", cast_date(F.col("discharge_date")))
 
 
+def parse_dates(encounters: DataFrame) -> DataFrame:
+    """Turn both the admission and the discharge into dates."""
+    return parse_discharges(parse_admissions(encounters))
+
+
 def drop_resent(encounters: DataFrame) -> DataFrame:
     """One row per stay. Rows that share an ``encounter_id`` are copies, so any one will do."""
     return dedup_by_key(encounters, ["encounter_id"])
 
 
-def stage_encounters(encounters: DataFrame) -> DataFrame:
-    """One row per stay with a parsed admission. The discharge stays text, as it was sent."""
-    return drop_resent(parse_admissions(encounters))
+def stage_encounters(encounters: DataFrame, count_as: str | None = None) -> DataFrame:
+    """One row per stay with a parsed admission. The discharge stays text, as it was sent.
+
+    ``count_as`` names a further column with the number of raw rows behind each stay.
+    """
+    parsed = parse_admissions(encounters)
+    if not count_as:
+        return drop_resent(parsed)
+    values = [F.first(name).alias(name) for name in parsed.columns if name != "encounter_id"]
+    return parsed.groupBy("encounter_id").agg(*values, F.count("*").alias(count_as))
 
 
 def stays_from_raw(encounters: DataFrame) -> DataFrame:
     """One row per stay with both dates parsed, which happens first so that less is shuffled."""
-    return drop_resent(parse_discharges(parse_admissions(encounters)))
+    return drop_resent(parse_dates(encounters))
 
 
 def latest_admission(encounters: DataFrame) -> Column:

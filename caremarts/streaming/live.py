@@ -1,13 +1,13 @@
 """Running a stream into stored tables, exactly once across stops and restarts."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from caremarts.session import defaulting_to
 from caremarts.sources.scratch import ScratchTable
 
 _STATE_ON_DISK = {
@@ -22,19 +22,6 @@ _STATE_ON_DISK = {
 _DEDUP_LANES = 256
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Supply the state store settings that the session lacks, for as long as a query starts."""
-    missing = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, _STATE_ON_DISK[name])
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)
-
-
 @dataclass(frozen=True)
 class LiveTable:
     """A stored table and the stream that feeds it. ``read`` gives the table as it stands."""
@@ -47,7 +34,7 @@ class LiveTable:
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the stream with a trigger such as ``processingTime="1 minute"``."""
         writer = self.writer.trigger(**trigger)
-        with _state_on_disk(self.spark):
+        with defaulting_to(self.spark, _STATE_ON_DISK):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self) -> DataFrame:

@@ -65,3 +65,19 @@ def area_under_roc(labels, scores) -> float:
     labels, scores = np.asarray(labels, dtype=bool), np.asarray(scores)
     differences = scores[labels][:, None] - scores[~labels][None, :]
     return float(np.mean(np.sign(differences)) + 1) / 2
+
+
+def largest_matching(options: dict) -> int:
+    """The most keys that can each be given a different one of their options."""
+    holder = {}
+
+    def place(key, tried: set) -> bool:
+        for option in options[key]:
+            if option not in tried:
+                tried.add(option)
+                if option not in holder or place(holder[option], tried):
+                    holder[option] = key
+                    return True
+        return False
+
+    return sum(place(key, set()) for key in options)

@@ -5,6 +5,7 @@ from pathlib import Path
 import duckdb
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from caremarts.definitions import self_contained
 from caremarts.schemas import RAW_TABLES
@@ -61,3 +62,24 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> None
         types = [_SPARK_TYPE_NAMES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert actual.dtypes == list(zip(expected.columns, types))
         assert_rows(actual, expected.fetchall())
+
+
+def scanned_rows(df: DataFrame) -> int:
+    """Compute ``df``, and tell how many rows its file scans produced."""
+
+    def below(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return node.metrics().apply("numOutputRows").value()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return below(node.executedPlan() if kind.startswith("Adaptive") else node.plan())
+        return sum(below(node.children().apply(index)) for index in range(node.children().size()))
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan())
+
+
+def largest_task_share(df: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage makes."""
+    sizes = [size for _, size in df.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)

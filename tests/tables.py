@@ -39,6 +39,11 @@ def write_tables(folder: Path | str, **tables) -> str:
     return str(folder)
 
 
+def patient(patient_id, name=None, born=date(1980, 1, 1), address=None, state="QA"):
+    """A patient row whose first and last name are the same."""
+    return patient_id, name, name, born, "F", address, "Town", state, 501, None
+
+
 def stay(encounter_id, patient_id, admission, discharge, kind="Emergency", provider="PROV001"):
     """A raw encounter row."""
     disposition = "Home" if discharge else None
