@@ -10,7 +10,7 @@ from caremarts.functions.money import ratio
 from caremarts.functions.text import comparable
 from caremarts.incremental.merges import VERSION
 from caremarts.marts.facts import with_coding
-from caremarts.models.learning import coding_features, fit_and_predict, log_band
+from caremarts.models.learning import MAX_ITERATIONS, coding_features, fit_and_predict, log_band
 from caremarts.operators.joins import lookup
 from caremarts.schemas import DECIDED_STATUSES
 
@@ -29,6 +29,7 @@ def predict_claim_denial(
     patients: DataFrame,
     diagnoses: DataFrame,
     cutoff: datetime.date,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """The ``probability`` of denial, learned from the decided claims of stays before ``cutoff``.
 
@@ -43,14 +44,15 @@ def predict_claim_denial(
     )
     features = {**_bill_features(), **coding_features(), "type": comparable("admission_type")}
     label = F.when(F.col("is_training"), F.col("denied"))
-    scored = fit_and_predict(cases, features, label, ["claim_id", "denied", "is_training"])
+    keep = ["claim_id", "denied", "is_training"]
+    scored = fit_and_predict(cases, features, label, keep, max_iterations)
     return scored.where("NOT is_training").selectExpr(
         "claim_id", "denied", "prediction AS probability"
     )
 
 
 def estimate_pending_payments(
-    claims: DataFrame, patients: DataFrame, updates: DataFrame
+    claims: DataFrame, patients: DataFrame, updates: DataFrame, max_iterations: int = MAX_ITERATIONS
 ) -> DataFrame:
     """The ``estimated_paid`` of each pending claim, from the share of decided bills that was paid.
 
@@ -64,7 +66,8 @@ def estimate_pending_payments(
     label = F.when(status.isin(DECIDED_STATUSES), as_share(ratio(F.col("paid_amount"), billed)))
     bills = with_usual_payer(claims.where(billed > 0), patients)
     keep = ["claim_id", "claim_status", "billed_amount"]
-    pending = fit_and_predict(bills, _bill_features(), label, keep).where(status == "Pending")
+    scored = fit_and_predict(bills, _bill_features(), label, keep, max_iterations)
+    pending = scored.where(status == "Pending")
 
     later_paid = F.max_by("paid_amount", F.struct(*VERSION)).alias("later_paid")
     estimate = billed.cast("double") * as_share(F.col("prediction"))

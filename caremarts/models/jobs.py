@@ -5,6 +5,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from caremarts.models import claims, forecast, readmissions, segments, stays
+from caremarts.models.learning import MAX_ITERATIONS
 from caremarts.raw import RawTables
 
 # Models learn from the time before this day and are tested on the time after it.
@@ -12,30 +13,37 @@ DEFAULT_CUTOFF = datetime.date(2025, 7, 1)
 
 
 def predict_readmission(
-    spark: SparkSession, data_dir: str, cutoff: datetime.date = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime.date = DEFAULT_CUTOFF,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Estimate at discharge the chance that the patient returns within 30 days."""
     raw = RawTables(spark, data_dir)
     return readmissions.predict_readmission(
-        raw.stays(), raw["patients"], raw["diagnoses"], raw.horizon(), cutoff
+        raw.stays(), raw["patients"], raw["diagnoses"], raw.horizon(), cutoff, max_iterations
     )
 
 
-def risk_adjusted_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_adjusted_readmissions(
+    spark: SparkSession, data_dir: str, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Rate each provider's readmissions against their patients' risk, with uncertainty ranges."""
     raw = RawTables(spark, data_dir)
-    return readmissions.risk_adjusted_readmissions(
-        raw.stays(), raw["patients"], raw["diagnoses"], raw["providers"], raw.horizon()
-    )
+    tables = raw.stays(), raw["patients"], raw["diagnoses"], raw["providers"]
+    return readmissions.risk_adjusted_readmissions(*tables, raw.horizon(), max_iterations)
 
 
 def predict_length_of_stay(
-    spark: SparkSession, data_dir: str, cutoff: datetime.date = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime.date = DEFAULT_CUTOFF,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Predict how long each new stay will last, for bed planning."""
     raw = RawTables(spark, data_dir)
     return stays.predict_length_of_stay(
-        raw.stays(), raw["patients"], raw["diagnoses"], raw["providers"], cutoff
+        raw.stays(), raw["patients"], raw["diagnoses"], raw["providers"], cutoff, max_iterations
     )
 
 
@@ -48,25 +56,36 @@ def suggest_primary_code(
 
 
 def predict_claim_denial(
-    spark: SparkSession, data_dir: str, cutoff: datetime.date = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime.date = DEFAULT_CUTOFF,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Estimate the chance of denial for later and for undecided claims."""
     raw = RawTables(spark, data_dir)
     return claims.predict_claim_denial(
-        raw["claims"], raw.stays(), raw["patients"], raw["diagnoses"], cutoff
+        raw["claims"], raw.stays(), raw["patients"], raw["diagnoses"], cutoff, max_iterations
     )
 
 
-def estimate_pending_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_pending_payments(
+    spark: SparkSession, data_dir: str, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Estimate what pending claims will bring in, beside what was paid on them later."""
     raw = RawTables(spark, data_dir)
-    return claims.estimate_pending_payments(raw["claims"], raw["patients"], raw["claim_updates"])
+    return claims.estimate_pending_payments(
+        raw["claims"], raw["patients"], raw["claim_updates"], max_iterations
+    )
 
 
-def patient_segments(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+def patient_segments(
+    spark: SparkSession, data_dir: str, count: int = 5, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Group patients by their stays, conditions and bills, for care management."""
     raw = RawTables(spark, data_dir)
-    return segments.patient_segments(raw.stays(), raw["diagnoses"], raw["claims"], count)
+    return segments.patient_segments(
+        raw.stays(), raw["diagnoses"], raw["claims"], count, max_iterations=max_iterations
+    )
 
 
 def forecast_admissions(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:

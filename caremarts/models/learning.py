@@ -1,18 +1,17 @@
 """Regression on categorical features with MLlib.
 
-Each feature is hashed into a fixed number of weights. The model therefore has the same small size
-on any amount of data, and it can score values that it has never seen. Rows that agree in all
-features are counted instead of repeated, so the optimizer's passes read far less than the data.
+Every value of every feature has a weight of its own, and a value that was never seen has none. The
+model's size therefore follows the code lists, not the data. Rows that agree in all features are
+counted instead of repeated, so the optimizer's passes read far less than the data.
 """
 
-import json
 import math
-from collections.abc import Iterable, Mapping
-from itertools import count, islice
+from collections.abc import Mapping
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +19,15 @@ from pyspark.sql import functions as F
 from caremarts.functions.text import code_key
 from caremarts.sources.scratch import ScratchTable
 
-_WEIGHTS_PER_FEATURE = 2**13
-_MAX_ITERATIONS = 50
+MAX_ITERATIONS = 1000
 _TOLERANCE = 1e-4
+_ALL_VALUES = 2**31 - 1
+
+
+def require_convergence(iterations: int, max_iterations: int) -> None:
+    """Refuse a fit that used up its iterations, since MLlib hands it back like a finished one."""
+    if iterations >= max_iterations:
+        raise RuntimeError(f"the model has not converged in {max_iterations} iterations")
 
 
 def age_band() -> Column:
@@ -41,7 +46,7 @@ def coding_features() -> dict[str, Column]:
     return {
         "code": code,
         "chapter": F.substring(code, 1, 1),
-        "diagnoses": F.least("diagnosis_count", F.lit(4)),
+        "diagnoses": log_band("diagnosis_count"),
     }
 
 
@@ -50,6 +55,7 @@ def fit_and_predict(
     features: Mapping[str, Column],
     label: Column,
     keep: list[str],
+    max_iterations: int = MAX_ITERATIONS,
     shrinkage: float = 10.0,
 ) -> DataFrame:
     """Learn from the rows whose ``label`` is not null, and give all rows a ``prediction``.
@@ -58,11 +64,9 @@ def fit_and_predict(
     has the ``keep`` columns as well. ``shrinkage`` is the precision of a prior that holds each
     weight near zero, so a rare value gets a strong weight only if its rows insist.
     """
-    slots = {
-        f"_{name}": F.pmod(F.xxhash64(feature), _WEIGHTS_PER_FEATURE).cast("int")
-        for name, feature in features.items()
-    }
-    described = rows.withColumns({**slots, "label": label}).select(*keep, *slots, "label")
+    # A null leaves just the feature's name, which no value can be mistaken for.
+    terms = F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in features.items()))
+    described = rows.select(*keep, terms.alias("terms"), label.alias("label"))
     is_boolean = dict(described.dtypes)["label"] == "boolean"
     table = ScratchTable(
         described.withColumn("label", F.col("label").cast("double")),
@@ -74,46 +78,29 @@ def fit_and_predict(
         constant = F.lit(table.metrics["lowest"] or 0.0)
         return table.rows.select(*keep, constant.alias("prediction"))
 
-    examples = table.rows.where("label IS NOT NULL")
-    score = _fit(examples, list(slots), is_boolean, shrinkage / table.metrics["examples"])
-    prediction = 1 / (1 + F.exp(-score)) if is_boolean else score
-    return table.rows.select(*keep, prediction.alias("prediction"))
+    penalty = shrinkage / table.metrics["examples"]
+    model = _fit(table.rows.where("label IS NOT NULL"), is_boolean, penalty, max_iterations)
+    prediction = vector_to_array("probability")[1] if is_boolean else F.col("prediction")
+    return model.transform(table.rows).select(*keep, prediction.alias("prediction"))
 
 
-def _fit(examples: DataFrame, slots: list[str], is_boolean: bool, penalty: float) -> Column:
-    """The fitted linear score, as a plain expression over the ``slots`` columns."""
-    alike = [*slots, "label"] if is_boolean else slots
+def _fit(
+    examples: DataFrame, is_boolean: bool, penalty: float, max_iterations: int
+) -> PipelineModel:
+    alike = ["terms", "label"] if is_boolean else ["terms"]
     cells = ScratchTable(
-        examples.groupBy(*alike).agg(F.avg("label").alias("target"), F.count("*").alias("rows")),
-        **{slot: F.to_json(F.sort_array(F.collect_set(slot))) for slot in slots},
+        examples.groupBy(*alike).agg(F.avg("label").alias("target"), F.count("*").alias("rows"))
     )
-    # Most slots are empty, and the optimizer is much faster without them.
-    used = {slot: json.loads(text) for slot, text in cells.metrics.items()}
-
-    def per_slot(slot: str, values: Iterable, kind: str) -> Column:
-        """Look up each row's slot among the used ones, giving 0 for any other."""
-        known = dict(zip(used[slot], values))
-        table = json.dumps([known.get(index, 0) for index in range(_WEIGHTS_PER_FEATURE)])
-        return F.get(F.from_json(F.lit(table), f"array<{kind}>"), F.col(slot))
-
-    indexed = cells.rows.withColumns({slot: per_slot(slot, count(), "int") for slot in slots})
-    vectors = [f"{slot}_vector" for slot in slots]
+    indexer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_ALL_VALUES)
     estimator = (LogisticRegression if is_boolean else LinearRegression)(
         labelCol="target",
         weightCol="rows",
         regParam=penalty,
         standardization=False,
-        maxIter=_MAX_ITERATIONS,
+        maxIter=max_iterations,
         tol=_TOLERANCE,
     )
-    stages = [
-        OneHotEncoder(inputCols=slots, outputCols=vectors, dropLast=False),
-        VectorAssembler(inputCols=vectors, outputCol="features"),
-        estimator,
-    ]
-    model = Pipeline(stages=stages).fit(indexed).stages[-1]
+    model = Pipeline(stages=[indexer, estimator]).fit(cells.rows)
     cells.discard()
-
-    weights = iter(model.coefficients.toArray().tolist())
-    terms = [per_slot(slot, islice(weights, len(used[slot])), "double") for slot in slots]
-    return sum(terms, F.lit(model.intercept))
+    require_convergence(model.stages[-1].summary.totalIterations, max_iterations)
+    return model

@@ -10,8 +10,14 @@ from caremarts.clinical.timelines import admission_ledger, with_day
 from caremarts.functions.dates import length_of_stay
 from caremarts.functions.text import comparable
 from caremarts.marts.facts import with_coding, with_patient
-from caremarts.models.learning import age_band, coding_features, fit_and_predict, log_band
-from caremarts.sources.scratch import ScratchTable, materialize
+from caremarts.models.learning import (
+    MAX_ITERATIONS,
+    age_band,
+    coding_features,
+    fit_and_predict,
+    log_band,
+)
+from caremarts.sources.scratch import ScratchTable, cleans_up, materialize
 
 FOLLOW_UP = datetime.timedelta(days=30)
 
@@ -39,12 +45,14 @@ def _case_mix() -> dict[str, Column]:
     }
 
 
+@cleans_up
 def predict_readmission(
     stays: DataFrame,
     patients: DataFrame,
     diagnoses: DataFrame,
     horizon: Column,
     cutoff: datetime.date,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """The ``probability`` of a return for each discharge from ``cutoff`` on, and what happened.
 
@@ -60,16 +68,19 @@ def predict_readmission(
     discharge = F.col("discharge_date")
     label = F.when(discharge < cutoff - FOLLOW_UP, F.col("readmitted"))
     keep = ["encounter_id", "discharge_date", "readmitted"]
-    tested = fit_and_predict(cases, features, label, keep).where(discharge >= cutoff)
+    scored = fit_and_predict(cases, features, label, keep, max_iterations)
+    tested = scored.where(discharge >= cutoff)
     return tested.selectExpr("encounter_id", "readmitted", "prediction AS probability")
 
 
+@cleans_up
 def risk_adjusted_readmissions(
     stays: DataFrame,
     patients: DataFrame,
     diagnoses: DataFrame,
     providers: DataFrame,
     horizon: Column,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Every provider's 30-day returns against those that their patients' risk predicts.
 
@@ -86,7 +97,7 @@ def risk_adjusted_readmissions(
     )
     keep = ["attending_provider_id", "readmitted"]
     caseloads = (
-        fit_and_predict(cases, _case_mix(), F.col("readmitted"), keep)
+        fit_and_predict(cases, _case_mix(), F.col("readmitted"), keep, max_iterations)
         .groupBy(F.col("attending_provider_id").alias("provider_id"))
         .agg(
             F.expr("count(*) AS index_stays"),

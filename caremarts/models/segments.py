@@ -6,13 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caremarts.marts.facts import patient_use
+from caremarts.models.learning import MAX_ITERATIONS, require_convergence
 from caremarts.sources.scratch import ScratchTable
 
 _MEASURES = ["stay_count", "code_count", "total_billed"]
 
 
 def patient_segments(
-    stays: DataFrame, diagnoses: DataFrame, claims: DataFrame, count: int = 5, seed: int = 42
+    stays: DataFrame,
+    diagnoses: DataFrame,
+    claims: DataFrame,
+    count: int = 5,
+    seed: int = 42,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Each patient who has a stay, with their stays, codes, bills and k-means ``segment``.
 
@@ -36,7 +42,8 @@ def patient_segments(
         return table.rows.withColumn("segment", F.lit(1))
 
     points = table.rows.withColumn("features", array_to_vector(F.array(*coordinates)))
-    model = KMeans(k=count, seed=seed, maxIter=50, tol=0.01).fit(points)
+    model = KMeans(k=count, seed=seed, maxIter=max_iterations, tol=0.01).fit(points)
+    require_convergence(model.summary.numIter, max_iterations)
     levels = [(sum(center), index) for index, center in enumerate(model.clusterCenters())]
     numbers = F.lit([sorted(levels).index(level) + 1 for level in levels])
     segment = F.get(numbers, F.col("prediction")).alias("segment")

@@ -9,7 +9,7 @@ from caremarts.functions.dates import length_of_stay
 from caremarts.functions.text import comparable
 from caremarts.marts.coding import stays_with_main_code
 from caremarts.marts.facts import with_coding, with_patient, with_provider
-from caremarts.models.learning import age_band, coding_features, fit_and_predict
+from caremarts.models.learning import MAX_ITERATIONS, age_band, coding_features, fit_and_predict
 from caremarts.operators.joins import lookup
 from caremarts.sources.scratch import ScratchTable, materialize
 
@@ -20,6 +20,7 @@ def predict_length_of_stay(
     diagnoses: DataFrame,
     providers: DataFrame,
     cutoff: datetime.date,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """The ``predicted_days`` of each stay admitted from ``cutoff`` on, learned from those before.
 
@@ -27,7 +28,9 @@ def predict_length_of_stay(
     a few very long ones pull up.
     """
     actual_days = F.when(length_of_stay() >= 0, length_of_stay())
-    cases = with_patient(with_coding(stays, diagnoses), patients, "date_of_birth")
+    is_training, is_asked = F.col("discharge_date") < cutoff, F.col("admission_date") >= cutoff
+    needed = stays.where(is_training | is_asked)
+    cases = with_patient(with_coding(needed, diagnoses), patients, "date_of_birth")
     cases = with_provider(cases, providers, "department").withColumn("actual_days", actual_days)
     features = {
         **coding_features(),
@@ -35,12 +38,10 @@ def predict_length_of_stay(
         "age": age_band(),
         "department": F.col("department"),
     }
-    label = F.when(F.col("discharge_date") < cutoff, F.log1p("actual_days"))
+    label = F.when(is_training, F.log1p("actual_days"))
     keep = ["encounter_id", "admission_date", "actual_days"]
-    tested = fit_and_predict(cases, features, label, keep, shrinkage=1.0).where(
-        F.col("admission_date") >= cutoff
-    )
-    return tested.selectExpr(
+    scored = fit_and_predict(cases, features, label, keep, max_iterations, shrinkage=1.0)
+    return scored.where(is_asked).selectExpr(
         "encounter_id", "actual_days", "greatest(expm1(prediction), 0D) AS predicted_days"
     )
 

@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from caremarts.models import claims, forecast, jobs, readmissions, stays
+from caremarts.models.learning import fit_and_predict
 from caremarts.operators.rows import mask_when
 from caremarts.raw import RawTables
 from caremarts.registry import jobs_in
 from tests.brute_force import area_under_roc
 from tests.comparison import assert_rows, query
-from tests.tables import frame, stay, write_tables
+from tests.tables import frame, patient, stay, write_tables
 
 CUTOFF = jobs.DEFAULT_CUTOFF
 
@@ -252,3 +253,35 @@ def test_every_row_gets_a_prediction_however_odd(spark, awkward_dir, job):
     predictions = [row[-1] for row in job(spark, awkward_dir).collect()]
     assert predictions and None not in predictions
     assert all(0 <= value < np.inf for value in predictions if isinstance(value, float))
+
+
+def test_every_code_has_a_weight_of_its_own(spark):
+    rows = spark.range(20_001).selectExpr("id", "double(xxhash64(id) > 0) AS truth")
+    label = F.when(rows.id < 20_000, rows.truth)
+    scored = fit_and_predict(rows, {"code": rows.id}, label, ["id", "truth"], shrinkage=0.001)
+    [(unseen, _, prediction)] = scored.where("abs(prediction - truth) > 0.05").collect()
+    assert (unseen, prediction) == (20_000, pytest.approx(0.5, abs=0.05))
+
+
+@pytest.mark.parametrize("job", [jobs.predict_claim_denial, jobs.patient_segments])
+def test_a_fit_that_runs_out_of_iterations_fails(spark, small_dir, job):
+    with pytest.raises(RuntimeError, match="not converged in 1 iterations"):
+        job(spark, small_dir, max_iterations=1)
+
+
+def test_a_provider_whose_patients_return_more_often_is_rated_higher(spark, tmp_path):
+    draw, encounters = random.Random(9), [stay(-1, -1, "2025-01-01", None)]
+    names = [f"PROV{number:03d}" for number in range(20)]
+    for key in range(3000):
+        provider = names[key % 20]
+        encounters.append(stay(key, key, "2024-03-01", "2024-03-03", provider=provider))
+        if draw.random() < (0.5 if provider == "PROV007" else 0.15):
+            encounters.append(stay(10_000 + key, key, "2024-03-10", None))
+    folder = write_tables(
+        tmp_path,
+        encounters=encounters,
+        patients=[patient(key) for key in range(3000)],
+        providers=[(name, *[None] * 5) for name in names],
+    )
+    higher = jobs.risk_adjusted_readmissions(spark, folder).where("rating = 'higher'")
+    assert_rows(higher.select("provider_id"), [("PROV007",)])
