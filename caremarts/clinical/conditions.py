@@ -10,14 +10,14 @@ from caremarts.marts.coding import patient_codes, stays_with_main_code
 from caremarts.marts.readmissions import TIMELINE
 from caremarts.operators.itemsets import frequent_itemsets, frequent_pairs
 from caremarts.operators.joins import lookup
-from caremarts.operators.ordering import top_per_group
 from caremarts.operators.similar_sets import similar_sets
-from caremarts.sources.scratch import materialize
+from caremarts.sources.scratch import cleans_up, materialize
 
 # 2 ** 13 registers give a standard error of about 1.2% in a sketch of at most 8 KB.
 _SKETCH_BITS = 13
 
 
+@cleans_up
 def comorbidity_pairs(diagnoses: DataFrame, min_stays: int = 3) -> DataFrame:
     """The pairs of codes that share at least ``min_stays`` stays.
 
@@ -33,6 +33,7 @@ def comorbidity_pairs(diagnoses: DataFrame, min_stays: int = 3) -> DataFrame:
     return pairs.toDF("code_a", "code_b", "together", "stays_a", "stays_b").withColumn("lift", lift)
 
 
+@cleans_up
 def frequent_code_sets(
     stays: DataFrame,
     diagnoses: DataFrame,
@@ -93,6 +94,7 @@ def estimate_patients(sketches: DataFrame) -> DataFrame:
     return sketches.cube("icd10_code", "admission_year").agg(estimate)
 
 
+@cleans_up
 def similar_patients(
     stays: DataFrame,
     diagnoses: DataFrame,
@@ -100,13 +102,12 @@ def similar_patients(
     min_codes: int = 3,
     peers: int = 3,
 ) -> DataFrame:
-    """Up to ``peers`` comparable patients for every patient who has any.
+    """For every patient, as many comparable patients as there are, up to ``peers``.
 
     Histories of at least ``min_codes`` codes are comparable if the codes that they share make up
     at least ``threshold`` of the codes in either. The peers are the best that the search met,
     which need not be the best there are.
     """
     contents = materialize(patient_codes(stays, diagnoses).toDF("id", "item"))
-    found = similar_sets(contents, threshold, min_codes)
-    best = top_per_group(found, ["id"], [F.desc("similarity"), "peer_id"], peers)
-    return best.selectExpr("id AS patient_id", "peer_id", "similarity")
+    found = similar_sets(contents, threshold, min_codes, peers)
+    return found.withColumnRenamed("id", "patient_id")

@@ -1,12 +1,12 @@
-"""Finding a similar set for every set that has one, without comparing all pairs.
+"""Finding the wanted number of similar sets for every set, without comparing all pairs.
 
 Items are ordered rarest first. Two similar sets share their first common items early in that
 order, so each set joins one bucket for every short run of items that it could share. In a small
 bucket, a set is compared with all members. In a crowded one it is compared with the few smallest,
-and if some set is still unmatched, the bucket is split by the next shared item, and so on.
+and if some set still lacks peers, the bucket is split by the next shared item, and so on.
 
 Nothing is missed: two similar sets stay together through every split, and once the bucket spells
-out all that they share, its smallest other member is at least as similar.
+out all that they share, its smallest other members are at least as similar.
 """
 
 from fractions import Fraction
@@ -18,45 +18,48 @@ from pyspark.sql import functions as F
 from caremarts.operators.joins import lookup
 from caremarts.operators.ordering import assign_dense_ids, top_per_group
 from caremarts.operators.rows import append_batches
+from caremarts.session import shuffle_width
 from caremarts.sources.scratch import ScratchTable, materialize
 
-# Members of a crowded bucket that are tried before it is split. At least two are needed.
-_LEADERS = 4
-
 
 def similar_sets(
-    contents: DataFrame, threshold: Fraction, min_size: int = 1, bucket_size: int = 64
+    contents: DataFrame,
+    threshold: Fraction,
+    min_size: int = 1,
+    peers: int = 1,
+    bucket_size: int = 64,
 ) -> DataFrame:
-    """At least one ``peer_id`` for every ``id`` that has a peer, with the exact ``similarity``.
+    """For every ``id``, as many a ``peer_id`` as it has, up to ``peers``, with the ``similarity``.
 
     ``contents`` has distinct rows of ``id`` and ``item``, the items coming from a limited list.
     Peers are sets of at least ``min_size`` items with a Jaccard similarity of at least
-    ``threshold``. ``bucket_size`` trades comparisons against splits and never loses a set.
+    ``threshold``. ``bucket_size`` trades comparisons against splits; it may change which peers are
+    met first, but not how many are returned.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     sets = _matchable(_ranked_sets(contents, min_size), threshold, min_size)
-    # If all peers share two items, the crowded buckets of single items need not be tried.
-    depth = 2 if 2 * min_size * threshold > 1 + threshold else 1
-    members = sets.withColumns({"bucket": F.lit(0), "passed": F.lit(0)})
-    for step in range(1, depth + 1):
-        members = _split(members, step)
-
     found: list[DataFrame] = []
-    level = _store_level(members)
+    level = _store_level(_split(sets.withColumns({"bucket": F.lit(0), "passed": F.lit(0)}), 1))
     while not found or level.metrics["members"]:
-        buckets = ScratchTable(_buckets(level.rows, bucket_size))
-        seekers = lookup(_unmatched(level.rows, found), buckets.rows, ["bucket"], "inner")
+        depth = len(found) + 1
+        buckets = ScratchTable(_buckets(level.rows, max(bucket_size, peers), peers))
+        seekers = lookup(_lacking(level.rows, found, peers), buckets.rows, ["bucket"], "inner")
         found.append(materialize(_compare(seekers, sets, depth, threshold)))
 
         crowded = buckets.rows.where("is_crowded")
-        waiting = lookup(_unmatched(level.rows, found), crowded, ["bucket"], "left_semi")
+        waiting = lookup(_lacking(level.rows, found, peers), crowded, ["bucket"], "left_semi")
         moving = lookup(level.rows, waiting.select("bucket").distinct(), ["bucket"], "left_semi")
-        depth += 1
-        previous, level = level, _store_level(_split(lookup(moving, sets, ["id", "size"]), depth))
+        # A long set is in many buckets and splits into many from each, so its rows are dealt out.
+        spread = lookup(moving, sets, ["id", "size"]).repartition(
+            shuffle_width(sets.sparkSession), "id", "bucket"
+        )
+        previous, level = level, _store_level(_split(spread, depth + 1))
         previous.discard()
         buckets.discard()
-    return append_batches(*found)
+    best_first = [F.desc("similarity"), "peer_id"]
+    best = top_per_group(append_batches(*found).distinct(), ["id"], best_first, peers)
+    return best.drop("rank_no")
 
 
 def _ranked_sets(contents: DataFrame, min_size: int) -> DataFrame:
@@ -106,16 +109,21 @@ def _store_level(members: DataFrame) -> ScratchTable:
     return ScratchTable(members.drop("items", "slack"), members=F.count("*"))
 
 
-def _unmatched(members: DataFrame, found: list[DataFrame]) -> DataFrame:
+def _lacking(members: DataFrame, found: list[DataFrame], peers: int) -> DataFrame:
+    """The members of sets that have fewer than ``peers`` peers so far."""
     if not found:
         return members
-    return lookup(members, append_batches(*found).select("id").distinct(), ["id"], "left_anti")
+    counts = append_batches(*found).select("id", "peer_id").distinct().groupBy("id").count()
+    return lookup(members, counts.where(F.col("count") >= peers), ["id"], "left_anti")
 
 
-def _buckets(members: DataFrame, bucket_size: int) -> DataFrame:
-    """Each shared bucket with the ``candidates`` to try, and whether it ``is_crowded``."""
+def _buckets(members: DataFrame, bucket_size: int, peers: int) -> DataFrame:
+    """Each shared bucket with the ``candidates`` to try, and whether it ``is_crowded``.
+
+    A crowded bucket offers one member more than ``peers``, since a seeker may be among them.
+    """
     member = "struct(size AS peer_size, id AS peer_id, passed AS peer_passed)"
-    leaders = f"slice(sort_array(candidates), 1, {_LEADERS})"
+    leaders = f"slice(sort_array(candidates), 1, {peers + 1})"
     return (
         top_per_group(members, ["bucket"], ["size", "id"], bucket_size + 1)
         .groupBy("bucket")

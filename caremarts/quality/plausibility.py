@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from caremarts.functions.text import code_key, comparable, is_blank
 from caremarts.operators.joins import lookup
+from caremarts.sources.scratch import materialize
 
 
 def stays_after_death(stays: DataFrame) -> DataFrame:
     """The stays admitted after the first day on which their patient was discharged as expired.
 
     Either the disposition is wrong or two people share the record. ``death_encounter_id`` names the
-    stay that reported the death.
+    stay that reported the death, and a high ``patient_stays_after`` points to a shared record.
     """
     deaths = (
         stays.where(comparable("discharge_disposition") == "expired")
@@ -19,7 +20,7 @@ def stays_after_death(stays: DataFrame) -> DataFrame:
         .groupBy("patient_id")
         .agg(F.min(F.struct("discharge_date", "encounter_id")).alias("death"))
     )
-    return (
+    later = materialize(
         lookup(stays, deaths, ["patient_id"], "inner")
         .where("admission_date > death.discharge_date")
         .selectExpr(
@@ -30,6 +31,8 @@ def stays_after_death(stays: DataFrame) -> DataFrame:
             "datediff(admission_date, death.discharge_date) AS days_after_death",
         )
     )
+    counts = later.groupBy("patient_id").agg(F.count("*").alias("patient_stays_after"))
+    return lookup(later, counts, ["patient_id"])
 
 
 def code_spellings(diagnoses: DataFrame) -> DataFrame:

@@ -12,6 +12,9 @@ from caremarts.sources.literals import literal_table
 
 _STATISTICS = ["row_count", "null_count", "empty_count", "distinct_count", "top_count"]
 
+# The sketches of all input splits are merged in this many lanes, and then those of the lanes.
+MERGE_LANES = 1024
+
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row with ``table_name`` and ``row_count`` per table."""
@@ -61,17 +64,14 @@ def approx_heavy_keys(table: DataFrame, columns: Sequence[str], share: float = 0
     cut = 0.9 * share
     # One place more than the cut allows for, as the sketch also counts null.
     places, tracked = math.ceil(1 / cut) + 1, math.ceil(100 / share)
-    summaries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("known_rows"),
-            F.expr(f"approx_top_k(CAST(`{name}` AS STRING), {places}, {tracked})").alias("top"),
-        )
-        for name in columns
-    ]
+    cells = F.array(*(F.col(name).cast("string") for name in columns))
+    merged = f"approx_top_k_estimate(approx_top_k_combine(part, {tracked}), {places}) AS top"
     return (
-        table.agg(F.array(*summaries).alias("summaries"))
-        .select(F.inline("summaries"))
+        table.select(F.posexplode(cells), (F.spark_partition_id() % MERGE_LANES).alias("lane"))
+        .groupBy("pos", "lane")
+        .agg(F.count("col").alias("n"), F.expr(f"approx_top_k_accumulate(col, {tracked}) AS part"))
+        .groupBy(F.lit(list(columns))[F.col("pos")].alias("column_name"))
+        .agg(F.sum("n").alias("known_rows"), F.expr(merged))
         .select("column_name", "known_rows", F.inline("top"))
         .where(F.col("item").isNotNull() & (F.col("count") >= F.col("known_rows") * cut))
         .selectExpr("column_name", "item AS key_value", "count AS rows_estimate")

@@ -14,6 +14,7 @@ from caremarts.operators.joins import lookup
 from caremarts.operators.ordering import Ordering
 from caremarts.operators.quantiles import exact_quantiles
 from caremarts.operators.rows import dedup_by_key, mask_when, repeat_rows, row_changes
+from caremarts.quality import profiles
 from tests.comparison import assert_rows
 from tests.tables import frame
 
@@ -116,3 +117,14 @@ def test_row_changes_treat_nulls_as_equal(spark):
     new = frame(spark, [(1, None), (2, None), (4, None)], "id int, text string")
     expected = [(2, None, "update"), (3, None, "delete"), (4, None, "insert")]
     assert_rows(row_changes(old, new, ["id"]), expected)
+
+
+def test_the_last_merge_of_sketches_has_a_bounded_number_of_inputs(spark, monkeypatch, capsys):
+    monkeypatch.setattr(profiles, "MERGE_LANES", 4)
+    table = spark.range(60_000, numPartitions=60).selectExpr("if(id % 3 = 0, -1, id) AS key")
+    heavy = profiles.approx_heavy_keys(table, ["key"])
+    heavy.explain()
+    plan = capsys.readouterr().out
+    assert "SinglePartition" not in plan and "SPARK_PARTITION_ID() % 4" in plan
+    assert plan.count("Exchange") == 2
+    assert heavy.collect() == [("key", "-1", pytest.approx(20_000, abs=120))]
