@@ -9,7 +9,7 @@ from caremarts.operators.communities import both_directions, find_communities, w
 from caremarts.operators.graphs import page_rank
 from caremarts.operators.joins import lookup
 from caremarts.operators.rows import grouped_sums
-from caremarts.sources.scratch import materialize
+from caremarts.sources.scratch import cleans_up, materialize
 
 
 def handoffs(stays: DataFrame) -> DataFrame:
@@ -23,6 +23,7 @@ def handoffs(stays: DataFrame) -> DataFrame:
     return moves.where("source != target")
 
 
+@cleans_up
 def provider_handoff_rank(stays: DataFrame) -> DataFrame:
     """Each provider in any handoff, with their handoffs in and out and their PageRank ``score``."""
     weight = F.count("*").alias("weight")
@@ -33,8 +34,9 @@ def provider_handoff_rank(stays: DataFrame) -> DataFrame:
     return counts.join(page_rank(edges).toDF("provider_id", "score"), "provider_id")
 
 
+@cleans_up
 def provider_communities(
-    stays: DataFrame, providers: DataFrame, patient_weight: int = 50
+    stays: DataFrame, providers: DataFrame, patient_weight: float = 50.0, max_steps: int = 1000
 ) -> DataFrame:
     """Every provider with their care network, named ``community_id`` after its lowest member.
 
@@ -42,16 +44,17 @@ def provider_communities(
     and ``community_inside_share`` the same for the whole network. A provider without handoffs
     forms a network of one, with null shares. Providers known only from stays are included.
 
-    A record that many people share would tie everyone together, so the handoffs of one patient
-    weigh 1 each but no more than ``patient_weight`` in all.
+    A record that many people share would tie everyone together, so each of a patient's n handoffs
+    weighs ``w / (w + n)``, where w is ``patient_weight``. That is nearly 1 for most patients, and
+    approaches w in all for the busiest.
     """
     moves = materialize(handoffs(stays))
-    busy = moves.groupBy("patient_id").count().where(F.col("count") > patient_weight)
-    weight = F.coalesce(patient_weight / F.col("count"), F.lit(1.0)).cast("decimal(16,15)")
-    weighted = lookup(moves, busy, ["patient_id"]).withColumn("weight", weight)
+    weight = (patient_weight / (patient_weight + F.col("count"))).cast("decimal(16,15)")
+    counted = lookup(moves, moves.groupBy("patient_id").count(), ["patient_id"])
+    weighted = counted.withColumn("weight", weight)
     edges = materialize(grouped_sums(weighted, ["source", "target"], ["weight"]))
 
-    ties = with_communities(both_directions(edges), materialize(find_communities(edges)))
+    ties = with_communities(both_directions(edges), find_communities(edges, max_steps=max_steps))
     members = materialize(
         ties.groupBy(F.col("source").alias("provider_id"), "source_community").agg(
             F.expr("sum(weight) AS weight"),

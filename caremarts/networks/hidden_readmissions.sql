@@ -1,10 +1,12 @@
-WITH per_person AS (
-    SELECT encounter_id, patient_id, person_id, admission_date,
-        lag(encounter_id) OVER w AS prev_encounter_id,
-        lag(patient_id) OVER w AS prev_patient_id,
-        (admission_date - lag(discharge_date) OVER w)::INTEGER AS days_since_prev_discharge
-    FROM stays JOIN patient_identity_clusters USING (patient_id)
-    WINDOW w AS (PARTITION BY person_id ORDER BY admission_date NULLS FIRST, encounter_id)
+WITH booked AS (
+    SELECT * FROM readmission_risk JOIN patient_identity_clusters USING (patient_id)
 )
-SELECT * FROM per_person
-WHERE prev_patient_id != patient_id AND days_since_prev_discharge BETWEEN 0 AND 30
+SELECT s.encounter_id, s.patient_id, person_id, s.admission_date,
+    p.encounter_id AS prev_encounter_id, p.patient_id AS prev_patient_id,
+    (s.admission_date - p.discharge_date)::INTEGER AS days_since_prev_discharge
+FROM booked s JOIN booked p USING (person_id)
+WHERE p.patient_id != s.patient_id AND s.admission_date - p.discharge_date BETWEEN 0 AND 30
+    AND NOT s.is_30_day_readmission
+QUALIFY row_number() OVER (
+    PARTITION BY s.encounter_id ORDER BY p.discharge_date DESC, p.encounter_id DESC
+) = 1

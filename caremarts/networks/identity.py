@@ -1,27 +1,29 @@
 """Registrations that belong to the same person."""
 
-from dataclasses import replace
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caremarts.functions.dates import flag_within, gap_days
+from caremarts.functions.dates import gap_days
 from caremarts.functions.text import comparable
-from caremarts.marts.readmissions import STAY_DATES, TIMELINE
+from caremarts.marts.readmissions import STAY_DATES, readmission_risk
 from caremarts.operators.graphs import connected_components
-from caremarts.operators.joins import lookup
+from caremarts.operators.joins import lookup, tiled_join
+from caremarts.operators.ordering import top_per_group
 from caremarts.operators.similar_text import close_texts
-from caremarts.sources.scratch import materialize
+from caremarts.sources.scratch import cleans_up, materialize
 
 # With the same date of birth, any two of these fields link two registrations.
 _LINK_FIELDS = ["first_name", "last_name", "address"]
 
 
+@cleans_up
 def fuzzy_patient_matches(patients: DataFrame, max_edits: int = 2) -> DataFrame:
     """All pairs of patients with the same birth date and postal code and nearly the same name.
 
     Names are compared as distinct spellings; patients are only attached to the pairs that match.
+    The pairs of a name that many bear, such as a placeholder, are made by many tasks.
     """
     block = ["date_of_birth", "zip_code"]
     name = F.concat(comparable("first_name"), F.lit(" "), comparable("last_name"))
@@ -31,10 +33,10 @@ def fuzzy_patient_matches(patients: DataFrame, max_edits: int = 2) -> DataFrame:
 
     spellings = people.select(*block, "text").distinct()
     identical = spellings.selectExpr(*block, "text AS text_a", "text AS text_b", "0 AS distance")
-    pairs = close_texts(spellings, block, max_edits).unionByName(identical)
-    for side in "ab":
+    pairs = materialize(close_texts(spellings, block, max_edits).unionByName(identical))
+    for side, pair_id in [("a", "text_b"), ("b", "id_a")]:
         bearers = people.withColumnsRenamed({"patient_id": f"id_{side}", "text": f"text_{side}"})
-        pairs = lookup(pairs, bearers, [*block, f"text_{side}"], "inner")
+        pairs = tiled_join(pairs, bearers, [*block, f"text_{side}"], (pair_id, f"id_{side}"))
     return pairs.where("distance > 0 OR id_a < id_b").selectExpr(
         "least(id_a, id_b) AS patient_a",
         "greatest(id_a, id_b) AS patient_b",
@@ -67,36 +69,73 @@ def _linked_records(patients: DataFrame) -> DataFrame:
     return connected_components(_identity_links(patients)).toDF("patient_id", "person_id")
 
 
+def _with_persons(patients: DataFrame, linked: DataFrame) -> DataFrame:
+    return patients.join(linked, "patient_id", "left").selectExpr(
+        "patient_id", "coalesce(person_id, patient_id) AS person_id"
+    )
+
+
+def person_crosswalk(patients: DataFrame) -> DataFrame:
+    """Each ``patient_id`` with its ``person_id``: the lowest id in its chain of linked records."""
+    return _with_persons(patients, _linked_records(patients))
+
+
 def patient_identity_clusters(patients: DataFrame) -> DataFrame:
     """Each patient with the ``person_id`` and ``record_count`` of their chain of linked records."""
     linked = _linked_records(patients)
-    persons = patients.join(linked, "patient_id", "left").selectExpr(
-        "patient_id", "coalesce(person_id, patient_id) AS person_id"
-    )
+    persons = _with_persons(patients, linked)
     return lookup(persons, linked.groupBy("person_id").count(), ["person_id"]).selectExpr(
         "patient_id", "person_id", "coalesce(count, 0) + 1 AS record_count"
     )
 
 
+@cleans_up
 def hidden_readmissions(stays: DataFrame, patients: DataFrame, days: int = 30) -> DataFrame:
-    """The stays that begin 0 to ``days`` days after the same person left under another id."""
+    """The stays that begin 0 to ``days`` days after the same person left under another id.
+
+    Those that the readmission mart flags anyway are left out. The previous stay is the one with
+    the latest such discharge, and then the highest id, whatever other stays lie in between.
+    """
     linked = _linked_records(patients)
     records = linked.union(linked.select("person_id", "person_id").distinct())
-    timeline = replace(TIMELINE, keys=["person_id"])
-    paired = timeline.with_previous(
-        materialize(lookup(stays.select(*STAY_DATES), records, ["patient_id"], "inner")),
-        prev_encounter_id="encounter_id",
-        prev_patient_id="patient_id",
-        prev_discharge_date="discharge_date",
+    booked = materialize(lookup(stays.select(*STAY_DATES), records, ["patient_id"], "inner"))
+    unflagged = readmission_risk(booked, days).where(f"NOT is_{days}_day_readmission")
+    asking = booked.join(unflagged.select("encounter_id"), "encounter_id", "left_semi")
+    return (
+        lookup(asking, _latest_discharges(booked), ["person_id", "admission_date"], "inner")
+        .withColumn("previous", F.expr("if(latest.patient_id != patient_id, latest, other)"))
+        .select(
+            "encounter_id",
+            "patient_id",
+            "person_id",
+            "admission_date",
+            F.col("previous.encounter_id").alias("prev_encounter_id"),
+            F.col("previous.patient_id").alias("prev_patient_id"),
+            gap_days("admission_date", "previous.day").alias("days_since_prev_discharge"),
+        )
+        .where(F.col("days_since_prev_discharge") <= days)
+    )
+
+
+def _latest_discharges(stays: DataFrame) -> DataFrame:
+    """Per person and admission day: the ``latest`` discharge, and the latest under an ``other`` id.
+
+    Two discharges a day are enough to know both, so a window sees three rows a day at most.
+    """
+    left = stays.where("discharge_date IS NOT NULL").withColumnRenamed("discharge_date", "day")
+    per_record = left.groupBy("person_id", "day", "patient_id").agg(
+        F.max(F.struct("day", "encounter_id", "patient_id")).alias("discharge")
     )
-    gap = gap_days("admission_date", "prev_discharge_date")
-    is_hidden = (F.col("prev_patient_id") != F.col("patient_id")) & flag_within(gap, days, 0)
-    return paired.where(is_hidden).select(
-        "encounter_id",
-        "patient_id",
-        "person_id",
-        "admission_date",
-        "prev_encounter_id",
-        "prev_patient_id",
-        gap.alias("days_since_prev_discharge"),
+    discharges = top_per_group(per_record, ["person_id", "day"], [F.desc("discharge")], 2)
+    admissions = stays.selectExpr("person_id", "admission_date AS day").dropna().distinct()
+    timeline = Window.partitionBy("person_id").orderBy("day", F.asc_nulls_last("discharge"))
+    before = F.lag("latest").over(timeline)
+    overtaken = F.when(before["patient_id"] != F.col("discharge.patient_id"), before)
+    return (
+        discharges.unionByName(admissions, allowMissingColumns=True)
+        .withColumn("latest", F.last("discharge", True).over(timeline))
+        .withColumn("overtaken", overtaken)
+        .withColumn("other", F.last("overtaken", True).over(timeline))
+        .where("discharge IS NULL")
+        .selectExpr("person_id", "day AS admission_date", "latest", "other")
     )

@@ -2,8 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caremarts.networks import contacts, handoffs, identity
+from caremarts.networks import contacts, handoffs, identity, master
 from caremarts.raw import RawTables
+from caremarts.sources.parquet import publish
+from caremarts.sources.scratch import output_folder
+
+_ATTENDANCE = ("patient_id", "admission_date", "attending_provider_id")
 
 
 def fuzzy_patient_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +20,18 @@ def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.patient_identity_clusters(RawTables(spark, data_dir)["patients"])
 
 
+def build_patient_master(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store one best record per person, a crosswalk to it, and the stays and claims by person."""
+    raw, folder = RawTables(spark, data_dir), output_folder(spark, output_dir)
+    crosswalk = publish(identity.person_crosswalk(raw["patients"]), f"{folder}/person_crosswalk")
+    stays = publish(master.with_person(raw.stays(), crosswalk), f"{folder}/person_stays")
+    claims = publish(master.with_person(raw["claims"], crosswalk), f"{folder}/person_claims")
+    persons = master.patient_master(master.with_person(raw["patients"], crosswalk), stays, claims)
+    return publish(persons, f"{folder}/patient_master")
+
+
 def hidden_readmissions(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
     """Find returns that follow a stay booked under another registration of the same person."""
     raw = RawTables(spark, data_dir)
@@ -24,13 +40,16 @@ def hidden_readmissions(spark: SparkSession, data_dir: str, days: int = 30) -> D
 
 def provider_handoff_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank providers by how central they are in the flow of patients between stays."""
-    return handoffs.provider_handoff_rank(RawTables(spark, data_dir).stays())
+    return handoffs.provider_handoff_rank(RawTables(spark, data_dir).stay_columns(*_ATTENDANCE))
 
 
-def provider_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_communities(
+    spark: SparkSession, data_dir: str, patient_weight: float = 50.0, max_steps: int = 1000
+) -> DataFrame:
     """Group providers into informal networks that mostly hand patients to each other."""
     raw = RawTables(spark, data_dir)
-    return handoffs.provider_communities(raw.stays(), raw["providers"])
+    stays = raw.stay_columns(*_ATTENDANCE)
+    return handoffs.provider_communities(stays, raw["providers"], patient_weight, max_steps)
 
 
 def contact_tracing(spark: SparkSession, data_dir: str, code: str = "Q59.7") -> DataFrame:

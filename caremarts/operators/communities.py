@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from caremarts.functions.draws import keyed_hash, keyed_uniform
 from caremarts.operators.joins import lookup
 from caremarts.operators.rows import grouped_sums
-from caremarts.sources.scratch import ScratchTable, materialize
+from caremarts.sources.scratch import ScratchTable, cleans_up, materialize
 
 _MOVING_SHARE = 0.8
 _STEPS_PER_PASS = 4
@@ -32,13 +32,14 @@ def with_communities(ties: DataFrame, labels: DataFrame) -> DataFrame:
     return ties
 
 
-def find_communities(
-    edges: DataFrame, seed: int = 0, restless_share: float = 0.02, max_passes: int = 10
-) -> DataFrame:
-    """Each ``node`` with a ``community`` label, ignoring the direction of the weighted ``edges``.
+@cleans_up
+def find_communities(edges: DataFrame, seed: int = 0, max_steps: int = 1000) -> DataFrame:
+    """Each ``node`` with a ``community`` label, ignoring the direction of weighted ``edges``."""
+    return _absorb_fragments(both_directions(edges), propagate_labels(edges, seed, max_steps))
 
-    The search stops when at most ``restless_share`` of the nodes would still move.
-    """
+
+def propagate_labels(edges: DataFrame, seed: int = 0, max_steps: int = 1000) -> DataFrame:
+    """Vote until no node would move. It is an error if that takes more than ``max_steps``."""
     ties = grouped_sums(both_directions(edges), ["source", "target"], ["weight"])
     strengths = ties.groupBy("target").agg(F.sum("weight").alias("strength"))
     # A hub is tied to everyone, so its vote is damped. A loop lets each node see its own label.
@@ -51,21 +52,21 @@ def find_communities(
     ballots = ScratchTable(votes.union(loops).withColumn("vote", exact_vote))
 
     labels, state = strengths.selectExpr("target AS node", "target AS community"), None
-    for pass_no in range(max_passes):
-        for step_no in range(_STEPS_PER_PASS):
-            labels = _vote(ballots.rows, labels, f"{pass_no}.{step_no}", seed)
-        previous = state
-        state = ScratchTable(labels, nodes=F.count("*"), restless=F.count_if("is_restless"))
+    for step in range(1, max_steps + 1):
+        labels = _vote(ballots.rows, labels, step, seed)
+        if step % _STEPS_PER_PASS and step < max_steps:
+            continue
+        previous, state = state, ScratchTable(labels, restless=F.count_if("is_restless"))
         labels = state.rows
         if previous:
             previous.discard()
-        if state.metrics["restless"] <= restless_share * state.metrics["nodes"]:
-            break
-    ballots.discard()
-    return _absorb_fragments(both_directions(edges), labels)
+        if not state.metrics["restless"]:
+            ballots.discard()
+            return labels.select("node", "community")
+    raise RuntimeError(f"the communities have not settled in {max_steps} steps")
 
 
-def _vote(ballots: DataFrame, labels: DataFrame, step: str, seed: int) -> DataFrame:
+def _vote(ballots: DataFrame, labels: DataFrame, step: int, seed: int) -> DataFrame:
     """One step. A tie goes to the node's own community, or else to a random one."""
     tallies = (
         lookup(ballots, labels.selectExpr("node AS target", "community"), ["target"], "inner")

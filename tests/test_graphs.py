@@ -7,7 +7,7 @@ from itertools import combinations, pairwise
 import pytest
 
 from caremarts.networks import jobs
-from caremarts.operators.communities import find_communities
+from caremarts.operators.communities import find_communities, propagate_labels
 from caremarts.operators.graphs import connected_components, page_rank
 from tests.brute_force import as_sets, distances, stationary_shares
 from tests.comparison import assert_rows, query
@@ -63,6 +63,24 @@ def test_planted_communities_survive_a_hub_and_stray_edges(spark):
     assert sorted(map(sorted, found.values())) == [list(group) for group in groups]
 
 
+def test_labels_reach_a_fixed_point_or_the_search_fails(spark):
+    draw = random.Random(7)
+    pairs = ((a, b) for a in range(300) for b in (a + 1, a + draw.randint(2, 6)))
+    edges = [(a, b, draw.randint(1, 9)) for a, b in pairs]
+    graph = frame(spark, edges, "source int, target int, weight int")
+    ties = [*edges, *((b, a, weight) for a, b, weight in edges)]
+    labels, strength = dict(propagate_labels(graph).collect()), Counter()
+    for node, _, weight in ties:
+        strength[node] += weight
+    votes = {node: Counter() for node in labels}
+    for node, neighbor, weight in ties:
+        votes[node][labels[neighbor]] += weight / strength[neighbor] ** 0.5
+    assert all(tally[labels[node]] > max(tally.values()) - 1e-6 for node, tally in votes.items())
+
+    with pytest.raises(RuntimeError, match="not settled in 2 steps"):
+        find_communities(graph, max_steps=2)
+
+
 def test_provider_communities_keep_most_handoffs_inside(spark, medium_dir):
     rows = jobs.provider_communities(spark, medium_dir).collect()
     members = as_sets((row.community_id, row.provider_id) for row in rows)
@@ -82,7 +100,7 @@ def test_community_figures_follow_from_the_weighted_handoffs(spark, awkward_dir)
     per_patient = Counter(patient for patient, _, _ in handoffs)
     total, inside = Counter(), Counter()
     for patient, *ends in handoffs:
-        weight = min(1, 50 / per_patient[patient])
+        weight = 50 / (50 + per_patient[patient])
         for end in ends:
             total[end] += weight
             inside[end] += weight * (len({rows[other].community_id for other in ends}) == 1)

@@ -6,9 +6,12 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from caremarts.clinical.jobs import similar_patients
+from caremarts.networks import identity
 from caremarts.networks.jobs import fuzzy_patient_matches
+from caremarts.operators import similar_sets as set_search
 from caremarts.operators.itemsets import frequent_itemsets, frequent_pairs
 from caremarts.operators.similar_sets import similar_sets
 from caremarts.operators.similar_text import close_texts
@@ -44,19 +47,39 @@ def test_frequent_itemsets_stop_at_the_size_limit(spark):
     assert_rows(frequent_itemsets(_contents(spark, baskets, "basket"), 6, 4), expected)
 
 
-@pytest.mark.parametrize(("threshold", "min_size"), [(Fraction(1, 2), 3), (Fraction(2, 3), 1)])
-def test_every_set_with_a_peer_gets_one_however_crowded_the_buckets(spark, threshold, min_size):
+@pytest.mark.parametrize(
+    ("threshold", "min_size", "wanted", "bucket_size"),
+    [(Fraction(1, 2), 3, 3, 2), (Fraction(1, 2), 3, 3, 500), (Fraction(2, 3), 1, 1, 2)],
+)
+def test_every_set_gets_as_many_peers_as_it_has_however_crowded_the_buckets(
+    spark, threshold, min_size, wanted, bucket_size
+):
     draw = random.Random(4)
     weights = [1 / (rank + 2) for rank in range(30)]
     sets = {key: set(draw.choices(range(30), weights, k=draw.randint(1, 14))) for key in range(250)}
     sets |= {300 + key: {0, 1, 2} for key in range(120)} | {-1: set(range(500))}
     peers = jaccard_peers(sets, threshold, min_size)
 
-    found = similar_sets(_contents(spark, sets, "id"), threshold, min_size, bucket_size=2).collect()
-    assert {row.id for row in found} == {key for key, _ in peers}
+    contents = _contents(spark, sets, "id")
+    found = similar_sets(contents, threshold, min_size, wanted, bucket_size).collect()
+    available = Counter(key for key, _ in peers)
+    assert Counter(row.id for row in found) == {key: min(n, wanted) for key, n in available.items()}
     assert all(peers[key, peer] == similarity for key, peer, similarity in found)
 
 
+def test_two_long_histories_are_matched_without_being_split_further(spark, monkeypatch):
+    levels, store = [], set_search._store_level
+
+    def recording(members):
+        levels.append(store(members))
+        return levels[-1]
+
+    monkeypatch.setattr(set_search, "_store_level", recording)
+    contents = _contents(spark, {1: range(2000), 2: range(500, 2500)}, "id")
+    assert_rows(similar_sets(contents, Fraction(1, 2), 3, 3), [(1, 2, 0.6), (2, 1, 0.6)])
+    assert sum(level.metrics["members"] for level in levels) < 2 * 2000
+
+
 def test_similar_patients_are_true_peers_and_nobody_is_missed(spark, data_dir):
     peers = jaccard_peers(as_sets(query(data_dir, "FROM patient_codes")), 0.5, 3)
     found = similar_patients(spark, data_dir).collect()
@@ -64,8 +87,8 @@ def test_similar_patients_are_true_peers_and_nobody_is_missed(spark, data_dir):
 
     assert len(set(found)) == len(found)
     assert all(peers[patient, peer] == similarity for patient, peer, similarity in found)
-    assert per_patient.keys() == {patient for patient, _ in peers}
-    assert max(per_patient.values()) <= 3
+    available = Counter(patient for patient, _ in peers)
+    assert per_patient == {patient: min(count, 3) for patient, count in available.items()}
 
 
 @pytest.mark.parametrize("small_block", [0, 10**6], ids=["keyed", "direct"])
@@ -97,3 +120,16 @@ def test_fuzzy_matches_equal_comparing_all_pairs(spark, data_dir):
     expected = [row for row in measured if row[2] <= 2]
     assert expected
     assert_rows(fuzzy_patient_matches(spark, data_dir), expected)
+
+
+def test_the_pairs_of_one_placeholder_name_are_made_by_many_tasks(spark):
+    patients = spark.range(3000, numPartitions=1).selectExpr(
+        "id AS patient_id",
+        "'Unknown' AS first_name",
+        "'Patient' AS last_name",
+        "DATE '1900-01-01' AS date_of_birth",
+        "0 AS zip_code",
+    )
+    per_file = identity.fuzzy_patient_matches(patients).groupBy(F.input_file_name()).count()
+    sizes = [size for _, size in per_file.collect()]
+    assert sum(sizes) == 3000 * 2999 / 2 and max(sizes) < sum(sizes) / 4
