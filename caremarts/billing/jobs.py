@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caremarts.billing import audits, payers, receivables, spending
+from caremarts.billing import audits, ledger, payers, receivables, spending
 from caremarts.marts.readmissions import readmission_risk
 from caremarts.raw import RawTables
+from caremarts.sources.parquet import publish
+from caremarts.sources.scratch import output_folder
 
 
 def settle_claims(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +88,23 @@ def billing_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag bills far above what is usual for their diagnosis."""
     raw = RawTables(spark, data_dir)
     return audits.billing_outliers(raw["claims"], raw["diagnoses"])
+
+
+def receivables_ledger(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store a journal of all claim changes, and close each payer's pending bills day by day."""
+    raw, folder = RawTables(spark, data_dir), output_folder(spark, output_dir)
+    entries = ledger.receivables_journal(raw["claims"], raw["claim_updates"])
+    journal = publish(entries, f"{folder}/receivables_journal")
+    return publish(ledger.daily_ledger(journal, raw["claims"]), f"{folder}/receivables_ledger")
+
+
+def cost_change_drivers(
+    spark: SparkSession, data_dir: str, base_year: int = 2024, new_year: int = 2025
+) -> DataFrame:
+    """Explain each payer's change in bills between two years by volume, diagnosis mix and price."""
+    raw = RawTables(spark, data_dir)
+    return spending.cost_change_drivers(
+        raw["claims"], raw.stays(), raw["diagnoses"], base_year, new_year
+    )

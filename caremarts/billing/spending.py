@@ -7,10 +7,11 @@ from caremarts.clinical.timelines import finished, patient_days, with_day
 from caremarts.functions.money import CLAIM_TOTALS, or_zero, ratio, total, total_or_zero
 from caremarts.marts.coding import claims_with_main_code, stays_with_main_code
 from caremarts.marts.lengths import with_length
+from caremarts.marts.readmissions import STAY_DATES
 from caremarts.operators.joins import lookup
 from caremarts.operators.ordering import assign_dense_ids
 from caremarts.operators.rows import grouped_sums
-from caremarts.sources.scratch import ScratchTable
+from caremarts.sources.scratch import ScratchTable, materialize
 
 
 def cost_rollup(claims: DataFrame, diagnoses: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def post_discharge_spending(stays: DataFrame, claims: DataFrame, days: int = 90)
     Follow-ups are summed over one row per patient and day, never by pairing stays.
     """
     payments = grouped_sums(claims, ["encounter_id"], ["paid_amount"])
-    paid_stays = stays.join(payments, "encounter_id", "left")
+    paid_stays = materialize(stays.select(*STAY_DATES).join(payments, "encounter_id", "left"))
     events = """inline(array(
         struct(admission_date AS day, 1 AS stays, paid_amount AS paid),
         struct(discharge_date AS day, 0 AS stays, NULL AS paid)))"""
@@ -104,3 +105,40 @@ def cost_per_day_fit(
         .where(F.col("lengths_vary") & (F.col("claim_count") >= min_claims))
         .drop("lengths_vary")
     )
+
+
+def cost_change_drivers(
+    claims: DataFrame, stays: DataFrame, diagnoses: DataFrame, base_year: int, new_year: int
+) -> DataFrame:
+    """Split each payer's change in positive bills into indexes of volume, diagnosis mix and price.
+
+    The new year's claims are valued at the payer's base-year mean for their main code, or at its
+    overall mean for a code that is new. The three indexes multiply to the ratio of the two totals.
+    """
+    admitted = stays.withColumn("year", F.year("admission_date"))
+    coded = stays_with_main_code(admitted.where(F.col("year").isin(base_year, new_year)), diagnoses)
+    dated = coded.select("encounter_id", "year", "main_code")
+    yearly = {}
+    for name, year in (("base", base_year), ("new", new_year)):
+        bill = F.when(F.col("year") == year, F.col("billed_amount"))
+        yearly |= {f"{name}_claims": F.count(bill), f"{name}_billed": total(bill)}
+    cells = (
+        lookup(claims.where("billed_amount > 0"), dated, ["encounter_id"], "inner")
+        .groupBy("insurance_provider", "main_code")
+        .agg(*(value.alias(name) for name, value in yearly.items()))
+    )
+    base_price = ratio(F.col("base_billed"), F.col("base_claims"))
+    payers = cells.groupBy("insurance_provider").agg(
+        *(F.sum(name).alias(name) for name in ("base_claims", "new_claims")),
+        *(total(name).alias(name) for name in ("base_billed", "new_billed")),
+        F.coalesce(F.sum(F.col("new_claims") * base_price), F.lit(0.0)).alias("priced"),
+        F.expr("sum(if(base_claims = 0, new_claims, 0)) AS unpriced_claims"),
+    )
+    at_base_prices = F.col("priced") + F.col("unpriced_claims") * base_price
+    indexes = {
+        "volume_index": F.col("new_claims") / F.col("base_claims"),
+        "mix_index": at_base_prices / F.col("new_claims") / base_price,
+        "price_index": ratio(F.col("new_billed"), at_base_prices),
+    }
+    in_both = payers.where("base_claims > 0 AND new_claims > 0")
+    return in_both.withColumns(indexes).drop("priced", "unpriced_claims")

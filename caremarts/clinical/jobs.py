@@ -4,50 +4,57 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caremarts.clinical import conditions, norms, occupancy, returns, timelines
+from caremarts.clinical import cohorts, conditions, norms, occupancy, returns, timelines
 from caremarts.raw import RawTables
 from caremarts.sources.parquet import publish
 from caremarts.sources.scratch import output_folder
 
+_DATES = ("admission_date", "discharge_date")
+
 
 def stays_as_of(
     spark: SparkSession, data_dir: str, day: datetime.date = datetime.date(2025, 6, 30)
 ) -> DataFrame:
     """Show the stays as they stood on a past day."""
-    return occupancy.stays_as_of(RawTables(spark, data_dir).stays(), day)
+    stays = RawTables(spark, data_dir).stay_columns("patient_id", *_DATES, "discharge_disposition")
+    return occupancy.stays_as_of(stays, day)
 
 
 def bed_nights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand each finished stay into its nights in hospital."""
-    return occupancy.bed_nights(RawTables(spark, data_dir).stays())
+    return occupancy.bed_nights(RawTables(spark, data_dir).stay_columns("patient_id", *_DATES))
 
 
 def daily_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count admissions, discharges and occupied beds for every department and day."""
     raw = RawTables(spark, data_dir)
-    return occupancy.daily_census(raw.stays(), raw["providers"])
+    stays = raw.stay_columns(*_DATES, "attending_provider_id")
+    return occupancy.daily_census(stays, raw["providers"])
 
 
 def monthly_admission_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count monthly admissions by type, smoothed and against the year before."""
-    return occupancy.monthly_admission_trend(RawTables(spark, data_dir).stays())
+    stays = RawTables(spark, data_dir).stay_columns("admission_date", "admission_type")
+    return occupancy.monthly_admission_trend(stays)
 
 
 def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge overlapping and back-to-back stays, so that transfers do not look like returns."""
-    return timelines.care_episodes(RawTables(spark, data_dir).stays())
+    return timelines.care_episodes(RawTables(spark, data_dir).stay_columns("patient_id", *_DATES))
 
 
 def overlapping_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find patients booked into several stays at once, a sign of double entry or shared records."""
-    return timelines.overlapping_stays(RawTables(spark, data_dir).stays())
+    stays = RawTables(spark, data_dir).stay_columns("patient_id", *_DATES)
+    return timelines.overlapping_stays(stays)
 
 
 def frequent_patients(
     spark: SparkSession, data_dir: str, min_stays: int = 4, days: int = 365
 ) -> DataFrame:
     """Find patients with many admissions within a year."""
-    return timelines.frequent_patients(RawTables(spark, data_dir).stays(), min_stays, days)
+    stays = RawTables(spark, data_dir).stay_columns("patient_id", "admission_date")
+    return timelines.frequent_patients(stays, min_stays, days)
 
 
 def readmission_rates_by_diagnosis(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
@@ -61,7 +68,8 @@ def readmission_rates_by_diagnosis(spark: SparkSession, data_dir: str, days: int
 def time_to_readmission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart how long patients stay out of hospital, allowing for unfinished follow-up."""
     raw = RawTables(spark, data_dir)
-    return returns.time_to_readmission(raw.stays(), raw.horizon())
+    stays = raw.stay_columns("patient_id", *_DATES, "discharge_disposition")
+    return returns.time_to_readmission(stays, raw.horizon())
 
 
 def expected_discharge_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,3 +127,13 @@ def similar_patients(spark: SparkSession, data_dir: str, peers: int = 3) -> Data
     """Find patients with a similar set of conditions, for case comparison."""
     raw = RawTables(spark, data_dir)
     return conditions.similar_patients(raw.stays(), raw["diagnoses"], peers=peers)
+
+
+def aftercare_matched_cohort(
+    spark: SparkSession, data_dir: str, max_age_gap_days: int = 1826
+) -> DataFrame:
+    """Pair patients sent to aftercare with comparable ones sent home, to compare their returns."""
+    raw = RawTables(spark, data_dir)
+    return cohorts.aftercare_matched_cohort(
+        raw.stays(), raw["patients"], raw["diagnoses"], raw.horizon(), max_age_gap_days
+    )
