@@ -9,12 +9,28 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from caremarts.plans.refresh import RAW_FORMATS, read_raw, run_curated, run_refresh, run_staging
+from caremarts.plans.refresh import (
+    MART_INPUTS,
+    RAW_FORMATS,
+    read_raw,
+    run_curated,
+    run_refresh,
+    run_staging,
+)
+from caremarts.plans.updates import run_updates
+from caremarts.raw import RawTables
 from caremarts.registry import Job, all_jobs
+from caremarts.schemas import STAGED_TABLES
 from caremarts.session import build_session
 from caremarts.sources.zones import Zone
 
-_OPTION_TYPES = {int: int, float: float, datetime.date: datetime.date.fromisoformat}
+_OPTION_KINDS = {
+    bool: {"action": argparse.BooleanOptionalAction},
+    int: {"type": int},
+    int | None: {"type": int},
+    float: {"type": float},
+    datetime.date: {"type": datetime.date.fromisoformat},
+}
 
 
 def _zone(spark: SparkSession, args: argparse.Namespace, name: str) -> Zone:
@@ -26,8 +42,14 @@ def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
     print(json.dumps({name: rows._asdict() for name, rows in counts.items()}))
 
 
+def _update(spark: SparkSession, args: argparse.Namespace) -> None:
+    run_updates(RawTables(spark, args.raw), _zone(spark, args, "staging"))
+
+
 def _curate(spark: SparkSession, args: argparse.Namespace) -> None:
-    print(json.dumps(run_curated(_zone(spark, args, "staging"), _zone(spark, args, "curated"))))
+    for name in MART_INPUTS if args.staging else ():
+        _zone(spark, args, "staging").attach(name, STAGED_TABLES[name])
+    print(json.dumps(run_curated(args.staging_database, _zone(spark, args, "curated"))))
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -71,9 +93,9 @@ def _add_jobs(parser: argparse.ArgumentParser) -> None:
         for option in _job_options(job):
             command.add_argument(
                 f"--{option.name.replace('_', '-')}",
-                type=_OPTION_TYPES.get(option.annotation, str),
                 default=option.default,
                 help="default: %(default)s",
+                **_OPTION_KINDS.get(option.annotation, {}),
             )
 
 
@@ -88,9 +110,16 @@ def build_parser() -> argparse.ArgumentParser:
     _add_raw(stage)
     _add_zones(stage, "staging")
 
+    update = commands.add_parser("update", help="apply the late feeds to the staging zone")
+    update.set_defaults(handle=_update)
+    update.add_argument("--raw", required=True, help="folder of the update feeds and coding sheets")
+    _add_zones(update, "staging")
+
     curate = commands.add_parser("curate", help="refresh the marts from the staging zone")
     curate.set_defaults(handle=_curate)
-    _add_zones(curate, "staging", "curated")
+    curate.add_argument("--staging-database", default="staging", help="the database to read")
+    curate.add_argument("--staging", help="its folder, if the catalog does not know it")
+    _add_zones(curate, "curated")
 
     refresh = commands.add_parser("refresh", help="stage, then curate")
     refresh.set_defaults(handle=_refresh)

@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from caremarts.feeds import csv_lines, deliveries, extracts, late_coding
 from caremarts.functions import draws
 from caremarts.operators import ordering, sampling
+from caremarts.plans.updates import add_late_codings
 from caremarts.raw import RawTables
 from caremarts.schemas import ENCOUNTERS, STAGED_PATIENTS
 from caremarts.sources.csv import scan_csv, write_csv
-from caremarts.sources.files import is_finished
-from caremarts.sources.parquet import publish, write_parquet
+from caremarts.sources.parquet import publish
 from caremarts.sources.scratch import output_folder
+from caremarts.sources.zones import zones_in
 from caremarts.staging.cleaning import drop_resent, stage_patients
 
 DEFAULT_SEED = 42
@@ -68,11 +69,8 @@ def backfill_late_coding(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Append diagnoses from late sheets for stays that are still uncoded, and return them."""
-    raw = RawTables(spark, data_dir)
-    path = f"{output_folder(spark, output_dir)}/diagnoses"
-    if not is_finished(spark, path):
-        write_parquet(raw["diagnoses"], path)
-    return late_coding.backfill(spark, path, raw["coding_sheets"])
+    staging, _ = zones_in(spark, output_folder(spark, output_dir))
+    return add_late_codings(RawTables(spark, data_dir), staging)
 
 
 def format_stay_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,11 @@
 """Coding sheets: lists of diagnoses handed in after the stay was delivered."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caremarts.operators.ordering import assign_dense_ids
 from caremarts.operators.rows import dedup_by_key
-from caremarts.schemas import DIAGNOSES
-from caremarts.sources.parquet import scan_parquet
-from caremarts.sources.scratch import materialize
+from caremarts.sources.scratch import cleans_up, materialize
 
 
 def explode_codes(sheets: DataFrame) -> DataFrame:
@@ -23,6 +21,7 @@ def explode_codes(sheets: DataFrame) -> DataFrame:
     )
 
 
+@cleans_up
 def late_diagnoses(diagnoses: DataFrame, sheets: DataFrame) -> DataFrame:
     """New diagnosis rows for stays that have none, from each stay's newest non-empty sheet.
 
@@ -39,11 +38,3 @@ def late_diagnoses(diagnoses: DataFrame, sheets: DataFrame) -> DataFrame:
         "description",
         F.col("is_primary").cast("string"),
     )
-
-
-def backfill(spark: SparkSession, diagnoses_path: str, sheets: DataFrame) -> DataFrame:
-    """Append the late diagnoses to a stored table and return them. A second run adds nothing."""
-    # The new rows are fixed first, because they depend on the table that is about to change.
-    added = materialize(late_diagnoses(scan_parquet(spark, diagnoses_path, DIAGNOSES), sheets))
-    added.write.parquet(diagnoses_path, mode="append")
-    return added

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from caremarts.functions.checksums import checksum
 from caremarts.functions.money import CLAIM_TOTALS
-from caremarts.incremental.merges import StagedClaims
-from caremarts.marts.coding import primary_codings
-from caremarts.marts.costs import COST_KEYS, sum_claims
+from caremarts.incremental.merges import SNAPSHOT, StagedClaims
+from caremarts.marts.coding import PrimaryCodings, primary_diagnoses
+from caremarts.marts.costs import COST_KEYS
 from caremarts.operators.joins import restrict
-from caremarts.operators.rows import grouped_sums
-from caremarts.schemas import BIGINT, TEXT, TOTAL, table_schema
+from caremarts.operators.rows import append_batches, grouped_sums, row_changes
+from caremarts.schemas import BIGINT, DIAGNOSES, TEXT, TOTAL, table_schema
 from caremarts.sources.scratch import ScratchTable
 from caremarts.sources.versioned import VersionedTable
 
@@ -23,51 +23,36 @@ _MEASURES = table_schema(
 )
 _TOTALS = table_schema(*table_schema(**dict.fromkeys(COST_KEYS, TEXT)), *_MEASURES)
 
-_BUILD = "summed-afresh-"
 
-
-def _entries(claims: DataFrame, sign: int) -> DataFrame:
-    """What each claim adds to the measures, or takes from them if ``sign`` is -1."""
-    return claims.selectExpr(
+def _sums(claims: DataFrame, diagnoses: DataFrame, sign: int = 1) -> DataFrame:
+    """What claims add to the measures of each cell, or take from them if ``sign`` is -1."""
+    entries = claims.selectExpr(
         "encounter_id",
         "insurance_provider",
         f"{sign} AS claims",
         *(f"{sign} * {amount} AS {amount}" for amount in CLAIM_TOTALS),
         *(f"if({amount} IS NULL, 0, {sign}) AS {amount}_count" for amount in CLAIM_TOTALS),
     )
+    return PrimaryCodings(diagnoses).sum_by(entries, "insurance_provider", _MEASURES.names)
 
 
 class CostTotals:
-    """Stored running totals of claims by payer and by the primary ``diagnoses`` of their stays."""
+    """Stored running totals of claims by payer and by the primary diagnoses of their stays."""
 
-    def __init__(self, spark: SparkSession, path: str, diagnoses: DataFrame):
+    def __init__(self, spark: SparkSession, path: str):
         self.table = VersionedTable(spark, path, _TOTALS)
-        codings = primary_codings(diagnoses)
-        stored = ScratchTable(codings, checksum=checksum(F.to_json(F.struct(*codings.columns))))
-        self._codings, self._checksum = stored.rows, stored.metrics["checksum"]
-
-    def post(self, label: str, added: DataFrame, withdrawn: DataFrame | None = None) -> None:
-        """Count the ``added`` claims and take back the ``withdrawn`` ones, once per label."""
-        entries = _entries(added, 1)
-        if withdrawn is not None:
-            entries = entries.unionByName(_entries(withdrawn, -1))
+
+    def add(self, label: str, claims: DataFrame, diagnoses: DataFrame) -> None:
+        """Count further claims, once per label."""
         # A first batch usually brings the whole history, and later ones concern few stays.
-        codings = self._codings
         if not self.table.is_new():
-            codings = restrict(codings, entries, "encounter_id")
-        both = self.table.read().unionByName(sum_claims(entries, codings, _MEASURES.names))
-        totals = grouped_sums(both, COST_KEYS, _MEASURES.names)
-        self.table.replace(label, totals.where("claims > 0").to(_TOTALS))
+            diagnoses = restrict(diagnoses, claims, "encounter_id")
+        self.post(label, _sums(claims, diagnoses))
 
-    def rebuild_if_recoded(self, claims: DataFrame) -> None:
-        """Sum up ``claims`` afresh, unless the totals were last built on the same diagnoses.
-
-        A claim can only be taken back under the diagnoses that it was counted under.
-        """
-        builds = [label for label in self.table.labels() if label.startswith(_BUILD)]
-        if not builds or not builds[-1].endswith(self._checksum):
-            totals = sum_claims(_entries(claims, 1), self._codings, _MEASURES.names)
-            self.table.replace(f"{_BUILD}{len(builds)}-{self._checksum}", totals.to(_TOTALS))
+    def post(self, label: str, *sums: DataFrame) -> None:
+        """Add signed sums to the cells, once per label."""
+        totals = grouped_sums(append_batches(self.table.read(), *sums), COST_KEYS, _MEASURES.names)
+        self.table.replace(label, totals.where("claims > 0").to(_TOTALS))
 
     def read(self) -> DataFrame:
         """The cost mart as it stands."""
@@ -79,36 +64,79 @@ class CostTotals:
 
 
 class CostMart:
-    """The cost mart together with the claim versions that it currently counts.
+    """The cost mart together with the claim versions and diagnoses that it currently counts.
 
-    All claims are summed up only at the start, and again if it is opened with other diagnoses.
+    All claims are summed up only at the start. A change is stored first and posted afterwards, and
+    each step begins by posting what a stop may have left behind.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, diagnoses: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str):
         self._claims = StagedClaims(spark, f"{folder}/counted_claims")
-        self._totals = CostTotals(spark, f"{folder}/totals", diagnoses)
+        self._diagnoses = VersionedTable(
+            spark, f"{folder}/counted_diagnoses", DIAGNOSES, ["diagnosis_id"]
+        )
+        self._totals = CostTotals(spark, f"{folder}/totals")
 
-    def start_from(self, claims: DataFrame) -> None:
-        """Build the mart from a snapshot, unless it has been started already."""
+    def start_from(self, claims: DataFrame, diagnoses: DataFrame) -> None:
+        """Build the mart from a snapshot. One that is started takes in ``diagnoses`` only."""
         self._claims.start_from(claims)
+        self.recode(diagnoses)
+
+    def recode(self, diagnoses: DataFrame) -> None:
+        """Move the claims of the stays whose primary diagnoses differ from those counted so far."""
+        self._catch_up()
+        primary = primary_diagnoses(diagnoses).select(*DIAGNOSES.names)
+        fingerprint = primary.agg(checksum(F.to_json(F.struct("*")))).first()[0]
+        earlier = self._diagnoses.labels()
+        label = f"coding{len(earlier)}-{fingerprint}"
+        if not earlier:
+            self._diagnoses.replace(label, primary)
+        elif not (earlier[-1].startswith("coding") and earlier[-1].endswith(fingerprint)):
+            changes = row_changes(self._diagnoses.read(), primary, ["diagnosis_id"])
+            self._diagnoses.upsert(label, changes)
         self._catch_up()
 
     def merge(self, label: str, updates: DataFrame) -> None:
         """Apply one delivery of claim updates."""
+        self._catch_up()
         self._claims.merge(label, updates)
         self._catch_up()
 
+    def labels(self) -> list[str]:
+        """The labels of the deliveries that have been stored."""
+        return self._claims.table.labels()
+
     def read(self) -> DataFrame:
         """The cost mart as it stands."""
         return self._totals.read()
 
     def _catch_up(self) -> None:
-        """Post each stored delivery that the totals lack, also one that a stop left behind."""
+        if self._diagnoses.is_new():
+            return
+        claims, totals = self._claims.table, self._totals.table
+        if totals.is_new():
+            self._totals.add(SNAPSHOT, claims.read(), self._diagnoses.read())
+        for label in claims.upserts_missing_from(totals):
+            self._post_delivery(label)
+        for label in self._diagnoses.upserts_missing_from(totals):
+            self._post_recoding(label)
+
+    def _post_delivery(self, label: str) -> None:
         claims = self._claims.table
-        due = claims.upserts_missing_from(self._totals.table)
-        self._totals.rebuild_if_recoded(claims.read(before=due[0] if due else None))
-        for label in due:
-            newer = claims.changes(label)
-            replaced = ScratchTable(claims.read(before=label).join(newer, "claim_id", "left_semi"))
-            self._totals.post(label, added=newer, withdrawn=replaced.rows)
-            replaced.discard()
+        newer = claims.changes(label)
+        replaced = ScratchTable(claims.read(before=label).join(newer, "claim_id", "left_semi"))
+        stays = newer.select("encounter_id").union(replaced.rows.select("encounter_id"))
+        coded = ScratchTable(restrict(self._diagnoses.read(), stays, "encounter_id"))
+        self._totals.post(label, _sums(newer, coded.rows), _sums(replaced.rows, coded.rows, -1))
+        replaced.discard()
+        coded.discard()
+
+    def _post_recoding(self, label: str) -> None:
+        changes, before = self._diagnoses.changes(label), self._diagnoses.read(before=label)
+        vacated = restrict(before, changes, "diagnosis_id")
+        stays = changes.select("encounter_id").union(vacated.select("encounter_id"))
+        moved = ScratchTable(restrict(self._claims.table.read(), stays, "encounter_id"))
+        old = restrict(before, moved.rows, "encounter_id")
+        new = restrict(self._diagnoses.read(), moved.rows, "encounter_id")
+        self._totals.post(label, _sums(moved.rows, old, -1), _sums(moved.rows, new))
+        moved.discard()

@@ -4,35 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caremarts.incremental import history
 from caremarts.incremental.costs import CostMart
-from caremarts.incremental.merges import StagedClaims, StagedEncounters, split_deliveries
+from caremarts.incremental.merges import split_deliveries
 from caremarts.incremental.readmissions import ReadmissionMart
+from caremarts.plans.updates import update_claims, update_stays
 from caremarts.raw import RawTables
 from caremarts.sources.parquet import publish
 from caremarts.sources.scratch import output_folder
+from caremarts.sources.zones import zones_in
 
 
 def merge_encounter_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 2
 ) -> DataFrame:
     """Merge late, corrected and cancelled stays into the staged stays, delivery by delivery."""
-    raw = RawTables(spark, data_dir)
-    staged = StagedEncounters(spark, f"{output_folder(spark, output_dir)}/merged_encounters")
-    staged.start_from(raw["encounters"])
-    for label, updates in split_deliveries(raw["encounter_updates"], deliveries).items():
-        staged.merge(label, updates)
-    return staged.read()
+    staging, _ = zones_in(spark, output_folder(spark, output_dir))
+    return update_stays(RawTables(spark, data_dir), staging, deliveries)
 
 
 def merge_claim_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 1
 ) -> DataFrame:
     """Merge new claims and payer decisions into the staged claims."""
-    raw = RawTables(spark, data_dir)
-    staged = StagedClaims(spark, f"{output_folder(spark, output_dir)}/merged_claims")
-    staged.start_from(raw["claims"])
-    for label, updates in split_deliveries(raw["claim_updates"], deliveries).items():
-        staged.merge(label, updates)
-    return staged.read()
+    staging, _ = zones_in(spark, output_folder(spark, output_dir))
+    return update_claims(RawTables(spark, data_dir), staging, deliveries)
 
 
 def refresh_readmissions_incrementally(
@@ -42,8 +36,7 @@ def refresh_readmissions_incrementally(
     raw = RawTables(spark, data_dir)
     mart = ReadmissionMart(spark, f"{output_folder(spark, output_dir)}/current_readmissions")
     mart.start_from(raw.stays())
-    ((label, updates),) = split_deliveries(raw["encounter_updates"], 1).items()
-    return mart.merge(label, updates)
+    return mart.merge_feed(raw["encounter_updates"])
 
 
 def refresh_costs_incrementally(
@@ -51,9 +44,9 @@ def refresh_costs_incrementally(
 ) -> DataFrame:
     """Apply the claim updates to the stored cost mart without summing up all claims again."""
     raw = RawTables(spark, data_dir)
-    mart = CostMart(spark, f"{output_folder(spark, output_dir)}/current_costs", raw["diagnoses"])
-    mart.start_from(raw["claims"])
-    for label, updates in split_deliveries(raw["claim_updates"], deliveries).items():
+    mart = CostMart(spark, f"{output_folder(spark, output_dir)}/current_costs")
+    mart.start_from(raw["claims"], raw["diagnoses"])
+    for label, updates in split_deliveries(raw["claim_updates"], deliveries, mart.labels()).items():
         mart.merge(label, updates)
     return mart.read()
 

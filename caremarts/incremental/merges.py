@@ -4,7 +4,10 @@ An update is a whole new version of a record. The stored row remembers which upd
 and a cancelled stay remains as a marked row, so an older update that arrives late changes nothing.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from caremarts.functions.checksums import checksum
@@ -12,13 +15,14 @@ from caremarts.operators.joins import restrict
 from caremarts.operators.rows import dedup_by_key
 from caremarts.schemas import BIGINT, BOOLEAN, CLAIMS, STAGED_ENCOUNTERS, TIMESTAMP, table_schema
 from caremarts.sources.versioned import VersionedTable
-from caremarts.staging.cleaning import parse_admissions, stage_encounters
+from caremarts.staging.cleaning import parse_admissions
 
 # Updates of one record are ordered by these columns. A row from the snapshot has null in both.
 VERSION = ["changed_at", "update_id"]
 VERSION_FIELDS = table_schema(changed_at=TIMESTAMP, update_id=BIGINT)
 
 SNAPSHOT = "snapshot"
+_DELIVERY = re.compile(r"upto(-?\d+)-\w+")
 
 
 def as_first_version(snapshot: DataFrame) -> DataFrame:
@@ -36,26 +40,41 @@ def newer_updates(updates: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return latest.join(applied, key, "left").where(is_newer).drop("_stored")
 
 
-def split_deliveries(updates: DataFrame, count: int) -> dict[str, DataFrame]:
-    """Cut a feed into at most ``count`` deliveries in order of arrival, by their labels.
+def split_deliveries(
+    updates: DataFrame, count: int, applied: Iterable[str] = ()
+) -> dict[str, DataFrame]:
+    """Cut a feed into deliveries by ranges of ``update_id``, and return them by their labels.
 
-    A label includes a checksum of the feed. The same feed gives the same labels, which lets a
-    restart skip what is done, while a feed that has changed is never mistaken for the old one.
+    A label holds the end of its range and a checksum of the ids in it. The ranges of the labels
+    that were ``applied`` are kept, and newer ids make up to ``count`` further ones. So the same
+    feed gives the same labels, and an added update changes only the label of its own range.
     """
     if count < 1:
         raise ValueError("a feed needs at least one delivery")
-    lowest, highest, fingerprint = updates.agg(
-        F.min("update_id"), F.max("update_id"), checksum("update_id")
-    ).first()
-    if lowest is None:
-        return {"empty": updates}
-    width = (highest - lowest) // count + 1
-    return {
-        f"from{start}-by{width}-{fingerprint}": updates.where(
-            F.col("update_id").between(start, min(start + width - 1, highest))
+    ends = sorted({int(match[1]) for label in applied if (match := _DELIVERY.fullmatch(label))})
+    ranges = _sum_up_ranges(updates, ends)
+    if newer := ranges.get(len(ends)):
+        width = (newer.highest - newer.lowest) // count + 1
+        ends += [*range(newer.lowest + width - 1, newer.highest, width), newer.highest]
+        ranges = _sum_up_ranges(updates, ends) if count > 1 else ranges
+    deliveries = {
+        f"upto{ends[place]}-{ids.checksum}": updates.where(
+            F.col("update_id").between(ids.lowest, ids.highest)
         )
-        for start in range(lowest, highest + 1, width)
+        for place, ids in sorted(ranges.items())
     }
+    return deliveries or {"empty": updates}
+
+
+def _sum_up_ranges(updates: DataFrame, ends: list[int]) -> dict[int, Row]:
+    """One row for each range of ids that has any, by the number of ``ends`` below it."""
+    below = F.filter(F.lit(ends).cast("array<bigint>"), lambda end: end < F.col("update_id"))
+    ranges = updates.groupBy(F.size(below).alias("place")).agg(
+        F.min("update_id").alias("lowest"),
+        F.max("update_id").alias("highest"),
+        checksum("update_id").alias("checksum"),
+    )
+    return {ids.place: ids for ids in ranges.collect()}
 
 
 class StagedEncounters:
@@ -63,21 +82,21 @@ class StagedEncounters:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = table_schema(*STAGED_ENCOUNTERS, *VERSION_FIELDS, is_cancelled=BOOLEAN)
-        self._table = VersionedTable(spark, path, schema, ["encounter_id"])
+        self.table = VersionedTable(spark, path, schema, ["encounter_id"])
 
     def start_from(self, encounters: DataFrame) -> None:
-        """Stage the raw snapshot, unless the table has been started already."""
-        staged = as_first_version(stage_encounters(encounters))
-        self._table.replace(SNAPSHOT, staged.withColumn("is_cancelled", F.lit(False)))
+        """Take in the staged snapshot, unless the table has been started already."""
+        staged = as_first_version(encounters)
+        self.table.replace(SNAPSHOT, staged.withColumn("is_cancelled", F.lit(False)))
 
     def merge(self, label: str, updates: DataFrame) -> None:
         """Apply one delivery of raw updates."""
-        newer = newer_updates(updates, self._table.read(), "encounter_id")
-        self._table.upsert(label, parse_admissions(newer))
+        newer = newer_updates(updates, self.table.read(), "encounter_id")
+        self.table.upsert(label, parse_admissions(newer))
 
     def read(self) -> DataFrame:
         """The stays that are not cancelled."""
-        return self._table.read().where("NOT is_cancelled").select(*STAGED_ENCOUNTERS.names)
+        return self.table.read().where("NOT is_cancelled").select(*STAGED_ENCOUNTERS.names)
 
 
 class StagedClaims:
@@ -88,7 +107,7 @@ class StagedClaims:
         self.table = VersionedTable(spark, path, schema, ["claim_id"])
 
     def start_from(self, claims: DataFrame) -> None:
-        """Stage the raw snapshot, unless the table has been started already."""
+        """Take in the snapshot, unless the table has been started already."""
         self.table.replace(SNAPSHOT, as_first_version(claims))
 
     def merge(self, label: str, updates: DataFrame) -> None:

@@ -3,14 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caremarts.incremental.merges import SNAPSHOT, VERSION, VERSION_FIELDS, newer_updates
+from caremarts.incremental.merges import (
+    SNAPSHOT,
+    VERSION,
+    VERSION_FIELDS,
+    as_first_version,
+    newer_updates,
+    split_deliveries,
+)
 from caremarts.marts.readmissions import STAY_DATES, readmission_risk
 from caremarts.operators.joins import lookup
+from caremarts.operators.pruning import key_ranges
 from caremarts.operators.rows import row_changes
 from caremarts.schemas import BOOLEAN, READMISSION_RISK, table_schema
 from caremarts.sources.scratch import ScratchTable
 from caremarts.sources.versioned import VersionedTable
-from caremarts.staging.cleaning import parse_admissions, parse_discharges
+from caremarts.staging.cleaning import parse_dates
 
 _DAY = ["patient_id", "admission_date"]
 
@@ -18,50 +26,70 @@ _DAY = ["patient_id", "admission_date"]
 class ReadmissionMart:
     """A stored readmission mart that always equals a full rebuild.
 
-    The mart holds each stay's patient and dates, so it can be revised without the stays table.
+    The mart is sorted by patient, so a revision reads only around the patients that it concerns.
+    The latest version of each stay is kept by its id, to tell which patient a correction leaves.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         keys = ["encounter_id"]
-        self._mart = VersionedTable(spark, f"{folder}/mart", READMISSION_RISK, keys)
+        self._mart = VersionedTable(
+            spark, f"{folder}/mart", READMISSION_RISK, keys, cluster_by="patient_id"
+        )
         stay_fields = [READMISSION_RISK[name] for name in STAY_DATES]
-        applied = table_schema(*stay_fields, *VERSION_FIELDS, is_cancelled=BOOLEAN)
-        self._applied = VersionedTable(spark, f"{folder}/applied_updates", applied, keys)
+        versions = table_schema(*stay_fields, *VERSION_FIELDS, is_cancelled=BOOLEAN)
+        self._stays = VersionedTable(
+            spark, f"{folder}/stays", versions, keys, cluster_by="encounter_id"
+        )
 
     def start_from(self, stays: DataFrame) -> None:
-        """Build the mart from a snapshot, unless it has been started already."""
+        """Build the mart from a snapshot, for later merges, unless it has been started already."""
+        versions = as_first_version(stays).withColumn("is_cancelled", F.lit(False))
+        self._stays.replace(SNAPSHOT, versions)
         if self._mart.is_new():
-            self._mart.replace(SNAPSHOT, readmission_risk(stays))
+            self._mart.replace(SNAPSHOT, readmission_risk(self._stays.read()))
 
     def add_stays(self, label: str, stays: DataFrame) -> None:
-        """Take in a batch of stays, which may be late or known already."""
+        """Take in a batch of stays, which may be late or known already, in place of any merges."""
         if self._mart.is_new():
             self._mart.replace(label, readmission_risk(stays))
-        else:
+        elif not self._mart.has(label):
             self._revise(label, touched=stays, standing=stays)
 
     def merge(self, label: str, updates: DataFrame) -> DataFrame:
         """Apply one delivery of raw stay updates, and return the mart rows that it changed."""
-        needed = updates.select(*STAY_DATES, *VERSION, "is_cancelled")
-        parsed = parse_discharges(parse_admissions(needed))
-        self._applied.upsert(label, newer_updates(parsed, self._applied.read(), "encounter_id"))
-        for due in self._applied.upserts_missing_from(self._mart):
-            newer = self._applied.changes(due)
-            self._revise(due, touched=newer, standing=newer.where("NOT is_cancelled"))
+        if not self._stays.has(label):
+            parsed = parse_dates(updates.select(*STAY_DATES, *VERSION, "is_cancelled"))
+            self._stays.upsert(label, newer_updates(parsed, self._stays.read(), "encounter_id"))
+        for due in self._stays.upserts_missing_from(self._mart):
+            newer = self._stays.changes(due)
+            nearby = self._stays.read(before=due).where(key_ranges(newer, "encounter_id"))
+            # A corrected stay affects the place that it leaves as well as the one that it moves to.
+            touched = nearby.join(newer, "encounter_id", "left_semi").unionByName(newer, True)
+            self._revise(due, touched, standing=newer.where("NOT is_cancelled"))
         return self._mart.changes(label)
 
+    def merge_feed(self, updates: DataFrame) -> DataFrame:
+        """Apply what is new in a feed, and return the rows that it changed.
+
+        If nothing is new, those are the rows that the feed's last delivery changed.
+        """
+        deliveries = split_deliveries(updates, 1, self._stays.labels())
+        due = [label for label in deliveries if not self._mart.has(label)] or list(deliveries)[-1:]
+        changes = [self.merge(label, deliveries[label]) for label in due]
+        if len(changes) == 1:
+            return changes[0]
+        first = min(due, key=self._mart.labels().index)
+        return row_changes(self._mart.read(before=first), self.read(), ["encounter_id"])
+
     def read(self) -> DataFrame:
         """The mart as it stands."""
         return self._mart.read()
 
     def _revise(self, label: str, touched: DataFrame, standing: DataFrame) -> None:
-        """Replace the ``touched`` stays with the ``standing`` ones and store what differs."""
-        if self._mart.has(label):
-            return
-        mart, touched_ids = self.read(), touched.select("encounter_id")
-        # A corrected stay affects the place that it leaves as well as the one that it moves to.
-        vacated = mart.join(touched_ids, "encounter_id", "left_semi")
-        places = ScratchTable(vacated.select(*_DAY).union(standing.select(*_DAY)))
+        """Replace all versions of the ``touched`` stays by the ``standing`` ones; store changes."""
+        places = ScratchTable(touched.select("encounter_id", *_DAY))
+        touched_ids = places.rows.select("encounter_id")
+        mart = self.read().where(key_ranges(places.rows, "patient_id"))
         days = ScratchTable(_days_around(mart, places.rows))
         before = ScratchTable(lookup(mart, days.rows, _DAY, "left_semi"))
 

@@ -1,2 +1 @@
-SELECT claims.*, main_code AS icd10_code, main_description AS description
-FROM claims LEFT JOIN main_codes USING (encounter_id)
+SELECT * EXCLUDE (diagnosis_id) FROM cost_mart_detail

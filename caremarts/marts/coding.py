@@ -9,11 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caremarts.operators.joins import lookup
+from caremarts.operators.joins import lookup, tiled_join
 from caremarts.operators.rows import grouped_sums
+from caremarts.sources.scratch import materialize
 
 DIAGNOSIS = ["icd10_code", "description"]
 
+# A stay with more primary diagnoses is summed up ahead of a join. This affects speed only.
+_MANY_CODINGS = 16
+
 
 def primary_diagnoses(diagnoses: DataFrame) -> DataFrame:
     """The diagnoses flagged as primary, whether by a boolean or by exactly the text ``true``."""
@@ -43,40 +47,69 @@ def claims_with_main_code(claims: DataFrame, diagnoses: DataFrame) -> DataFrame:
     return lookup(claims, main_codes(diagnoses), ["encounter_id"])
 
 
-def primary_codings(diagnoses: DataFrame, one_primary: bool = False) -> DataFrame:
-    """The distinct primary diagnoses of each stay, with the number of ``codings`` that gave them.
+def stays_with_diagnosis(
+    stays: DataFrame, diagnoses: DataFrame, one_primary: bool = False
+) -> DataFrame:
+    """Repeat each stay for every primary diagnosis; keep an uncoded one with nulls.
 
-    With ``one_primary``, a stay has its main diagnosis only, and has it once.
+    With ``one_primary``, each keeps a single row and gets its main diagnosis.
     """
-    if one_primary:
-        return main_diagnoses(diagnoses).withColumn("codings", F.lit(1))
-    codings = F.count("*").alias("codings")
-    return primary_diagnoses(diagnoses).groupBy("encounter_id", *DIAGNOSIS).agg(codings)
+    chosen = main_diagnoses(diagnoses) if one_primary else primary_diagnoses(diagnoses)
+    return lookup(stays, chosen.select("encounter_id", *DIAGNOSIS), ["encounter_id"])
 
 
-def with_primary_diagnoses(
-    facts: DataFrame, diagnoses: DataFrame, one_primary: bool = False
+def claims_with_diagnosis(
+    claims: DataFrame, diagnoses: DataFrame, one_primary: bool = False
 ) -> DataFrame:
-    """Repeat each stay or claim for every primary diagnosis; keep an uncoded one with nulls.
+    """The rows that the cost mart sums: each claim under every primary diagnosis of its stay.
 
-    With ``one_primary``, each keeps a single row and gets its main diagnosis.
+    With ``one_primary``, each claim keeps a single row and gets its main diagnosis.
     """
-    chosen = main_diagnoses(diagnoses) if one_primary else primary_diagnoses(diagnoses)
-    return lookup(facts, chosen.select("encounter_id", *DIAGNOSIS), ["encounter_id"])
+    if one_primary:
+        return lookup(claims, main_diagnoses(diagnoses), ["encounter_id"])
+    return cost_mart_detail(claims, diagnoses).drop("diagnosis_id")
 
 
-def sum_by_diagnosis(
-    facts: DataFrame, codings: DataFrame, by: str, measures: Sequence[str]
-) -> DataFrame:
-    """Sum measures per diagnosis and ``by``, counting a fact once for each coding of its stay.
+def cost_mart_detail(claims: DataFrame, diagnoses: DataFrame) -> DataFrame:
+    """One row per claim and primary ``diagnosis_id`` of its stay, which is null if there is none.
+
+    The pairs of a stay that is both billed and coded very often are made by many tasks.
+    """
+    primary = primary_diagnoses(diagnoses).select("encounter_id", "diagnosis_id", *DIAGNOSIS)
+    pairs = tiled_join(claims, primary, ["encounter_id"], ("claim_id", "diagnosis_id"), "left")
+    return pairs.select("claim_id", "diagnosis_id", *claims.drop("claim_id").columns, *DIAGNOSIS)
 
-    ``facts`` has one row per stay and value of ``by``. As both sides are summed up beforehand, a
-    stay that was billed and coded n times is multiplied out rather than joined into n * n rows.
+
+class PrimaryCodings:
+    """The primary diagnoses of the stays, prepared once for any number of sums by diagnosis.
+
+    With ``one_primary``, a stay has its main diagnosis only, and has it once.
     """
-    weight = F.coalesce("codings", F.lit(1))
-    coded = facts.join(codings, "encounter_id", "left")
-    weighted = coded.withColumns({name: F.col(name) * weight for name in measures})
-    return grouped_sums(weighted, [*DIAGNOSIS, by], measures)
+
+    def __init__(self, diagnoses: DataFrame, one_primary: bool = False):
+        chosen = main_diagnoses(diagnoses) if one_primary else primary_diagnoses(diagnoses)
+        often = chosen.groupBy("encounter_id").count().where(F.col("count") > _MANY_CODINGS)
+        self._much_coded = materialize(often) if not one_primary and often.count() else None
+        codings = chosen.withColumn("codings", F.lit(1))
+        self._rows = self._condensed(codings, DIAGNOSIS, ["codings"])
+
+    def sum_by(self, facts: DataFrame, by: str, measures: Sequence[str]) -> DataFrame:
+        """Sum measures per diagnosis and ``by``, counting a fact once per coding of its stay."""
+        weight = F.coalesce("codings", F.lit(1))
+        coded = self._condensed(facts, [by], measures).join(self._rows, "encounter_id", "left")
+        weighted = coded.withColumns({name: F.col(name) * weight for name in measures})
+        return grouped_sums(weighted, [*DIAGNOSIS, by], measures)
+
+    def _condensed(self, rows: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
+        """Sum up the rows of much-coded stays, which are then multiplied instead of joined out.
+
+        All other rows go straight to the join, and so are shuffled once.
+        """
+        rows = rows.select("encounter_id", *by, *measures)
+        if self._much_coded is None:
+            return rows
+        few, many = (rows.join(self._much_coded, "encounter_id", how) for how in ("anti", "semi"))
+        return few.unionByName(grouped_sums(many, ["encounter_id", *by], measures))
 
 
 def patient_codes(stays: DataFrame, diagnoses: DataFrame) -> DataFrame:

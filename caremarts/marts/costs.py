@@ -1,23 +1,14 @@
 """Claim totals by primary diagnosis and payer."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caremarts.functions.money import CLAIM_TOTALS
-from caremarts.marts.coding import DIAGNOSIS, primary_codings, sum_by_diagnosis
-from caremarts.operators.rows import grouped_sums
+from caremarts.marts.coding import DIAGNOSIS, PrimaryCodings
 
 COST_KEYS = [*DIAGNOSIS, "insurance_provider"]
 
 
-def sum_claims(claims: DataFrame, codings: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Sum columns of claims per diagnosis and payer, exactly."""
-    per_stay = grouped_sums(claims, ["encounter_id", "insurance_provider"], measures)
-    return sum_by_diagnosis(per_stay, codings, "insurance_provider", measures)
-
-
 def _totals() -> list[Column]:
     return [F.col(amount).cast("double").alias(name) for amount, name in CLAIM_TOTALS.items()]
 
@@ -31,13 +22,18 @@ def claims_cost_summary(
     unless ``one_primary`` is set. Uncoded claims form a group with a null diagnosis, and a total
     without any amount, as when all claims are pending, is null.
     """
-    sums = sum_claims(claims, primary_codings(diagnoses, one_primary), list(CLAIM_TOTALS))
+    return cost_totals(claims, PrimaryCodings(diagnoses, one_primary))
+
+
+def cost_totals(claims: DataFrame, codings: PrimaryCodings) -> DataFrame:
+    """:func:`claims_cost_summary` from codings that other marts use as well."""
+    sums = codings.sum_by(claims, "insurance_provider", list(CLAIM_TOTALS))
     return sums.select(*COST_KEYS, *_totals())
 
 
 def claims_cost_one_primary(claims: DataFrame, diagnoses: DataFrame) -> DataFrame:
     """Claim counts and totals by main diagnosis and payer, which add up to those of ``claims``."""
     counted = claims.withColumn("claim_count", F.lit(1))
-    codings = primary_codings(diagnoses, one_primary=True)
-    sums = sum_claims(counted, codings, ["claim_count", *CLAIM_TOTALS])
+    codings = PrimaryCodings(diagnoses, one_primary=True)
+    sums = codings.sum_by(counted, "insurance_provider", ["claim_count", *CLAIM_TOTALS])
     return sums.select(*COST_KEYS, "claim_count", *_totals())

@@ -22,11 +22,15 @@ def _store(name: str, mart: DataFrame, output_dir: str | None, **metrics: Column
 
 
 def readmission_risk(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    days: int = 30,
+    min_gap: int | None = None,
 ) -> DataFrame:
     """Store every stay with the patient's previous discharge, the gap and a 30-day flag."""
-    mart = readmissions.readmission_risk(RawTables(spark, data_dir).stays())
-    return _store("readmission_risk", mart, output_dir, flagged=F.count_if("is_30_day_readmission"))
+    mart = readmissions.readmission_risk(RawTables(spark, data_dir).stays(), days, min_gap)
+    return _store("readmission_risk", mart, output_dir, flagged=F.count_if(mart.columns[-1]))
 
 
 def readmission_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,24 +55,37 @@ def primary_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     return coding.primary_diagnoses(RawTables(spark, data_dir)["diagnoses"])
 
 
-def claims_with_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each claim once, with the main diagnosis of its stay."""
+def claims_with_diagnosis(
+    spark: SparkSession, data_dir: str, one_primary: bool = False
+) -> DataFrame:
+    """List each claim under each primary diagnosis of its stay, as the cost mart sees it."""
+    raw = RawTables(spark, data_dir)
+    return coding.claims_with_diagnosis(raw["claims"], raw["diagnoses"], one_primary)
+
+
+def cost_mart_detail(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the pairs of claim and diagnosis behind the cost mart, to drill into any cell of it."""
     raw = RawTables(spark, data_dir)
-    return coding.with_primary_diagnoses(raw["claims"], raw["diagnoses"], one_primary=True)
+    detail = coding.cost_mart_detail(raw["claims"], raw["diagnoses"])
+    return _store("cost_mart_detail", detail, output_dir)
 
 
-def encounters_with_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+def encounters_with_diagnosis(
+    spark: SparkSession, data_dir: str, one_primary: bool = False
+) -> DataFrame:
     """List each stay under each of its primary diagnoses, as the length-of-stay mart sees it."""
     raw = RawTables(spark, data_dir)
-    return coding.with_primary_diagnoses(raw.stays(), raw["diagnoses"])
+    return coding.stays_with_diagnosis(raw.stays(), raw["diagnoses"], one_primary)
 
 
 def claims_cost_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, one_primary: bool = False
 ) -> DataFrame:
     """Store billed, allowed and paid totals by primary diagnosis and payer."""
     raw = RawTables(spark, data_dir)
-    mart = costs.claims_cost_summary(raw["claims"], raw["diagnoses"])
+    mart = costs.claims_cost_summary(raw["claims"], raw["diagnoses"], one_primary)
     return _store("claims_cost_summary", mart, output_dir)
 
 
@@ -79,11 +96,11 @@ def claims_cost_one_primary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def los_by_diagnosis(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, one_primary: bool = False
 ) -> DataFrame:
     """Store the mean days in hospital by primary diagnosis and admission type."""
     raw = RawTables(spark, data_dir)
-    mart = lengths.los_by_diagnosis(raw.stays(), raw["diagnoses"])
+    mart = lengths.los_by_diagnosis(raw.stays(), raw["diagnoses"], one_primary)
     return _store("los_by_diagnosis", mart, output_dir)
 
 

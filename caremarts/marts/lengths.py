@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caremarts.functions.dates import length_of_stay
-from caremarts.marts.coding import DIAGNOSIS, primary_codings, sum_by_diagnosis
+from caremarts.marts.coding import DIAGNOSIS, PrimaryCodings
 
 
 def with_length(stays: DataFrame) -> DataFrame:
@@ -19,10 +19,14 @@ def los_by_diagnosis(
 
     A stay counts under every primary diagnosis that it has, unless ``one_primary`` is set.
     """
+    return mean_lengths(stays, PrimaryCodings(diagnoses, one_primary))
+
+
+def mean_lengths(stays: DataFrame, codings: PrimaryCodings) -> DataFrame:
+    """:func:`los_by_diagnosis` from codings that other marts use as well."""
     measured = with_length(stays).select(
         "encounter_id", "admission_type", "days", F.lit(1).alias("stays")
     )
-    codings = primary_codings(diagnoses, one_primary)
-    sums = sum_by_diagnosis(measured, codings, "admission_type", ["days", "stays"])
+    sums = codings.sum_by(measured, "admission_type", ["days", "stays"])
     mean = F.round(F.col("days") / F.col("stays"), 1)
     return sums.select(*DIAGNOSIS, "admission_type", mean.alias("avg_length_of_stay_days"))

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from caremarts.plans.refresh import MART_INPUTS, run_curated, run_staging
+from caremarts.plans.updates import control_totals, run_updates
 from caremarts.raw import RawTables
 from caremarts.schemas import BIGINT, TEXT, table_schema
 from caremarts.sources.literals import literal_table
 from caremarts.sources.scratch import output_folder
-from caremarts.sources.zones import Zone
+from caremarts.sources.zones import Zone, zones_in
 
 
 def raw_to_staging(
@@ -28,9 +29,19 @@ def staging_to_curated(
 ) -> DataFrame:
     """Stage what the three marts need, refresh them from there and report their row counts."""
     raw = RawTables(spark, data_dir)
-    folder = output_folder(spark, output_dir)
-    staging = Zone.private(spark, f"{folder}/staging")
-    curated = Zone.private(spark, f"{folder}/curated")
+    staging, curated = zones_in(spark, output_folder(spark, output_dir))
     run_staging({name: raw[name] for name in MART_INPUTS}, staging)
-    counts = run_curated(staging, curated)
+    counts = run_curated(staging.database, curated)
     return literal_table(spark, counts.items(), table_schema(metric=TEXT, row_count=BIGINT))
+
+
+def refresh_with_updates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Stage the snapshot, apply the late feeds, curate, and report totals per primary code."""
+    raw = RawTables(spark, data_dir)
+    staging, curated = zones_in(spark, output_folder(spark, output_dir))
+    run_staging(raw.snapshot(), staging)
+    run_updates(raw, staging)
+    run_curated(staging.database, curated)
+    return control_totals(staging, curated)

@@ -5,17 +5,19 @@ tables. The tables of a job do not depend on each other and are written side by
 """
 
 import logging
+import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from caremarts.marts.costs import claims_cost_summary
-from caremarts.marts.lengths import los_by_diagnosis
+from caremarts.marts.coding import PrimaryCodings
+from caremarts.marts.costs import cost_totals
+from caremarts.marts.lengths import mean_lengths
 from caremarts.marts.readmissions import readmission_risk
 from caremarts.operators.rows import conform
 from caremarts.quality.profiles import row_counts
@@ -23,7 +25,7 @@ from caremarts.raw import RawTables
 from caremarts.schemas import CSV_TABLES, SNAPSHOT_TABLES, STAGED_TABLES
 from caremarts.sources.csv import scan_csv
 from caremarts.sources.files import read_note, write_note
-from caremarts.sources.zones import Zone, scan_table
+from caremarts.sources.zones import Zone, require_finished, scan_table
 from caremarts.staging.cleaning import parse_discharges, stage_encounters, stage_patients
 
 _log = logging.getLogger(__name__)
@@ -31,9 +33,6 @@ _log = logging.getLogger(__name__)
 RAW_FORMATS = ("parquet", "csv", "catalog")
 MART_INPUTS = ("encounters", "claims", "diagnoses")
 
-# Names the run that filled the staging zone. It is empty while the zone is being replaced.
-_STAGED_BY = "_STAGED_BY"
-
 
 class StagedCounts(NamedTuple):
     """Rows read and rows written for one staged table."""
@@ -56,43 +55,61 @@ def read_raw(spark: SparkSession, source: str, raw_format: str) -> dict[str, Dat
     if raw_format == "catalog":
         return {name: scan_table(spark, source, name) for name in SNAPSHOT_TABLES}
     if raw_format == "csv":
-        return {
-            name: scan_csv(spark, f"{source}/{name}.csv", schema)
-            for name, schema in CSV_TABLES.items()
-        }
+        reads = (partial(_read_csv, spark, source, name) for name in CSV_TABLES)
+        return _side_by_side(spark, *reads)
     raise ValueError(f"the raw format must be one of {RAW_FORMATS}, not {raw_format!r}")
 
 
+def _read_csv(spark: SparkSession, folder: str, name: str) -> dict[str, DataFrame]:
+    return {name: scan_csv(spark, f"{folder}/{name}.csv", CSV_TABLES[name])}
+
+
+def start_update_record(staging: Zone, name: str) -> None:
+    """Let later updates start from the staged table, which is about to be replaced."""
+    write_note(staging.spark, staging.path(f"_updates/{name}/_SNAPSHOT"), uuid.uuid4().hex)
+
+
+def updates_folder(staging: Zone, name: str) -> str:
+    """Where the updates to a staged table are recorded."""
+    snapshot = read_note(staging.spark, staging.path(f"_updates/{name}/_SNAPSHOT"))
+    return staging.path(f"_updates/{name}/{snapshot or 'first'}")
+
+
 def run_staging(
     raw: Mapping[str, DataFrame], staging: Zone, run_id: str | None = None
 ) -> dict[str, StagedCounts]:
     """Stage each of the ``raw`` tables. Patients and encounters are cleaned; others pass as is."""
-    cleaners = {"patients": stage_patients, "encounters": stage_encounters}
 
-    def stage(name: str) -> dict[str, StagedCounts]:
-        table = cleaners[name](raw[name]) if name in cleaners else raw[name]
+    def store(name: str, table: DataFrame) -> int:
+        start_update_record(staging, name)
         # A catalog may have guessed other types, such as doubles for amounts.
-        written = staging.replace(name, conform(table, STAGED_TABLES[name]))["rows"]
-        # Only encounters lose rows, so only they need a count of their own.
-        read = raw[name].count() if name == "encounters" else written
-        return {name: StagedCounts(read, written)}
-
-    write_note(staging.spark, staging.path(_STAGED_BY), "")
-    counts = _side_by_side(staging.spark, *(partial(stage, name) for name in raw))
-    application = staging.spark.sparkContext.applicationId
-    write_note(staging.spark, staging.path(_STAGED_BY), run_id or application)
+        return staging.replace(name, conform(table, STAGED_TABLES[name]))["rows"]
+
+    def stage(name: str) -> dict[str, StagedCounts]:
+        if name != "encounters":
+            written = store(name, stage_patients(raw[name]) if name == "patients" else raw[name])
+            return {name: StagedCounts(written, written)}
+        # Copies are counted after the shuffle, where a task that is run again counts just once.
+        sent = Observation()
+        counted = stage_encounters(raw[name], "copies").observe(sent, F.sum("copies").alias("rows"))
+        written = store(name, counted)
+        return {name: StagedCounts(sent.get["rows"] or 0, written)}
+
+    with staging.writing(run_id or staging.spark.sparkContext.applicationId, *raw):
+        counts = _side_by_side(staging.spark, *(partial(stage, name) for name in raw))
     _log.info("staged into %s: %s", staging.location, counts)
     return counts
 
 
-def run_curated(staging: Zone, curated: Zone) -> dict[str, int]:
-    """Replace the three marts. Returns the row counts of inputs, marts and flagged stays."""
-    if read_note(staging.spark, staging.path(_STAGED_BY)) == "":
-        raise RuntimeError(f"the last refresh of {staging.location} has not finished")
-    inputs = {}
+def run_curated(staging_database: str, curated: Zone) -> dict[str, int]:
+    """Replace the three marts from a database of the catalog, which is only read.
+
+    Returns the row counts of inputs, marts and flagged stays.
+    """
+    spark = curated.spark
     for name in MART_INPUTS:
-        staging.register(name, STAGED_TABLES[name])
-        inputs[name] = staging.table(name)
+        require_finished(spark, staging_database, name)
+    inputs = {name: scan_table(spark, staging_database, name) for name in MART_INPUTS}
     stays = parse_discharges(inputs["encounters"])
 
     def count_inputs() -> dict[str, int]:
@@ -103,16 +120,18 @@ def run_curated(staging: Zone, curated: Zone) -> dict[str, int]:
         counts = curated.replace("readmission_risk", readmission_risk(stays), flagged=flagged)
         return {"readmission_risk": counts["rows"], "flagged_readmissions": counts["flagged"]}
 
-    def store_costs() -> dict[str, int]:
-        mart = claims_cost_summary(inputs["claims"], inputs["diagnoses"])
-        return {"claims_cost_summary": curated.replace("claims_cost_summary", mart)["rows"]}
+    def store(name: str, mart: DataFrame) -> dict[str, int]:
+        return {name: curated.replace(name, mart)["rows"]}
 
-    def store_lengths() -> dict[str, int]:
-        mart = los_by_diagnosis(stays, inputs["diagnoses"])
-        return {"los_by_diagnosis": curated.replace("los_by_diagnosis", mart)["rows"]}
+    def store_by_diagnosis() -> dict[str, int]:
+        codings = PrimaryCodings(inputs["diagnoses"])
+        return _side_by_side(
+            spark,
+            lambda: store("claims_cost_summary", cost_totals(inputs["claims"], codings)),
+            lambda: store("los_by_diagnosis", mean_lengths(stays, codings)),
+        )
 
-    tasks = count_inputs, store_readmissions, store_costs, store_lengths
-    counts = _side_by_side(curated.spark, *tasks)
+    counts = _side_by_side(spark, count_inputs, store_readmissions, store_by_diagnosis)
     _log.info("curated into %s: %s", curated.location, counts)
     return counts
 
@@ -125,6 +144,9 @@ def run_refresh(
     When restarted under the same ``run_id``, a run that had finished staging goes straight on to
     the marts. Without a ``run_id`` everything is done again.
     """
-    if not run_id or read_note(staging.spark, staging.path(_STAGED_BY)) != run_id:
+    if run_id and all(staging.edition(name) == run_id for name in STAGED_TABLES):
+        for name, schema in STAGED_TABLES.items():
+            staging.register(name, schema)
+    else:
         run_staging(read_raw(staging.spark, source, raw_format), staging, run_id)
-    return run_curated(staging, curated)
+    return run_curated(staging.database, curated)

@@ -1,47 +1,109 @@
-"""Headered UTF-8 CSV files that keep commas, quotes, backslashes, line breaks and spaces."""
+"""Headered UTF-8 CSV files that keep commas, quotes, backslashes, line breaks and spaces.
 
-from pyspark.sql import DataFrame, SparkSession
+Spark gives a whole file to one task if its records may span lines. Here files are read as lines,
+in splits. A line break lies inside a field exactly if an odd number of quotes precede it in its
+file, so a count per split tells which lines belong together. Only those lines are shuffled.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caremarts.sources.files import exists
+from caremarts.sources.scratch import ScratchTable, materialize
 
 _DIALECT = {
-    "header": True,
-    "encoding": "UTF-8",
     "escape": '"',
     "dateFormat": "yyyy-MM-dd",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
-
-# A file whose records may span lines is read by one task, so exports come in moderate files.
-ROWS_PER_FILE = 1_000_000
+# By default the parser would take a null character after a quote for an escape, and drop it.
+_PARSING = {**_DIALECT, "mode": "FAILFAST", "charToEscapeQuoteEscaping": '"'}
+_SPLIT, _LINE = ["file", "split"], ["file", "line_no"]
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace the folder at ``path``. Null and empty text are both written as an empty field."""
-    writer = df.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE)
+    writer = df.write.options(**_DIALECT, header=True, encoding="UTF-8", emptyValue="")
     writer.format("csv").save(path, mode="overwrite")
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a CSV file or folder, with empty fields as null.
+    """Read a CSV file or folder, with empty fields as null and without empty lines.
 
-    A missing input or a wrong first header is reported at once. Another header in a later file,
-    or a record that does not fit ``schema``, fails the read.
+    A missing input or a wrong header in any file is reported at once. A record that does not fit
+    ``schema`` fails the read, and so does a quote that is never closed.
     """
-    header = _first_line(spark, path)
-    if [name.strip('"\r') for name in header.split(",")] != schema.names:
-        raise ValueError(f"wrong header in {path}: expected {','.join(schema.names)}")
-    # Left to guess the line end, the parser would also rewrite line breaks inside fields.
-    line_end = "\r\n" if header.endswith("\r") else "\n"
-    reader = spark.read.options(**_DIALECT, multiLine=True, lineSep=line_end)
-    return reader.schema(schema).csv(path, enforceSchema=False, mode="FAILFAST")
-
-
-def _first_line(spark: SparkSession, path: str) -> str:
-    lines = spark.read.text(path, lineSep="\n") if exists(spark, path) else None
-    if lines is None or not lines.inputFiles():
+    text = spark.read.text(path, lineSep="\n") if exists(spark, path) else None
+    if text is None or not text.inputFiles():
         raise FileNotFoundError(f"missing CSV input: {path}")
-    first = lines.first()
-    return first.value.removeprefix("\N{BYTE ORDER MARK}") if first else ""
+    lines = text.selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS serial",
+        "value AS line",
+    )
+    header = F.translate("first_line", '"\r\N{BYTE ORDER MARK}', "")
+    is_wrong = (F.col("split") == 0) & (header != ",".join(schema.names))
+    splits = ScratchTable(
+        _sum_up_splits(lines).withColumn("is_wrong", is_wrong).drop("first_line"),
+        count=F.count("*"),
+        wrong_file=F.expr("min(if(is_wrong, file, NULL))"),
+        toggles=F.expr("sum(size(toggles))"),
+    )
+    if splits.metrics["wrong_file"] or not splits.metrics["count"]:
+        culprit = splits.metrics["wrong_file"] or path
+        raise ValueError(f"wrong header in {culprit}: expected {','.join(schema.names)}")
+
+    placed = _place_splits(splits.rows)
+    records = _number_lines(lines, placed).where("line_no > 0")
+    if splits.metrics["toggles"]:
+        records = _join_broken_records(records, materialize(_broken_lines(placed)))
+    whole = records.selectExpr("left(line, length(line) - int(endswith(line, '\\r'))) AS line")
+    parsed = F.from_csv("line", schema.toDDL(), _PARSING)
+    # As a generator's input, a record is parsed once and in full, whichever fields are used.
+    return whole.where("line != ''").select(F.inline(F.array(parsed)))
+
+
+def _sum_up_splits(lines: DataFrame) -> DataFrame:
+    """Per split, its lines and the ``toggles`` among them: those with an odd number of quotes."""
+    quotes = "octet_length(line) - octet_length(replace(line, '\"'))"
+    return lines.groupBy(*_SPLIT).agg(
+        F.min("serial").alias("first_serial"),
+        F.count("*").alias("lines"),
+        F.min_by("line", "serial").alias("first_line"),
+        F.expr(f"sort_array(collect_list(if(({quotes}) % 2 = 1, serial, NULL))) AS toggles"),
+    )
+
+
+def _place_splits(splits: DataFrame) -> DataFrame:
+    """Add the lines and toggles that the file has before each split."""
+    so_far = Window.partitionBy("file").orderBy("split")
+    counts = {"lines_before": F.col("lines"), "toggles_before": F.size("toggles")}
+    return splits.withColumns({name: F.sum(own).over(so_far) - own for name, own in counts.items()})
+
+
+def _number_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """Each line with its number in its file. The broadcast has one short row per input split."""
+    offsets = F.broadcast(splits.select(*_SPLIT, "first_serial", "lines", "lines_before"))
+    line_no = """CASE WHEN serial - first_serial BETWEEN 0 AND lines - 1
+        THEN serial - first_serial + lines_before
+        ELSE raise_error('the splits of ' || file || ' have changed while it was read') END"""
+    return lines.join(offsets, _SPLIT, "left").selectExpr("file", f"{line_no} AS line_no", "line")
+
+
+def _broken_lines(splits: DataFrame) -> DataFrame:
+    """The lines of each ``record`` that spans several: from one toggle to the next."""
+    toggles = splits.select("*", F.posexplode("toggles")).selectExpr(
+        "file", "(toggles_before + pos) DIV 2 AS record", "col - first_serial + lines_before AS at"
+    )
+    spanned = """CASE WHEN count(*) = 2 THEN sequence(min(at), max(at))
+        ELSE raise_error('a quote is never closed in ' || file) END"""
+    return toggles.groupBy("file", "record").agg(F.expr(f"explode({spanned}) AS line_no"))
+
+
+def _join_broken_records(lines: DataFrame, broken: DataFrame) -> DataFrame:
+    in_order = "array_join(sort_array(collect_list(struct(line_no, line))).line, '\\n') AS line"
+    joined = lines.join(broken, _LINE).groupBy("file", "record").agg(F.expr(in_order))
+    return lines.join(broken, _LINE, "left_anti").select("line").union(joined.select("line"))

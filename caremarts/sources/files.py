@@ -21,9 +21,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(resolved)
 
 
-def is_finished(spark: SparkSession, folder: str) -> bool:
-    """Whether Spark has completed a write to ``folder``."""
-    return exists(spark, f"{folder}/_SUCCESS")
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes in a folder."""
+    file_system, resolved = hadoop_path(spark, folder)
+    return file_system.getContentSummary(resolved).getLength()
 
 
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:

@@ -3,7 +3,8 @@
 Every write goes to a new, numbered Parquet folder, which counts only once Spark has marked it as
 finished. Every write also carries a label, and a label is accepted once, so a restarted job can
 simply go through its deliveries again. An upsert stores just the changed rows, and readers lay
-them over the last full version. Folders are never altered or removed.
+them over the last full version. Small folders are combined into new ones as they pile up, but no
+folder is ever altered or removed.
 """
 
 import uuid
@@ -17,10 +18,11 @@ from pyspark.sql.types import StructType
 
 from caremarts.operators.rows import append_batches, dedup_by_key
 from caremarts.schemas import TEXT, table_schema
-from caremarts.sources.files import finished_folders
+from caremarts.sources.files import finished_folders, size_of
 from caremarts.sources.literals import literal_table
 
 _FULL, _APPENDED, _CHANGED = "full", "appended", "changed"
+_COMBINED = "combined-since-"
 
 
 class _Version(NamedTuple):
@@ -33,12 +35,21 @@ class _Version(NamedTuple):
     def folder(self) -> str:
         return "-".join(self)
 
+    @property
+    def since(self) -> str:
+        """The number of the first write whose rows this folder stands for."""
+        if self.kind == _FULL:
+            return ""
+        is_combined = self.label.startswith(_COMBINED)
+        return self.label.removeprefix(_COMBINED).partition("-")[0] if is_combined else self.number
+
 
 class VersionedTable:
     """A stored table. Give ``keys`` to one that takes upserts, and none to one that takes appends.
 
     An object sees the table as it was opened, plus its own writes; only one may write at a time.
-    After ``max_change_sets`` upserts a new full version is written, which keeps reads cheap.
+    A read opens at most ``max_change_sets`` folders beside the oldest. Each is sorted by the column
+    ``cluster_by`` across its files, so that a filter on ranges of it skips most rows.
     """
 
     def __init__(
@@ -48,6 +59,7 @@ class VersionedTable:
         schema: StructType,
         keys: Sequence[str] = (),
         max_change_sets: int = 16,
+        cluster_by: str | None = None,
     ):
         self.path = path
         self._spark = spark
@@ -55,6 +67,7 @@ class VersionedTable:
         self._change_schema = table_schema(*schema, change_type=TEXT)
         self._keys = list(keys)
         self._max_change_sets = max_change_sets
+        self._cluster_by = cluster_by
         found = (_Version(*name.split("-", 3)) for name in finished_folders(spark, path))
         self._versions = {unquote(version.label): version for version in found}
 
@@ -78,14 +91,14 @@ class VersionedTable:
         """Add ``rows`` to the table."""
         if self._keys:
             raise ValueError("a table with keys takes upserts, not appends")
+        self._make_room(label)
         self._write(_APPENDED, label, rows.select(*self._schema.names))
 
     def upsert(self, label: str, changes: DataFrame) -> None:
         """Insert or replace rows, one per key. A ``change_type`` of ``delete`` removes the key."""
         if not self._keys:
             raise ValueError("a table needs keys to take upserts")
-        if sum(version.kind == _CHANGED for version in self._live()) >= self._max_change_sets:
-            self.replace(f"before-{label}", self.read())
+        self._make_room(label)
         if "change_type" not in changes.columns:
             changes = changes.withColumn("change_type", F.lit("upsert"))
         self._write(_CHANGED, label, changes.select(*self._change_schema.names))
@@ -97,19 +110,12 @@ class VersionedTable:
         """
         live = self._live(before)
         rows = self._scan([version for version in live if version.kind != _CHANGED], self._schema)
-        change_sets = [
-            self._scan([version], self._change_schema).withColumn("_order", F.lit(order))
-            for order, version in enumerate(live)
-            if version.kind == _CHANGED
-        ]
+        change_sets = [version for version in live if version.kind == _CHANGED]
         if not change_sets:
             return rows
-        changes = append_batches(*change_sets)
-        untouched = rows.join(changes, self._keys, "left_anti")
-        if len(change_sets) > 1:
-            changes = dedup_by_key(changes, self._keys, ["_order"])
-        current = changes.where("change_type != 'delete'").select(*self._schema.names)
-        return current.unionByName(untouched)
+        untouched = rows.join(self._scan(change_sets, self._change_schema), self._keys, "left_anti")
+        current = self._last_changes(change_sets).where("change_type != 'delete'")
+        return current.select(*self._schema.names).unionByName(untouched)
 
     def changes(self, label: str) -> DataFrame:
         """The rows of the upsert with this label, with their ``change_type``."""
@@ -123,16 +129,47 @@ class VersionedTable:
         return [
             label
             for label, version in self._versions.items()
-            if version.kind == _CHANGED and not derived.has(label)
+            if version.kind == _CHANGED and not (label.startswith(_COMBINED) or derived.has(label))
         ]
 
     def _live(self, before: str | None = None) -> list[_Version]:
-        """The last full version and everything after it, up to the write labelled ``before``."""
-        versions = list(self._versions.values())
-        if before is not None:
-            versions = versions[: versions.index(self._versions[before])]
-        full = [index for index, version in enumerate(versions) if version.kind == _FULL]
-        return versions[max(full, default=0) :]
+        """The folders that no later one stands for, up to the write labelled ``before``."""
+        live = []
+        for label, version in self._versions.items():
+            if label == before:
+                break
+            live = [*(older for older in live if older.since < version.since), version]
+        return live
+
+    def _last_changes(self, change_sets: Sequence[_Version]) -> DataFrame:
+        if len(change_sets) == 1:
+            return self._scan(change_sets, self._change_schema)
+        numbered = (
+            self._scan([version], self._change_schema).withColumn("_order", F.lit(order))
+            for order, version in enumerate(change_sets)
+        )
+        return dedup_by_key(append_batches(*numbered), self._keys, ["_order"]).drop("_order")
+
+    def _make_room(self, label: str) -> None:
+        """Combine the newest folders if there are too many for another write.
+
+        An older folder joins in only while it is at most twice their size. A row is thus rewritten
+        a logarithmic number of times, and a large table not for the sake of small deliveries.
+        """
+        live = self._live()
+        if len(live) <= self._max_change_sets or self.has(label):
+            return
+        sizes = [size_of(self._spark, f"{self.path}/{version.folder}") for version in live]
+        first = len(live) - 2
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        combined = f"{_COMBINED}{live[first].since}-before-{label}"
+        if not first:
+            self.replace(combined, self.read())
+        elif self._keys:
+            self._write(_CHANGED, combined, self._last_changes(live[first:]))
+        else:
+            self._write(_APPENDED, combined, self._scan(live[first:], self._schema))
 
     def _scan(self, versions: Sequence[_Version], schema: StructType) -> DataFrame:
         if not versions:
@@ -145,6 +182,9 @@ class VersionedTable:
             return
         number = max((int(version.number) for version in self._versions.values()), default=0) + 1
         version = _Version(f"{number:09d}", kind, uuid.uuid4().hex[:8], quote(label, safe=""))
+        if self._cluster_by:
+            # The keys let the rows of one crowded value be divided among files.
+            rows = rows.orderBy(*dict.fromkeys([self._cluster_by, *self._keys]))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.path}/{version.folder}")
         self._versions[label] = version

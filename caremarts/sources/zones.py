@@ -1,6 +1,8 @@
 """Zones: folders of Parquet tables that the catalog knows by name."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any, Self
 
@@ -8,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from caremarts.sources.files import exists, qualified
+from caremarts.sources.files import exists, qualified, read_note, write_note
 from caremarts.sources.parquet import write_parquet
 
 
@@ -21,10 +23,24 @@ def _sql_name(*parts: str) -> str:
 
 
 def scan_table(spark: SparkSession, database: str, table: str) -> DataFrame:
-    """Read a whole table of the catalog."""
+    """Read a whole table of the catalog, from the files that it has now."""
+    spark.catalog.refreshTable(_sql_name(database, table))
     return spark.table(_sql_name(database, table))
 
 
+def _stored_at(spark: SparkSession, database: str, table: str) -> str | None:
+    """The folder of a table of the catalog; none for a view."""
+    facts = spark.sql(f"DESCRIBE TABLE EXTENDED {_sql_name(database, table)}").collect()
+    return next((fact.data_type for fact in reversed(facts) if fact.col_name == "Location"), None)
+
+
+def require_finished(spark: SparkSession, database: str, table: str) -> None:
+    """Refuse a table of the catalog that lies in a zone, if a write to it has not finished."""
+    location, _, name = (_stored_at(spark, database, table) or "").rpartition("/")
+    if location and Zone(spark, location, database).edition(name) == "":
+        raise RuntimeError(f"the last refresh of {database}.{table} has not finished")
+
+
 @dataclass(frozen=True)
 class Zone:
     """Tables stored at ``<location>/<name>`` and readable as ``<database>.<name>``."""
@@ -46,12 +62,33 @@ class Zone:
         """Read a registered table by its name."""
         return scan_table(self.spark, self.database, name)
 
+    def edition(self, name: str) -> str | None:
+        """The name of a table's last write: empty if that did not finish, none if there is none."""
+        return read_note(self.spark, self.path(f"_editions/{name}"))
+
+    @contextmanager
+    def writing(self, edition: str, *names: str) -> Iterator[None]:
+        """Mark tables as unfinished until the block has ended well, and then with ``edition``."""
+        notes = [self.path(f"_editions/{name}") for name in names]
+        for note in notes:
+            write_note(self.spark, note, "")
+        yield
+        for note in notes:
+            write_note(self.spark, note, edition)
+
     def replace(self, name: str, df: DataFrame, **metrics: Column) -> dict[str, Any]:
         """Write and register a table. Returns its count as ``rows``, and any other metrics."""
         observed = write_parquet(df, self.path(name), rows=F.count("*"), **metrics)
         self.register(name, df.schema)
         return observed
 
+    def attach(self, name: str, schema: StructType) -> None:
+        """Register a stored table that the catalog lacks. One that it has is never pointed away."""
+        if not self.spark.catalog.tableExists(_sql_name(self.database, name)):
+            self.register(name, schema)
+        elif _stored_at(self.spark, self.database, name) != qualified(self.spark, self.path(name)):
+            raise ValueError(f"{self.database}.{name} is registered, but not at {self.path(name)}")
+
     def register(self, name: str, schema: StructType) -> None:
         """Point the catalog at a stored table. The table is external: it does not own its files."""
         if not exists(self.spark, self.path(name)):
@@ -67,3 +104,8 @@ class Zone:
         else:
             columns = schema.toNullable().toDDL()
             self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION {folder}")
+
+
+def zones_in(spark: SparkSession, folder: str) -> tuple[Zone, Zone]:
+    """The staging and the curated zone that the jobs share under one output folder."""
+    return Zone.private(spark, f"{folder}/staging"), Zone.private(spark, f"{folder}/curated")

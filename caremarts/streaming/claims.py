@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from caremarts.incremental.costs import CostTotals
 from caremarts.incremental.merges import VERSION
 from caremarts.operators.joins import lookup, restrict
+from caremarts.operators.pruning import key_ranges
 from caremarts.operators.rows import dedup_by_key, row_changes
 from caremarts.schemas import (
     AMOUNT,
@@ -47,9 +48,10 @@ _PENDING_CLAIMS = table_schema(
 def cost_summary(claims: DataFrame, diagnoses: DataFrame, folder: str) -> LiveTable:
     """The cost mart, to which each batch of the ``claims`` stream is added. Diagnoses are fixed."""
     spark = claims.sparkSession
-    totals = CostTotals(spark, f"{folder}/totals", diagnoses)
+    totals = CostTotals(spark, f"{folder}/totals")
     amounts = claims.drop("claim_id", "patient_id", "claim_status")
-    return LiveTable(spark, folder, for_each_batch(amounts, totals.post), totals.read)
+    writer = for_each_batch(amounts, lambda label, rows: totals.add(label, rows, diagnoses))
+    return LiveTable(spark, folder, writer, totals.read)
 
 
 def claim_stay_matches(claims: DataFrame, encounters: DataFrame, folder: str) -> LiveTable:
@@ -59,15 +61,20 @@ def claim_stay_matches(claims: DataFrame, encounters: DataFrame, folder: str) ->
     all claims of a stay to one task. Here a claim is kept only while it waits for its stay.
     """
     spark = claims.sparkSession
-    stays = VersionedTable(spark, f"{folder}/known_stays", _KNOWN_STAYS)
+    stays = VersionedTable(spark, f"{folder}/known_stays", _KNOWN_STAYS, cluster_by="encounter_id")
     waiting = VersionedTable(spark, f"{folder}/waiting_claims", _WAITING_CLAIMS)
     matches = VersionedTable(spark, f"{folder}/matches", _MATCHES)
 
     def apply(label: str, arrivals: DataFrame) -> None:
-        stays.append(label, drop_resent(arrivals.where("claim_id IS NULL")))
+        new_stays = arrivals.where("claim_id IS NULL").select(*_KNOWN_STAYS.names)
         new_claims = arrivals.where("claim_id IS NOT NULL").select(*_WAITING_CLAIMS.names)
+        # A waiting claim can only meet a new stay, so just the new claims search the known ones.
+        offered = new_stays
+        if not stays.is_new():
+            offered = offered.union(stays.read().where(key_ranges(new_claims, "encounter_id")))
+        stays.append(label, drop_resent(new_stays))
         due = new_claims.unionByName(waiting.read())
-        wanted = drop_resent(restrict(stays.read(), due, "encounter_id"))
+        wanted = drop_resent(restrict(offered, due, "encounter_id"))
         joined = lookup(due, wanted, ["encounter_id"]).withColumn(
             "same_patient", F.col("patient_id") == F.col("stay_patient_id")
         )

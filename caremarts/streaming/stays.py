@@ -9,10 +9,11 @@ from caremarts.incremental.readmissions import ReadmissionMart
 from caremarts.marts.facts import with_provider
 from caremarts.marts.readmissions import STAY_DATES
 from caremarts.operators.joins import restrict
+from caremarts.operators.pruning import key_ranges
 from caremarts.operators.rows import dedup_by_key
 from caremarts.schemas import BIGINT, STAGED_ENCOUNTERS, TEXT, table_schema
 from caremarts.sources.versioned import VersionedTable
-from caremarts.staging.cleaning import drop_resent, parse_admissions, parse_discharges
+from caremarts.staging.cleaning import drop_resent, parse_admissions, parse_dates
 from caremarts.streaming.live import LiveTable, for_each_batch
 
 _OPEN_STAYS = table_schema(encounter_id=BIGINT, admission_type=TEXT, attending_provider_id=TEXT)
@@ -25,14 +26,14 @@ def staged_encounters(encounters: DataFrame, folder: str) -> LiveTable:
     The table's own id column is the memory of what has been seen, so no state is kept twice.
     """
     spark = encounters.sparkSession
-    table = VersionedTable(spark, f"{folder}/staged", STAGED_ENCOUNTERS)
+    table = VersionedTable(spark, f"{folder}/staged", STAGED_ENCOUNTERS, cluster_by="encounter_id")
 
     def append_new(label: str, arrivals: DataFrame) -> None:
-        # Ids roughly follow time, so their range lets the scan skip most of the older files.
-        limits = [arrivals.agg(limit("encounter_id")).scalar() for limit in (F.min, F.max)]
-        in_range = table.read().where(F.col("encounter_id").between(*limits))
-        known = restrict(in_range, arrivals, "encounter_id")
-        table.append(label, drop_resent(arrivals).join(known, "encounter_id", "left_anti"))
+        stays = drop_resent(arrivals)
+        if not table.is_new():
+            nearby = table.read().where(key_ranges(arrivals, "encounter_id"))
+            stays = stays.join(restrict(nearby, arrivals, "encounter_id"), "encounter_id", "anti")
+        table.append(label, stays)
 
     writer = for_each_batch(parse_admissions(encounters), append_new)
     return LiveTable(spark, folder, writer, table.read)
@@ -42,7 +43,7 @@ def readmission_risk(encounters: DataFrame, folder: str) -> LiveTable:
     """The readmission mart. A stay that arrives late also revises the stay that follows it."""
     spark = encounters.sparkSession
     mart = ReadmissionMart(spark, folder)
-    arrivals = parse_discharges(parse_admissions(encounters)).select(*STAY_DATES)
+    arrivals = parse_dates(encounters).select(*STAY_DATES)
     writer = for_each_batch(arrivals, lambda label, rows: mart.add_stays(label, drop_resent(rows)))
     return LiveTable(spark, folder, writer, mart.read)
 

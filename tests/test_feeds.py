@@ -1,5 +1,8 @@
 """What the feed and quality jobs store, beyond the rows that they return."""
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
 from caremarts.feeds import jobs as feeds
 from caremarts.quality import jobs as quality
 from tests.comparison import assert_rows
@@ -22,7 +25,27 @@ def test_backfill_appends_once(spark, tmp_path):
     added = [(41, 2, "B1", None, "true"), (42, 2, "B2", None, "false")]
     assert_rows(feeds.backfill_late_coding(spark, folder, folder), added)
     assert_rows(feeds.backfill_late_coding(spark, folder, folder), [])
-    assert_rows(spark.read.parquet(f"{folder}/diagnoses"), [diagnosis(40, 1, "A1"), *added])
+    staged = spark.read.parquet(f"{folder}/staging/diagnoses")
+    assert_rows(staged, [diagnosis(40, 1, "A1"), *added])
+
+
+def test_a_backfill_that_stopped_within_a_stay_is_completed(spark, tmp_path, monkeypatch):
+    codes = [{"icd10_code": code, "description": None} for code in ("B1", "B2")]
+    folder = write_tables(tmp_path, coding_sheets=[(1, 7, codes)])
+    write = DataFrameWriter.parquet
+
+    def stop_halfway(writer, path, mode=None):
+        if mode != "append":
+            return write(writer, path, mode)
+        write(writer._df.where("diagnosis_id = 2").write, path, mode)
+        raise InterruptedError("stopped on purpose")
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(DataFrameWriter, "parquet", stop_halfway)
+        feeds.backfill_late_coding(spark, folder, folder)
+    rows = [(1, 7, "B1", None, "true"), (2, 7, "B2", None, "false")]
+    assert_rows(feeds.backfill_late_coding(spark, folder, folder), rows[:1])
+    assert_rows(spark.read.parquet(f"{folder}/staging/diagnoses"), rows)
 
 
 def test_appending_a_batch_again_does_not_repeat_it(spark, awkward_dir, tmp_path):

@@ -3,14 +3,14 @@
 import pytest
 
 from caremarts.definitions import definition_sql
-from caremarts.incremental import jobs
+from caremarts.incremental import costs, jobs
 from caremarts.incremental.costs import CostMart
 from caremarts.incremental.merges import StagedClaims, StagedEncounters, split_deliveries
 from caremarts.incremental.readmissions import ReadmissionMart
 from caremarts.marts.readmissions import readmission_risk
 from caremarts.raw import RawTables
 from caremarts.schemas import ENCOUNTERS
-from caremarts.staging.cleaning import stays_from_raw
+from caremarts.staging.cleaning import stage_encounters, stays_from_raw
 from tests.comparison import assert_matches_sql, assert_rows, query
 from tests.tables import claim, claim_update, diagnosis, frame, stay, stay_update, write_tables
 
@@ -30,7 +30,7 @@ def _newer_then_older(updates):
 )
 def test_late_and_repeated_updates_undo_nothing(spark, raw, tmp_path, table_type, name):
     staged = table_type(spark, str(tmp_path))
-    staged.start_from(raw[f"{name}s"])
+    staged.start_from(stage_encounters(raw["encounters"]) if name == "encounter" else raw["claims"])
     newer, older = _newer_then_older(raw[f"{name}_updates"])
     for label, updates in [("a", newer), ("b", older), ("a", newer), ("c", older)]:
         staged.merge(label, updates)
@@ -45,13 +45,23 @@ def test_a_rerun_skips_what_is_done_and_picks_up_what_is_new(spark, tmp_path):
     def merged_ids():
         return jobs.merge_encounter_updates(spark, folder, folder).select("encounter_id")
 
+    def versions():
+        return set(tmp_path.glob("staging/_updates/encounters/*/*/_SUCCESS"))
+
     assert_rows(merged_ids(), [(2,)])
-    versions = set((tmp_path / "merged_encounters").iterdir())
+    written, files = versions(), set(tmp_path.glob("staging/encounters/*"))
     assert_rows(merged_ids(), [(2,)])
-    assert len(versions) == 3 and versions == set((tmp_path / "merged_encounters").iterdir())
+    assert len(written) == 3 and versions() == written
+    assert set(tmp_path.glob("staging/encounters/*")) == files
 
     write_tables(folder, encounter_updates=[stay_update(15, 3, first)])
     assert_rows(merged_ids(), [(1,), (2,)])
+    assert len(versions()) == 4
+
+    write_tables(folder, encounter_updates=[stay_update(30, 3, second, is_cancelled=True)])
+    assert_rows(merged_ids(), [(1,)])
+    assert len(versions()) == 5
+    assert_rows(spark.read.parquet(f"{folder}/staging/encounters").select("encounter_id"), [(1,)])
 
 
 def test_deliveries_cover_the_whole_range_of_ids(spark):
@@ -91,16 +101,16 @@ def test_a_revision_reaches_across_emptied_days_and_stops_there(spark, tmp_path)
 
 
 def test_cost_mart_counts_no_delivery_twice_after_a_stop(spark, raw, tmp_path, stop_before_write):
-    mart = CostMart(spark, str(tmp_path), raw["diagnoses"])
-    mart.start_from(raw["claims"])
+    mart = CostMart(spark, str(tmp_path))
+    mart.start_from(raw["claims"], raw["diagnoses"])
     newer, older = _newer_then_older(raw["claim_updates"])
     stop_before_write("totals")
     with pytest.raises(InterruptedError):
         mart.merge("older", older)
-    mart = CostMart(spark, str(tmp_path), raw["diagnoses"])
+    mart = CostMart(spark, str(tmp_path))
     assert_matches_sql(mart.read(), raw.data_dir, definition_sql("claims_cost_summary"))
 
-    mart.start_from(raw["claims"])
+    mart.start_from(raw["claims"], raw["diagnoses"])
     mart.merge("newer", newer)
     mart.merge("older", older)
     assert_matches_sql(mart.read(), raw.data_dir, definition_sql("refresh_costs_incrementally"))
@@ -123,3 +133,39 @@ def test_claims_move_to_the_diagnosis_that_their_stay_got_in_the_meantime(spark,
     write_tables(folder, diagnoses=[diagnosis(1, 1, "A1")], claim_updates=[revised])
     coded = jobs.refresh_costs_incrementally(spark, folder, folder)
     assert_rows(coded.select("icd10_code", "total_billed"), [("A1", 35.0)])
+
+
+def test_a_changed_diagnosis_reposts_only_its_stays_also_after_a_stop(
+    spark, tmp_path, monkeypatch, stop_before_write
+):
+    claims = [claim(key, key // 2, 10 + key) for key in range(12)]
+    kept = [diagnosis(key, key, "A1") for key in (0, 1)]
+    old = [*kept, diagnosis(2, 2, "A1"), diagnosis(3, 3, "A1")]
+    new = [*kept, diagnosis(2, 2, "B2"), diagnosis(3, 4, "A1"), diagnosis(9, 5, "C3", "false")]
+    before = write_tables(tmp_path / "before", claims=claims, diagnoses=old)
+    after = write_tables(tmp_path / "after", claims=claims, diagnoses=new)
+    jobs.refresh_costs_incrementally(spark, before, str(tmp_path))
+
+    posted, sums = set(), costs._sums
+
+    def recording(rows, *rest):
+        posted.update(row.encounter_id for row in rows.collect())
+        return sums(rows, *rest)
+
+    monkeypatch.setattr(costs, "_sums", recording)
+    stop_before_write("totals")
+    with pytest.raises(InterruptedError):
+        jobs.refresh_costs_incrementally(spark, after, str(tmp_path))
+    mart = jobs.refresh_costs_incrementally(spark, after, str(tmp_path))
+    assert_matches_sql(mart, after, definition_sql("claims_cost_summary"))
+    assert posted == {2, 3, 4}
+
+
+def test_a_later_run_reports_only_what_the_added_updates_changed(spark, tmp_path):
+    def update(update_id):
+        return stay_update(update_id, 1, stay(update_id, update_id, "2024-01-01", None))
+
+    for added in ([10, 20], [30], [15, 40]):
+        folder = write_tables(tmp_path, encounter_updates=list(map(update, added)))
+        changes = jobs.refresh_readmissions_incrementally(spark, folder, folder)
+        assert_rows(changes["encounter_id", "change_type"], [(key, "insert") for key in added])

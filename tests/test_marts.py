@@ -5,14 +5,16 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from caremarts.marts.coding import primary_diagnoses
-from caremarts.marts.costs import claims_cost_summary
+from caremarts.clinical.jobs import stays_as_of
+from caremarts.functions.money import CLAIM_TOTALS
+from caremarts.marts.coding import claims_with_diagnosis, cost_mart_detail, primary_diagnoses
+from caremarts.marts.costs import COST_KEYS, claims_cost_summary
 from caremarts.marts.lengths import los_by_diagnosis
 from caremarts.marts.readmissions import readmission_risk
 from caremarts.raw import RawTables
 from caremarts.schemas import DIAGNOSES, ENCOUNTERS
 from caremarts.staging.cleaning import stays_from_raw
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, largest_task_share
 from tests.tables import claim, diagnosis, frame, stay, write_tables
 
 
@@ -124,3 +126,34 @@ def test_filters_and_column_choices_reach_the_scan(raw, capsys):
 
     readmission_risk(raw.stays()).explain("formatted")
     assert "discharge_disposition" not in capsys.readouterr().out
+
+
+def test_the_claim_level_rows_add_up_to_the_cost_mart(spark, data_dir):
+    tables = [RawTables(spark, data_dir)[name] for name in ("claims", "diagnoses")]
+    totals = [F.sum(amount).cast("double") for amount in CLAIM_TOTALS]
+    for one_primary in (False, True):
+        summed = claims_with_diagnosis(*tables, one_primary).groupBy(*COST_KEYS).agg(*totals)
+        assert_rows(summed, claims_cost_summary(*tables, one_primary))
+
+
+def test_the_pairs_of_a_much_billed_and_much_coded_stay_are_made_by_many_tasks(spark):
+    rows = spark.range(2001, numPartitions=1).selectExpr("id", "id DIV 2000 AS encounter_id")
+    diagnoses = rows.where("id < 1500").selectExpr(
+        "id AS diagnosis_id", "encounter_id", "'I' AS icd10_code", "'' AS description"
+    )
+    claims = rows.withColumnRenamed("id", "claim_id")
+    detail = cost_mart_detail(claims, diagnoses.withColumn("is_primary", F.lit("true")))
+    assert detail.count() == detail.distinct().count() == 2000 * 1500 + 1
+    assert largest_task_share(detail) < 0.3
+
+
+def test_claims_are_shuffled_once_for_the_cost_mart(raw, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    claims_cost_summary(raw["claims"], raw["diagnoses"]).explain()
+    assert capsys.readouterr().out.count("Exchange") == 3
+
+
+def test_a_report_filters_stays_before_it_drops_copies(raw, capsys):
+    stays_as_of(raw.spark, raw.data_dir).explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Exchange") < plan.index("Filter") and "SortAggregate" not in plan

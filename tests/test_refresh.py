@@ -7,10 +7,10 @@ import pytest
 
 from caremarts import cli
 from caremarts.definitions import definition_sql
-from caremarts.plans import refresh
+from caremarts.plans import jobs, refresh, updates
 from caremarts.raw import RawTables
 from caremarts.schemas import CSV_TABLES
-from caremarts.sources.zones import Zone
+from caremarts.sources.zones import Zone, zones_in
 from tests.comparison import assert_matches_sql, assert_rows
 
 MARTS = ["readmission_risk", "claims_cost_summary", "los_by_diagnosis"]
@@ -86,7 +86,7 @@ def test_zones_may_be_given_as_relative_paths(spark, csv_dir, tmp_path):
 
 def test_a_restart_between_the_jobs_does_not_stage_again(csv_dir, zones, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(refresh, "los_by_diagnosis", _fail)
+        patch.setattr(refresh, "mean_lengths", _fail)
         refresh.run_refresh(str(csv_dir), "csv", *zones, run_id="monday")
 
     monkeypatch.setattr(refresh, "run_staging", _fail)
@@ -102,7 +102,7 @@ def test_half_replaced_staging_is_not_curated_and_a_rerun_mends_it(csv_dir, zone
         patch.setattr(refresh, "stage_encounters", _fail)
         refresh.run_refresh(str(csv_dir), "csv", *zones)
     with pytest.raises(RuntimeError, match="has not finished"):
-        refresh.run_curated(*zones)
+        refresh.run_curated(zones[0].database, zones[1])
 
     assert refresh.run_refresh(str(csv_dir), "csv", *zones) == counts
     _assert_refreshed(*zones)
@@ -131,3 +131,57 @@ def test_types_that_a_catalog_guessed_are_staged_as_declared(spark, small_dir, z
     refresh.run_refresh(raw.database, "catalog", *zones)
     mart = zones[1].table("claims_cost_summary")
     assert_matches_sql(mart, small_dir, definition_sql("claims_cost_summary"))
+
+
+def test_mart_options_are_on_the_command_line(spark, small_dir, tmp_path):
+    def run(job, *options):
+        cli.main(["run", job, "--data-dir", small_dir, *options, "--save", f"{tmp_path}/{job}"])
+        return spark.read.parquet(f"{tmp_path}/{job}")
+
+    flagged = run("readmission_risk", "--days", "7", "--min-gap", "0").where("is_7_day_readmission")
+    assert {row.days_since_prev_discharge for row in flagged.collect()} == set(range(8))
+    claims = RawTables(spark, small_dir)["claims"]
+    assert run("claims_with_diagnosis", "--one-primary").count() == claims.count()
+
+
+def test_curation_reads_a_database_by_name_and_never_repoints_it(spark, csv_dir, zones, tmp_path):
+    staging, curated = zones
+    refresh.run_staging(refresh.read_raw(spark, str(csv_dir), "csv"), staging)
+    files = staging.table("claims").inputFiles()
+    command = ["curate", "--staging-database", staging.database, "--curated", curated.location]
+    cli.main([*command, "--curated-database", curated.database])
+    _assert_refreshed(*zones)
+
+    with pytest.raises(ValueError, match="is registered, but not at"):
+        cli.main([*command, "--staging", str(tmp_path / "elsewhere")])
+    assert staging.table("claims").inputFiles() == files
+
+
+def test_curation_prepares_the_codings_once(csv_dir, zones, monkeypatch):
+    prepared, prepare = [], refresh.PrimaryCodings
+    monkeypatch.setattr(refresh, "PrimaryCodings", lambda rows: prepared.append(1) or prepare(rows))
+    refresh.run_refresh(str(csv_dir), "csv", *zones)
+    assert prepared == [1]
+
+
+def test_updates_reach_the_marts_through_the_staged_tables_after_a_stop(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    staging, curated = zones_in(spark, str(tmp_path))
+    jobs.raw_to_staging(spark, awkward_dir, str(tmp_path), "first_name")
+    assert spark.table("first_name.encounters").count()
+    command = ["update", "--raw", awkward_dir, "--staging", staging.location]
+    command += ["--staging-database", staging.database]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        replace = Zone.replace
+        patch.setattr(Zone, "replace", lambda at, name, df: _fail(replace(at, name, df.limit(3))))
+        cli.main(command)
+    with pytest.raises(RuntimeError, match="has not finished"):
+        refresh.run_curated("first_name", curated)
+
+    cli.main(command)
+    refresh.run_curated("first_name", curated)
+    merged = definition_sql("merge_encounter_updates")
+    assert_matches_sql(spark.table("first_name.encounters"), awkward_dir, merged)
+    totals = updates.control_totals(staging, curated)
+    assert_matches_sql(totals, awkward_dir, definition_sql("refresh_with_updates"))

@@ -1,6 +1,7 @@
 """CSV files, versioned tables, zones and scratch space."""
 
 import csv
+import random
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -9,12 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from caremarts.operators.pruning import key_ranges
 from caremarts.schemas import INT, TEXT, table_schema
 from caremarts.sources.csv import scan_csv, write_csv
-from caremarts.sources.scratch import ScratchTable, scratch_folder
+from caremarts.sources.literals import literal_table
+from caremarts.sources.scratch import ScratchTable, cleans_up, materialize, scratch_folder
 from caremarts.sources.versioned import VersionedTable
 from caremarts.sources.zones import Zone
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, scanned_rows
 from tests.tables import frame
 
 NOTES: StructType = table_schema(id=INT, note=TEXT)
@@ -42,11 +45,34 @@ def test_csv_with_windows_line_ends_is_read(spark, tmp_path):
     assert_rows(scan_csv(spark, str(path), NOTES), enumerate(TEXTS))
 
 
-@pytest.mark.parametrize("text", ["note,id\n1,2\n", "id,note\nx,y\n", "id,note\n1,a,b\n"])
-def test_a_later_csv_file_that_does_not_fit_the_schema_fails(spark, tmp_path, text):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_is_read_in_splits_that_cut_through_records(spark, tmp_path, settings, line_end):
+    settings({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"})
+    draw = random.Random(1)
+    texts = ["".join(draw.choices([*TEXTS, "\n7,x\n"], k=draw.randint(1, 9))) for _ in range(600)]
+    texts[300] = "a line\n\n" * 500
+    quoted = (f'''{key},"{text.replace('"', '""')}"''' for key, text in enumerate(texts))
+    path = tmp_path / "notes.csv"
+    path.write_bytes(line_end.join(["\N{BYTE ORDER MARK}id,note", "", *quoted]).encode())
+
+    notes = scan_csv(spark, str(path), NOTES)
+    assert_rows(notes, enumerate(texts))
+    assert notes.select(F.spark_partition_id()).distinct().count() >= 20
+
+
+@pytest.mark.parametrize(
+    ("text", "error"),
+    [
+        ("note,id\n1,2\n", "wrong header in .*later.csv"),
+        ("id,note\nx,y\n", "MALFORMED_RECORD"),
+        ("id,note\n1,a,b\n", "MALFORMED_RECORD"),
+        ('id,note\n1,"a\n2,b\n', "never closed in .*later.csv"),
+    ],
+)
+def test_a_later_csv_file_that_does_not_fit_the_schema_fails(spark, tmp_path, text, error):
     (tmp_path / "first.csv").write_text("id,note\n" + "1,sound\n" * 10)
     (tmp_path / "later.csv").write_text(text)
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match=error):
         scan_csv(spark, str(tmp_path), NOTES).collect()
 
 
@@ -68,6 +94,45 @@ def test_upserts_deletes_and_earlier_states_survive_compaction(spark, tmp_path):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def _folders(table):
+    return {Path(file).parent for file in table.read().inputFiles()}
+
+
+def test_many_appends_leave_few_folders_and_spare_the_large_one(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), NOTES, max_change_sets=4)
+    table.append("history", spark.range(-50_000, 0).selectExpr("int(id)", "md5(hex(id)) AS note"))
+    [history] = _folders(table)
+    for key in range(50):
+        table.append(f"day{key}", literal_table(spark, [(key, "")], NOTES))
+        assert history in _folders(table) and len(_folders(table)) <= 5
+    reopened = VersionedTable(spark, str(tmp_path), NOTES).read()
+    assert_rows(reopened.where("id >= 0"), [(key, "") for key in range(50)])
+
+
+def test_small_upserts_are_combined_and_a_small_batch_reads_little(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    table = VersionedTable(spark, str(tmp_path), NOTES, ["id"], max_change_sets=2, cluster_by="id")
+    scattered = spark.range(80_000).selectExpr("int(id * 7919 % 80000) id", "md5(hex(id)) note")
+    table.replace("start", scattered)
+    [start] = _folders(table)
+    changes = [(5, "a", "update"), (6, None, "delete"), (5, "b", "update"), (7, "c", "update")]
+    for day, change in enumerate(changes):
+        table.upsert(f"day{day}", frame(spark, [change], table_schema(*NOTES, change_type=TEXT)))
+    assert start in _folders(table) and len(_folders(table)) == 3
+
+    batch = frame(spark, [(5,), (6,), (7,), (90_000,)], "id int")
+    nearby = table.read().where(key_ranges(batch, "id"))
+    assert scanned_rows(nearby) < 80_000 / 6
+    assert_rows(nearby, [(5, "b"), (7, "c")])
+
+
+def test_key_ranges_cover_any_batch_with_a_bounded_filter(spark):
+    batch = spark.range(50_000).selectExpr("xxhash64(id) AS id")
+    ranges = key_ranges(batch, "id")
+    assert batch.where(ranges).count() == 50_000 and str(ranges).count("OR") < 300
+    assert batch.where(key_ranges(batch.limit(0), "id")).isEmpty()
+
+
 def test_a_failed_write_leaves_the_table_whole_and_can_be_repeated(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), NOTES)
     table.append("first", frame(spark, [(1, "a")], NOTES))
@@ -98,6 +163,22 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert not folder.exists() and folder.parent.exists()
 
 
+def test_a_function_that_cleans_up_leaves_only_its_result(spark):
+    root = Path(scratch_folder(spark)).parent
+    root.mkdir(exist_ok=True)
+    before = set(root.iterdir())
+
+    @cleans_up
+    def total(formula):
+        return materialize(materialize(spark.range(5))).selectExpr(formula)
+
+    with pytest.raises(Exception, match="lost"):
+        total("string(raise_error('lost'))")
+    assert set(root.iterdir()) == before
+    assert_rows(total("sum(id)"), [(10,)])
+    assert len(set(root.iterdir()) - before) == 1
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
