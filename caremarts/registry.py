@@ -21,6 +21,7 @@ AREAS = (
     "billing",
     "networks",
     "models",
+    "privacy",
 )
 
 
