@@ -18,7 +18,7 @@ from caremarts.llm.text_arrays import Characters, offsets_from
 from caremarts.llm.workers import with_computed
 
 # A worker remembers the ids of this many pieces of up to this many bytes, and then starts afresh.
-CACHED_PIECES, _CACHED_PIECE_BYTES = 1_000_000, 64
+CACHED_PIECES, _CACHED_PIECE_BYTES = 250_000, 64
 
 
 def default_vocabulary() -> str:
