@@ -52,19 +52,29 @@ class DecisionList:
 
 
 def learn_decision_list(
-    examples: Examples, positive: np.ndarray, min_support: int = 2, min_precision: float = 0.9
+    examples: Examples,
+    positive: np.ndarray,
+    min_support: int = 2,
+    min_precision: float = 0.9,
+    clearance: float = 0.0,
 ) -> DecisionList:
-    """Rules for the ``positive`` examples, until one covers too few of them or too many others."""
+    """Rules for the ``positive`` examples, until one covers too few of them or too many others.
+
+    A threshold is charged for the negative examples within ``clearance`` standard deviations of it
+    as if it covered them. That favors rules which spare the negatives that the sample lacks.
+    """
     rules, rows = [], np.arange(len(positive))
     while positive[rows].sum() >= min_support:
         by_class = rows[np.argsort(~positive[rows], kind="stable")]
         growing, pruning = np.delete(by_class, np.s_[2::3]), by_class[2::3]
-        rule = _prune(_grow(examples, positive, growing), examples, positive, pruning)
+        grown = _grow(examples, positive, growing, clearance)
+        rule = _prune(grown, examples, positive, pruning, min_precision)
         is_covered = _covers(rule, examples)[rows]
         hits = positive[rows[is_covered]]
         if not rule or hits.sum() < max(min_support, min_precision * len(hits)):
             break
-        rules.append(rule)
+        tightest = {(each.feature, each.above): each for each in rule}
+        rules.append(tuple(tightest.values()))
         rows = rows[~is_covered]
     return DecisionList(tuple(rules))
 
@@ -76,12 +86,12 @@ def _covers(rule: Rule, examples: Examples) -> np.ndarray:
     return covered
 
 
-def _grow(examples: Examples, positive: np.ndarray, rows: np.ndarray) -> Rule:
+def _grow(examples: Examples, positive: np.ndarray, rows: np.ndarray, clearance: float) -> Rule:
     """Add the condition with the best information gain until only positive rows are covered."""
     rule = []
     while not positive[rows].all():
         gain, _, condition = max(
-            _best_threshold(name, above, values[rows], positive[rows])
+            _best_threshold(name, above, values[rows], positive[rows], clearance)
             for name, values in examples.items()
             for above in (True, False)
         )
@@ -93,25 +103,29 @@ def _grow(examples: Examples, positive: np.ndarray, rows: np.ndarray) -> Rule:
 
 
 def _best_threshold(
-    feature: str, above: bool, values: np.ndarray, positive: np.ndarray
+    feature: str, above: bool, values: np.ndarray, positive: np.ndarray, clearance: float
 ) -> tuple[float, float, Condition]:
     """The gain, the margin that settles ties, and the condition, cut midway between two values."""
+    spread = values[~positive].std()
+    values = values + ~positive * clearance * (spread if above else -spread)
     order = np.argsort(-values if above else values)
     ranked, hits = values[order], np.cumsum(positive[order])[:-1]
     gaps = np.abs(np.diff(ranked))
     precision = np.maximum(hits, 1) / np.arange(1, len(values))
     gains = np.where(gaps > 1e-9, hits * np.log2(precision / positive.mean()), 0)
     best = gains.argmax()
-    margin = gaps[best] / (values[~positive].std() + 1e-9)
+    margin = gaps[best] / (spread + 1e-9)
     threshold = float(ranked[best] + ranked[best + 1]) / 2
     return round(gains[best], 9), margin, Condition(feature, above, threshold)
 
 
-def _prune(rule: Rule, examples: Examples, positive: np.ndarray, rows: np.ndarray) -> Rule:
-    """Cut off the last conditions, as far as that makes fewer mistakes on the held-back rows."""
+def _prune(
+    rule: Rule, examples: Examples, positive: np.ndarray, rows: np.ndarray, min_precision: float
+) -> Rule:
+    """Cut off last conditions, as far as the held-back rows that this adds are mostly right."""
 
-    def worth(length: int) -> tuple[int, int]:
+    def worth(length: int) -> tuple[float, int]:
         hits = positive[rows[_covers(rule[:length], examples)[rows]]]
-        return 2 * hits.sum() - len(hits), length
+        return hits.sum() - min_precision * len(hits), length
 
     return rule[: max(range(1, len(rule) + 1), key=worth, default=0)]

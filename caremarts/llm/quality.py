@@ -9,12 +9,10 @@ from caremarts.llm.text_statistics import with_statistics
 
 MIN_WORDS, MAX_REPEAT_PERCENT = 20, 30
 
-# What the learned rules may test. The variety of words is Herdan's ratio of logarithms, because
-# the plain share of different words falls with the length of any text.
+# What the learned rules may test. None of it drifts with a text's length, so that the rules also
+# hold for texts far longer than any labelled one.
 FEATURES = {
-    "n_words": "double(n_words)",
     "mean_word_length": "word_chars / greatest(n_words, 1)",
-    "word_variety": "log1p(n_distinct_words) / log1p(greatest(n_words, 1))",
     "symbol_share": "n_symbols / greatest(word_chars, 1)",
     "dup_lines_per_word": "n_dup_lines / greatest(n_words, 1)",
     "repeat_share": "n_repeat_words / greatest(n_words, 1)",
@@ -29,22 +27,24 @@ def _features() -> dict[str, Column]:
 
 
 def learn_quality_rules(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, clearance: float = 3.0
 ) -> DecisionList:
     """Rules for the documents that ``labels`` gives a ``quality`` of 0 rather than 1.
 
     They are fitted on a reproducible sample of at most ``max_examples`` labelled documents, of
-    which only the statistics are collected. Null or conflicting labels are ignored. Without both
-    good and poor examples the list is empty.
+    which only the statistics are collected. Thresholds seek to stay ``clearance`` standard
+    deviations away from good documents. Null or conflicting labels are ignored. Without both good
+    and poor examples the list is empty.
     """
     known = binary_labels(labels, "quality").join(docs.select("doc_id"), "doc_id", "left_semi")
     sample = F.broadcast(bounded_sample(known, ["doc_id"], max_examples))
     measured = with_statistics(docs.select("doc_id", "text").join(sample, "doc_id"))
     features = _features()
-    rows = measured.withColumns(features).select("doc_id", "label", *features).distinct()
+    long_enough = measured.where(F.col("n_words") >= MIN_WORDS)
+    rows = long_enough.withColumns(features).select("doc_id", "label", *features).distinct()
     table = rows.orderBy(*rows.columns).limit(max_examples).toArrow()
     examples = {name: table[name].to_numpy() for name in features}
-    return learn_decision_list(examples, ~table["label"].to_numpy())
+    return learn_decision_list(examples, ~table["label"].to_numpy(), clearance=clearance)
 
 
 def judge_quality(docs: DataFrame, rules: DecisionList, column: str = "text") -> DataFrame:

@@ -17,7 +17,6 @@ COUNTS = {
     "n_symbols": "characters that match SYMBOL",
     "n_dup_lines": "lines with a word that equal an earlier line",
     "n_repeat_words": "words in an 8-word window that occurs twice or more, the first included",
-    "n_distinct_words": "different words",
     "n_doubled_words": "words that equal the word before",
     "n_upper_words": "words whose letters are all in upper case",
     "n_letterless_words": "words without a letter",
@@ -45,26 +44,19 @@ def _count_batch(texts: pa.Array) -> dict[str, np.ndarray]:
     has_word = pc.match_substring_regex(lines.flatten(), WORD)
     line_owner = lines.value_parent_indices().filter(has_word).to_numpy()
     line = lines.flatten().filter(has_word).dictionary_encode().indices.to_numpy()
-    line_in_text = dense_ids(line_owner * len(line) + line)
+    _, first_lines = np.unique(line_owner * len(line) + line, return_index=True)
     return {
         "n_words": per_text(owner),
         "word_chars": summed(pc.utf8_length(spellings)),
         "n_symbols": summed(pc.count_substring_regex(spellings, SYMBOL)),
-        "n_dup_lines": per_text(line_owner) - per_text(_owner_by_id(line_in_text, line_owner)),
+        "n_dup_lines": per_text(np.delete(line_owner, first_lines)),
         "n_repeat_words": per_text(owner[_in_repeated_window(word_in_text, owner)]),
-        "n_distinct_words": per_text(_owner_by_id(word_in_text, owner)),
         "n_doubled_words": per_text(owner[1:][word_in_text[1:] == word_in_text[:-1]]),
         "n_upper_words": summed(pc.utf8_is_upper(spellings)),
         "n_letterless_words": summed(pc.invert(pc.match_substring_regex(spellings, r"\pL"))),
     }
 
 
-def _owner_by_id(ids: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    owners = np.zeros(ids.max(initial=-1) + 1, np.int64)
-    owners[ids] = owner
-    return owners
-
-
 def _in_repeated_window(word_ids: np.ndarray, owner: np.ndarray) -> np.ndarray:
     """Which words lie in an 8-word window that their text holds more than once.
 

@@ -25,7 +25,7 @@ def test_counts_equal_brute_force(spark):
 
 def test_further_counts(spark):
     counted = with_statistics(documents(spark, ["so so SO!! | 12 É", "É"]))
-    assert_rows(counted[list(COUNTS)[5:]], [(5, 1, 2, 2), (1, 0, 1, 0)])
+    assert_rows(counted[list(COUNTS)[5:]], [(1, 2, 2), (0, 1, 0)])
 
 
 def test_base_rules_at_their_limits(spark):
