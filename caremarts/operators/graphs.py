@@ -56,19 +56,29 @@ def hops_from(sources: DataFrame, memberships: DataFrame, group: Sequence[str])
     """Each ``node`` that ``sources`` can reach, with the least number of ``hops`` needed.
 
     Two nodes are adjacent if ``memberships`` lists them under the same ``group`` columns. The
-    search steps from nodes to groups and back, so the pairs within a group are never formed.
+    search steps from nodes to groups and back, so the pairs within a group are never formed. A
+    group that has been entered is used up, and such groups are dropped once they are a large part.
     """
     size = F.count("*")
-    members = ScratchTable(memberships)
+    members, used_up = ScratchTable(memberships, size=size), []
     levels = [ScratchTable(sources.select("node").distinct(), size=size)]
     while levels[-1].metrics["size"]:
-        entered = lookup(members.rows, levels[-1].rows, ["node"], "left_semi")
-        met = lookup(members.rows, entered.select(*group).distinct(), group, "left_semi")
+        frontier = lookup(members.rows, levels[-1].rows, ["node"], "left_semi")
+        entered = ScratchTable(frontier.groupBy(*group).count(), size=F.sum("count"))
+        met = lookup(members.rows, entered.rows, group, "left_semi")
         # Adjacency is mutual, so a node that was reached before is in one of the last two levels.
         known = append_batches(*(level.rows for level in levels[-2:]))
         fresh = met.select("node").distinct().join(known, "node", "left_anti")
         levels.append(ScratchTable(fresh, size=size))
-    members.discard()
+        used_up.append(entered)
+        if 8 * sum(table.metrics["size"] or 0 for table in used_up) > members.metrics["size"]:
+            spent = append_batches(*(table.rows for table in used_up))
+            rest = ScratchTable(lookup(members.rows, spent, group, "left_anti"), size=size)
+            for table in (members, *used_up):
+                table.discard()
+            members, used_up = rest, []
+    for table in (members, *used_up):
+        table.discard()
     return append_batches(
         *(level.rows.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
     )
