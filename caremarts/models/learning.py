@@ -5,13 +5,13 @@ model's size therefore follows the code lists, not the data. Rows that agree in
 counted instead of repeated, so the optimizer's passes read far less than the data.
 """
 
+import json
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,14 +79,15 @@ def fit_and_predict(
         return table.rows.select(*keep, constant.alias("prediction"))
 
     penalty = shrinkage / table.metrics["examples"]
-    model = _fit(table.rows.where("label IS NOT NULL"), is_boolean, penalty, max_iterations)
-    prediction = vector_to_array("probability")[1] if is_boolean else F.col("prediction")
-    return model.transform(table.rows).select(*keep, prediction.alias("prediction"))
+    score = _fit(table.rows.where("label IS NOT NULL"), is_boolean, penalty, max_iterations)
+    prediction = 1 / (1 + F.exp(-F.col("score"))) if is_boolean else F.col("score")
+    return score(table.rows).select(*keep, prediction.alias("prediction"))
 
 
 def _fit(
     examples: DataFrame, is_boolean: bool, penalty: float, max_iterations: int
-) -> PipelineModel:
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds the fitted linear ``score`` to rows with ``terms``."""
     alike = ["terms", "label"] if is_boolean else ["terms"]
     cells = ScratchTable(
         examples.groupBy(*alike).agg(F.avg("label").alias("target"), F.count("*").alias("rows"))
@@ -100,7 +101,12 @@ def _fit(
         maxIter=max_iterations,
         tol=_TOLERANCE,
     )
-    model = Pipeline(stages=[indexer, estimator]).fit(cells.rows)
+    index, model = Pipeline(stages=[indexer, estimator]).fit(cells.rows).stages
     cells.discard()
-    require_convergence(model.stages[-1].summary.totalIterations, max_iterations)
-    return model
+    require_convergence(model.summary.totalIterations, max_iterations)
+
+    # The model itself cannot be sent to tasks, because its summary holds on to the session.
+    weights = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
+    present = F.unwrap_udt("features")["indices"]
+    score = F.aggregate(present, F.lit(model.intercept), lambda total, at: total + weights[at])
+    return lambda rows: index.transform(rows).withColumn("score", score)
