@@ -10,12 +10,11 @@ from caremarts.llm.text_statistics import with_statistics
 MIN_WORDS, MAX_REPEAT_PERCENT = 20, 30
 
 # What the learned rules may test. None of it drifts with a text's length, so that the rules also
-# hold for texts far longer than any labelled one.
+# hold for texts far longer than any labelled one. Repeated windows are left to the base rules.
 FEATURES = {
     "mean_word_length": "word_chars / greatest(n_words, 1)",
     "symbol_share": "n_symbols / greatest(word_chars, 1)",
     "dup_lines_per_word": "n_dup_lines / greatest(n_words, 1)",
-    "repeat_share": "n_repeat_words / greatest(n_words, 1)",
     "doubled_share": "n_doubled_words / greatest(n_words, 1)",
     "upper_share": "n_upper_words / greatest(n_words, 1)",
     "letterless_share": "n_letterless_words / greatest(n_words, 1)",

@@ -52,7 +52,7 @@ def test_each_stage_does_its_work_and_run_chains_them(spark, medium_dir):
     assert_rows(corpus_pipeline.run(spark, medium_dir)["doc_id", "ids", "round_trip"], expected)
 
 
-@pytest.mark.parametrize(("position", "rows_kept"), enumerate([1, 6, 8, 14, 10]))
+@pytest.mark.parametrize(("position", "rows_kept"), list(enumerate([1, 6, 8, 14, 10])))
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, small_dir, position, rows_kept):
     _, stage = corpus_pipeline.STAGES[position]
     docs = odd_documents(spark)
