@@ -10,6 +10,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from caremarts.functions.arrays import count_below
 from caremarts.functions.checksums import checksum
 from caremarts.operators.joins import restrict
 from caremarts.operators.rows import dedup_by_key
@@ -68,8 +69,9 @@ def split_deliveries(
 
 def _sum_up_ranges(updates: DataFrame, ends: list[int]) -> dict[int, Row]:
     """One row for each range of ids that has any, by the number of ``ends`` below it."""
-    below = F.filter(F.lit(ends).cast("array<bigint>"), lambda end: end < F.col("update_id"))
-    ranges = updates.groupBy(F.size(below).alias("place")).agg(
+    place = count_below(F.lit(ends).cast("array<bigint>"), F.col("update_id"))
+    placed = updates.withColumn("place", place)
+    ranges = placed.groupBy("place").agg(
         F.min("update_id").alias("lowest"),
         F.max("update_id").alias("highest"),
         checksum("update_id").alias("checksum"),

@@ -93,17 +93,21 @@ def patient_identity_clusters(patients: DataFrame) -> DataFrame:
 def hidden_readmissions(stays: DataFrame, patients: DataFrame, days: int = 30) -> DataFrame:
     """The stays that begin 0 to ``days`` days after the same person left under another id.
 
-    Those that the readmission mart flags anyway are left out. The previous stay is the one with
-    the latest such discharge, and then the highest id, whatever other stays lie in between.
+    Those that the readmission mart flags anyway are left out. The previous stay is the finished one
+    with the latest such discharge, whatever other stays lie in between; of several, the first to be
+    admitted. As in the mart, stays that begin on the same day follow each other by id.
     """
     linked = _linked_records(patients)
     records = linked.union(linked.select("person_id", "person_id").distinct())
     booked = materialize(lookup(stays.select(*STAY_DATES), records, ["patient_id"], "inner"))
     unflagged = readmission_risk(booked, days).where(f"NOT is_{days}_day_readmission")
     asking = booked.join(unflagged.select("encounter_id"), "encounter_id", "left_semi")
+    previous = """get(filter(candidates, stay -> stay.patient_id != patient_id
+        AND (stay.admission_date < admission_date OR stay.encounter_id < encounter_id)), 0)"""
+    gap = gap_days("admission_date", "previous.discharge_date")
     return (
         lookup(asking, _latest_discharges(booked), ["person_id", "admission_date"], "inner")
-        .withColumn("previous", F.expr("if(latest.patient_id != patient_id, latest, other)"))
+        .withColumn("previous", F.expr(previous))
         .select(
             "encounter_id",
             "patient_id",
@@ -111,31 +115,38 @@ def hidden_readmissions(stays: DataFrame, patients: DataFrame, days: int = 30) -
             "admission_date",
             F.col("previous.encounter_id").alias("prev_encounter_id"),
             F.col("previous.patient_id").alias("prev_patient_id"),
-            gap_days("admission_date", "previous.day").alias("days_since_prev_discharge"),
+            gap.alias("days_since_prev_discharge"),
         )
         .where(F.col("days_since_prev_discharge") <= days)
     )
 
 
 def _latest_discharges(stays: DataFrame) -> DataFrame:
-    """Per person and admission day: the ``latest`` discharge, and the latest under an ``other`` id.
+    """For each person and admission date, the ``candidates`` for the previous stay, best first.
 
-    Two discharges a day are enough to know both, so a window sees three rows a day at most.
+    They are the latest discharge and the latest under another id than that, as of the day's end and
+    as of its start. Two discharges a day are enough to know them, so a window sees four rows a day.
     """
-    left = stays.where("discharge_date IS NOT NULL").withColumnRenamed("discharge_date", "day")
-    per_record = left.groupBy("person_id", "day", "patient_id").agg(
-        F.max(F.struct("day", "encounter_id", "patient_id")).alias("discharge")
+    stay = F.struct("admission_date", "encounter_id", "patient_id", "discharge_date")
+    per_record = (
+        stays.where("admission_date <= discharge_date")
+        .groupBy("person_id", F.col("discharge_date").alias("day"), "patient_id")
+        .agg(F.min(stay).alias("stay"))
     )
-    discharges = top_per_group(per_record, ["person_id", "day"], [F.desc("discharge")], 2)
-    admissions = stays.selectExpr("person_id", "admission_date AS day").dropna().distinct()
-    timeline = Window.partitionBy("person_id").orderBy("day", F.asc_nulls_last("discharge"))
+    discharges = top_per_group(per_record, ["person_id", "day"], ["stay"], 2)
+    admission_days = stays.selectExpr("person_id", "admission_date AS day").dropna().distinct()
+    day_start, day_end = 3, 0
+    moments = admission_days.withColumn("rank_no", F.explode(F.lit([day_start, day_end])))
+
+    timeline = Window.partitionBy("person_id").orderBy("day", F.desc("rank_no"))
     before = F.lag("latest").over(timeline)
-    overtaken = F.when(before["patient_id"] != F.col("discharge.patient_id"), before)
     return (
-        discharges.unionByName(admissions, allowMissingColumns=True)
-        .withColumn("latest", F.last("discharge", True).over(timeline))
-        .withColumn("overtaken", overtaken)
-        .withColumn("other", F.last("overtaken", True).over(timeline))
-        .where("discharge IS NULL")
-        .selectExpr("person_id", "day AS admission_date", "latest", "other")
+        discharges.unionByName(moments, allowMissingColumns=True)
+        .withColumn("latest", F.last("stay", True).over(timeline))
+        .withColumn("overtaken", F.when(before["patient_id"] != F.col("stay.patient_id"), before))
+        .withColumn("both", F.array("latest", F.last("overtaken", True).over(timeline)))
+        .where("stay IS NULL")
+        .withColumn("candidates", F.concat("both", F.lag("both").over(timeline)))
+        .where(F.col("rank_no") == day_end)
+        .selectExpr("person_id", "day AS admission_date", "candidates")
     )

@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from caremarts.functions.arrays import count_below, prefix_scan
 from caremarts.functions.dates import cast_date, flag_within, parse_date_any
 from caremarts.functions.draws import assign_cohort
 from caremarts.functions.money import apply_rate
@@ -70,3 +71,19 @@ def test_half_cents_go_away_from_zero(check):
 def test_cohorts_need_positive_weights():
     with pytest.raises(ValueError, match="positive weight"):
         assign_cohort("id", {"a": 1, "b": 0}, seed=1)
+
+
+def test_a_prefix_scan_folds_from_left_to_right_at_any_length(check):
+    def prefixes(text):
+        letters = F.regexp_extract_all(text, F.lit("."), 0)
+        return prefix_scan(letters, lambda left, right: F.concat(left, right))
+
+    texts = ["abcdefghi"[:length] for length in range(10)]
+    check(prefixes, "string", {text: texts[1 : len(text) + 1] for text in texts})
+
+
+@pytest.mark.parametrize("letters", ["", "b", "bdf", "bdfh"])
+def test_binary_search_counts_the_lower_elements(check, letters):
+    ascending = F.lit(list(letters)).cast("array<string>")
+    cases = {sought: sum(letter < sought for letter in letters) for sought in "abcdefghi"}
+    check(lambda sought: count_below(ascending, sought), "string", cases)

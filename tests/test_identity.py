@@ -28,6 +28,15 @@ def test_returns_are_found_behind_open_overlapping_and_same_id_stays(spark, tmp_
     assert readmitted_stays(spark, folder).where("encounter_id = 43").count() == 1
 
 
+def test_of_two_stays_on_one_day_only_the_later_follows_the_other(spark, tmp_path):
+    days = {1: "2024-03-01", 2: "2024-03-09", 3: "2024-03-09"}
+    encounters = [stay(key, key, day, day) for key, day in days.items()]
+    patients = [patient(key, "Ana") for key in days]
+    folder = write_tables(tmp_path, encounters=encounters, patients=patients)
+    hidden = jobs.hidden_readmissions(spark, folder)
+    assert_rows(hidden["encounter_id", "prev_encounter_id"], [(2, 1), (3, 2)])
+
+
 def test_the_master_comes_with_a_crosswalk_and_keyed_records(spark, tmp_path):
     folder = write_tables(
         tmp_path,
