@@ -68,9 +68,9 @@ class LanguageModel:
 
         They are ``und`` and 0 for a text that is null or has no letter, and for all texts if
         nothing was learned. A tie goes to the language that sorts first. A text of any length is
-        read whole. Every row is handled on its own and without a shuffle, so repeated rows, null
-        ids and empty tables need no care. Existing columns of the two names are replaced and all
-        others are kept.
+        read whole. Each row gives one row, without a shuffle: repeated rows get equal results,
+        nulls in other columns do not matter, and an empty table stays empty. Existing columns of
+        the two names are replaced and all others are kept.
         """
         columns = "lang_pred string, score double"
         return with_computed(docs, text_of(), self._identify_batch, columns)

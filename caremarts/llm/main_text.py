@@ -21,11 +21,11 @@ from caremarts.sources.scratch import ScratchTable
 def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
     """Add the main ``text`` of each page's ``html``: its kept blocks in page order, one to a line.
 
-    Character references are decoded, white space within a block becomes one space, and a line
-    break element ends a block. Null or empty HTML gives empty text. HTML of any length and depth
-    is read whole, and broken markup is tolerated. Every row is handled on its own and without a
-    shuffle, so repeated rows, null ids and empty tables need no care. An existing ``text`` column
-    is replaced and all others are kept.
+    Character references are decoded, white space within a block becomes one space, and a line break
+    element ends a block. Null or empty HTML gives empty text. HTML of any length and depth is read
+    whole, and broken markup is tolerated. Each row gives one row, without a shuffle: repeated rows
+    get equal results, nulls in other columns do not matter, and an empty table stays empty. An
+    existing ``text`` column is replaced and all others are kept.
     """
 
     def extract_batch(html: pa.Array) -> dict[str, list[str]]:

@@ -153,11 +153,11 @@ def find_personal_data(
 ) -> DataFrame:
     """Add ``spans``: the ``kind``, ``start``, ``end`` and ``score`` of each finding in ``text``.
 
-    Positions count code points from 0 and the end is excluded. Spans are ordered by start, ties
-    by the order of ``recognizers``; those of different kinds may overlap. A null or empty text has
-    none, and a text of any length is searched whole. Every row is handled on its own, so repeated
-    rows, null ids and empty tables need no care. An existing ``spans`` column is replaced and all
-    others are kept.
+    Positions count code points from 0 and the end is excluded. Spans are ordered by start, ties by
+    the order of ``recognizers``; those of different kinds may overlap. A null or empty text has
+    none, and a text of any length is searched whole. Each row gives one row, without a shuffle:
+    repeated rows get equal results, nulls in other columns do not matter, and an empty table stays
+    empty. An existing ``spans`` column is replaced and all others are kept.
     """
 
     def spans_in(text: Column) -> Column:

@@ -50,10 +50,10 @@ def judge_quality(docs: DataFrame, rules: DecisionList, column: str = "text") ->
     """Add the text statistics, ``base_failed``, ``kept`` and the learned ``rule`` that rejects.
 
     A text fails the base rules if it is too short or too repetitive; otherwise the first learned
-    rule that fits rejects it. A null or empty text has no words and fails, and a text of any
-    length is measured whole. Every row is handled on its own and without a shuffle, so repeated
-    rows, null ids and empty tables need no care. Existing columns of the added names are replaced
-    and all others are kept.
+    rule that fits rejects it. A null or empty text has no words and fails, and a text of any length
+    is measured whole. Each row gives one row, without a shuffle: repeated rows get equal results,
+    nulls in other columns do not matter, and an empty table stays empty. Existing columns of the
+    added names are replaced and all others are kept.
     """
     base_failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
     return (

@@ -99,9 +99,9 @@ class ToxicityModel:
 
         Listed are all passages with a ``p_value`` of at most ``significance``, with their ``start``
         and excluded ``end`` in code points. A null or empty text has none and gets the lowest
-        score; a text of any length is searched whole. Every row is handled on its own and without
-        a shuffle, so repeated rows, null ids and empty tables need no care. Existing columns of the
-        three names are replaced and all others are kept.
+        score; a text of any length is searched whole. Each row gives one row, without a shuffle:
+        repeated rows get equal results, nulls in other columns do not matter, and an empty table
+        stays empty. Existing columns of the three names are replaced and all others are kept.
         """
         rated = F.transform(
             "passages", lambda each: each.withField("p_value", F.exp(-self._surprise(each)))
