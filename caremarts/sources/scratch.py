@@ -11,9 +11,14 @@ from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from caremarts.session import defaulting_to
 from caremarts.sources.files import hadoop_path
 from caremarts.sources.parquet import scan_parquet, write_parquet
 
+# Nothing reads the shuffles behind a written table again, yet they would stay until the JVM happens
+# to collect its garbage.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # The tables written so far by the innermost running function that is marked with ``cleans_up``.
 _written: ContextVar[list["ScratchTable"]] = ContextVar("written")
 
@@ -50,7 +55,8 @@ class ScratchTable:
         self._spark = df.sparkSession
         self._path = scratch_folder(self._spark)
         _written.get([]).append(self)
-        self.metrics = write_parquet(df, self._path, **metrics)
+        with defaulting_to(self._spark, _FREE_SHUFFLES):
+            self.metrics = write_parquet(df, self._path, **metrics)
         self.rows = scan_parquet(self._spark, self._path, df.schema)
 
     def read_in(self, spark: SparkSession) -> DataFrame:
