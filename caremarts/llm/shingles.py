@@ -49,7 +49,7 @@ class Similarity:
     words: int = 5
     threshold: float = 0.8
     orders: int = 3
-    block_bytes: int = 8 * 2**20
+    block_bytes: int = 4 * 2**20
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1 or min(self.words, self.orders, self.block_bytes) < 1:
