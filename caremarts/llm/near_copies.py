@@ -18,7 +18,7 @@ from caremarts.llm.corpus import document_key, packed_row
 from caremarts.llm.shingles import BITMAP_WORDS, Similarity, describe_sets
 from caremarts.operators.graphs import connected_components
 from caremarts.operators.joins import lookup, tiled_join
-from caremarts.sources.scratch import ScratchTable, materialize
+from caremarts.sources.scratch import ScratchTable, cleans_up, materialize
 
 # With more open pairs per bucket member than this, further centers are tried while they pay off.
 _OPEN_PAIRS_PER_MEMBER = 500
@@ -89,12 +89,15 @@ def _distinct_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame,
     return members.drop("profile"), materialize(numbered)
 
 
+@cleans_up
 def _with_first_of_group(docs: DataFrame, similarity: Similarity) -> DataFrame:
     members, sets = _distinct_sets(docs, similarity)
     labelled = _with_component(sets.select("set_key", "first", "node"), _connect(sets, similarity))
     firsts = labelled.groupBy("component").agg(_least("first"))
     named = lookup(labelled.select("set_key", "component"), firsts, ["component"])
-    return lookup(members, named, ["set_key"]).withColumn("first", F.coalesce("first", "key"))
+    return lookup(members, named, ["set_key"]).selectExpr(
+        "key", "n_shingles", "coalesce(first, key) AS first"
+    )
 
 
 def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -109,7 +112,7 @@ def _connect(sets: DataFrame, similarity: Similarity) -> DataFrame:
         links = _verified(pairs, sets, similarity).select("source", "target")
         return connected_components(links if so_far is None else links.union(so_far))
 
-    members, components, spent, open_pairs = _bucket_members(sets, similarity), None, [], math.inf
+    members, components, open_pairs = _bucket_members(sets, similarity), None, math.inf
     while True:
         centered = ScratchTable(_around_centers(members))
         pairs = centered.rows.where("center IS NOT NULL").select("node", "center")
@@ -119,15 +122,10 @@ def _connect(sets: DataFrame, similarity: Similarity) -> DataFrame:
             members=F.count("*"),
             pairs=F.expr("coalesce(sum(if(is_outsider, bucket_size, 0)), 0)"),
         )
-        spent += [centered, unsettled]
         members, before, open_pairs = unsettled.rows, open_pairs, unsettled.metrics["pairs"]
         if not _OPEN_PAIRS_PER_MEMBER * unsettled.metrics["members"] < open_pairs < 0.9 * before:
             break
-    if open_pairs:
-        components = joined(_open_pairs(members, sets, similarity), components)
-    for table in spent:
-        table.discard()
-    return components
+    return joined(_open_pairs(members, sets, similarity), components) if open_pairs else components
 
 
 def _bucket_members(sets: DataFrame, similarity: Similarity) -> DataFrame:

@@ -164,6 +164,5 @@ def _winning_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
         .withColumn("rule", F.concat("domain", "prefix"))
     )
     winner = F.expr("max(struct(length(rule), action = 'allow', rule, action)) AS winner")
-    return fitting.groupBy("host", "path").agg(winner).select(
-        "host", "path", "winner.rule", "winner.action"
-    )
+    winners = fitting.groupBy("host", "path").agg(winner)
+    return winners.select("host", "path", "winner.rule", "winner.action")
