@@ -130,15 +130,15 @@ def fit_toxicity_model(
     labels: DataFrame,
     prior_count: float = 1.0,
     min_log_odds: float = 2.5,
-    min_z: float = 4.5,
     max_terms: int = 100_000,
 ) -> ToxicityModel:
     """Learn from all documents that ``labels`` gives a ``toxic`` of 0 or 1.
 
     The prior adds ``prior_count`` uses of each term, shared by the two classes in proportion to
-    their size. A term is telling if it reaches ``min_log_odds`` and lies ``min_z`` standard
-    deviations from chance; the model holds the ``max_terms`` most certain ones. Null or conflicting
-    labels are ignored. If nothing is telling, all texts score about the share of toxic labels.
+    their size. A term is telling if it reaches ``min_log_odds``, and lies further from chance than
+    the luckiest of as many words would. The model holds the ``max_terms`` most certain ones. Null
+    or conflicting labels are ignored. If nothing is telling, all texts score about the share of
+    toxic labels.
     """
     prepare_workers(docs.sparkSession)
     known = binary_labels(labels, "toxic")
@@ -146,7 +146,10 @@ def fit_toxicity_model(
         known = F.broadcast(known)
     examples = docs.select("doc_id", text_of().alias("text")).join(known, "doc_id").drop("doc_id")
 
-    words = ScratchTable(_word_counts(examples), toxic=F.sum("toxic"), clean=F.sum("clean"))
+    words = ScratchTable(
+        _word_counts(examples), count=F.count("*"), toxic=F.sum("toxic"), clean=F.sum("clean")
+    )
+    min_z = math.sqrt(2 * math.log1p(words.metrics["count"]))
     toxic, clean = ((words.metrics[name] or 0) + 1 for name in ("toxic", "clean"))
     telling = _rated_terms(words.rows, toxic / (toxic + clean), prior_count).where(
         (F.col("log_odds") >= min_log_odds) & (F.col("z") >= min_z)
