@@ -1,7 +1,8 @@
 """Learning an ordered list of threshold rules by sequential covering.
 
 Each rule is grown on two thirds of the examples that are still uncovered and pruned on the other
-third (Fürnkranz and Widmer, 1994; Cohen, 1995). The result reads as, and runs as, plain SQL.
+third, and is revised once all rules are known (Fürnkranz and Widmer, 1994; Cohen, 1995). The result
+reads as, and runs as, plain SQL.
 """
 
 from collections.abc import Mapping
@@ -73,10 +74,34 @@ def learn_decision_list(
         hits = positive[rows[is_covered]]
         if not rule or hits.sum() < max(min_support, min_precision * len(hits)):
             break
-        tightest = {(each.feature, each.above): each for each in rule}
-        rules.append(tuple(tightest.values()))
+        rules.append(rule)
         rows = rows[~is_covered]
-    return DecisionList(tuple(rules))
+    for place, rule in enumerate(rules):
+        others = rules[:place] + rules[place + 1 :]
+        rules[place] = _revise(rule, others, examples, positive, clearance)
+    return DecisionList(tuple(filter(None, rules)))
+
+
+def _revise(
+    rule: Rule, others: list[Rule], examples: Examples, positive: np.ndarray, clearance: float
+) -> Rule:
+    """Grow a rule anew on what the others leave, if that is no worse; nothing if it is not needed.
+
+    An early rule reaches far to cover a stray example, which a later rule then covers anyway.
+    """
+    is_left = np.ones(len(positive), bool)
+    for other in filter(None, others):
+        is_left &= ~_covers(other, examples)
+
+    def worth(candidate: Rule) -> int:
+        hits = positive[is_left & _covers(candidate, examples)]
+        return 2 * hits.sum() - len(hits) if candidate else 0
+
+    if worth(rule) <= 0:
+        return ()
+    regrown = _grow(examples, positive, np.flatnonzero(is_left), clearance)[: len(rule)]
+    tightest = {(each.feature, each.above): each for each in max(regrown, rule, key=worth)}
+    return tuple(tightest.values())
 
 
 def _covers(rule: Rule, examples: Examples) -> np.ndarray:
