@@ -13,6 +13,8 @@ from caremarts.operators.joins import lookup
 from caremarts.operators.rows import append_batches, grouped_sums
 from caremarts.sources.scratch import ScratchTable
 
+_HOPS_BETWEEN_PRUNINGS = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with the lowest node that it is connected to, as ``component``.
@@ -60,25 +62,27 @@ def hops_from(sources: DataFrame, memberships: DataFrame, group: Sequence[str])
     group that has been entered is used up, and such groups are dropped once they are a large part.
     """
     size = F.count("*")
-    members, used_up = ScratchTable(memberships, size=size), []
+    node_count = F.approx_count_distinct("node")
+    members, pruned_up_to = ScratchTable(memberships, nodes=node_count), 0
     levels = [ScratchTable(sources.select("node").distinct(), size=size)]
+
+    def groups_of(nodes: DataFrame) -> DataFrame:
+        return lookup(members.rows, nodes, ["node"], "left_semi").select(*group).distinct()
+
     while levels[-1].metrics["size"]:
-        frontier = lookup(members.rows, levels[-1].rows, ["node"], "left_semi")
-        entered = ScratchTable(frontier.groupBy(*group).count(), size=F.sum("count"))
-        met = lookup(members.rows, entered.rows, group, "left_semi")
+        passed = levels[pruned_up_to:-1]
+        is_large_part = 4 * sum(each.metrics["size"] for each in passed) > members.metrics["nodes"]
+        if is_large_part and len(passed) >= _HOPS_BETWEEN_PRUNINGS:
+            used_up = groups_of(append_batches(*(level.rows for level in passed)))
+            rest = ScratchTable(lookup(members.rows, used_up, group, "left_anti"), nodes=node_count)
+            members.discard()
+            members, pruned_up_to = rest, len(levels) - 1
+        met = lookup(members.rows, groups_of(levels[-1].rows), group, "left_semi")
         # Adjacency is mutual, so a node that was reached before is in one of the last two levels.
         known = append_batches(*(level.rows for level in levels[-2:]))
         fresh = met.select("node").distinct().join(known, "node", "left_anti")
         levels.append(ScratchTable(fresh, size=size))
-        used_up.append(entered)
-        if 8 * sum(table.metrics["size"] or 0 for table in used_up) > members.metrics["size"]:
-            spent = append_batches(*(table.rows for table in used_up))
-            rest = ScratchTable(lookup(members.rows, spent, group, "left_anti"), size=size)
-            for table in (members, *used_up):
-                table.discard()
-            members, used_up = rest, []
-    for table in (members, *used_up):
-        table.discard()
+    members.discard()
     return append_batches(
         *(level.rows.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
     )

@@ -8,7 +8,7 @@ import pytest
 
 from caremarts.networks import jobs
 from caremarts.operators.communities import find_communities, propagate_labels
-from caremarts.operators.graphs import connected_components, page_rank
+from caremarts.operators.graphs import connected_components, hops_from, page_rank
 from tests.brute_force import as_sets, distances, stationary_shares
 from tests.comparison import assert_rows, query
 from tests.tables import diagnosis, frame, stay, write_tables
@@ -23,6 +23,13 @@ def test_components_follow_long_chains_and_large_stars(spark):
     assert_rows(connected_components(frame(spark, edges, "source long, target long")), expected)
 
 
+def test_hops_are_right_after_used_up_groups_were_dropped(spark):
+    memberships = [(node, node // 3 + ahead) for node in range(24) for ahead in (0, 1)]
+    table = frame(spark, [*memberships, (99, 50)], "node int, ward int")
+    expected = [(node, max(node // 3, min(node, 1))) for node in range(24)]
+    assert_rows(hops_from(frame(spark, [(0,)], "node int"), table, ["ward"]), expected)
+
+
 def test_page_rank_handles_dead_ends_traps_and_loops(spark):
     edges = [(1, 2), (1, 2), (1, 3), (3, 4), (4, 3), (5, 5), (5, 1), (6, 7)]
     edges += [(leaf, 1) for leaf in range(10, 40)]
