@@ -60,10 +60,10 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     records = _number_lines(lines, placed).where("line_no > 0")
     if splits.metrics["toggles"]:
         records = _join_broken_records(records, materialize(_broken_lines(placed)))
-    whole = records.selectExpr("left(line, length(line) - int(endswith(line, '\\r'))) AS line")
-    parsed = F.from_csv("line", schema.toDDL(), _PARSING)
+    record = F.expr("if(endswith(line, '\\r'), left(line, length(line) - 1), line)")
+    parsed = F.from_csv(record, schema.toDDL(), _PARSING)
     # As a generator's input, a record is parsed once and in full, whichever fields are used.
-    return whole.where("line != ''").select(F.inline(F.array(parsed)))
+    return records.where(~F.col("line").isin("", "\r")).select(F.inline(F.array(parsed)))
 
 
 def _sum_up_splits(lines: DataFrame) -> DataFrame:
