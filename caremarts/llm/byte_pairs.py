@@ -20,6 +20,8 @@ from caremarts.llm.workers import with_computed
 # A worker remembers the ids of this many pieces of up to this many bytes, and then starts afresh.
 CACHED_PIECES, _CACHED_PIECE_BYTES = 250_000, 64
 
+_ENCODED, _DECODED = "ids array<int>, offsets array<int>", "decoded binary"
+
 
 def default_vocabulary() -> str:
     """The 50,000-token rank file in the folder that ``TOKENIZER_DIR`` names."""
@@ -30,13 +32,13 @@ def encode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Add the token ``ids`` of ``text``, and the byte at which each token starts as ``offsets``.
 
     ``vocabulary`` is a rank file where the application starts, with a token in Base64 and its rank
-    on each line. There are no special tokens. A null or empty text has no tokens, and a text of
-    any length is encoded whole, also if it is one long piece. Every row is handled on its own, so
-    repeated rows, null ids and empty tables need no care. Existing columns of the two names are
-    replaced and all others are kept.
+    on each line. There are no special tokens. A null or empty text has no tokens, and a text of any
+    length is encoded whole, also if it is one long piece. Each row gives one row, without a
+    shuffle: repeated rows get equal results, nulls in other columns do not matter, and an empty
+    table stays empty. Existing columns of the two names are replaced and all others are kept.
     """
     compute = partial(_encode_batch, _read(vocabulary))
-    return with_computed(docs, text_of(), compute, "ids array<int>, offsets array<int>")
+    return with_computed(docs, text_of(), compute, _ENCODED)
 
 
 def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -46,7 +48,18 @@ def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
     It is not text, because some of a text's tokens may end in the middle of a character.
     """
     compute = partial(_decode_batch, _read(vocabulary))
-    return with_computed(encoded, F.col("ids").cast("array<int>"), compute, "decoded binary")
+    return with_computed(encoded, F.col("ids").cast("array<int>"), compute, _DECODED)
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, with one Python worker per task instead of two."""
+    rank_file = _read(vocabulary)
+
+    def both_ways(texts: pa.Array) -> dict[str, pa.Array]:
+        encoded = _encode_batch(rank_file, texts)
+        return encoded | _decode_batch(rank_file, encoded["ids"])
+
+    return with_computed(docs, text_of(), both_ways, f"{_ENCODED}, {_DECODED}")
 
 
 def _read(vocabulary: str | None) -> bytes:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caremarts.llm.byte_pairs import decode, encode
+from caremarts.llm.byte_pairs import encode_and_decode
 from caremarts.llm.corpus import fold_of, read_table
 from caremarts.llm.exact_copies import mark_copies
 from caremarts.llm.languages import fit_language_model
@@ -71,8 +71,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Encode and decode each document, and report digests of the ids and of the decoded bytes."""
-    encoded = encode(read_table(spark, data_dir, "documents"), vocabulary)
-    return decode(encoded, vocabulary).selectExpr(
+    return encode_and_decode(read_table(spark, data_dir, "documents"), vocabulary).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(CAST(ids AS array<string>), ' '), 256) AS ids_sha256",

@@ -7,7 +7,7 @@ were given, whatever their names, and all turn an empty table into an empty one.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caremarts.llm.byte_pairs import decode, encode
+from caremarts.llm.byte_pairs import encode_and_decode
 from caremarts.llm.corpus import read_table, text_of
 from caremarts.llm.exact_copies import drop_copies
 from caremarts.llm.jobs import SOURCE_WEIGHT_CYCLE
@@ -46,7 +46,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its token ``ids``, none for null, and check that they decode."""
-    checked = decode(encode(docs)).withColumns(
+    checked = encode_and_decode(docs).withColumns(
         {
             "n_tokens": F.size("ids").cast("bigint"),
             "round_trip": F.col("decoded") == text_of().cast("binary"),
