@@ -45,7 +45,9 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     It is the row with the least id. Of rows that agree in id and text, one is kept.
     """
     kept = _with_first_of_group(docs, similarity).where("key = first").select("key")
-    rows = docs.select(document_key("text").alias("key"), packed_row(docs).alias("row"))
+    # With keys of exactly the same type, the join and the deduplication share one shuffle.
+    key = document_key("text").cast(kept.schema["key"].dataType)
+    rows = docs.select(key.alias("key"), packed_row(docs).alias("row"))
     return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
