@@ -5,7 +5,8 @@ equal texts of a range side by side, and each text is compared in full with the
 
 A splitter stands for a row by its leading bytes, a digest of its text and a draw from its id. So
 it is short however long the text is, a much-shared opening does not crowd one range, and a large
-group of copies is cut into several ranges. The parts of such groups are added up separately.
+group of copies is cut into several ranges. Such groups are also added up as a whole, by an
+aggregation that compares and combines their rows before it shuffles them.
 """
 
 from collections.abc import Callable
@@ -76,7 +77,7 @@ def _mark(docs: DataFrame, normalize: Normalizer, keep: Survivor) -> DataFrame:
         return F.get(splitters, count_below(splitters, key)).startswith(key)
 
     cut_rows = ranged.where(let(F.col("content_key"), holds_splitter))
-    cut_groups = _add_up_parts(_runs(cut_rows, content, keep), keep)
+    cut_groups = _add_up(cut_rows.withColumn("content", content), keep)
     # Every cut group holds a splitter, so fewer than MAX_RANGES short rows are broadcast.
     marked = _runs(ranged, content, keep).join(F.broadcast(cut_groups), "content_key", "left")
     return marked.selectExpr(
@@ -127,12 +128,12 @@ def _runs(ranged: DataFrame, content: Column, keep: Survivor) -> DataFrame:
     )
 
 
-def _add_up_parts(runs: DataFrame, keep: Survivor) -> DataFrame:
-    """Totals over the runs of equal content in different ranges, and the range that keeps a row."""
-    part = F.struct(F.col("keep_id").isNull() == F.lit(keep == "smallest"), "keep_id", "range")
-    best = F.min(part) if keep == "smallest" else F.max(part)
-    groups = runs.where("is_head").groupBy("content_key", "content")
-    totals = groups.agg(best.alias("best"), F.sum("group_size").alias("whole_size"))
-    return totals.selectExpr(
-        "content_key", "best.keep_id AS whole_keep_id", "best.range AS keep_range", "whole_size"
+def _add_up(rows: DataFrame, keep: Survivor) -> DataFrame:
+    """For each group of equal ``content``: its size, the id that stays and that row's range."""
+    doc_id = F.col("row.doc_id")
+    candidate = F.struct(doc_id.isNull() == F.lit(keep == "smallest"), doc_id, "range")
+    best = F.min(candidate) if keep == "smallest" else F.max(candidate)
+    groups = rows.groupBy("content_key", "content")
+    return groups.agg(best.alias("best"), F.count("*").alias("whole_size")).selectExpr(
+        "content_key", "best.doc_id AS whole_keep_id", "best.range AS keep_range", "whole_size"
     )
