@@ -137,14 +137,15 @@ def fit_toxicity_model(
     The prior adds ``prior_count`` uses of each term, shared by the two classes in proportion to
     their size. A term is telling if it reaches ``min_log_odds``, and lies further from chance than
     the luckiest of as many words would. The model holds the ``max_terms`` most certain ones. Null
-    or conflicting labels are ignored. If nothing is telling, all texts score about the share of
-    toxic labels.
+    or conflicting labels are ignored, and a text that has one label under many ids counts once. If
+    nothing is telling, all texts score about the share of toxic labels.
     """
     prepare_workers(docs.sparkSession)
-    known = binary_labels(labels, "toxic")
-    if labels.count() <= MAX_BROADCAST_LABELS:
-        known = F.broadcast(known)
-    examples = docs.select("doc_id", text_of().alias("text")).join(known, "doc_id").drop("doc_id")
+    texts = docs.select("doc_id", text_of().alias("text"))
+    known = ScratchTable(_labels_of_distinct_texts(texts, labels), count=F.count("*"))
+    is_small = known.metrics["count"] <= MAX_BROADCAST_LABELS
+    labelled = texts.join(F.broadcast(known.rows) if is_small else known.rows, "doc_id")
+    examples = labelled.drop("doc_id")
 
     words = ScratchTable(
         _word_counts(examples), count=F.count("*"), toxic=F.sum("toxic"), clean=F.sum("clean")
@@ -161,7 +162,16 @@ def fit_toxicity_model(
     others = rest.where("log_odds = 0").agg(F.sum("toxic"), F.sum("clean")).first()
     words.discard()
     neutral = math.log(((others[0] or 0) + 1) / toxic * clean / ((others[1] or 0) + 1))
-    return _calibrate(replace(lexicon, neutral=min(neutral, 0.0)), examples, min_log_odds)
+    model = _calibrate(replace(lexicon, neutral=min(neutral, 0.0)), examples, min_log_odds)
+    known.discard()
+    return model
+
+
+def _labels_of_distinct_texts(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """The least ``doc_id`` for each text and ``label``. Only hashes of the texts are shuffled."""
+    hashed = texts.select("doc_id", F.xxhash64("text").alias("fingerprint"))
+    copies = hashed.join(binary_labels(labels, "toxic"), "doc_id").groupBy("fingerprint", "label")
+    return copies.agg(F.min("doc_id").alias("doc_id")).select("doc_id", "label").distinct()
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

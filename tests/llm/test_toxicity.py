@@ -36,9 +36,9 @@ def _clean(draw, words):
     return " ".join(draw.choices(WORDS, k=words))
 
 
-def _model(spark, more_toxic=()):
+def _model(spark, more_toxic=(), more_clean=()):
     draw = random.Random(10)
-    clean = [_clean(draw, 200) for _ in range(200)]
+    clean = [*(_clean(draw, 200) for _ in range(200)), *more_clean]
     toxic = [f"{_clean(draw, 50)} {word} {_clean(draw, 50)}" for word in ["grumbler", "snark"] * 15]
     texts = [*clean, *toxic, *more_toxic]
     labels = frame(spark, [(n, 1, int(n >= len(clean))) for n in range(len(texts))], LABELS)
@@ -68,6 +68,14 @@ def test_a_much_copied_toxic_text_does_not_taint_its_other_words(spark, monkeypa
     assert {term[:4] for term in model.lexicon.terms.to_pylist()} == {"grum", "snar"}
 
 
+def test_much_copied_texts_do_not_sway_the_calibration(spark):
+    draw = random.Random(15)
+    model = _model(spark, ["a1 b2 c3"] * 500, ["the hunting of the snark"] * 500)
+    texts = [_clean(draw, 100), f"{_clean(draw, 50)} snark {_clean(draw, 50)}"]
+    clean, toxic = sorted(model.score(documents(spark, texts)).collect())
+    assert toxic.score > 0.7 and clean.score < 0.05
+
+
 def test_held_out_documents_are_scored_and_teach_nothing(spark, large_dir, tmp_path):
     docs, labels = (read_table(spark, large_dir, name) for name in ("documents", "labels"))
     truth = dict(labels.select("doc_id", "toxic").collect())
