@@ -95,18 +95,25 @@ def fit_language_model(
     """Learn from the rows that have a ``lang`` and a ``text`` with a letter.
 
     Document frequencies are counted over all of them. The weights and the temperature are fitted
-    on a reproducible sample of at most ``max_examples``, shared equally among the languages.
+    on a reproducible sample of at most ``max_examples``, shared equally among the languages. Copies
+    of a text count once, both in that sample and in how common their language is taken to be.
     """
     prepare_workers(docs.sparkSession)
     rows = docs.select(F.col("lang").cast("string"), text_of().alias("text"))
     labelled = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = dict(labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
+    tallies = (
+        labelled.groupBy("lang")
+        .agg(F.count("*").alias("rows"), F.approx_count_distinct("text").alias("texts"))
+        .orderBy("lang")
+        .take(MAX_LANGUAGES + 1)
+    )
+    counts = {tally.lang: tally.texts for tally in tallies}
     if len(counts) > min(MAX_LANGUAGES, max_examples):
         raise ValueError(f"there are more than {min(MAX_LANGUAGES, max_examples)} languages")
     if not counts:
         return LanguageModel((), np.zeros(BUCKETS), np.zeros((BUCKETS, 0)), np.zeros(0))
 
-    idf = _inverse_frequencies(labelled, sum(counts.values()))
+    idf = _inverse_frequencies(labelled, sum(tally.rows for tally in tallies))
     quota = max_examples // len(counts)
     sample = ScratchTable(_balanced_sample(labelled, counts, quota), rows=F.count("*"))
     is_held_back = F.col("rank_no") % _CALIBRATE_EVERY == 0

@@ -47,6 +47,17 @@ def test_scores_are_calibrated(spark):
     assert np.mean([row.score for row in rows]) == pytest.approx(accuracy, abs=0.04)
 
 
+def test_a_much_copied_text_does_not_crowd_its_language_out_of_the_sample(spark):
+    taught, tested = _short_texts(spark, 4, 600), _short_texts(spark, 5, 1000)
+    copies = spark.range(30_000).selectExpr("'south' AS lang", "'sónar tres' AS text")
+
+    def accuracy(docs):
+        rows = fit_language_model(docs, max_examples=600).identify(tested).collect()
+        return np.mean([row.lang_pred == row.lang for row in rows])
+
+    assert accuracy(taught.union(copies)) > accuracy(taught) - 0.05
+
+
 def test_the_l1_penalty_makes_the_weights_sparse(spark):
     docs = _short_texts(spark, 3, 500)
     dense, sparse = (fit_language_model(docs, epochs=1, ftrl=Ftrl(l1=l1)) for l1 in (0.0, 0.5))
