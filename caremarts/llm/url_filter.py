@@ -10,6 +10,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caremarts.functions.arrays import let, prefix_scan
 from caremarts.operators.graphs import connected_components
 from caremarts.operators.joins import lookup
 from caremarts.schemas import TEXT, table_schema
@@ -26,6 +27,7 @@ _CANONICAL_TARGET = (
 _REFRESH_TARGET = (
     r"""(?is)^meta(?=.*\shttp-equiv\s*+=[\s"']*+refresh\b).*?\burl\s*+=[\s"']*+([^\s"']+)"""
 )
+_ORIGIN_PATH_AND_REST = r"(?s)^([^/?#]*://[^/?#]*)([^?#]*)(.*)"
 # Query parameters that only record where a visitor came from.
 _TRACKING_PARAMETER = "^(utm_[a-z]+|gclid|fbclid|msclkid)="
 
@@ -56,21 +58,44 @@ def address_of(url: Column) -> Column:
 def resolve(base: Column, reference: Column) -> Column:
     """The URL that a link on the page at ``base`` points to, or null if that cannot be told."""
 
-    def follow(path: Column, segment: Column) -> Column:
-        parent = F.regexp_replace(path, r"/[^/]*+\z", "")
-        step = F.when(segment == "..", parent).when(segment == ".", path)
-        return step.otherwise(F.concat(path, F.lit("/"), segment))
+    def tidy(url: Column) -> Column:
+        start, path, rest = (F.regexp_extract(url, _ORIGIN_PATH_AND_REST, n) for n in (1, 2, 3))
+        tidied = F.concat(start, _without_dot_segments(path), rest)
+        return F.when(path.contains("/."), tidied).otherwise(url)
 
     origin = F.nullif(_extract(base, r"^([^/?#]*://[^/?#]+)"), F.lit(""))
     folder = F.regexp_replace(path_of(base), r"/[^/]*+\z", "")
-    return (
+    joined = (
         F.when(reference.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), reference)
         .when(reference.startswith("//"), F.concat(F.lit("https:"), reference))
         .when(reference.startswith("/"), F.concat(origin, reference))
         .when(reference.startswith("?"), F.concat(origin, path_of(base), reference))
         .when(reference.startswith("#"), base)
-        .otherwise(F.concat(origin, F.aggregate(F.split(reference, "/"), folder, follow)))
+        .otherwise(F.concat(origin, folder, F.lit("/"), reference))
     )
+    return let(joined, tidy)
+
+
+def _without_dot_segments(path: Column) -> Column:
+    """A path with ``.`` and ``..`` followed: a name stays unless the path later climbs above it."""
+
+    def step(segment: Column) -> Column:
+        return F.when(segment == "/..", -1).when(segment == "/.", 0).otherwise(1)
+
+    def is_never_left(depths: Column) -> Column:
+        least_from_here = F.reverse(prefix_scan(F.reverse(depths), F.least))
+        return F.zip_with(depths, least_from_here, lambda depth, least: depth == least)
+
+    def names(segments: Column) -> Column:
+        depths = prefix_scan(F.transform(segments, step), lambda before, own: before + own)
+        return F.zip_with(
+            segments,
+            let(depths, is_never_left),
+            lambda segment, stays: F.when(stays & (step(segment) == 1), segment),
+        )
+
+    as_folder_if_dots = F.regexp_replace(path, r"(/\.\.?)\z", "$1/")
+    return F.array_join(let(F.regexp_extract_all(as_folder_if_dots, F.lit("/[^/]*"), 0), names), "")
 
 
 def declared_aliases(url: Column, html: Column) -> Column:

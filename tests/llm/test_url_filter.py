@@ -2,11 +2,12 @@
 
 import random
 import re
+from urllib.parse import urljoin
 
 from pyspark.sql import functions as F
 
 from caremarts.llm import jobs
-from caremarts.llm.url_filter import declared_aliases, judge_pages, rule_table
+from caremarts.llm.url_filter import declared_aliases, judge_pages, resolve, rule_table
 from tests.comparison import assert_rows
 from tests.llm.corpora import PAGES, column, with_clashing_columns, write_corpus
 from tests.tables import frame
@@ -62,6 +63,29 @@ def test_declared_aliases_are_resolved(spark):
     assert column(pages.withColumn("aliases", aliases), "aliases") == list(cases.values())
 
 
+def test_references_resolve_as_in_the_standard_library(spark):
+    draw = random.Random(14)
+
+    def reference():
+        segments = draw.choices(["x", "y.html", ".", "..", "..", "...", ".x"], k=draw.randint(1, 6))
+        start, end = draw.choice(["", "/"]), draw.choice(["", "", "/", "?to=a/../b", "#a/./b"])
+        return start + "/".join(segments) + end
+
+    bases = ["https://a.net", "https://a.net/one/", "https://a.net/one/two/three?q=/"]
+    links = [(draw.choice(bases), reference()) for _ in range(1000)]
+    links.append((bases[1], "down/" * 50_000 + "../" * 49_999))
+    table = frame(spark, links, "base string, reference string")
+    resolved = table.withColumn("url", resolve(table.base, table.reference))
+    assert_rows(resolved, [(*link, urljoin(*link)) for link in links])
+
+
+def test_dot_segments_do_not_hide_a_blocked_alias(spark):
+    targets = ["/open/../shut/1", "http://a.net/./shut/2", "/shut/../open/3"]
+    pages = [(n, f"http://a.net/{n}", _canonical(target)) for n, target in enumerate(targets)]
+    judged = judge_pages(frame(spark, pages, PAGES), rule_table(spark, [("block", "a.net/shut/")]))
+    assert column(judged, "verdict") == ["block", "block", "allow"]
+
+
 def test_blocks_spread_to_all_aliases_but_not_past_an_explicit_allow(spark):
     rules = [("block", "bad.net"), ("allow", "good.net/")]
     rules += [("block", "tie.net/"), ("allow", "tie.net/")]
