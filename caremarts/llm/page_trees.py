@@ -184,11 +184,12 @@ class _TreeBuilder:
 
     def _start_element(self, tag: str, attributes: str) -> None:
         marks, is_unseen = _read_tag(tag, attributes)
+        if tag in _BLOCK_MARKS and not is_unseen:
+            while self._open[-1][0] in _IMPLIED_ENDS.get(tag, ("p",)):
+                self._close_last()
         if is_unseen or self._open[-1][1] is None:
             node = None
         elif tag in _BLOCK_MARKS:
-            while self._open[-1][0] in _IMPLIED_ENDS.get(tag, ("p",)):
-                self._close_last()
             self._end_block()
             node = self._add_node(self._open[-1][1], marks)
         else:

@@ -126,3 +126,8 @@ def test_odd_rows(spark, model):
     extracted = extract_main_text(pages.withColumn("text", pages.url), model)
     expected = [(key, text, "extra") for key, _, text in cases]
     assert_rows(extracted["page_id", "text", "node"], expected)
+
+
+def test_a_hidden_element_without_an_end_tag_does_not_hide_its_siblings():
+    trees = PageTrees(["<p>one<p hidden>unseen<p>two", "<ul><li hidden><p>unseen<li>three</ul>"])
+    assert trees.join_blocks(trees.length > 0) == ["one\ntwo", "three"]
