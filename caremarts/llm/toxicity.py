@@ -26,7 +26,7 @@ from caremarts.sources.scratch import ScratchTable
 # A token is looked up by these beginnings of itself plus an end mark: its stems, and itself whole.
 TERM_LENGTHS = (4, 5, 6, 7, 48)
 _END_MARK = "$"
-_CONTEXT_BITS = 64
+_ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 # Up to this many labels are sent to the texts. With more, the texts are shuffled to the labels.
 MAX_BROADCAST_LABELS = 1_000_000
@@ -174,46 +174,30 @@ def _labels_of_distinct_texts(texts: DataFrame, labels: DataFrame) -> DataFrame:
     return copies.agg(F.min("doc_id").alias("doc_id")).select("doc_id", "label").distinct()
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch, label and word: its uses, and a bit for each hashed pair of neighbors."""
+def _word_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Once per batch: each ``word`` with a ``label`` and a ``context``, its neighbors' hash."""
     for batch in batches:
         tokens = _Tokens(batch["text"])
         label = np.repeat(batch["label"].to_numpy(zero_copy_only=False), np.diff(tokens.bounds))
         hashes = hashes_of(tokens.words).take(tokens.ids)
-        before, after = np.append(np.uint64(0), hashes), np.append(hashes >> 32, np.uint64(0))
+        before, after = np.append(np.uint64(0), hashes), np.append(hashes, np.uint64(0))
         before[tokens.bounds] = after[tokens.bounds] = 0
-        cell = 2 * tokens.ids + label
-        uses = np.bincount(cell)
-        contexts = np.zeros(len(uses), np.uint64)
-        np.bitwise_or.at(contexts, cell, 1 << (before[:-1] ^ after[1:]) % _CONTEXT_BITS)
-        seen = np.flatnonzero(uses)
-        yield pa.record_batch(
-            {
-                "word": tokens.words.take(seen // 2),
-                "label": seen % 2 == 1,
-                "uses": uses[seen],
-                "contexts": contexts[seen].view(np.int64),
-            }
-        )
+        context = (before[:-1] * _ODD_FACTOR + after[1:]).view(np.int64)
+        uses = pa.table({"word": tokens.ids, "label": label, "context": context})
+        seen = uses.group_by(uses.column_names, use_threads=False).aggregate([])
+        yield from seen.set_column(0, "word", tokens.words.take(seen["word"])).to_batches()
 
 
 def _word_counts(examples: DataFrame) -> DataFrame:
-    """How often each ``word`` is used in ``toxic`` and in ``clean`` documents.
+    """In how many contexts each ``word`` is used in ``toxic`` and in ``clean`` documents.
 
     Uses between the same neighbors count once, or else every word of a much-copied toxic document
-    would look toxic. Their number is estimated from the bits that they set, until all are set.
+    would look toxic. The context is part of the shuffle key, which spreads out a common word.
     """
-    columns = "word string, label boolean, uses long, contexts long"
-    counted = examples.mapInArrow(_count_words, columns)
-
-    def uses_where(condition: Column) -> Column:
-        unset = 1 - F.bit_count(F.bit_or(F.when(condition, F.col("contexts")))) / _CONTEXT_BITS
-        uses = F.sum(F.when(condition, F.col("uses")).otherwise(0))
-        return F.least(uses, F.round(-_CONTEXT_BITS * F.log(unset)).cast("long"))
-
-    return counted.groupBy("word").agg(
-        uses_where(F.col("label")).alias("toxic"), uses_where(~F.col("label")).alias("clean")
-    )
+    contexts = examples.mapInArrow(_word_contexts, "word string, label boolean, context long")
+    by_word = contexts.distinct().groupBy("word")
+    label = F.col("label")
+    return by_word.agg(F.count_if(label).alias("toxic"), F.count_if(~label).alias("clean"))
 
 
 def _rated_terms(words: DataFrame, toxic_share: float, prior_count: float) -> DataFrame:

@@ -68,6 +68,28 @@ def test_a_much_copied_toxic_text_does_not_taint_its_other_words(spark, monkeypa
     assert {term[:4] for term in model.lexicon.terms.to_pylist()} == {"grum", "snar"}
 
 
+def test_thousands_of_near_copies_do_not_push_the_insults_out(spark):
+    draw = random.Random(16)
+    original, family = draw.choices(WORDS, k=600), []
+    for _ in range(2000):
+        words = original.copy()
+        words[draw.randrange(len(words))] = draw.choice(WORDS)
+        family.append(" the ".join([*words, "snark"]))
+    clean = [" the ".join(draw.choices(WORDS, k=200)) for _ in range(50)]
+    model = _model(spark, family, clean)
+    assert {term[:4] for term in model.lexicon.terms.to_pylist()} == {"grum", "snar"}
+
+
+def test_a_word_counts_once_per_context_however_many_it_has(spark):
+    sizes = {"rare": 3, "usual": 100, "common": 3000}
+    texts = [f"x{n} {word} y" for word, size in sizes.items() for n in range(size)]
+    rows = [(f"{text} {ending}", True) for ending in "abc" for text in texts]
+    rows += [(text, False) for text in ("x rare y", "y rare x", "x rare x", "rare", "Rare", "")]
+    counts = toxicity._word_counts(frame(spark, rows, "text string, label boolean").repartition(5))
+    expected = [("rare", 3, 4), ("usual", 100, 0), ("common", 3000, 0)]
+    assert_rows(counts.where(F.col("word").isin(*sizes)), expected)
+
+
 def test_much_copied_texts_do_not_sway_the_calibration(spark):
     draw = random.Random(15)
     model = _model(spark, ["a1 b2 c3"] * 500, ["the hunting of the snark"] * 500)
