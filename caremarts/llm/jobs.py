@@ -115,5 +115,5 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that are linked by sharing 80% of their five-word shingles."""
-    return group_near_copies(read_table(spark, data_dir, "documents"))
+    """Group the documents linked by sharing 80% of their five-word shingles, and count links."""
+    return group_near_copies(read_table(spark, data_dir, "documents"), count_links=True)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caremarts.llm.corpus import document_key, packed_row
+from caremarts.llm.link_counts import links_to_other_sets
 from caremarts.llm.shingles import BITMAP_WORDS, Similarity, describe_sets
 from caremarts.operators.graphs import connected_components
 from caremarts.operators.joins import lookup, tiled_join
@@ -25,7 +26,9 @@ _OPEN_PAIRS_PER_MEMBER = 500
 _MEMBER = ["shingle", "node", "size", "reach"]
 
 
-def group_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def group_near_copies(
+    docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = False
+) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles`` and ``component_id``: the least id that links reach.
 
     Words are runs of anything but ASCII white space, with A to Z in lower case. A text with fewer
@@ -33,9 +36,11 @@ def group_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     nothing; a text of any length is used whole. A pair exactly on the threshold is linked. Every
     input row gives one row, also a repeated one. A null id takes part in links, but names a
     component only if that has no other. An empty table stays empty. Other columns are ignored.
+
+    ``count_links`` adds ``n_links``: how many other rows a row is linked with, its copies included.
     """
-    return _with_first_of_group(docs, similarity).selectExpr(
-        "key.doc_id", "n_shingles", "first.doc_id AS component_id"
+    return _with_first_of_group(docs, similarity, count_links).selectExpr(
+        "key.doc_id", "n_shingles", "first.doc_id AS component_id", *["n_links"] * count_links
     )
 
 
@@ -92,16 +97,33 @@ def _distinct_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame,
 
 
 @cleans_up
-def _with_first_of_group(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _with_first_of_group(
+    docs: DataFrame, similarity: Similarity, count_links: bool = False
+) -> DataFrame:
     members, sets = _distinct_sets(docs, similarity)
-    labelled = _with_component(sets.select("set_key", "first", "node"), _connect(sets, similarity))
+    components = _connect(sets, similarity)
+    if count_links:
+        members = _with_link_count(members, _with_component(sets, components), similarity)
+    labelled = _with_component(sets.select("set_key", "first", "node"), components)
     firsts = labelled.groupBy("component").agg(_least("first"))
     named = lookup(labelled.select("set_key", "component"), firsts, ["component"])
     return lookup(members, named, ["set_key"]).selectExpr(
-        "key", "n_shingles", "coalesce(first, key) AS first"
+        "key", "n_shingles", "coalesce(first, key) AS first", *["n_links"] * count_links
     )
 
 
+def _with_link_count(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add ``n_links``: the other members of a row's own set, and all those of similar sets."""
+    by_set = members.where("set_key IS NOT NULL").groupBy("set_key")
+    copies = by_set.agg(F.count("*").alias("copies"))
+    profiled = sets.where("profile IS NOT NULL").join(copies, "set_key")
+    linkable = profiled.select("set_key", "component", "size", "copies", "profile.shared")
+    links = links_to_other_sets(materialize(linkable), similarity)
+    links = links.union(copies.selectExpr("set_key", "copies - 1"))
+    totals = links.groupBy("set_key").agg(F.sum("n_links").alias("n_links"))
+    return lookup(members, totals, ["set_key"]).fillna({"n_links": 0})
+
+
 def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
     found = nodes.join(components, "node", "left")
     return found.withColumn("component", F.coalesce("component", "node"))

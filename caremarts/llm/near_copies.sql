@@ -20,5 +20,9 @@ WITH RECURSIVE split AS (
 ), reach AS (
     SELECT doc_id, len(shingles) AS n_shingles, doc_id AS other FROM sets
     UNION SELECT doc_id, n_shingles, b FROM reach JOIN links ON a = other
+), degrees AS (
+    SELECT a AS doc_id, count(*) AS degree FROM links WHERE a != b GROUP BY a
 )
-SELECT doc_id, n_shingles, min(other) AS component_id FROM reach GROUP BY ALL
+SELECT doc_id, n_shingles, min(other) AS component_id, coalesce(degree, 0) AS n_links
+FROM reach LEFT JOIN degrees USING (doc_id)
+GROUP BY ALL

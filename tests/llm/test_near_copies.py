@@ -1,6 +1,7 @@
 """The Jaccard join against comparing all pairs."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -9,7 +10,7 @@ from caremarts.llm.near_copies import drop_near_copies, group_near_copies, simil
 from caremarts.llm.shingles import Similarity, describe_sets
 from tests.comparison import assert_rows
 from tests.llm.brute_force import jaccard_links, lowest_reachable, shingles_of
-from tests.llm.corpora import defined_rows, documents, odd_documents, prose
+from tests.llm.corpora import defined_rows, documents, odd_documents, prose, write_corpus
 
 
 def _edited(draw, text, edits):
@@ -58,6 +59,26 @@ def test_all_pairs_of_distinct_sets_are_found(spark):
     assert_rows(membership, enumerate(map(sets.index, sets)))
 
 
+@pytest.mark.parametrize("block_bytes", [4 * 2**20, 20_000])
+def test_every_link_of_a_document_is_counted(spark, block_bytes):
+    texts = _tangled_texts()
+    sets = dict(enumerate(map(shingles_of, texts)))
+    counts = Counter(end for link in jaccard_links(sets) for end in link[:2])
+    similarity = Similarity(block_bytes=block_bytes)
+    grouped = group_near_copies(documents(spark, texts), similarity, count_links=True)
+    assert_rows(grouped.select("doc_id", "n_links"), [(each, counts[each]) for each in sets])
+
+
+def test_the_report_counts_links_of_odd_rows_and_on_the_threshold(spark, tmp_path):
+    chain = [" ".join(f"a{n}" for n in range(size + 4)) for size in (6400, 8000, 10_000)]
+    more = documents(spark, chain).selectExpr("doc_id + 10", "text")
+    docs = odd_documents(spark).select("doc_id", "text").union(more)
+    report = jobs.near_copies(spark, write_corpus(tmp_path, documents=docs))
+    expected = [(doc_id, 0) for doc_id in (1, 2, 3, None, 5, None)]
+    expected += [(6, 1), (7, 1), (8, 1), (8, 1), (10, 1), (11, 2), (12, 1)]
+    assert_rows(report.select("doc_id", "n_links"), expected)
+
+
 def test_a_pair_exactly_on_the_threshold_is_linked(spark):
     sizes = zip("aabb", (12, 14, 11, 13))
     texts = [" ".join(f"{stem}{n}" for n in range(size)) for stem, size in sizes]
