@@ -17,15 +17,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caremarts.llm.corpus import binary_labels, text_of
+from caremarts.llm.corpus import binary_labels, packed_row, text_of
 from caremarts.llm.segments import maximal_segments
 from caremarts.llm.text_arrays import LETTER, NUMBER, Characters, hashes_of
 from caremarts.llm.workers import prepare_workers, with_computed
+from caremarts.operators.joins import lookup
 from caremarts.sources.scratch import ScratchTable
 
 # A token is looked up by these beginnings of itself plus an end mark: its stems, and itself whole.
 TERM_LENGTHS = (4, 5, 6, 7, 48)
 _END_MARK = "$"
+_SEARCHED = "n_tokens long, passages array<struct<start long, end long, log_odds double>>"
 _ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 # Up to this many labels are sent to the texts. With more, the texts are shuffled to the labels.
@@ -65,10 +67,14 @@ class Lexicon:
         found = (pc.index_in(terms, self.terms) for terms in beginnings)
         return {"log_odds": np.max([table[at.fill_null(-1).to_numpy()] for at in found], axis=0)}
 
+    def neutral_words(self, words: DataFrame) -> DataFrame:
+        """The rows whose ``word`` has no telling term."""
+        scored = with_computed(words, F.col("word"), self.scores, "log_odds double")
+        return scored.where(F.col("log_odds") == self.neutral).drop("log_odds")
+
     def with_passages(self, docs: DataFrame) -> DataFrame:
         """Add ``n_tokens``, and every maximal scoring segment of ``text`` to ``passages``."""
-        columns = "n_tokens long, passages array<struct<start long, end long, log_odds double>>"
-        return with_computed(docs, text_of(), self._search_batch, columns)
+        return with_computed(docs, text_of(), self._search_batch, _SEARCHED)
 
     def _search_batch(self, texts: pa.Array) -> dict:
         tokens = _Tokens(texts)
@@ -81,6 +87,44 @@ class Lexicon:
         return {"n_tokens": np.diff(tokens.bounds), "passages": passages}
 
 
+@dataclass(frozen=True)
+class StoredLexicon:
+    """A lexicon too large to send to each task, as a ``table`` of ``term`` and ``log_odds``."""
+
+    table: DataFrame
+    neutral: float = 0.0
+
+    def neutral_words(self, words: DataFrame) -> DataFrame:
+        """The rows whose ``word`` has no telling term."""
+        telling = _with_terms(words).join(self.table, "term", "left_semi")
+        return words.join(telling.select("word"), "word", "left_anti")
+
+    def with_passages(self, docs: DataFrame) -> DataFrame:
+        """As in :class:`Lexicon`, after a join has brought each text the terms of its words."""
+        neutral = self.neutral
+
+        def list_words(texts: pa.Array) -> dict:
+            tokens = _Tokens(texts)
+            return {"words": pa.ListArray.from_arrays(tokens.bounds, tokens.words.take(tokens.ids))}
+
+        def search(batch: pa.Array) -> dict:
+            terms, log_odds = batch.field("terms").flatten().flatten()
+            lexicon = Lexicon(terms.cast(pa.string()), log_odds.to_numpy(), neutral)
+            return lexicon._search_batch(batch.field("text"))
+
+        digest = F.sha2(text_of(), 256)
+        listed = with_computed(docs.select("text"), text_of(), list_words, "words array<string>")
+        words = listed.select(digest.alias("digest"), F.array_distinct("words").alias("words"))
+        terms = _with_terms(words.select("digest", F.explode("words").alias("word")))
+        by_text = terms.join(self.table, "term").groupBy("digest")
+        found = by_text.agg(F.collect_set(F.struct("term", "log_odds")).alias("terms"))
+        rows = docs.select(digest.alias("digest"), packed_row(docs).alias("row"))
+        joined = lookup(rows, found, ["digest"])
+        source = F.struct(text_of().alias("text"), joined["terms"])
+        searched = with_computed(joined.select("row.*", "terms"), source, search, _SEARCHED)
+        return searched.drop(joined["terms"])
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """A clean text has about ``rate * exp(-decay * s)`` passages per token that score s or more.
@@ -88,7 +132,7 @@ class ToxicityModel:
     ``intercept`` and ``slope`` turn a text's evidence into the log-odds that it is toxic.
     """
 
-    lexicon: Lexicon
+    lexicon: Lexicon | StoredLexicon
     rate: float
     decay: float
     intercept: float = 0.0
@@ -99,9 +143,10 @@ class ToxicityModel:
 
         Listed are all passages with a ``p_value`` of at most ``significance``, with their ``start``
         and excluded ``end`` in code points. A null or empty text has none and gets the lowest
-        score; a text of any length is searched whole. Each row gives one row, without a shuffle:
+        score; a text of any length is searched whole. Each row gives one row:
         repeated rows get equal results, nulls in other columns do not matter, and an empty table
         stays empty. Existing columns of the three names are replaced and all others are kept.
+        Nothing is shuffled unless the lexicon is a stored one.
         """
         rated = F.transform(
             "passages", lambda each: each.withField("p_value", F.exp(-self._surprise(each)))
@@ -136,9 +181,10 @@ def fit_toxicity_model(
 
     The prior adds ``prior_count`` uses of each term, shared by the two classes in proportion to
     their size. A term is telling if it reaches ``min_log_odds``, and lies further from chance than
-    the luckiest of as many words would. The model holds the ``max_terms`` most certain ones. Null
-    or conflicting labels are ignored, and a text that has one label under many ids counts once. If
-    nothing is telling, all texts score about the share of toxic labels.
+    the luckiest of as many words would. Every telling term is used: up to ``max_terms`` are held
+    in memory, and more stay in a scratch table that is joined to the texts. Null or conflicting
+    labels are ignored, and a text that has one label under many ids counts once. If nothing is
+    telling, all texts score about the share of toxic labels.
     """
     prepare_workers(docs.sparkSession)
     texts = docs.select("doc_id", text_of().alias("text"))
@@ -155,11 +201,8 @@ def fit_toxicity_model(
     telling = _rated_terms(words.rows, toxic / (toxic + clean), prior_count).where(
         (F.col("log_odds") >= min_log_odds) & (F.col("z") >= min_z)
     )
-    table = telling.orderBy(F.desc("z"), "term").limit(max_terms).toArrow()
-    terms = pa.array(table["term"].to_pylist(), pa.string())
-    lexicon = Lexicon(terms, table["log_odds"].to_numpy())
-    rest = with_computed(words.rows, F.col("word"), lexicon.scores, "log_odds double")
-    others = rest.where("log_odds = 0").agg(F.sum("toxic"), F.sum("clean")).first()
+    lexicon = _lexicon_of(telling, max_terms)
+    others = lexicon.neutral_words(words.rows).agg(F.sum("toxic"), F.sum("clean")).first()
     words.discard()
     neutral = math.log(((others[0] or 0) + 1) / toxic * clean / ((others[1] or 0) + 1))
     model = _calibrate(replace(lexicon, neutral=min(neutral, 0.0)), examples, min_log_odds)
@@ -167,6 +210,15 @@ def fit_toxicity_model(
     return model
 
 
+def _lexicon_of(telling: DataFrame, max_terms: int) -> Lexicon | StoredLexicon:
+    stored = ScratchTable(telling.select("term", "log_odds"), count=F.count("*"))
+    if stored.metrics["count"] > max_terms:
+        return StoredLexicon(stored.rows)
+    table = stored.rows.toArrow()
+    stored.discard()
+    return Lexicon(pa.array(table["term"].to_pylist(), pa.string()), table["log_odds"].to_numpy())
+
+
 def _labels_of_distinct_texts(texts: DataFrame, labels: DataFrame) -> DataFrame:
     """The least ``doc_id`` for each text and ``label``. Only hashes of the texts are shuffled."""
     hashed = texts.select("doc_id", F.xxhash64("text").alias("fingerprint"))
@@ -200,10 +252,15 @@ def _word_counts(examples: DataFrame) -> DataFrame:
     return by_word.agg(F.count_if(label).alias("toxic"), F.count_if(~label).alias("clean"))
 
 
-def _rated_terms(words: DataFrame, toxic_share: float, prior_count: float) -> DataFrame:
-    """Each ``term`` with its ``log_odds``, and the root of its likelihood-ratio test as ``z``."""
+def _with_terms(words: DataFrame) -> DataFrame:
+    """A row for each ``term`` that a ``word`` is looked up by."""
     marked = F.concat("word", F.lit(_END_MARK))
     terms = F.array_distinct(F.array(*(F.left(marked, F.lit(n)) for n in TERM_LENGTHS)))
+    return words.withColumn("term", F.explode(terms))
+
+
+def _rated_terms(words: DataFrame, toxic_share: float, prior_count: float) -> DataFrame:
+    """Each ``term`` with its ``log_odds``, and the root of its likelihood-ratio test as ``z``."""
     toxic, clean = F.sum("toxic"), F.sum("clean")
     shares = [(toxic, toxic_share), (clean, 1 - toxic_share)]
     in_toxic, in_clean = (count / share + prior_count for count, share in shares)
@@ -212,13 +269,15 @@ def _rated_terms(words: DataFrame, toxic_share: float, prior_count: float) -> Da
         for count, share in shares
     )
     return (
-        words.withColumn("term", F.explode(terms))
+        _with_terms(words)
         .groupBy("term")
         .agg(F.log(in_toxic / in_clean).alias("log_odds"), F.sqrt(F.abs(deviance)).alias("z"))
     )
 
 
-def _calibrate(lexicon: Lexicon, examples: DataFrame, floor: float) -> ToxicityModel:
+def _calibrate(
+    lexicon: Lexicon | StoredLexicon, examples: DataFrame, floor: float
+) -> ToxicityModel:
     """Fit the tail of the clean passages above ``floor``, and then the curve over the evidence.
 
     True log-odds decay at a rate of 1. That stands in for one passage, and is the upper limit.

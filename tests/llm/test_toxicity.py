@@ -5,6 +5,7 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from caremarts.llm import jobs, toxicity
@@ -36,13 +37,13 @@ def _clean(draw, words):
     return " ".join(draw.choices(WORDS, k=words))
 
 
-def _model(spark, more_toxic=(), more_clean=()):
+def _model(spark, more_toxic=(), more_clean=(), **options):
     draw = random.Random(10)
     clean = [*(_clean(draw, 200) for _ in range(200)), *more_clean]
     toxic = [f"{_clean(draw, 50)} {word} {_clean(draw, 50)}" for word in ["grumbler", "snark"] * 15]
     texts = [*clean, *toxic, *more_toxic]
     labels = frame(spark, [(n, 1, int(n >= len(clean))) for n in range(len(texts))], LABELS)
-    return fit_toxicity_model(documents(spark, texts), labels)
+    return fit_toxicity_model(documents(spark, texts), labels, **options)
 
 
 def test_segments_equal_their_definition_also_with_ties():
@@ -98,6 +99,20 @@ def test_much_copied_texts_do_not_sway_the_calibration(spark):
     assert toxic.score > 0.7 and clean.score < 0.05
 
 
+def test_terms_too_many_to_hold_in_memory_all_score(spark):
+    texts = documents(spark, ["a1 grumbler b2", "a1 snark b2", INSULT, INSULT, "a1 snarks"])
+    docs = odd_documents(spark).unionByName(texts, allowMissingColumns=True)
+    docs = docs.withColumns({"digest": F.lit("extra"), "terms": F.lit("extra")})
+    held, joined = (_model(spark, **options).score(docs) for options in ({}, {"max_terms": 1}))
+    assert joined.columns == held.columns
+    expected, found = (sorted(result.collect(), key=str) for result in (held, joined))
+    assert sum(bool(row.passages) for row in found) == 5
+    for row, other in zip(found, expected, strict=True):
+        assert row[: len(docs.columns)] == other[: len(docs.columns)]
+        assert row.score == pytest.approx(other.score)
+        assert np.array(row.passages) == pytest.approx(np.array(other.passages))
+
+
 def test_held_out_documents_are_scored_and_teach_nothing(spark, large_dir, tmp_path):
     docs, labels = (read_table(spark, large_dir, name) for name in ("documents", "labels"))
     truth = dict(labels.select("doc_id", "toxic").collect())
