@@ -7,20 +7,28 @@ and if some set still lacks peers, the bucket is split by the next shared item,
 
 Nothing is missed: two similar sets stay together through every split, and once the bucket spells
 out all that they share, its smallest other members are at least as similar.
+
+The more sets there are, the deeper the splits go, so members and pairs grow faster than the input.
+They are therefore not shuffled: once a crowded bucket fits into a task, that task does all the
+remaining splits and comparisons, and passes on only the best peers.
 """
 
 from fractions import Fraction
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from caremarts.operators import set_buckets
 from caremarts.operators.joins import lookup
 from caremarts.operators.ordering import assign_dense_ids, top_per_group
 from caremarts.operators.rows import append_batches
 from caremarts.session import shuffle_width
 from caremarts.sources.scratch import ScratchTable, materialize
 
+cloudpickle.register_pickle_by_value(set_buckets)
+
 
 def similar_sets(
     contents: DataFrame,
@@ -28,38 +36,53 @@ def similar_sets(
     min_size: int = 1,
     peers: int = 1,
     bucket_size: int = 64,
+    task_items: int = 2**22,
 ) -> DataFrame:
     """For every ``id``, as many a ``peer_id`` as it has, up to ``peers``, with the ``similarity``.
 
     ``contents`` has distinct rows of ``id`` and ``item``, the items coming from a limited list.
     Peers are sets of at least ``min_size`` items with a Jaccard similarity of at least
     ``threshold``. ``bucket_size`` trades comparisons against splits; it may change which peers are
-    met first, but not how many are returned.
+    met first, but not how many are returned. A bucket fits into a task if its sets hold at most
+    ``task_items`` items in all. That bounds a task's memory and does not affect the result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     sets = _matchable(_ranked_sets(contents, min_size), threshold, min_size)
+    bucket_size = max(bucket_size, peers)
     found: list[DataFrame] = []
     level = _store_level(_split(sets.withColumns({"bucket": F.lit(0), "passed": F.lit(0)}), 1))
+    depth = 1
     while not found or level.metrics["members"]:
-        depth = len(found) + 1
-        buckets = ScratchTable(_buckets(level.rows, max(bucket_size, peers), peers))
-        seekers = lookup(_lacking(level.rows, found, peers), buckets.rows, ["bucket"], "inner")
-        found.append(materialize(_compare(seekers, sets, depth, threshold)))
+        fitting = materialize(_fitting(level.rows, bucket_size, task_items))
+        handed = lookup(lookup(level.rows, fitting, ["bucket"], "left_semi"), sets, ["id", "size"])
+        searched = materialize(_search_in_tasks(handed, depth, threshold, peers, bucket_size))
+        unfinished = searched.where("unfinished IS NOT NULL").selectExpr("unfinished AS bucket")
+        finished = materialize(lookup(fitting, unfinished, ["bucket"], "left_anti"))
+        rest = lookup(level.rows, finished, ["bucket"], "left_anti")
+
+        buckets = ScratchTable(_buckets(rest, bucket_size, peers), crowded=F.count_if("is_crowded"))
+        seekers = lookup(_lacking(rest, found, peers, depth - 1), buckets.rows, ["bucket"], "inner")
+        compared = materialize(_compare(seekers, sets, depth, threshold))
+        found.append(compared.withColumn("depth", F.lit(depth)))
+        found.append(searched.where("unfinished IS NULL").drop("unfinished"))
+        if not buckets.metrics["crowded"]:
+            buckets.discard()
+            break
 
         crowded = buckets.rows.where("is_crowded")
-        waiting = lookup(_lacking(level.rows, found, peers), crowded, ["bucket"], "left_semi")
+        waiting = lookup(_lacking(rest, found, peers, depth), crowded, ["bucket"], "left_semi")
         moving = lookup(level.rows, waiting.select("bucket").distinct(), ["bucket"], "left_semi")
         # A long set is in many buckets and splits into many from each, so its rows are dealt out.
         spread = lookup(moving, sets, ["id", "size"]).repartition(
             shuffle_width(sets.sparkSession), "id", "bucket"
         )
-        previous, level = level, _store_level(_split(spread, depth + 1))
+        depth += 1
+        previous, level = level, _store_level(_split(spread, depth))
         previous.discard()
         buckets.discard()
-    best_first = [F.desc("similarity"), "peer_id"]
-    best = top_per_group(append_batches(*found).distinct(), ["id"], best_first, peers)
-    return best.drop("rank_no")
+    level.discard()
+    return _first_met(append_batches(*found), peers)
 
 
 def _ranked_sets(contents: DataFrame, min_size: int) -> DataFrame:
@@ -109,14 +132,43 @@ def _store_level(members: DataFrame) -> ScratchTable:
     return ScratchTable(members.drop("items", "slack"), members=F.count("*"))
 
 
-def _lacking(members: DataFrame, found: list[DataFrame], peers: int) -> DataFrame:
-    """The members of sets that have fewer than ``peers`` peers so far."""
+def _fitting(members: DataFrame, bucket_size: int, task_items: int) -> DataFrame:
+    """The crowded buckets that fit into a task."""
+    loads = members.groupBy("bucket").agg(F.expr("count(*) AS crowd"), F.expr("sum(size) AS load"))
+    return loads.where(f"crowd > {bucket_size} AND load <= {task_items}").select("bucket")
+
+
+def _search_in_tasks(
+    members: DataFrame, depth: int, threshold: Fraction, peers: int, bucket_size: int
+) -> DataFrame:
+    id_type = members.schema["id"].dataType.simpleString()
+    # The work is far greater than the bytes suggest, so the partitions must not be coalesced.
+    dealt = members.repartition(shuffle_width(members.sparkSession), "bucket")
+    return dealt.groupBy("bucket").applyInArrow(
+        lambda bucket: set_buckets.search_bucket(bucket, depth, threshold, peers, bucket_size),
+        f"id {id_type}, peer_id {id_type}, similarity double, depth int, unfinished bigint",
+    )
+
+
+def _lacking(members: DataFrame, found: list[DataFrame], peers: int, depth: int) -> DataFrame:
+    """The members of sets that have met fewer than ``peers`` peers down to ``depth``."""
     if not found:
         return members
-    counts = append_batches(*found).select("id", "peer_id").distinct().groupBy("id").count()
+    met = append_batches(*found).where(F.col("depth") <= depth)
+    counts = met.groupBy("id").agg(F.size(F.collect_set("peer_id")).alias("count"))
     return lookup(members, counts.where(F.col("count") >= peers), ["id"], "left_anti")
 
 
+def _first_met(found: DataFrame, peers: int) -> DataFrame:
+    """Each set's best peers down to the depth at which it had enough; tasks may search deeper."""
+    met = found.repartition("id").groupBy("id", "peer_id", "similarity")
+    earlier = F.rank().over(Window.partitionBy("id").orderBy("depth")) - 1
+    ranked = met.agg(F.min("depth").alias("depth")).withColumn("earlier", earlier)
+    best_first = [F.desc("similarity"), "peer_id"]
+    best = top_per_group(ranked.where(F.col("earlier") < peers), ["id"], best_first, peers)
+    return best.select("id", "peer_id", "similarity")
+
+
 def _buckets(members: DataFrame, bucket_size: int, peers: int) -> DataFrame:
     """Each shared bucket with the ``candidates`` to try, and whether it ``is_crowded``.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from caremarts.clinical.jobs import similar_patients
 from caremarts.networks import identity
 from caremarts.networks.jobs import fuzzy_patient_matches
+from caremarts.operators import set_buckets
 from caremarts.operators import similar_sets as set_search
 from caremarts.operators.itemsets import frequent_itemsets, frequent_pairs
 from caremarts.operators.similar_sets import similar_sets
@@ -80,6 +81,47 @@ def test_two_long_histories_are_matched_without_being_split_further(spark, monke
     assert sum(level.metrics["members"] for level in levels) < 2 * 2000
 
 
+def _overlapping_sets(count):
+    draw = random.Random(8)
+    return {key: set(draw.sample(range(20), draw.randint(3, 6))) for key in range(count)}
+
+
+def test_stored_members_grow_no_faster_than_the_sets(spark, monkeypatch):
+    stored, store = Counter(), set_search._store_level
+
+    def recording(members):
+        level = store(members)
+        stored[count] += level.metrics["members"]
+        return level
+
+    monkeypatch.setattr(set_search, "_store_level", recording)
+    for count in (150, 1500):
+        similar_sets(_contents(spark, _overlapping_sets(count), "id"), Fraction(1, 2), 3, 3)
+    assert stored[1500] < 11 * stored[150]
+
+
+def test_tasks_and_joins_choose_the_same_peers(spark, monkeypatch):
+    contents = _contents(spark, _overlapping_sets(300) | {None: {1, 2, 3}}, "id")
+
+    def search(**options):
+        return similar_sets(contents, Fraction(1, 2), 3, 3, bucket_size=12, **options)
+
+    by_joins = search(task_items=0).collect()
+    monkeypatch.setattr(set_buckets, "_BATCH", 50)
+    assert_rows(search(), by_joins)
+    monkeypatch.setattr(set_buckets, "_MEMBERS_PER_ITEM", 0.7)
+    assert_rows(search(task_items=250), by_joins)
+
+
+def test_copies_of_long_sets_are_not_split_for_peers_that_they_have_elsewhere(spark):
+    first, second = {*range(35), *range(100, 125)}, {*range(35), *range(200, 225)}
+    sets = {key: first if key < 70 else second for key in range(140)}
+    sets |= {200 + key: {*range(101, 125), *range(201, 225)} for key in range(80)}
+    found = similar_sets(_contents(spark, sets, "id"), Fraction(1, 2), 3, 3).collect()
+    assert Counter(row.id for row in found) == dict.fromkeys(sets, 3)
+    assert all(sets[row.id] == sets[row.peer_id] for row in found)
+
+
 def test_similar_patients_are_true_peers_and_nobody_is_missed(spark, data_dir):
     peers = jaccard_peers(as_sets(query(data_dir, "FROM patient_codes")), 0.5, 3)
     found = similar_patients(spark, data_dir).collect()
