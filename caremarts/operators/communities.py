@@ -4,6 +4,10 @@ Each node keeps adopting the community that its neighbors vote for most. The rul
 small communities are found in a graph of any size, where maximizing modularity would lump them
 together. All nodes decide at once, and a random share holds still in each step so that neighbors
 do not swap places forever.
+
+A larger graph takes more steps, yet few nodes move in the later ones. So each node remembers the
+``lead`` of its community, and its votes are counted again only once enough neighbors have moved to
+use that up. The labels are the same as if every node voted in every step.
 """
 
 from pyspark.sql import DataFrame
@@ -12,11 +16,20 @@ from pyspark.sql import functions as F
 from caremarts.functions.draws import keyed_hash, keyed_uniform
 from caremarts.operators.joins import lookup
 from caremarts.operators.rows import grouped_sums
+from caremarts.session import defaulting_to
 from caremarts.sources.scratch import ScratchTable, cleans_up, materialize
 
 _MOVING_SHARE = 0.8
 _STEPS_PER_PASS = 4
 
+# Picking out the voters pays off from this many ballots, once at most this share of nodes moves.
+_MANY_BALLOTS = 500_000
+_CALM_SHARE = 0.1
+_MAX_BROADCAST_NODES = 200_000
+
+# Spares sorting the ballots in every step when each partition of the labels measures small.
+_HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
+
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Each weighted edge as it is and reversed."""
@@ -35,11 +48,44 @@ def with_communities(ties: DataFrame, labels: DataFrame) -> DataFrame:
 @cleans_up
 def find_communities(edges: DataFrame, seed: int = 0, max_steps: int = 1000) -> DataFrame:
     """Each ``node`` with a ``community`` label, ignoring the direction of weighted ``edges``."""
-    return _absorb_fragments(both_directions(edges), propagate_labels(edges, seed, max_steps))
+    with defaulting_to(edges.sparkSession, _HASH_JOINS):
+        return _absorb_fragments(both_directions(edges), propagate_labels(edges, seed, max_steps))
 
 
 def propagate_labels(edges: DataFrame, seed: int = 0, max_steps: int = 1000) -> DataFrame:
     """Vote until no node would move. It is an error if that takes more than ``max_steps``."""
+    ballots = ScratchTable(_ballots(edges), count=F.count("*"))
+    loops = ballots.rows.where("source <=> target")
+    labels = loops.selectExpr("source AS node", "source AS community").distinct()
+    step, nodes, moved, spent = 0, 0, 0, []
+    while step < max_steps:
+        if ballots.metrics["count"] >= _MANY_BALLOTS and moved < _CALM_SHARE * nodes:
+            step += 1
+            worn = ScratchTable(
+                _wear_leads(ballots.rows, labels, moved), unsure=F.count_if(F.col("lead") < 0)
+            )
+            unsure = worn.rows.where("lead < 0")
+            recount = _ballots_of(ballots.rows, "source", unsure, worn.metrics["unsure"])
+            voted = _store_vote(_vote(recount, worn.rows, step, seed))
+            sure = worn.rows.where("lead >= 0")
+            labels, stored = voted.rows.unionByName(sure, allowMissingColumns=True), [worn, voted]
+        else:
+            for _ in range(min(_STEPS_PER_PASS, max_steps - step)):
+                step += 1
+                labels = _vote(ballots.rows, labels, step, seed)
+            voted = _store_vote(labels)
+            labels, stored, nodes = voted.rows, [voted], voted.metrics["voters"]
+        for table in spent:
+            table.discard()
+        moved, spent = voted.metrics["moved"], stored
+        if not voted.metrics["restless"]:
+            ballots.discard()
+            return labels.select("node", "community")
+    raise RuntimeError(f"the communities have not settled in {max_steps} steps")
+
+
+def _ballots(edges: DataFrame) -> DataFrame:
+    """The ``vote`` that each ``target`` has in the choice of each ``source``."""
     ties = grouped_sums(both_directions(edges), ["source", "target"], ["weight"])
     strengths = ties.groupBy("target").agg(F.sum("weight").alias("strength"))
     # A hub is tied to everyone, so its vote is damped. A loop lets each node see its own label.
@@ -47,27 +93,44 @@ def propagate_labels(edges: DataFrame, seed: int = 0, max_steps: int = 1000) ->
         "source", "target", "weight / sqrt(strength) AS vote"
     )
     loops = strengths.selectExpr("target AS source", "target", "0D AS vote")
-    # Decimal votes add up to the same total in any order, which keeps ties reproducible.
-    exact_vote = F.col("vote").cast("decimal(18,9)")
-    ballots = ScratchTable(votes.union(loops).withColumn("vote", exact_vote))
-
-    labels, state = strengths.selectExpr("target AS node", "target AS community"), None
-    for step in range(1, max_steps + 1):
-        labels = _vote(ballots.rows, labels, step, seed)
-        if step % _STEPS_PER_PASS and step < max_steps:
-            continue
-        previous, state = state, ScratchTable(labels, restless=F.count_if("is_restless"))
-        labels = state.rows
-        if previous:
-            previous.discard()
-        if not state.metrics["restless"]:
-            ballots.discard()
-            return labels.select("node", "community")
-    raise RuntimeError(f"the communities have not settled in {max_steps} steps")
+    # Whole billionths add up to the same total in any order, which keeps ties reproducible.
+    exact_vote = (F.col("vote").cast("decimal(18,9)") * 10**9).cast("bigint")
+    return votes.union(loops).withColumn("vote", exact_vote)
+
+
+def _ballots_of(ballots: DataFrame, end: str, nodes: DataFrame, count: int) -> DataFrame:
+    """The ballots that have one of the ``count`` given nodes at that ``end``."""
+    keys = nodes.select(F.col("node").alias(end))
+    is_small = count <= _MAX_BROADCAST_NODES
+    return lookup(ballots, F.broadcast(keys) if is_small else keys, [end], "left_semi")
+
+
+def _wear_leads(ballots: DataFrame, labels: DataFrame, moved: int) -> DataFrame:
+    """Lower each ``lead`` as if all neighbors that just moved had gone over to the runner-up."""
+    shifted = _ballots_of(ballots, "target", labels.where("has_moved"), moved)
+    losses = shifted.selectExpr("source AS node", "NULL AS community", "-2 * abs(vote) AS lead")
+    return (
+        labels.select(*losses.columns)
+        .union(losses)
+        .groupBy("node")
+        .agg(F.max("community").alias("community"), F.sum("lead").alias("lead"))
+    )
+
+
+def _store_vote(labels: DataFrame) -> ScratchTable:
+    return ScratchTable(
+        labels,
+        voters=F.count("*"),
+        restless=F.count_if("is_restless"),
+        moved=F.count_if("has_moved"),
+    )
 
 
 def _vote(ballots: DataFrame, labels: DataFrame, step: int, seed: int) -> DataFrame:
-    """One step. A tie goes to the node's own community, or else to a random one."""
+    """One step. A tie goes to the node's own community, or else to a random one.
+
+    The ``lead`` is never more than the true one, and is negative for a node that was held back.
+    """
     tallies = (
         lookup(ballots, labels.selectExpr("node AS target", "community"), ["target"], "inner")
         .groupBy("source", "community")
@@ -77,12 +140,16 @@ def _vote(ballots: DataFrame, labels: DataFrame, step: int, seed: int) -> DataFr
     choices = tallies.groupBy(F.col("source").alias("node")).agg(
         F.max_by("community", preference).alias("best"),
         F.expr("max_by(community, is_own) AS own"),
+        F.expr("greatest(max(votes) - (sum(abs(votes)) - abs(max(votes))), 0) AS lead"),
     )
     may_move = keyed_uniform(f"move {step}", seed, "node") < _MOVING_SHARE
+    is_restless = F.col("best") != F.col("own")
     return choices.select(
         "node",
         F.when(may_move, F.col("best")).otherwise(F.col("own")).alias("community"),
-        F.expr("best != own AS is_restless"),
+        is_restless.alias("is_restless"),
+        (is_restless & may_move).alias("has_moved"),
+        F.when(is_restless & ~may_move, -1).otherwise(F.col("lead")).alias("lead"),
     )
 
 

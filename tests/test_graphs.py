@@ -7,6 +7,7 @@ from itertools import combinations, pairwise
 import pytest
 
 from caremarts.networks import jobs
+from caremarts.operators import communities
 from caremarts.operators.communities import find_communities, propagate_labels
 from caremarts.operators.graphs import connected_components, hops_from, page_rank
 from tests.brute_force import as_sets, distances, stationary_shares
@@ -88,6 +89,25 @@ def test_labels_reach_a_fixed_point_or_the_search_fails(spark):
         find_communities(graph, max_steps=2)
 
 
+def test_late_steps_count_few_ballots_and_end_in_the_same_labels(spark, monkeypatch):
+    draw = random.Random(9)
+    pairs = ((a, b) for a in range(300) for b in (a + 1, a + draw.randint(2, 6)))
+    edges = [(a, b, draw.randint(1, 9)) for a, b in pairs]
+    edges += [(-1, node, 1) for node in range(0, 300, 10)] + [(5, 5, 2)]
+    graph = frame(spark, edges, "source int, target int, weight int")
+    expected = propagate_labels(graph).collect()
+    counted, vote = [], communities._vote
+
+    def recording(ballots, *others):
+        counted.append(ballots.count())
+        return vote(ballots, *others)
+
+    monkeypatch.setattr(communities, "_vote", recording)
+    monkeypatch.setattr(communities, "_MANY_BALLOTS", 0, raising=False)
+    assert_rows(propagate_labels(graph), expected)
+    assert counted[-1] < counted[0] / 10
+
+
 def test_provider_communities_keep_most_handoffs_inside(spark, medium_dir):
     rows = jobs.provider_communities(spark, medium_dir).collect()
     members = as_sets((row.community_id, row.provider_id) for row in rows)
